@@ -1,20 +1,19 @@
 """Analysis jobs over a data folder. Those that write use `out_dir`, or a scratch folder without it."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scentlake.analytics import audience, pricing, products, publishing, similarity, sketches, trends
 from scentlake.analytics.identity import identity_groups
 from scentlake.analytics.price_index import price_index
 from scentlake.cleaning.market_data import MarketData
-from scentlake.defaults import RUN_DATE
-from scentlake.features.derived import with_brand_origin, with_row_features
+from scentlake.defaults import HISTORY_DAYS, RUN_DATE
+from scentlake.features.derived import first_market_prices, with_brand_origin, with_row_features
 from scentlake.sources.inputs import read_input
 from scentlake.sources.scratch import materialised
-from scentlake.sources.store import Store, summary_frame
-from scentlake.warehouse.star import Warehouse
+from scentlake.sources.store import Store
+from scentlake.warehouse.recent import recent_price_facts
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,25 +48,26 @@ def sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_analyses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the four standing analyses as CSV from one feature set, and tell how each fared."""
     needed = dict.fromkeys(name for analysis in publishing.ANALYSES for name in analysis.needs)
-    outcomes = publishing.publish(Store(spark, out_dir), materialised(_features(spark, data_dir).select(*needed)))
-    lines = [(outcome.analysis, outcome.status, outcome.n_rows) for outcome in outcomes]
-    return summary_frame(spark, lines, {"analysis": "string", "status": "string", "n_rows": "bigint"})
+    features = materialised(_features(spark, data_dir).select(*needed))
+    return publishing.summary(spark, publishing.publish(Store(spark, out_dir), features))
 
 
 def arbitrage_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both main markets' prices for every product that has them."""
     data = MarketData(spark, data_dir)
-    return pricing.parity_pairs(data.listings, data.origins)
+    return pricing.parity_pairs(with_brand_origin(first_market_prices(data.listings), data.origins))
 
 
 def price_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, report_date: date = RUN_DATE, days: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    report_date: date = RUN_DATE,
+    days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Bring the stored price facts of the last `days` up to date, and average them by day and market."""
-    data, warehouse = MarketData(spark, data_dir), Warehouse(Store(spark, out_dir)).migrate()
-    warehouse.load_dimensions(data.community)
-    warehouse.load_price_facts(data.listings.where(F.col("scrape_date") >= report_date - timedelta(days)))
-    return pricing.daily_mean_prices(warehouse.read("price_facts"), report_date, days)
+    price_facts = recent_price_facts(Store(spark, out_dir), MarketData(spark, data_dir), report_date, days)
+    return pricing.daily_mean_prices(price_facts, report_date, days)
 
 
 def product_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:

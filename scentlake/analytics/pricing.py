@@ -5,7 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scentlake.features.derived import first_market_prices, with_brand_origin
+from scentlake.defaults import HISTORY_DAYS
+from scentlake.features.derived import first_market_prices
 from scentlake.functions import market
 from scentlake.functions.numbers import TOLERANCE, rounded
 from scentlake.operators.quantiles import histogram, histogram_quantiles
@@ -58,10 +59,10 @@ def arbitrage(listings: DataFrame, threshold_pct: float = market.ARBITRAGE_THRES
     return gaps.where(F.col("abs_gap_pct") >= threshold_pct).orderBy(F.desc("abs_gap_pct"), *PRODUCT)
 
 
-def parity_pairs(listings: DataFrame, origins: DataFrame) -> DataFrame:
-    """Every product's first euro price in each of the two markets, however small the gap."""
+def parity_pairs(first_prices: DataFrame) -> DataFrame:
+    """The gap, however small, of every product in `first_market_prices`, which must come with brand_origin."""
     usa, uae = F.col("price_eur_usa"), F.col("price_eur_uae")
-    return with_brand_origin(first_market_prices(listings), origins).select(
+    return first_prices.select(
         *PRODUCT,
         "brand_origin",
         usa,
@@ -96,7 +97,7 @@ def value_profile(features: DataFrame) -> DataFrame:
     return values.join(best.select(*PRODUCT, F.lit(True).alias("top_three")), PRODUCT, "left").fillna(False)
 
 
-def daily_mean_prices(price_facts: DataFrame, report_date: date, days: int = 30) -> DataFrame:
+def daily_mean_prices(price_facts: DataFrame, report_date: date, days: int = HISTORY_DAYS) -> DataFrame:
     """Mean price per millilitre by day and country, from `days` before the report date on."""
     recent = price_facts.where(F.col("scrape_date") >= report_date - timedelta(days)).dropna(subset="price_per_ml")
     means = recent.groupBy("scrape_date", "country").agg(F.avg("price_per_ml").alias("mean_ppm"), F.count("*").alias("n"))

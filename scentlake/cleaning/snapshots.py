@@ -48,8 +48,8 @@ def community_has_signal() -> Column:
     return F.col("rating").isNotNull() | F.col("votes").isNotNull()
 
 
-def parse_listings(raw: DataFrame, rates: DataFrame) -> DataFrame:
-    """Every raw listing as a typed row with its euro price, the empty ones included."""
+def parse_listings(raw: DataFrame, rates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every raw listing as a typed row with its euro price, the empty ones included. `keep` names columns to pass on."""
     typed = with_missing_columns(raw, TABLES["raw_listings"]).withColumns(
         {"currency": filled_currency(), "price": parsing.parse_price("price_raw")}
     )
@@ -62,7 +62,8 @@ def parse_listings(raw: DataFrame, rates: DataFrame) -> DataFrame:
         }
     )
     per_ml = finite(rounded(F.try_divide("price_eur", "bottle_size_ml"), 4))
-    return priced.withColumn("price_per_ml", per_ml).select("row_id", "saved_at", *SHARED_COLUMNS, *LISTING_VALUES)
+    columns = ["row_id", "saved_at", *SHARED_COLUMNS, *LISTING_VALUES, *keep]
+    return priced.withColumn("price_per_ml", per_ml).select(*columns)
 
 
 def _with_rating_and_votes(raw: DataFrame) -> DataFrame:

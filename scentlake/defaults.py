@@ -16,3 +16,6 @@ INCREMENT_START = datetime(2026, 2, 1, tzinfo=timezone.utc)
 
 # The last day of result cards that the match model may learn from.
 CARD_TRAINING_END = date(2026, 2, 14)
+
+# How many days before its date a report's price history starts.
+HISTORY_DAYS = 30

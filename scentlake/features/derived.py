@@ -51,10 +51,11 @@ def with_row_features(rows: DataFrame, origins: DataFrame, year: int) -> DataFra
     return with_brand_origin(rows, origins).withColumns(features)
 
 
-def first_market_prices(listings: DataFrame) -> DataFrame:
+def first_market_prices(listings: DataFrame, *traits: str) -> DataFrame:
     """price_eur_usa and price_eur_uae of every product priced in both markets, each the earliest seen there.
 
-    Takes cleaned listings or merged rows; the repeats that merging adds change nothing.
+    Takes cleaned listings or merged rows; the repeats that merging adds change nothing. `traits`
+    are columns that depend on the product alone, and are passed on.
     """
     row_id = "listing_row_id" if "listing_row_id" in listings.columns else "row_id"
     priced = listings.where(F.col("country").isin(*MARKET_CURRENCIES)).dropna(subset=[*PRODUCT, "price_eur"])
@@ -63,7 +64,7 @@ def first_market_prices(listings: DataFrame) -> DataFrame:
         F.min(F.when(F.col("country") == market, sighting))["price_eur"].alias(f"price_eur_{market.lower()}")
         for market in MARKET_CURRENCIES
     ]
-    return priced.groupBy(*PRODUCT).agg(*earliest).dropna()
+    return priced.groupBy(*PRODUCT, *traits).agg(*earliest).dropna(subset=["price_eur_usa", "price_eur_uae"])
 
 
 def market_gaps(listings: DataFrame) -> DataFrame:

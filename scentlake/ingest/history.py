@@ -41,7 +41,7 @@ class History:
         """
         rows = batches.withColumn("_incoming", F.lit(True))
         if self.table.exists():
-            stored = self.table.read_days(self.table.days_of(batches)).withColumn("_incoming", F.lit(False))
+            stored = self.table.read_partitions(self.table.partitions_of(batches)).withColumn("_incoming", F.lit(False))
             rows = stored.unionByName(rows, allowMissingColumns=True)
         incoming, latest = F.col("_incoming"), F.col("is_latest")
         marked, counters = with_counters(
@@ -49,7 +49,7 @@ class History:
             replaced=F.count_if(~incoming & ~latest),
             added=F.count_if(incoming & latest),
         )
-        self.table.overwrite_days(marked.where(latest).drop("_incoming", "is_latest"))
+        self.table.overwrite_partitions(marked.where(latest).drop("_incoming", "is_latest"))
         change = Change(**counters())
         log.info("History of %s: replaced %d rows, added %d", self.source, *change)
         return change

@@ -16,6 +16,9 @@ REJECTED = -999
 MIN_CONFIDENT_SCORE = 2
 MIN_TOKEN_PERCENT = 45
 
+# Cards further down a result page than this do not compete for the entry that was searched for.
+COMPETING_POSITIONS = 60
+
 # Points for what a card's text shows; each name token in its title adds one more.
 BRAND_POINTS, FULL_NAME_POINTS, VARIANT_POINTS, TINY_BOTTLE_POINTS = 1, 8, 1, -8
 SIZE_VERDICT_POINTS = {"match": 6, "conflict": -6, "unknown": -2}
@@ -88,5 +91,6 @@ def best_first() -> list[Column]:
 
 def winners(scored: DataFrame, order: Sequence[Column | str], keep: Sequence[str]) -> DataFrame:
     """Per entry, country and day: the `keep` columns of the first confident card in `order`, and n_candidates."""
-    candidates = confident(scored).select(*SEARCH, *keep, F.struct(*order).alias("rank"))
+    competing = scored.where(F.col("card_pos") < COMPETING_POSITIONS)
+    candidates = confident(competing).select(*SEARCH, *keep, F.struct(*order).alias("rank"))
     return first_per_key(candidates, list(SEARCH), ["rank"], n_candidates=F.count("*")).drop("rank")

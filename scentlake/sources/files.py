@@ -25,6 +25,10 @@ class Location:
         """True if nothing is here, or only an empty folder."""
         return not self.exists() or not self.file_system.listStatusIterator(self.path).hasNext()
 
+    def holds(self, pattern: str) -> bool:
+        """Whether any entry of this folder matches the glob pattern."""
+        return bool(self.file_system.globStatus((self / pattern).path))
+
     def size(self) -> int:
         return self.file_system.getFileStatus(self.path).getLen()
 

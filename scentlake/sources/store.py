@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Sequence
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,16 +17,16 @@ TABLE_MARKER = "_table.json"
 
 
 class Table:
-    """A folder of Parquet files, optionally partitioned by a date column.
+    """A folder of Parquet files, optionally partitioned by one column, usually a day.
 
     A small marker file holds the schema. It keeps an empty table readable, lets columns be added
     without touching or opening older files, and tells a finished table from a partly written one.
     """
 
-    def __init__(self, folder: Location, day_column: str | None = None):
+    def __init__(self, folder: Location, partition_by: str | None = None):
         self.folder = folder
         self.spark = folder.spark
-        self.day_column = day_column
+        self.partition_by = partition_by
         self._marker = folder / TABLE_MARKER
 
     def exists(self) -> bool:
@@ -40,16 +39,25 @@ class Table:
     def read(self) -> DataFrame:
         schema = self.schema()
         rows = self.spark.read.schema(schema).parquet(self.folder.uri)
-        return rows.to(schema) if self.day_column else rows
+        return rows.to(schema) if self.partition_by else rows
 
-    def days_of(self, rows: DataFrame) -> list[date]:
-        """The partitions that the rows belong to; the calendar bounds their number."""
-        return [day for (day,) in rows.select(self.day_column).distinct().collect()]
+    def has_files(self) -> bool:
+        """Whether anything has been written into a partitioned table; this needs no Spark job."""
+        return self.folder.holds(f"{self.partition_by}=*")
 
-    def read_days(self, days: Sequence[date | None]) -> DataFrame:
-        """The stored rows of the given days. No other partition is scanned."""
-        day = F.col(self.day_column)
-        return self.read().where(day.isin(list(days)) | (day.isNull() & F.lit(None in days)))
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partitions that the rows belong to. They are days or batches, so there are few."""
+        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+
+    def read_partitions(self, values: Sequence) -> DataFrame:
+        """The stored rows of the given partitions. No others are scanned."""
+        column = F.col(self.partition_by)
+        return self.read().where(column.isin(list(values)) | (column.isNull() & F.lit(None in values)))
+
+    def touched_by(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the partitions that `rows` belong to. The table is created or widened if need be."""
+        self.ensure_columns(rows.schema)
+        return self.read_partitions(self.partitions_of(rows)) if self.has_files() else self.read().limit(0)
 
     def ensure_columns(self, schema: StructType) -> None:
         """Create the table, or add the columns it lacks. Stored rows read as null in new columns."""
@@ -70,17 +78,19 @@ class Table:
         self.ensure_columns(rows.schema)
         self._writer(rows).mode("append").save()
 
-    def overwrite_days(self, rows: DataFrame) -> None:
+    def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are rows, which may be derived from the table itself."""
         self.ensure_columns(rows.schema)
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store the rows in place of those with the same keys, one of which must be the day column."""
-        self.ensure_columns(rows.schema)
+        """Store the rows in place of those with the same keys, which include the partition column."""
+        if not self.has_files():
+            self.overwrite_partitions(rows)
+            return
         with staged(rows) as incoming:
-            kept = join_null_safe(self.read_days(self.days_of(incoming)), incoming.select(*keys), keys, "left_anti")
-            self.overwrite_days(kept.unionByName(incoming, allowMissingColumns=True))
+            kept = join_null_safe(self.touched_by(incoming), incoming.select(*keys), keys, "left_anti")
+            self.overwrite_partitions(kept.unionByName(incoming, allowMissingColumns=True))
 
     def truncate(self) -> None:
         """Remove all rows and keep the schema."""
@@ -90,11 +100,11 @@ class Table:
         self._marker.write_text(json.dumps({"schema": schema.toNullable().jsonValue()}))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self.day_column is None:
+        if self.partition_by is None:
             return rows.write.format("parquet").option("path", self.folder.uri)
         # Rebalancing gives a quiet day one file and splits a busy day over as many tasks as it needs.
-        balanced = rows.hint("rebalance", self.day_column)
-        return balanced.write.format("parquet").option("path", self.folder.uri).partitionBy(self.day_column)
+        balanced = rows.hint("rebalance", self.partition_by)
+        return balanced.write.format("parquet").option("path", self.folder.uri).partitionBy(self.partition_by)
 
 
 class Store:
@@ -113,8 +123,8 @@ class Store:
                 raise FileExistsError(f"{self.root.uri} is neither empty nor a scentlake store")
             marker.write_text("")
 
-    def table(self, name: str, day_column: str | None = None) -> Table:
-        return Table(self.root / name, day_column)
+    def table(self, name: str, partition_by: str | None = None) -> Table:
+        return Table(self.root / name, partition_by)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite an unpartitioned table and return it as read back."""

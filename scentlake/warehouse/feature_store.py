@@ -44,7 +44,8 @@ class FeatureStore:
 
     def upsert(self, features: DataFrame, indicators: dict[str, str], run_date: date) -> int:
         """Store the features with the 0/1 columns that their encoders kept; returns the rows written."""
-        latest = latest_features(features, self.warehouse.read("products")).withColumn("run_date", F.lit(run_date))
+        products = self.warehouse.migrate().read("products")
+        latest = latest_features(features, products).withColumn("run_date", F.lit(run_date))
         rows, counters = with_counters(with_indicators(latest.select(*FIXED_COLUMNS), indicators), rows=F.count("*"))
         self.table.upsert(rows, ["run_date", *_PRODUCT_KEY])
         written = counters()["rows"]
@@ -53,7 +54,7 @@ class FeatureStore:
 
     def read_day(self, run_date: date) -> DataFrame:
         """One run date's features of the products that the warehouse knows, with their name and brand."""
-        return self.warehouse.with_product_names(self.table.read_days([run_date]))
+        return self.warehouse.with_product_names(self.table.read_partitions([run_date]))
 
     def indicator_counts(self) -> DataFrame:
         """Per run date and 0/1 column, the rows holding 1, 0 and null; null means the load lacked the column."""
