@@ -1,13 +1,16 @@
 """What the community thinks of the listed products, and which scent families they belong to."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scentlake.functions import sentiment
-from scentlake.operators.keyed import first_per_key
+from scentlake.functions.text import list_items
+from scentlake.operators.keyed import first_per_key, last_per_key
 from scentlake.operators.rows import where_known
 from scentlake.schemas import MERGED_KEY, PRODUCT
-from scentlake.sources.scratch import materialised
+from scentlake.sources.scratch import summarised
 
 # The names of a sentiment bucket are ranked in this many shards, so that no task sorts them all.
 _NAME_SHARDS = 1024
@@ -61,7 +64,7 @@ def sentiment_shares(features: DataFrame) -> DataFrame:
 def family_shares(merged: DataFrame, places: int = 8) -> DataFrame:
     """The most common scent families by products, each under its earliest family, and the rest as 'Other'."""
     products = _earliest_per_product(merged.where(F.col("family") != ""), "family")
-    counts = materialised(products.groupBy("family").agg(F.count("*").alias("n_products")))
+    counts = summarised(products.groupBy("family").agg(F.count("*").alias("n_products")))
     leaders = counts.orderBy(F.desc("n_products"), "family").limit(places)
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("n_products"), F.struct("family", "n_products").alias("row"))))
     podium = leaders.agg(ranked["row"].alias("top"), F.sum("n_products").alias("shown"))
@@ -74,3 +77,41 @@ def family_shares(merged: DataFrame, places: int = 8) -> DataFrame:
         "slice.*",
         (100 * F.col("slice.n_products") / F.col("total")).alias("share_pct"),
     )
+
+
+def vote_momentum(community: DataFrame, as_of: date, days: int) -> DataFrame:
+    """How each product's votes and rating moved between its first and last rated day of the `days` up to a date.
+
+    A day's last saved snapshot counts. Products rated on a single day have no movement and no row.
+    """
+    recent = community.where(F.col("scrape_date").between(as_of - timedelta(days), as_of))
+    rated = where_known(recent.select(*PRODUCT, "scrape_date", "row_id", "rating", "votes"), "rating", "votes")
+    last_saved_first = F.bitwise_not("row_id")
+    ends = rated.dropna(subset=PRODUCT).groupBy(*PRODUCT).agg(
+        F.min(F.struct("scrape_date", last_saved_first, "rating", "votes")).alias("start"),
+        F.max(F.struct("scrape_date", "row_id", "rating", "votes")).alias("end"),
+    )
+    start, end = F.col("start"), F.col("end")
+    span, gained = F.datediff(end["scrape_date"], start["scrape_date"]), F.try_subtract(end["votes"], start["votes"])
+    return ends.where(span > 0).select(
+        *PRODUCT,
+        start["scrape_date"].alias("first_date"),
+        end["scrape_date"].alias("last_date"),
+        gained.alias("votes_gained"),
+        (gained / span).alias("votes_per_day"),
+        (end["rating"] - start["rating"]).alias("rating_change"),
+    )
+
+
+def perfumer_records(community: DataFrame) -> DataFrame:
+    """Per perfumer, in lower case: their products and brands, and how those products' latest snapshots are judged."""
+    order = ["scrape_date", "row_id"]
+    judged = community.dropna(subset=PRODUCT).withColumn("score", sentiment.polarisation())
+    latest = last_per_key(judged.select(*PRODUCT, *order, "perfumers", "rating", "score"), PRODUCT, order)
+    credits = latest.withColumn("perfumer", F.explode(list_items("perfumers")))
+    return credits.groupBy("perfumer").agg(
+        F.count("*").alias("n_products"),
+        F.count_distinct("brand").alias("n_brands"),
+        F.avg("rating").alias("mean_rating"),
+        F.avg((F.col("score") >= sentiment.PLEASER_POLARISATION).cast("int")).alias("pleaser_share"),
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scentlake.functions.text import folded, is_blank
 from scentlake.operators.components import connected_components
+from scentlake.operators.keyed import with_key_totals
 from scentlake.schemas import PRODUCT
 from scentlake.sources.scratch import materialised
 
@@ -20,13 +21,13 @@ def identity_groups(raw_community: DataFrame) -> DataFrame:
     spelling = F.array(folded("name"), folded("brand"))
     page = F.when(~is_blank("page_url"), F.array("page_url"))
     links = sightings.select(node.alias("a"), F.explode(F.array_compact(F.array(spelling, page))).alias("link"))
-    edges = links.join(links.groupBy("link").agg(F.min("a").alias("b")), "link").select("a", "b")
+    edges = with_key_totals(links, ["link"], b=F.min("a")).select("a", "b")
 
     labels = materialised(connected_components(edges))
-    groups = labels.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("size"))
+    groups = with_key_totals(labels, ["component"], first=F.min("node"), size=F.count("*"))
     products = sightings.select(*PRODUCT).distinct().withColumn("node", node)
     first = F.coalesce("first", "node")
-    return products.join(labels.join(groups, "component"), "node", "left").select(
+    return products.join(groups, "node", "left").select(
         *PRODUCT,
         first["name"].alias("group_name"),
         first["brand"].alias("group_brand"),

@@ -100,6 +100,16 @@ def hidden_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.discounts(_daily_prices(spark, data_dir))
 
 
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices three times above or below a product's usual one, which mostly belong to some other article."""
+    return trends.implausible_prices(_daily_prices(spark, data_dir))
+
+
+def fx_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's change in euro prices came from the stores, and how much from the exchange rate."""
+    return trends.exchange_effects(_daily_prices(spark, data_dir))
+
+
 def brand_price_trends(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Whether each brand has been raising, cutting or holding its prices over the last 30 days."""
     return trends.brand_trends(_daily_prices(spark, data_dir), as_of)
@@ -137,6 +147,16 @@ def note_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.note_statistics(current_products(spark, data_dir))
 
 
+def rating_momentum(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, days: int = HISTORY_DAYS) -> DataFrame:
+    """Which products are drawing new votes, and whether their rating is rising or falling with them."""
+    return audience.vote_momentum(MarketData(spark, data_dir).community, as_of, days)
+
+
+def perfumer_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the products of each perfumer are rated, for choosing whom to commission."""
+    return audience.perfumer_records(MarketData(spark, data_dir).community)
+
+
 def cheaper_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three products from other brands that smell alike at half the price or less."""
     return similarity.cheaper_alternatives(current_products(spark, data_dir))

@@ -12,7 +12,7 @@ from scentlake.functions.numbers import TOLERANCE, rounded
 from scentlake.operators.quantiles import histogram, histogram_quantiles
 from scentlake.operators.rows import evaluated_once, where_known
 from scentlake.schemas import PRODUCT
-from scentlake.sources.scratch import materialised
+from scentlake.sources.scratch import materialised, summarised
 
 # Box plot fences lie this many interquartile ranges beyond the quartiles.
 FENCE_DISTANCE = 1.5
@@ -22,7 +22,7 @@ def positioning(features: DataFrame) -> DataFrame:
     """Mean and exact median of price per millilitre and rating for each brand origin, dearest first."""
     measures = ["price_per_ml", "rating"]
     rated = where_known(features.select("brand_origin", "name", *measures), *measures)
-    counted = materialised(rated.groupBy("brand_origin", "name", *measures).agg(F.count("*").alias("n")))
+    counted = summarised(rated.groupBy("brand_origin", "name", *measures).agg(F.count("*").alias("n")))
 
     long = counted.unpivot(["brand_origin", "n"], measures, "measure", "value")
     counts = long.groupBy("brand_origin", "measure", "value").agg(F.sum("n").alias("n"))
@@ -40,7 +40,7 @@ def positioning(features: DataFrame) -> DataFrame:
 def box_statistics(features: DataFrame) -> DataFrame:
     """Exact quartiles, whiskers and the number of outliers of price per millilitre for each known origin."""
     known = features.where(F.col("brand_origin") != market.UNKNOWN)
-    counts = materialised(histogram(known, ["brand_origin"], "price_per_ml"))
+    counts = summarised(histogram(known, ["brand_origin"], "price_per_ml"))
     boxes = histogram_quantiles(counts, ["brand_origin"], q1=0.25, median=0.5, q3=0.75)
 
     reach = FENCE_DISTANCE * (F.col("q3") - F.col("q1")) + TOLERANCE

@@ -11,7 +11,7 @@ from scentlake.functions.text import list_items
 from scentlake.operators.keyed import last_per_key
 from scentlake.operators.quantiles import exact_quantiles
 from scentlake.schemas import NOTE_COLUMNS, PRODUCT
-from scentlake.sources.scratch import materialised
+from scentlake.sources.scratch import summarised
 
 PROFILE_COLUMNS = [
     *PRODUCT,
@@ -54,7 +54,7 @@ def designer_gaps(products: DataFrame) -> DataFrame:
     is_arabic = F.col("brand_origin") == "arabic"
     # All designer products of a family form one group.
     group = ["family", "is_arabic", "brand"]
-    members = materialised(
+    members = summarised(
         compared.dropna(subset=["price_per_ml", "rating"]).select(
             F.lower("family").alias("family"),
             is_arabic.alias("is_arabic"),
@@ -64,7 +64,7 @@ def designer_gaps(products: DataFrame) -> DataFrame:
         )
     )
     ratings = members.groupBy(*group).agg(F.avg("rating").alias("rating"))
-    groups = materialised(exact_quantiles(members, group, "price_per_ml", median=0.5).join(ratings, group))
+    groups = summarised(exact_quantiles(members, group, "price_per_ml", median=0.5).join(ratings, group))
     brands = groups.where("is_arabic").selectExpr(
         "family", "brand", "n AS n_products", "median AS brand_ppm", "rating AS brand_rating"
     )
@@ -88,7 +88,7 @@ def designer_gaps(products: DataFrame) -> DataFrame:
 def note_statistics(products: DataFrame) -> DataFrame:
     """Per scent note: the sentiment, rating and exact median price of the products that have it."""
     score = F.col("sentiment_polarisation")
-    voted = materialised(products.select("notes", score, "rating", "price_per_ml")).where(score.isNotNull())
+    voted = summarised(products.select("notes", score, "rating", "price_per_ml")).where(score.isNotNull())
     uses = voted.withColumn("note", F.explode("notes"))
     means = uses.groupBy("note").agg(
         F.count("*").alias("n_products"),

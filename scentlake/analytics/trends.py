@@ -62,6 +62,33 @@ def discounts(daily: DataFrame, days: int = 14, min_baseline: int = 7, min_pct:
     return measured.where((F.col("n_baseline") >= min_baseline) & (F.col("discount_pct") >= min_pct - TOLERANCE))
 
 
+def implausible_prices(daily: DataFrame, factor: float = 3.0, min_days: int = 5) -> DataFrame:
+    """The daily prices that are `factor` times above or below the median of a series seen on `min_days` or more."""
+    series = Window.partitionBy(*SERIES)
+    usual = F.when(F.count("*").over(series) >= min_days, F.median("price_eur").over(series))
+    compared = daily.select(*SERIES, "scrape_date", "price_eur", usual.alias("usual_eur"))
+    ratio = F.col("price_eur") / F.col("usual_eur")
+    return compared.withColumn("price_ratio", ratio).where(F.greatest(ratio, 1 / ratio) >= factor - TOLERANCE)
+
+
+def exchange_effects(daily: DataFrame) -> DataFrame:
+    """Each market's overnight change in euro prices, split into what the stores and what the exchange rate did.
+
+    It is taken over the series priced in the same currency on both days. The changes are geometric
+    means, so the store's and the rate's factors multiply to the whole.
+    """
+    before = F.lag("price_eur").over(Window.partitionBy(*SERIES).orderBy("scrape_date"))
+    steps = price_changes(daily).withColumn("euro_ratio", F.col("price_eur") / before)
+    overnight = steps.where(F.datediff("scrape_date", "previous_date") == 1).dropna(subset="price_ratio")
+    in_euros, in_store = F.avg(F.ln("euro_ratio")), F.avg(F.ln("price_ratio"))
+    changes = {"euro_change_pct": in_euros, "store_change_pct": in_store, "rate_change_pct": in_euros - in_store}
+    return overnight.groupBy("country", "scrape_date").agg(
+        F.count("*").alias("n_products"),
+        F.count_if(F.col("price_ratio") != 1).alias("n_repriced"),
+        *((100 * F.expm1(change)).alias(name) for name, change in changes.items()),
+    )
+
+
 def brand_trends(daily: DataFrame, as_of: date, min_days: int = 10) -> DataFrame:
     """Each brand's price drift per country, from the median log-price slope of its well-observed products."""
     recent = daily.where(F.col("scrape_date").between(as_of - timedelta(TREND_DAYS), as_of))

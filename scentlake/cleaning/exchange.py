@@ -1,14 +1,28 @@
-"""Finding the exchange rate that was in force on a listing's day."""
+"""Finding the exchange rate that was in force on a listing's day.
 
-from pyspark.sql import Column, DataFrame
+The rate dates are unrolled into a calendar with one slot per day, so the as-of search is one array
+access per row. It needs no range join and no sort, and also works on a stream.
+"""
+
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scentlake.defaults import MARKET_CURRENCIES
-from scentlake.functions.text import SPACE, lookup, trimmed
+from scentlake.functions.columns import constant, lookup
+from scentlake.functions.text import SPACE, trimmed
+from scentlake.operators.rows import where_known
+from scentlake.operators.sizing import few_rows
 
 # Euros per unit on days before the first stored rate.
 FALLBACK_RATES = {"EUR": 1.0, "USD": 0.853, "GBP": 1.16, "AED": 0.232}
 
+# Up to this many currencies times calendar days travel inside the plan; larger rate tables are joined.
+MAX_INLINE_RATES = 20_000
+
 
 def market_currency() -> Column:
     """The currency of the row's country, if it is one of the main markets."""
@@ -26,21 +40,46 @@ def currency_code(currency: Column | str) -> Column:
     return F.upper(trimmed(currency))
 
 
-def _rate_date(day: Column, rates: DataFrame) -> Column:
-    """The latest rate date on or before the day.
+def _calendar_slot(calendar: Column) -> Column:
+    """The row's day as an index into the calendar: negative before its start, and the last slot after its end."""
+    days = F.unix_date("scrape_date") - F.get(calendar, 0)
+    return F.when(days >= F.size(calendar), F.size(calendar) - 1).otherwise(days)
 
-    The rate dates are unrolled into an array with one slot per calendar day, so the as-of search
-    is one array access per row. It needs no range join and no sort, and also works on a stream.
-    """
-    dates = rates.agg(F.sort_array(F.collect_set("rate_date")).alias("dates"))
+
+def _with_inlined_quotes(rows: DataFrame, quotes: Sequence[Row], days: range) -> DataFrame:
+    rate_days = sorted({quote.day for quote in quotes})
+    in_force = [rate_days[bisect_right(rate_days, day) - 1] for day in days]
+    by_code = defaultdict(dict)
+    for day, code, rate in quotes:
+        by_code[code][day] = rate
+    calendar = constant(in_force, "array<int>")
+    table = constant({code: [*map(by_code[code].get, in_force)] for code in by_code}, "map<string, array<double>>")
+    slot = _calendar_slot(calendar)
+    quote = F.get(F.try_element_at(table, currency_code("currency")), slot)
+    return rows.withColumns({"_day": F.get(calendar, slot), "_quote": quote})
+
+
+def _with_joined_quotes(rows: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The calendar is as long as the span of the rate dates, however many currencies there are."""
+    rate_days = quotes.agg(F.sort_array(F.collect_set("day")).alias("days"))
     spans = F.zip_with(
-        "dates",
-        F.slice("dates", 2, F.size("dates")),
-        lambda start, end: F.array_repeat(start, F.coalesce(F.datediff(end, start), F.lit(1))),
+        "days",
+        F.slice("days", 2, F.size("days")),
+        lambda start, end: F.array_repeat(start, F.coalesce(end - start, F.lit(1))),
     )
-    calendar = dates.select(F.flatten(spans)).scalar()
-    slot = F.least(F.datediff(day, F.get(calendar, 0)), F.size(calendar) - 1)
-    return F.when(day.isNotNull(), F.get(calendar, slot))
+    calendar = rate_days.select(F.flatten(spans)).scalar()
+    dated = rows.withColumns({"_day": F.get(calendar, _calendar_slot(calendar)), "_code": currency_code("currency")})
+    return dated.join(quotes.distinct().toDF("_day", "_code", "_quote"), ["_day", "_code"], "left").drop("_code")
+
+
+def _with_quotes(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add _day, the latest rate date on or before scrape_date, and _quote, the currency's rate on that date."""
+    quotes = rates.select(F.unix_date("rate_date").alias("day"), "currency", "rate_to_eur")
+    if listed := few_rows(quotes, MAX_INLINE_RATES):
+        days = range(min(quote.day for quote in listed), max(quote.day for quote in listed) + 1)
+        if len(days) * len({quote.currency for quote in listed}) <= MAX_INLINE_RATES:
+            return _with_inlined_quotes(rows, listed, days)
+    return _with_joined_quotes(rows, quotes)
 
 
 def with_euro_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
@@ -49,18 +88,16 @@ def with_euro_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
     One day's rates apply as a whole: a currency that is missing or zero there has no rate, even if
     an earlier day has one. rate_date is null where the fallback rates apply.
     """
-    quotes = rates.groupBy("rate_date", F.col("currency").alias("_code")).agg(F.max("rate_to_eur").alias("_quote"))
-    dated = rows.withColumns({"rate_date": _rate_date(F.col("scrape_date"), rates), "_code": currency_code("currency")})
     quote = F.col("_quote")
-    rate = F.when(F.col("rate_date").isNull(), lookup(FALLBACK_RATES, F.col("_code"))).when(quote != 0, quote)
-    return dated.join(quotes, ["rate_date", "_code"], "left").withColumn("rate_to_eur", rate).drop("_code", "_quote")
+    rate = F.when(F.col("_day").isNull(), lookup(FALLBACK_RATES, currency_code("currency"))).when(quote != 0, quote)
+    rated = _with_quotes(rows, rates).withColumns({"rate_date": F.date_from_unix_date("_day"), "rate_to_eur": rate})
+    return rated.drop("_day", "_quote")
 
 
 def rates_in_use(raw_listings: DataFrame, rates: DataFrame) -> DataFrame:
     """For each listing day and currency: how many rows there are, their rate, and where it came from."""
-    spellings = raw_listings.groupBy("scrape_date", "country", "currency").count()
-    used = spellings.groupBy("scrape_date", currency_code(filled_currency()).alias("currency"))
-    rated = with_euro_rate(used.agg(F.sum("count").alias("n_rows")).dropna(subset="currency"), rates)
+    used = raw_listings.groupBy("scrape_date", currency_code(filled_currency()).alias("currency"))
+    rated = with_euro_rate(where_known(used.agg(F.count("*").alias("n_rows")), "currency"), rates)
     source = (
         F.when(F.col("rate_date").isNull(), "fallback")
         .when(F.col("rate_date") == F.col("scrape_date"), "exact")

@@ -1,6 +1,7 @@
 """Parsing and merging the two kinds of daily snapshot. Parsing is row by row and shuffles nothing."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,10 @@ from scentlake.schemas import (
     NOTE_COLUMNS,
     PRODUCT,
     SCENT_COLUMNS,
+    SEASONS,
+    SENTIMENTS,
     TABLES,
+    TIMES_OF_DAY,
     VOTE_COLUMNS,
     with_missing_columns,
 )
@@ -48,17 +52,38 @@ def community_has_signal() -> Column:
     return F.col("rating").isNotNull() | F.col("votes").isNotNull()
 
 
+@cache
+def _listing_readers() -> dict[str, Column]:
+    return {
+        "currency": filled_currency(),
+        "price": parsing.parse_price("price_raw"),
+        "bottle_size_ml": parsing.parse_bottle_ml("bottle_size_raw"),
+        "store_reviews": parsing.parse_grouped_integer("store_reviews_raw"),
+    }
+
+
+@cache
+def _count_readers(*labels: str) -> dict[str, Column]:
+    return {VOTE_COLUMNS[label]: parsing.parse_abbreviated_count(f"{VOTE_COLUMNS[label]}_raw") for label in labels}
+
+
+@cache
+def _description_readers() -> dict[str, Column]:
+    return {
+        "year": parsing.parse_year("year_raw"),
+        "gender": F.coalesce(folded("gender_raw"), F.lit(UNKNOWN)),
+        **{name: or_empty(trimmed(name)) for name in ("family", "perfumers")},
+        **{name: or_empty(trimmed(f"{name}_raw")) for name in ("main_accords", *NOTE_COLUMNS)},
+    }
+
+
 def parse_listings(raw: DataFrame, rates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Every raw listing as a typed row with its euro price, the empty ones included. `keep` names columns to pass on."""
-    typed = with_missing_columns(raw, TABLES["raw_listings"]).withColumns(
-        {"currency": filled_currency(), "price": parsing.parse_price("price_raw")}
-    )
+    """Every raw listing, even an empty one, as a typed row with its euro price. `keep` names columns to pass on."""
+    typed = with_missing_columns(raw, TABLES["raw_listings"]).withColumns(_listing_readers())
     priced = with_euro_rate(evaluated_once(typed, "price"), rates).withColumns(
         {
             "price_eur": finite(rounded(F.col("price") * F.col("rate_to_eur"), 2)),
-            "bottle_size_ml": parsing.parse_bottle_ml("bottle_size_raw"),
             "store_rating": parsing.parse_star_rating("store_rating_raw"),
-            "store_reviews": parsing.parse_grouped_integer("store_reviews_raw"),
         }
     )
     per_ml = finite(rounded(F.try_divide("price_eur", "bottle_size_ml"), 4))
@@ -67,8 +92,7 @@ def parse_listings(raw: DataFrame, rates: DataFrame, keep: Sequence[str] = ()) -
 
 
 def _with_rating_and_votes(raw: DataFrame) -> DataFrame:
-    complete = with_missing_columns(raw, TABLES["raw_community"])
-    rated = evaluated_once(complete.withColumn("rating", parsing.parse_rating("rating_raw")), "rating")
+    rated = evaluated_once(raw.withColumn("rating", parsing.parse_rating("rating_raw")), "rating")
     return rated.withColumn("votes", parsing.parse_grouped_integer("votes_raw"))
 
 
@@ -78,16 +102,12 @@ def usable_raw_community(raw: DataFrame) -> DataFrame:
 
 
 def parse_community(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Every raw community snapshot as a typed row, the empty ones included. `keep` names columns to pass on."""
-    typed = _with_rating_and_votes(raw).withColumns(
-        {
-            "year": parsing.parse_year("year_raw"),
-            "gender": F.coalesce(folded("gender_raw"), F.lit(UNKNOWN)),
-            **{name: or_empty(trimmed(name)) for name in ("family", "perfumers")},
-            **{name: or_empty(trimmed(f"{name}_raw")) for name in ("main_accords", *NOTE_COLUMNS)},
-            **{name: parsing.parse_abbreviated_count(f"{name}_raw") for name in VOTE_COLUMNS.values()},
-        }
-    )
+    """Every raw community snapshot, even an empty one, as a typed row. `keep` names columns to pass on."""
+    # Reading the rating ends a generated method. With all other fields on one side of it, that
+    # method would be too long for the JVM to compile.
+    before, after = _description_readers() | _count_readers(*SENTIMENTS), _count_readers(*SEASONS, *TIMES_OF_DAY)
+    complete = with_missing_columns(raw, TABLES["raw_community"])
+    typed = _with_rating_and_votes(complete.withColumns(before)).withColumns(after)
     return typed.select("row_id", "saved_at", *SHARED_COLUMNS, *COMMUNITY_VALUES, *keep)
 
 

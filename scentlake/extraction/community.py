@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scentlake.extraction.elements import Fragment, attribute, attribute_is, comma_list, first_where, tag
-from scentlake.extraction.markup import parse_html
+from scentlake.extraction.elements import Fragment, PageParts, comma_list, first_where
+from scentlake.extraction.markup import Selector
 from scentlake.functions.parsing import parse_abbreviated_count
 from scentlake.functions.text import GAP, WORD_END, WORD_START, first_match, trimmed
 from scentlake.schemas import NOTE_LEVELS, SEASONS, SENTIMENTS, TIMES_OF_DAY
@@ -23,6 +23,25 @@ BASIC_FIELDS = ["rating_raw", "votes_raw", "year_raw", "family", "gender_raw"]
 COMPOSITION_FIELDS = [*(f"{level}_notes_raw" for level in NOTE_LEVELS), "main_accords_raw", "perfumers"]
 
 
+class Part(PageParts):
+    """The markup of the community site. A change of its layout is followed here."""
+
+    DESCRIPTION = Selector(attribute="id", pattern=f"^{DESCRIPTION_ID}$")
+    RATING = Selector(attribute="itemprop", pattern="^ratingValue$")
+    RATING_COUNT = Selector(attribute="itemprop", pattern="^ratingCount$")
+    VOTE_CARD = Selector(classes="tw-rating-card")
+    VOTE_HEADING = Selector(classes="tw-rating-card-label")
+    VOTE_BLOCK = Selector("div", "flex-col items-center")
+    VOTE_COUNT = Selector("span", "tabular-nums")
+    PYRAMID_LEVEL = Selector("div", "pyramid-level-container")
+    NOTE = Selector("span", "pyramid-note-label")
+    SECTION_HEADING = Selector("h6")
+    ACCORD = Selector("span", "truncate")
+    PERFUMER_LINK = Selector("a", attribute="href", pattern="^/noses/")
+    SPAN = Selector("span")
+    DIV = Selector("div")
+
+
 def is_usable() -> Column:
     """Whether the html column holds a real product page."""
     html = F.col("html")
@@ -31,7 +50,7 @@ def is_usable() -> Column:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Replace html by the page's text, elements and description."""
-    return parse_html(pages).withColumn("description", Fragment.page().first_text(attribute_is("id", DESCRIPTION_ID)))
+    return Part.parse(pages).withColumn("description", Fragment.page().first_text(Part.DESCRIPTION))
 
 
 def with_basic_fields(parsed: DataFrame) -> DataFrame:
@@ -44,8 +63,8 @@ def with_basic_fields(parsed: DataFrame) -> DataFrame:
     ]
     return parsed.withColumns(
         {
-            "rating_raw": page.first_text(attribute_is("itemprop", "ratingValue")),
-            "votes_raw": page.first_text(attribute_is("itemprop", "ratingCount")),
+            "rating_raw": page.first_text(Part.RATING),
+            "votes_raw": page.first_text(Part.RATING_COUNT),
             "year_raw": F.coalesce(
                 first_match(description, f"{WORD_START}(19[5-9][0-9]|20[0-4][0-9]){WORD_END}"),
                 first_match(page.text, f"(?i)(?:launched|created|released) in{GAP}([0-9]{{4}})"),
@@ -62,27 +81,28 @@ def _with_card_votes(parsed: DataFrame, card: str) -> DataFrame:
     page = Fragment.page()
 
     def has_heading(element: Column) -> Column:
-        return F.lower(page.inside(element).first_text(tag(None, "tw-rating-card-label"))).contains(heading)
+        return F.lower(page.inside(element).first_text(Part.VOTE_HEADING)).contains(heading)
 
-    located = parsed.withColumn("_card", page.first(tag(None, "tw-rating-card", having=has_heading)))
-    opened = located.withColumn("_card", page.inside(F.col("_card")).elements)
-    content = Fragment(F.col("_card"), page.text)
+    located = parsed.withColumn("_card", page.first(Part.VOTE_CARD.having(has_heading)))
+    opened = located.withColumn("_content", page.inside(F.col("_card")).elements)
+    content = Fragment(F.col("_content"), page.text)
 
     def vote(block: Column) -> Column:
         inside = content.inside(block)
-        captions = F.transform(inside.texts(tag("span", having=lambda span: span["parent"] == block["pos"])), F.lower)
+        captions = F.transform(inside.texts(Part.SPAN.having(lambda span: span["parent"] == block["pos"])), F.lower)
         label = first_where(captions, lambda caption: caption.isin(labels))
-        return F.struct(label.alias("label"), inside.first_text(tag("span", "tabular-nums")).alias("shown"))
+        return F.struct(label.alias("label"), inside.first_text(Part.VOTE_COUNT).alias("shown"))
 
-    votes = F.transform(content.all(tag("div", "flex-col", "items-center")), vote)
+    votes = F.transform(content.all(Part.VOTE_BLOCK), vote)
     last_first = F.reverse(F.filter(votes, lambda found: found["label"].isNotNull() & found["shown"].isNotNull()))
-    found = F.array_distinct("_card.label")
+    found = F.array_distinct("_votes.label")
 
-    def count(label: Column) -> Column:
-        return F.element_at("_card.shown", F.array_position("_card.label", label).cast("int"))
+    def shown(label: Column) -> Column:
+        return F.element_at("_votes.shown", F.array_position("_votes.label", label).cast("int"))
 
-    counts = F.map_from_arrays(found, F.transform(F.transform(found, count), parse_abbreviated_count))
-    return opened.withColumn("_card", last_first).withColumn(f"{card}_votes", counts).drop("_card")
+    counts = F.map_from_arrays(found, F.transform(F.transform(found, shown), parse_abbreviated_count))
+    counted = opened.withColumn("_votes", F.coalesce(last_first, F.array())).withColumn(f"{card}_votes", counts)
+    return counted.drop("_card", "_content", "_votes")
 
 
 def with_votes(parsed: DataFrame) -> DataFrame:
@@ -103,26 +123,28 @@ def with_composition(parsed: DataFrame) -> DataFrame:
     page = Fragment.page()
 
     def level_notes(level: Column) -> Column:
-        return comma_list(page.inside(level).texts(tag("span", "pyramid-note-label")))
+        return comma_list(page.inside(level).texts(Part.NOTE))
 
     def perfumer(link: Column) -> Column:
-        return F.coalesce(page.inside(link).first_text(tag("span")), page.text_of(link))
+        return F.coalesce(page.inside(link).first_text(Part.SPAN), page.text_of(link))
+
+    def names_accords(heading: Column) -> Column:
+        return F.lower(page.text_of(heading)).contains("main accords")
 
     def follows_heading(element: Column) -> Column:
         return (element["parent"] == F.col("_accords.parent")) & (element["pos"] > F.col("_accords.pos"))
 
     located = parsed.withColumns(
         {
-            "_pyramid": F.transform(F.slice(page.all(tag("div", "pyramid-level-container")), 1, 3), level_notes),
-            "_accords": page.first(tag("h6", having=lambda h6: F.lower(page.text_of(h6)).contains("main accords"))),
+            "_pyramid": F.transform(F.slice(page.all(Part.PYRAMID_LEVEL), 1, 3), level_notes),
+            "_accords": page.first(Part.SECTION_HEADING.having(names_accords)),
         }
-    ).withColumn("_accords", page.first(tag("div", having=follows_heading)))
+    ).withColumn("_accords", page.first(Part.DIV.having(follows_heading)))
     has_pyramid = F.exists("_pyramid", F.isnotnull)
-    perfumer_links = page.all(tag("a", having=lambda link: attribute(link, "href").startswith("/noses/")))
     fields = {
         f"{level}_notes_raw": F.when(has_pyramid, F.get("_pyramid", index)).otherwise(_notes_in_prose(level))
         for index, level in enumerate(NOTE_LEVELS)
     }
-    fields["main_accords_raw"] = comma_list(page.inside(F.col("_accords")).texts(tag("span", "truncate")))
-    fields["perfumers"] = comma_list(F.transform(perfumer_links, perfumer))
+    fields["main_accords_raw"] = comma_list(page.inside(F.col("_accords")).texts(Part.ACCORD))
+    fields["perfumers"] = comma_list(F.transform(page.all(Part.PERFUMER_LINK), perfumer))
     return located.withColumns(fields).drop("_pyramid", "_accords")

@@ -1,39 +1,32 @@
 """Selecting from a parsed page with array expressions. A page stays one row, so nothing is shuffled."""
 
-import operator
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from enum import Enum
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scentlake.extraction.markup import parse_html
 from scentlake.functions.text import empty_as_null
 
 Test = Callable[[Column], Column]
 
 
-def attribute(element: Column, name: str) -> Column:
-    return F.try_element_at(element["attributes"], F.lit(name))
+class PageParts(Enum):
+    """The kinds of element that matter on one site, each with its `Selector`. A member is a test for its kind."""
 
+    @classmethod
+    def parse(cls, pages: DataFrame) -> DataFrame:
+        """Replace html by the page's text and its elements of these kinds."""
+        return parse_html(pages, [part.value for part in cls])
 
-def tag(name: str | None, *classes: str, having: Test | None = None) -> Test:
-    """A test for elements with this tag name (any if None), all the classes, and what `having` asks."""
-
-    def test(element: Column) -> Column:
-        conditions = [element["tag"] == name] if name else []
-        conditions += [F.array_contains(element["classes"], wanted) for wanted in classes]
-        return reduce(operator.and_, conditions + ([having(element)] if having else []))
-
-    return test
-
-
-def attribute_is(name: str, value: str) -> Test:
-    return lambda element: attribute(element, name) == value
-
+    def __call__(self, element: Column) -> Column:
+        return element["kinds"].bitwiseAND(1 << list(type(self)).index(self)) != 0
 
-def attribute_has(name: str, part: str) -> Test:
-    return lambda element: attribute(element, name).contains(part)
+    def having(self, test: Test) -> Test:
+        """A test for elements of this kind that also pass another test."""
+        return lambda element: self(element) & test(element)
 
 
 def first_where(items: Column, test: Test) -> Column:
@@ -54,14 +47,14 @@ class Fragment:
 
     @classmethod
     def page(cls) -> "Fragment":
-        """The whole page of a row that `parse_html` has produced."""
+        """The whole page of a row that has been parsed."""
         return cls(F.col("elements"), F.col("text"))
 
     def all(self, *path: Test) -> Column:
         """The elements that pass the last test and lie inside ones passing the tests before it, as in CSS."""
         *outer, test = path
         if not outer:
-            return F.filter(self.elements, test)
+            return F.filter(self.elements, lambda element: test(element))
         ancestors = self.all(*outer)
         return F.filter(self.elements, lambda inner: test(inner) & F.exists(ancestors, lambda a: _encloses(a, inner)))
 
@@ -81,6 +74,7 @@ class Fragment:
         return F.transform(self.all(*path), self.text_of)
 
     def first_text(self, *path: Test) -> Column:
+        """The text of the first element that `all` finds, else null."""
         return F.get(F.transform(F.slice(self.all(*path), 1, 1), self.text_of), 0)
 
 

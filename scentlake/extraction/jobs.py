@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scentlake.extraction import community, offers, results
-from scentlake.extraction.markup import parse_html
-from scentlake.functions.text import lookup
+from scentlake.functions.columns import lookup
 from scentlake.sources.inputs import read_for_parsing
 
 
@@ -43,17 +42,17 @@ def community_page_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_currency_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price that the text of a community page mentions, with its surroundings."""
-    return offers.price_mentions(parse_html(_community_pages(spark, data_dir)))
+    return offers.price_mentions(_community_pages(spark, data_dir))
 
 
 def page_retailer_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links on community pages that lead to shops or offers."""
-    return offers.shop_links(parse_html(_community_pages(spark, data_dir)))
+    return offers.shop_links(_community_pages(spark, data_dir))
 
 
 def search_page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards of each store result page, with title, badges, text, star rating and review count."""
-    cards = results.with_texts(_cards(spark, data_dir))
+    cards = results.with_reviews(results.with_title(_cards(spark, data_dir)))
     return cards.select("search_id", "card_pos", "title", "badge_texts", "card_text", "rating_text", "review_text")
 
 

@@ -1,13 +1,15 @@
 """Flattening HTML into a page text and an array of elements, the one step of extraction that needs Python.
 
 Pairing start and end tags takes a stack, which column expressions lack. Everything else, from
-selecting elements to reading fields, is done by Spark on the result.
+following the nesting to reading fields, is done by Spark on the result.
 """
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,95 +21,104 @@ from scentlake.operators.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Elements are numbered in page order, so an element's descendants are those after `pos` up to `last`.
-# Its text is the page text from `text_start` up to, but without, the space before `text_end`.
+# `parent` is the parent's pos, or a negative number of its own if the parent is not in the array.
+# An element's text is the page text from `text_start` up to, but without, the space before `text_end`.
+# Bit n of `kinds` is set if it fits the nth selector.
 _EXTENT = ["pos", "last", "parent", "text_start", "text_end"]
-_PARSED = (
-    "text string, elements array<struct<pos int, last int, parent int, text_start int, text_end int, "
-    "tag string, classes array<string>, attributes map<string, string>>>"
-)
-_START_TAG = pa.struct(
-    {"tag": pa.string(), "classes": pa.list_(pa.string()), "attributes": pa.map_(pa.string(), pa.string())}
-)
+_PARSED = f"text string, elements array<struct<{' int, '.join(_EXTENT)} int, kinds bigint, href string>>"
+_TRAITS = pa.struct({"kinds": pa.int64(), "href": pa.string()})
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_RAW_TEXT = r"{0}(?=[\s/>]){1}(?:[^<]++|<(?!/{0}\s*>))*+(?:[^>]*+>)?"
 # Only ordinary tags are captured. Comments, scripts, styles, declarations and a cut-off last tag are skipped.
 _MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|"
-    + "".join(rf"{name}(?=[\s/>]){_TAG_REST}.*?(?:</{name}\s*>|\Z)|" for name in ("script", "style"))
-    + rf"(/?[a-z]{_TAG_REST})>|/?[a-z]{_TAG_REST}|[!?/][^>]*+>?)",
+    rf"<(?:!--.*?(?:-->|\Z)|{_RAW_TEXT.format('script', _TAG_REST)}|{_RAW_TEXT.format('style', _TAG_REST)}"
+    rf"|(/?[a-z]{_TAG_REST})>|/?[a-z]{_TAG_REST}|[!?/][^>]*+>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _TAG_NAME = re.compile(r"/?([^\s/]+)")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 
-class _Tags(dict):
-    """Reads each distinct tag once, as (name, index into `starts` or None for an end tag, whether it stays open)."""
-
-    def __init__(self):
-        super().__init__()
-        self.starts = []
-
-    def __missing__(self, source: str) -> tuple[str, int | None, bool]:
-        head = _TAG_NAME.match(source)
-        name, rest = head[1].lower(), source[head.end() :]
-        if source[0] == "/":
-            self[source] = name, None, False
-        else:
-            attributes = {key.lower(): unescape("".join(value)) for key, *value in _ATTRIBUTE.findall(rest)}
-            self_closing = rest.endswith("/") and _ATTRIBUTE.sub("_", rest).endswith("/")
-            self[source] = name, len(self.starts), not self_closing and name not in _VOID_TAGS
-            self.starts.append((name, attributes.get("class", "").split(), list(attributes.items())))
-        return self[source]
-
-
-def _flatten(html: str, tags: _Tags) -> tuple[str, list[list[int]]]:
-    """The page text, and each element's extent and start tag. An end tag closes the nearest open namesake."""
-    texts, elements, stack, length = [], [], [], 0
-    open_tags = Counter()
-    pieces = iter([None, *_MARKUP.split(html)])
-    for source, text in zip(pieces, pieces):
-        if source:
-            name, start, stays_open = tags[source]
-            if start is not None:
-                element = [len(elements), len(elements), stack[-1][1][0] if stack else -1, length, length, start]
-                elements.append(element)
-                if stays_open:
-                    stack.append((name, element))
-                    open_tags[name] += 1
-            elif open_tags[name]:
-                closed = None
-                while closed != name:
-                    closed, element = stack.pop()
-                    open_tags[closed] -= 1
-                    element[1], element[4] = len(elements) - 1, length
-        if text and (text := unescape(text).strip()):
-            texts.append(text)
+class Selector(NamedTuple):
+    """Elements with this tag name, all these space-separated classes, and an attribute whose value has the pattern."""
+
+    tag: str | None = None
+    classes: str = ""
+    attribute: str | None = None
+    pattern: str = ""
+
+    def fits(self, tag: str, attributes: dict[str, str]) -> bool:
+        if self.tag not in (None, tag) or not set(self.classes.split()) <= set(attributes.get("class", "").split()):
+            return False
+        value = attributes.get(self.attribute)
+        return self.attribute is None or (value is not None and re.search(self.pattern, value) is not None)
+
+
+def _read_tag(selectors: Sequence[Selector], traits: list[tuple], source: str) -> tuple[str, bool, bool, int | None]:
+    """A tag's name, whether it opens and whether it closes an element, and its place in `traits` if it is selected."""
+    head = _TAG_NAME.match(source)
+    name, rest = head[1].lower(), source[head.end() :]
+    if source[0] == "/":
+        return name, False, True, None
+    opens = name not in _VOID_TAGS and not (rest.endswith("/") and _ATTRIBUTE.sub("_", rest).endswith("/"))
+    attributes = {key.lower(): unescape("".join(value)) for key, *value in _ATTRIBUTE.findall(rest)}
+    kinds = sum(1 << bit for bit, selector in enumerate(selectors) if selector.fits(name, attributes))
+    if kinds:
+        traits.append((kinds, attributes.get("href")))
+    return name, opens, False, len(traits) - 1 if kinds else None
+
+
+def _flatten(html: str, read_tag: Callable[[str], tuple]) -> tuple[str, list[list[int]]]:
+    """The page text, and each selected element's extent and traits. An end tag closes the nearest open namesake."""
+    pieces = _MARKUP.split(html)
+    texts = [(unescape(text) if "&" in text else text).strip() for text in pieces[::2]]
+    # The page is the outermost element. Its end tag, added here, closes whatever is still open.
+    tags = [*(source and read_tag(source) for source in pieces[1::2]), ("", False, True, None)]
+    elements, stack, n_open, length = [], [("", -1)], defaultdict(int, {"": 1}), 0
+    for number, (text, tag) in enumerate(zip(texts, tags), start=2):
+        if text:
             length += len(text) + 1
-    for _, element in stack:
-        element[1], element[4] = len(elements) - 1, length
-    return " ".join(texts), elements
-
-
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if tag is None:
+            continue
+        name, opens, closes, traits = tag
+        pos = -number
+        if traits is not None:
+            pos = len(elements)
+            elements.append([pos, pos, stack[-1][1], length, length, traits])
+        if opens:
+            stack.append((name, pos))
+            n_open[name] += 1
+        while closes and n_open[name]:
+            closed, pos = stack.pop()
+            n_open[closed] -= 1
+            closes = closed != name
+            if pos >= 0:
+                elements[pos][1], elements[pos][4] = len(elements) - 1, length
+    return " ".join(filter(None, texts)), elements
+
+
+def _parse_batches(selectors: Sequence[Selector], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tags, texts, tables = _Tags(), [], [np.empty((0, len(_EXTENT) + 1), np.int32)]
+        traits, texts, tables = [], [], [np.empty((0, len(_EXTENT) + 1), np.int32)]
+        read_tag = cache(partial(_read_tag, selectors, traits))
         for html in batch["html"]:
-            text, elements = _flatten(html.as_py() or "", tags)
+            text, elements = _flatten(html.as_py() or "", read_tag)
             texts.append(text)
             tables.append(np.array(elements, np.int32).reshape(-1, len(_EXTENT) + 1))
-        *extents, starts = np.ascontiguousarray(np.concatenate(tables).T)
-        fields = [*extents, *pa.array(tags.starts, _START_TAG).take(starts).flatten()]
-        elements = pa.StructArray.from_arrays(fields, [*_EXTENT, *_START_TAG.names])
+        *extents, places = np.ascontiguousarray(np.concatenate(tables).T)
+        fields = [*extents, *pa.array(traits, _TRAITS).take(places).flatten()]
+        elements = pa.StructArray.from_arrays(fields, [*_EXTENT, *_TRAITS.names])
         per_page = pa.ListArray.from_arrays(np.cumsum([len(table) for table in tables], dtype=np.int32), elements)
         parsed = batch.append_column("text", pa.array(texts, pa.string())).append_column("elements", per_page)
         yield parsed.drop_columns("html")
 
 
-def parse_html(pages: DataFrame) -> DataFrame:
-    """Replace the html column by text and elements. Null HTML reads as an empty page.
+def parse_html(pages: DataFrame, selectors: Sequence[Selector] = ()) -> DataFrame:
+    """Replace the html column by text, and by the elements that fit any selector. Null HTML reads as an empty page.
 
     The text is the page's text nodes with entities decoded, trimmed and joined by single spaces.
     """
-    return pages.mapInArrow(_parse_batches, StructType([*pages.drop("html").schema, *StructType.fromDDL(_PARSED)]))
+    schema = StructType([*pages.drop("html").schema, *StructType.fromDDL(_PARSED)])
+    return pages.mapInArrow(lambda batches: _parse_batches(selectors, batches), schema)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scentlake.extraction.elements import Fragment, attribute, tag
+from scentlake.extraction.elements import Fragment
+from scentlake.extraction.markup import Selector, parse_html
 from scentlake.functions.text import GAP, SPACE, all_matches
 
 SHOP_WORDS = ["buy", "shop", "price", "offer"]
@@ -13,7 +14,7 @@ _AMOUNT = "[0-9][0-9,.]*+"
 _MENTION = f"(?:[$£€]{SPACE}?{_AMOUNT}|(?<![0-9]){_AMOUNT}{GAP}(?:USD|GBP|EUR|usd|gbp|eur))"
 
 
-def price_mentions(parsed: DataFrame) -> DataFrame:
+def price_mentions(pages: DataFrame) -> DataFrame:
     """Every price in each page's text, numbered from 1, with the text around it."""
 
     def text_before(index: Column) -> Column:
@@ -26,7 +27,7 @@ def price_mentions(parsed: DataFrame) -> DataFrame:
         context = F.concat(text_before(index), mention, F.get("sequels", index))
         return F.struct((index + 1).alias("mention_no"), mention.alias("mention"), context.alias("context"))
 
-    cut = parsed.select(
+    cut = parse_html(pages).select(
         "fetch_id",
         all_matches("text", _MENTION, 0).alias("mentions"),
         all_matches("text", f"(?s){_MENTION}(?=(.{{0,{CONTEXT_LENGTH}}}))").alias("sequels"),
@@ -35,14 +36,13 @@ def price_mentions(parsed: DataFrame) -> DataFrame:
     return cut.select("fetch_id", F.inline(F.transform("mentions", in_context)))
 
 
-def shop_links(parsed: DataFrame) -> DataFrame:
+def shop_links(pages: DataFrame) -> DataFrame:
     """The links whose address or text suggests a shop, numbered among all links of their page."""
     page = Fragment.page()
 
     def described(link: Column, index: Column) -> Column:
-        address, text = attribute(link, "href"), page.text_of(link)
-        return F.struct((index + 1).alias("link_no"), address.alias("href"), text.alias("link_text"))
+        return F.struct((index + 1).alias("link_no"), link["href"].alias("href"), page.text_of(link).alias("link_text"))
 
-    anchors = page.all(tag("a", having=lambda link: attribute(link, "href").isNotNull()))
-    links = parsed.select("fetch_id", F.inline(F.transform(anchors, described)))
+    parsed = parse_html(pages, [Selector("a", attribute="href")])
+    links = parsed.select("fetch_id", F.inline(F.transform(page.elements, described)))
     return links.where(F.concat_ws(" ", "href", "link_text").rlike("(?i)" + "|".join(SHOP_WORDS)))

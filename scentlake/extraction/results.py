@@ -5,13 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scentlake.extraction.elements import Fragment, attribute_has, attribute_is, first_where, tag
-from scentlake.extraction.markup import parse_html
+from scentlake.extraction.elements import Fragment, PageParts, first_where
+from scentlake.extraction.markup import Selector
 from scentlake.functions.text import GAP, trimmed
 
 _PRICE = rf"\A(?:AED|US\$|\$|£|€){GAP}[0-9][0-9,.]*+\z"
 
 
+class Part(PageParts):
+    """The markup of the store's result pages, in all the layouts seen so far."""
+
+    CARD = Selector(attribute="data-component-type", pattern="^s-search-result$")
+    TITLE = Selector("h2")
+    CHIP = Selector("span", "s-background-color-platinum")
+    SIZE_BADGE = Selector("span", attribute="class", pattern="size-badge")
+    SMALL_STARS = Selector("i", "a-icon-star-small")
+    STARS = Selector("i", attribute="class", pattern="a-star")
+    STAR_TEXT = Selector("span", "a-icon-alt")
+    REVIEW_LINK = Selector("a", attribute="href", pattern="#customerReviews")
+    PLAIN_LINK = Selector("a", "a-link-normal")
+    BASE_TEXT = Selector("span", "a-size-base")
+    UNDERLINED_TEXT = Selector("span", "a-size-base s-underline-text")
+    FEATURED_OFFER = Selector("div", attribute="data-cy", pattern="^price-recipe$")
+    OTHER_OFFERS = Selector("div", attribute="data-cy", pattern="^secondary-offer-recipe$")
+    OFFER_TEXT = Selector("span", "a-color-base")
+    PRICE_BOX = Selector("span", "a-price")
+    SPOKEN_TEXT = Selector("span", "a-offscreen")
+    SPAN = Selector("span")
+
+
 def _card() -> Fragment:
     return Fragment(F.col("elements"), F.col("card_text"), F.col("text_offset"))
 
@@ -28,31 +50,33 @@ def split_cards(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
             page.inside(card).elements.alias("elements"),
         )
 
-    cards = page.all(attribute_is("data-component-type", "s-search-result"))
-    return parse_html(pages.select(*keep, "html")).select(*keep, F.inline(F.transform(cards, cut_out)))
+    cards = F.transform(page.all(Part.CARD), cut_out)
+    return Part.parse(pages.select(*keep, "html")).select(*keep, F.inline(cards))
 
 
-def with_texts(cards: DataFrame) -> DataFrame:
-    """Add title, badge_texts, rating_text and review_text, trying each of the store's layouts in turn."""
+def with_title(cards: DataFrame) -> DataFrame:
+    """Add title and badge_texts, which say what the card offers."""
     card = _card()
-    chip, size_badge = tag("span", "s-background-color-platinum"), tag("span", having=attribute_has("class", "size-badge"))
-    stars = F.array(
-        F.coalesce(
-            card.first_text(tag("i", "a-icon-star-small"), tag("span", "a-icon-alt")),
-            card.first_text(tag("span", "a-icon-alt")),
-            card.first_text(tag("i", having=attribute_has("class", "a-star")), tag("span")),
-        )
+    badges = card.texts(lambda element: Part.CHIP(element) | Part.SIZE_BADGE(element))
+    return cards.withColumns({"title": card.first_text(Part.TITLE), "badge_texts": badges})
+
+
+def with_reviews(cards: DataFrame) -> DataFrame:
+    """Add rating_text and review_text, trying each of the store's layouts in turn."""
+    card = _card()
+    stars = F.coalesce(
+        card.first_text(Part.SMALL_STARS, Part.STAR_TEXT),
+        card.first_text(Part.STAR_TEXT),
+        card.first_text(Part.STARS, Part.SPAN),
     )
     review_counts = F.array(
-        card.first_text(tag("a", having=attribute_has("href", "#customerReviews")), tag("span", "a-size-base")),
-        card.first_text(tag("span", "a-size-base", "s-underline-text")),
-        card.first_text(tag("a", "a-link-normal"), tag("span", "a-size-base")),
+        card.first_text(Part.REVIEW_LINK, Part.BASE_TEXT),
+        card.first_text(Part.UNDERLINED_TEXT),
+        card.first_text(Part.PLAIN_LINK, Part.BASE_TEXT),
     )
     return cards.withColumns(
         {
-            "title": card.first_text(tag("h2")),
-            "badge_texts": card.texts(lambda element: chip(element) | size_badge(element)),
-            "rating_text": first_where(stars, lambda text: text.rlike("(?i)out of")),
+            "rating_text": first_where(F.array(stars), lambda text: text.rlike("(?i)out of")),
             "review_text": first_where(review_counts, lambda text: text.rlike(r"\A[0-9,]+\z")),
         }
     )
@@ -67,21 +91,18 @@ def _first_price(texts: Column) -> Column:
 def with_price(cards: DataFrame) -> DataFrame:
     """Add price_raw and its source, preferring the store's featured offer over other sellers' offers."""
     card, other_offers = _card(), F.col("_other_offers")
-    featured_offer = tag("div", having=attribute_is("data-cy", "price-recipe"))
-    price_box, spoken = tag("span", "a-price"), tag("span", "a-offscreen")
     sources = {
-        "featured": F.array(card.first_text(featured_offer, price_box, spoken)),
-        "plain": F.when(other_offers.isNull(), F.array(card.first_text(price_box, spoken))),
-        "secondary": card.inside(other_offers).texts(tag("span", "a-color-base")),
-        "any": card.texts(spoken),
+        "featured": F.array(card.first_text(Part.FEATURED_OFFER, Part.PRICE_BOX, Part.SPOKEN_TEXT)),
+        "plain": F.when(other_offers.isNull(), F.array(card.first_text(Part.PRICE_BOX, Part.SPOKEN_TEXT))),
+        "secondary": card.inside(other_offers).texts(Part.OFFER_TEXT),
+        "any": card.texts(Part.SPOKEN_TEXT),
     }
-    located = cards.withColumn(
-        "_other_offers", card.first(tag("div", having=attribute_is("data-cy", "secondary-offer-recipe")))
-    ).withColumn("_prices", F.transform(F.array(*sources.values()), _first_price))
+    located = cards.withColumn("_other_offers", card.first(Part.OTHER_OFFERS))
+    read = located.withColumn("_prices", F.transform(F.array(*sources.values()), _first_price))
     price = first_where(F.col("_prices"), F.isnotnull)
-    priced = located.withColumns(
+    priced = read.withColumns(
         {
-            "source": F.element_at(F.lit(list(sources)), F.array_position("_prices", price).cast("int")),
+            "source": F.get(F.lit(list(sources)), F.array_position("_prices", price).cast("int") - 1),
             "price_raw": F.regexp_replace(price, rf"\A(?:US)?(AED|\$){GAP}", "$1"),
         }
     )

@@ -7,7 +7,9 @@ from scentlake.defaults import MARKET_CURRENCIES
 from scentlake.functions import sentiment
 from scentlake.functions.market import UNKNOWN, price_band
 from scentlake.functions.text import folded, list_items
+from scentlake.operators.sizing import gathered_if_small
 from scentlake.schemas import NOTE_COLUMNS, PRODUCT
+from scentlake.sources.scratch import materialised
 
 # Origins that the curated list can assign, in order of precedence, and the origin of all other brands.
 LISTED_ORIGINS = ["arabic", "niche"]
@@ -28,7 +30,8 @@ DERIVED_COLUMNS = [
 def with_brand_origin(rows: DataFrame, origins: DataFrame) -> DataFrame:
     """Add brand_origin from the curated list; the category typed into the catalogue is too unreliable."""
     precedence = F.array_position(F.lit(LISTED_ORIGINS), F.col("origin"))
-    listed = origins.where(precedence > 0).groupBy("brand_key").agg(F.min_by("origin", precedence).alias("_origin"))
+    known = gathered_if_small(origins).where(precedence > 0)
+    listed = known.groupBy("brand_key").agg(F.min_by("origin", precedence).alias("_origin"))
     joined = rows.join(listed.withColumnRenamed("brand_key", "_key"), folded("brand") == F.col("_key"), "left")
     origin = F.when(F.col("brand").isNull(), UNKNOWN).otherwise(F.coalesce("_origin", F.lit(DEFAULT_ORIGIN)))
     return joined.withColumn("brand_origin", origin).drop("_key", "_origin")
@@ -74,7 +77,14 @@ def market_gaps(listings: DataFrame) -> DataFrame:
     return pairs.select(*PRODUCT, F.try_divide(usa - uae, uae).alias("market_gap"))
 
 
-def with_derived_features(rows: DataFrame, origins: DataFrame, year: int, gaps: DataFrame | None) -> DataFrame:
-    """Add the row features and, where there are listings to compute `market_gaps` from, the market gap."""
+def with_derived_features(rows: DataFrame, origins: DataFrame, year: int, listings: DataFrame | None = None) -> DataFrame:
+    """Add the row features and, if there are prices, the market gap, for which `listings` may stand in for the rows.
+
+    The gaps are stored first, so that several passes over the result compute them once and Spark
+    can split their join on a hot product.
+    """
     derived = with_row_features(rows, origins, year)
-    return derived if gaps is None else derived.join(gaps, PRODUCT, "left").select(*derived.columns, "market_gap")
+    if "price_eur" not in rows.columns:
+        return derived
+    gaps = materialised(market_gaps(rows if listings is None else listings))
+    return derived.join(gaps, PRODUCT, "left").select(*derived.columns, "market_gap")

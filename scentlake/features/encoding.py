@@ -1,6 +1,6 @@
 """Numeric ids for gender and brand origin, and 0/1 columns for scent family and price band.
 
-The vocabulary is a table and is applied by joins, so it may be of any size.
+The vocabulary is a table and may be of any size. A small one is applied in place, a larger one by joins.
 """
 
 import logging
@@ -8,9 +8,11 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scentlake.functions.columns import constant
 from scentlake.functions.market import UNKNOWN
 from scentlake.functions.text import empty_as_null
 from scentlake.operators.running import with_preceding
+from scentlake.operators.sizing import few_rows
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +23,7 @@ INDICATOR_BLOCKS = {"family_column": ("family", "fam_"), "band_column": ("price_
 
 # Above this many names a table keeps only the sparse form, which holds the same information.
 MAX_INDICATOR_COLUMNS = 2_000
+MAX_INLINE_VALUES = 200
 
 
 def _categories(rows: DataFrame) -> dict[str, Column]:
@@ -49,14 +52,22 @@ def with_value_ids(counts: DataFrame) -> DataFrame:
 
 def encode(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add the ids, and the name of the row's 0/1 column in each block. Values outside the vocabulary give null."""
-    for feature, value in _categories(rows).items():
-        if feature in LABELLED:
-            code = F.col("value_id").cast("int").alias(f"{feature}_id")
-        else:
-            code = F.col("value").alias(feature)
-        known = vocabulary.where(F.col("feature") == feature).select(F.col("value").alias("_value"), code)
-        rows = rows.join(known, value == F.col("_value"), "left").drop("_value")
-    return rows
+    ids = vocabulary.select("feature", "value", F.col("value_id").cast("int"))
+    values, listed = _categories(rows), few_rows(ids, MAX_INLINE_VALUES)
+    if listed is None:
+        for feature, value in values.items():
+            known = ids.where(F.col("feature") == feature).drop("feature").toDF("_value", f"_{feature}")
+            rows = rows.join(known, value == F.col("_value"), "left").drop("_value")
+
+    def value_id(feature: str) -> Column:
+        if listed is None:
+            return F.col(f"_{feature}")
+        known = {row.value: row.value_id for row in listed if row.feature == feature}
+        return F.try_element_at(constant(known, "map<string, int>"), values[feature])
+
+    labels = {f"{name}_id": value_id(name) for name in values if name in LABELLED}
+    blocks = {name: F.when(value_id(name).isNotNull(), values[name]) for name in values if name in INDICATOR_BLOCKS}
+    return rows.withColumns(labels | blocks).drop(*(f"_{feature}" for feature in values))
 
 
 def indicator_names(vocabulary: DataFrame) -> dict[str, str]:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from scentlake.features import derived, encoding, scaling, selection
 from scentlake.operators.concurrency import concurrently
-from scentlake.operators.rows import with_counters
-from scentlake.sources.scratch import materialised
+from scentlake.operators.rows import evaluated_once, with_counters
+from scentlake.sources.scratch import summarised
 from scentlake.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -40,8 +40,8 @@ FEATURE_LAYOUT = {
 
 def save_vocabulary(store: Store, rows: DataFrame, prune: bool = False) -> DataFrame:
     """Fit and store the vocabulary, and return its kept values; `prune` leaves out near-constant columns."""
-    counts = encoding.count_categories(rows)
-    judged = selection.with_variance(materialised(counts)) if prune else counts.withColumn("kept", F.lit(True))
+    counts = summarised(encoding.count_categories(rows))
+    judged = selection.with_variance(counts) if prune else counts.withColumn("kept", F.lit(True))
     observed, counters = with_counters(encoding.with_value_ids(judged), dropped=F.count_if(~F.col("kept")))
     vocabulary = store.save(VOCABULARY, observed)
     log.info("Dropped %d near-constant 0/1 columns; %s lists them", counters()["dropped"], VOCABULARY)
@@ -94,20 +94,11 @@ class Encoders:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The wide feature table of rows with derived features. No row influences another."""
-        encoded = scaling.scale(encoding.encode(rows, self.vocabulary), self.ranges)
+        encoded = scaling.scale(encoding.encode(evaluated_once(rows, "brand_origin"), self.vocabulary), self.ranges)
         return encoding.with_indicators(encoded.drop(*self.dropped), self.indicators)
 
 
-def derive(merged: DataFrame, origins: DataFrame, year: int) -> DataFrame:
-    """Stored merged rows with their derived features; without price columns, those that need no price.
-
-    Fitting makes several passes, so the per-product market gaps are computed once and stored.
-    """
-    gaps = materialised(derived.market_gaps(merged)) if "price_eur" in merged.columns else None
-    return derived.with_derived_features(merged, origins, year, gaps)
-
-
 def save_features(store: Store, merged: DataFrame, origins: DataFrame, year: int) -> DataFrame:
     """Derive, fit, prune, overwrite the wide feature checkpoint, and return it as read back."""
-    rows = derive(merged, origins, year)
+    rows = derived.with_derived_features(merged, origins, year)
     return store.save(FEATURES, Encoders.fit(store, rows).apply(rows))

@@ -11,7 +11,7 @@ from scentlake.defaults import INITIAL_LOAD_END, RUN_DATE
 from scentlake.features import derived, encoding, engineering, scaling, selection
 from scentlake.features.engineering import ENCODED_COLUMNS, FEATURE_LAYOUT, Encoders
 from scentlake.schemas import MERGED_KEY, with_missing_columns
-from scentlake.sources.scratch import materialised
+from scentlake.sources.scratch import materialised, summarised
 from scentlake.sources.store import Store
 
 _CATEGORICAL = ["gender", "brand_origin", "family", "price_band"]
@@ -23,7 +23,7 @@ def _row_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_derived(data: MarketData, run_date: date) -> DataFrame:
-    return derived.with_derived_features(data.merged, data.origins, run_date.year, derived.market_gaps(data.listings))
+    return derived.with_derived_features(data.merged, data.origins, run_date.year, data.listings)
 
 
 def derived_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -50,7 +50,7 @@ def scale_numbers(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def variance_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each 0/1 column with its variance, and whether it varies enough to be kept."""
-    judged = selection.with_variance(materialised(encoding.count_categories(_row_features(spark, data_dir))))
+    judged = selection.with_variance(summarised(encoding.count_categories(_row_features(spark, data_dir))))
     return judged.where(F.col("feature").isin(*encoding.INDICATOR_BLOCKS)).select(
         F.col("value").alias("column_name"), F.col("n_rows").alias("n_ones"), "variance", "kept"
     )

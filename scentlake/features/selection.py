@@ -1,13 +1,15 @@
 """Finding features that tell a model nothing new: near-constant 0/1 columns and strongly correlated numbers."""
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scentlake.features.encoding import INDICATOR_BLOCKS
 from scentlake.features.scaling import SCALED_COLUMNS
+from scentlake.functions.columns import constant
+from scentlake.functions.numbers import finite
 
 MIN_VARIANCE = 0.01
 MAX_CORRELATION = 0.95
@@ -43,31 +45,54 @@ def with_variance(counts: DataFrame) -> DataFrame:
     return counts.withColumns({"variance": variance, "kept": kept})
 
 
+def _moments(rows: DataFrame, features: Sequence[str], cells: Sequence[tuple[int, int]]) -> DataFrame:
+    """Per set of known features, as the bits of `known`: n, each feature's range and sum, and each cell's product sum."""
+    numbers = rows.select(*(F.col(name).cast("double") for name in features))
+    # One row of nulls counts for no pair, but gives each pair its result row when there is no input.
+    nothing = rows.sparkSession.range(1, numPartitions=1).select(*[F.lit(None).cast("double")] * len(features))
+    values = [F.col(name) for name in features]
+    known = sum(value.isNotNull().cast("int") * (1 << bit) for bit, value in enumerate(values))
+    moments = [
+        F.count("*").alias("n"),
+        F.array(*map(F.min, values)).alias("lows"),
+        F.array(*map(F.max, values)).alias("highs"),
+        F.array(*map(F.sum, values)).alias("sums"),
+        F.array(*(F.sum(values[a] * values[b]) for a, b in cells)).alias("products"),
+    ]
+    return numbers.union(nothing).groupBy(known.alias("known")).agg(*moments)
+
+
 def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's r for every pair of features over the rows where both are known, and which features to drop.
 
-    All pairs are measured in one pass, and each task sends on just one row per pair.
+    One pass sums the rows by which features they have. A pair's moments are then the sums of the
+    few groups that have both, so no row is handled once per pair.
     """
-    pairs = list(combinations(features, 2))
-    numbers = rows.select(*(F.col(name).cast("double") for name in features))
-    # One row of nulls counts for no pair, but gives each pair its result row when there is no input.
-    nothing = rows.sparkSession.range(1, numPartitions=1).select(*[F.lit(None).cast("double")] * len(features))
-    cells = [cell for number, (a, b) in enumerate(pairs) for cell in (F.lit(number), F.col(a), F.col(b))]
-    long = numbers.union(nothing).select(F.stack(F.lit(len(pairs)), *cells).alias("pair", "a", "b"))
-    both = F.col("a").isNotNull() & F.col("b").isNotNull()
-    complete = long.select("pair", F.when(both, F.col("a")).alias("a"), F.when(both, F.col("b")).alias("b"))
-
-    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    r = F.when(varies, F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")))
-    measured = complete.groupBy("pair").agg(F.count("a").alias("n_rows"), F.nanvl(r, F.lit(None)).alias("r"))
-    named = measured.select(
-        F.lit([a for a, _ in pairs])[F.col("pair")].alias("feature_a"),
-        F.lit([b for _, b in pairs])[F.col("pair")].alias("feature_b"),
-        "n_rows",
-        "r",
+    cells = list(combinations_with_replacement(range(len(features)), 2))
+    pairs = [
+        {"a": a, "b": b, "aa": cells.index((a, a)), "ab": cells.index((a, b)), "bb": cells.index((b, b))}
+        for a, b in combinations(range(len(features)), 2)
+    ]
+    each_pair = F.inline(constant(pairs, "array<struct<a int, b int, aa int, ab int, bb int>>"))
+    has_both = F.bit_get("known", "a") + F.bit_get("known", "b") == 2
+    n_rows = F.sum(F.when(has_both, F.col("n")).otherwise(0))
+
+    def moment(name: str, place: str) -> Column:
+        return F.when(has_both, F.get(name, place))
+
+    def scatter(x: str, y: str) -> Column:
+        centre = F.try_divide(F.sum(moment("sums", x)) * F.sum(moment("sums", y)), n_rows)
+        return F.sum(moment("products", x + y)) - centre
+
+    a_varies, b_varies = (F.min(moment("lows", x)) < F.max(moment("highs", x)) for x in "ab")
+    r = finite(F.try_divide(scatter("a", "b"), F.sqrt(scatter("a", "a")) * F.sqrt(scatter("b", "b"))))
+    names = [F.get(F.lit(list(features)), x).alias(f"feature_{x}") for x in "ab"]
+    per_pair = _moments(rows, features, cells).select("*", each_pair).select("*", *names).repartition("feature_b")
+    measured = per_pair.groupBy("feature_a", "feature_b").agg(
+        n_rows.alias("n_rows"), F.when(a_varies & b_varies, r).alias("r")
     )
     strong_partners = F.count_if(F.abs("r") > MAX_CORRELATION).over(Window.partitionBy("feature_b"))
-    return named.withColumn("b_dropped", strong_partners > 0)
+    return measured.withColumn("b_dropped", strong_partners > 0)
 
 
 def redundant_features(rows: DataFrame) -> list[str]:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scentlake.functions.text import first_match
+from scentlake.functions.text import if_shaped
 
 SECONDS_PER_DAY = 86_400
 
@@ -13,6 +13,11 @@ def utc_date(moment: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
 
 
-def parse_iso_date(text: Column | str) -> Column:
+def utc_midnight(day: Column | str) -> Column:
+    """The moment at which a day begins in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
+
+
+def parse_iso_date(text: Column) -> Column:
     """A real date written exactly as yyyy-MM-dd, else null."""
-    return first_match(text, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0).try_cast("date")
+    return if_shaped(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}").try_cast("date")

@@ -1,12 +1,10 @@
 """Readers for numbers as web pages display them. Unreadable or overflowing text gives null."""
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scentlake.functions.numbers import finite, rounded
-from scentlake.functions.text import GAP, first_match, trimmed
+from scentlake.functions.text import DIGITS, GAP, first_match, if_shaped, trimmed, without
 
 ML_PER_OUNCE = 29.5735
 DEFAULT_BOTTLE_ML = 100.0
@@ -19,8 +17,8 @@ PRICE_NOISE = ("GBP", "AED", "USD", "EUR", "£", ",")
 
 # Text is matched before it is cast, because a cast alone also accepts '4.1d', '1e3' and 'NaN'.
 _DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_WHOLE_INTEGER = r"\A([+-]?[0-9]++)\z"
-_NUMBER = r"(?<![0-9])([0-9]++\.?+[0-9]*+)"
+_INTEGER = r"[+-]?[0-9]++"
+_NUMBER = rf"({DIGITS}\.?+[0-9]*+)"
 
 
 def _within(value: Column, bounds: tuple[int, int]) -> Column:
@@ -29,30 +27,29 @@ def _within(value: Column, bounds: tuple[int, int]) -> Column:
 
 def parse_rating(raw: Column | str) -> Column:
     """A plain decimal on the 0 to 5 scale."""
-    return _within(first_match(trimmed(raw), rf"\A({_DECIMAL})\z").cast("double"), RATING_SCALE)
+    return _within(if_shaped(trimmed(raw), _DECIMAL).cast("double"), RATING_SCALE)
 
 
 def parse_grouped_integer(raw: Column | str) -> Column:
     """An integer whose digits may be grouped by commas or points: '15,234' or '15.234'."""
-    return first_match(F.translate(trimmed(raw), ",.", ""), _WHOLE_INTEGER).try_cast("bigint")
+    return if_shaped(without(trimmed(raw), ",."), _INTEGER).try_cast("bigint")
 
 
 def parse_abbreviated_count(raw: Column | str) -> Column:
     """A count such as '968' or '10.5k', cut toward zero."""
-    text = F.replace(trimmed(raw), F.lit(","))
+    number = F.rtrim(if_shaped(without(trimmed(raw), ","), f"{_DECIMAL}[kK]?"), F.lit("kK"))
     unit = F.when(F.contains(raw, F.lit("k")) | F.contains(raw, F.lit("K")), 1000.0).otherwise(1.0)
-    return (first_match(text, rf"\A({_DECIMAL})[kK]?\z").cast("double") * unit).try_cast("bigint")
+    return (number.try_cast("double") * unit).try_cast("bigint")
 
 
 def parse_year(raw: Column | str) -> Column:
     """A plausible launch year, written as an integer."""
-    return _within(first_match(trimmed(raw), _WHOLE_INTEGER).try_cast("int"), PLAUSIBLE_YEARS)
+    return _within(if_shaped(trimmed(raw), _INTEGER).try_cast("int"), PLAUSIBLE_YEARS)
 
 
 def parse_price(raw: Column | str) -> Column:
     """The first number of a displayed price; of a range, that is its lower end."""
-    bare = reduce(lambda text, noise: F.replace(text, F.lit(noise)), PRICE_NOISE, raw)
-    return finite(first_match(bare, _NUMBER).cast("double"))
+    return finite(first_match(without(raw, PRICE_NOISE), _NUMBER).cast("double"))
 
 
 def parse_bottle_ml(raw: Column | str) -> Column:
@@ -60,7 +57,7 @@ def parse_bottle_ml(raw: Column | str) -> Column:
     millilitres = first_match(raw, rf"(?i){_NUMBER}{GAP}ml").cast("double")
     ounces = first_match(raw, rf"(?i){_NUMBER}{GAP}fl\.?{GAP}oz").cast("double")
     stated = F.when(~millilitres.between(*PLAUSIBLE_BOTTLE_ML), DEFAULT_BOTTLE_ML).otherwise(millilitres)
-    return F.coalesce(stated, finite(rounded(ounces * ML_PER_OUNCE, 1)), F.lit(DEFAULT_BOTTLE_ML))
+    return finite(F.coalesce(stated, rounded(ounces * ML_PER_OUNCE, 1), F.lit(DEFAULT_BOTTLE_ML)))
 
 
 def parse_star_rating(raw: Column | str) -> Column:

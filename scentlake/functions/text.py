@@ -1,6 +1,8 @@
 """Text tidying and pattern matching."""
 
 import string
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,16 +16,8 @@ SPACE = r"\p{IsWhite_Space}"
 GAP = SPACE + "*+"
 WORD_START = r"(?<![\p{L}\p{N}_])"
 WORD_END = r"(?![\p{L}\p{N}_])"
-
-
-def column_named(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def lookup(values: dict, key: Column) -> Column:
-    """The value that a small constant dictionary has for the key, else null."""
-    return F.try_element_at(F.create_map(*(F.lit(item) for pair in values.items() for item in pair)), key)
+# A whole run of digits. Looking behind only once a digit is found keeps the scan over other text cheap.
+DIGITS = r"[0-9](?<![0-9][0-9])[0-9]*+"
 
 
 def trimmed(text: Column | str) -> Column:
@@ -31,6 +25,11 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def without(text: Column | str, parts: Iterable[str]) -> Column:
+    """The text with each of the parts deleted in turn."""
+    return reduce(lambda rest, part: F.replace(rest, F.lit(part)), parts, text)
+
+
 def folded(text: Column | str) -> Column:
     """The form in which spellings are compared loosely: trimmed and lower-cased."""
     return F.lower(trimmed(text))
@@ -59,7 +58,9 @@ def meaningful(text: Column | str) -> Column:
 
 def normalised(text: Column | str) -> Column:
     """Lower-case ASCII words separated by single spaces; an apostrophe does not split a word."""
-    return F.trim(F.regexp_replace(F.translate(F.lower(text), "'’", ""), "[^a-z0-9]+", " "))
+    # A lone space is already right, and leaving it unmatched saves most of the replacements.
+    other_gap = "[^a-z0-9](?:[^a-z0-9]++|(?<! ))"
+    return F.trim(F.regexp_replace(without(F.lower(text), "'’"), other_gap, " "))
 
 
 def padded(words: Column | str) -> Column:
@@ -77,6 +78,11 @@ def first_match(text: Column | str, pattern: str, group: int = 1) -> Column:
     return F.get(all_matches(text, pattern, group), 0)
 
 
+def if_shaped(text: Column, pattern: str) -> Column:
+    """The text if all of it matches the pattern, else null."""
+    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
+
+
 def list_items(*comma_lists: Column | str) -> Column:
     """The distinct trimmed, lower-cased, non-empty items of comma-separated lists."""
     item = f"[^,{SPACE}](?:[^,]*[^,{SPACE}])?"

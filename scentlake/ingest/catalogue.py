@@ -1,4 +1,4 @@
-"""Reading hand-edited JSON product lists."""
+"""Reading and checking the hand-edited product lists."""
 
 import operator
 from functools import reduce
@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scentlake.functions.text import is_blank
+from scentlake.functions.text import folded, is_blank
 from scentlake.ingest.landing import with_json
+from scentlake.operators.keyed import first_per_key, with_key_totals
 from scentlake.schemas import CATALOGUE_ENTRY, ddl
 
 # Each required field, and the problem of an entry that lacks it.
@@ -57,3 +58,19 @@ def catalogue_entries(files: DataFrame) -> DataFrame:
         }
     )
     return completed.select("file_id", "entry_no", *CATALOGUE_ENTRY, "problem")
+
+
+def repeated_entries(catalogue: DataFrame) -> DataFrame:
+    """Each entry that shares its spelling or its page with an earlier one: duplicate_of is the earliest such entry.
+
+    reason is 'same_name' or, if only the page is shared, 'same_page'. Case and outer white space
+    do not tell names apart.
+    """
+    spelling = F.when(~is_blank("name") & ~is_blank("brand"), F.array(folded("name"), folded("brand")))
+    page = F.when(~is_blank("page_url"), F.array("page_url"))
+    marks = F.stack(F.lit(2), F.lit("same_name"), spelling, F.lit("same_page"), page).alias("reason", "mark")
+    marked = catalogue.select("entry_id", "name", "brand", marks).dropna(subset="mark")
+    compared = with_key_totals(marked, ["mark"], duplicate_of=F.min("entry_id"))
+    repeats = compared.where(F.col("duplicate_of") < F.col("entry_id"))
+    described = repeats.select("entry_id", "name", "brand", "duplicate_of", "reason")
+    return first_per_key(described, ["entry_id"], ["duplicate_of", "reason"])

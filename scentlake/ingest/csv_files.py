@@ -7,6 +7,7 @@ are split here with patterns and each file's own header says which field is whic
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scentlake.functions.columns import lookup
 from scentlake.functions.dates import parse_iso_date
 from scentlake.functions.text import all_matches
 from scentlake.ingest.landing import file_content
@@ -31,26 +32,28 @@ def _value(field: Column) -> Column:
     return F.when(~field.isin(*NULL_MARKERS, *(f'"{marker}"' for marker in NULL_MARKERS)), unquoted)
 
 
-def csv_records(files: DataFrame, layout: Layout) -> DataFrame:
+def csv_records(files: DataFrame, layout: Layout, renamed: dict[str, str] | None = None) -> DataFrame:
     """Every record of the files: file_id, file_name, record_no, record, problem and the layout's columns.
 
     Values stay untrimmed text, apart from scrape_date. problem is null for a good record, else
-    'open_quote', 'field_count' or 'bad_date'.
+    'open_quote', 'field_count' or 'bad_date'. `renamed` maps other header names to the layout's.
     """
+
+    def column_of(heading: Column) -> Column:
+        return F.coalesce(lookup(renamed, _value(heading)), _value(heading)) if renamed else _value(heading)
+
     split = files.select("file_id", "file_name", all_matches(file_content(), _RECORD).alias("records"))
-    headed = split.withColumn("header", F.transform(_fields(F.get("records", 0)), _value))
+    headed = split.withColumn("header", F.transform(_fields(F.get("records", 0)), column_of))
     places = F.transform(F.lit(list(layout)), lambda name: F.array_position("header", name).cast("int") - 1)
     mapped = headed.withColumns({"places": places, "width": F.size("header")})
     records = mapped.select(
         "file_id", "file_name", "places", "width", F.posexplode("records").alias("record_no", "record")
     ).where(F.col("record_no") > 0)
 
-    texts = records.withColumn("fields", _fields("record")).withColumn(
-        "values", F.transform("places", lambda place: F.get("fields", place))
-    )
-    texts = texts.withColumn("values", F.transform("values", _value))
+    values = F.transform(F.transform("places", lambda place: F.get("fields", place)), _value)
+    texts = records.withColumn("fields", _fields("record")).withColumn("values", values)
     named = texts.withColumns({name: F.get("values", index) for index, name in enumerate(layout)})
-    dated = named.withColumn("scrape_date", parse_iso_date("scrape_date"))
+    dated = named.withColumn("scrape_date", parse_iso_date(F.col("scrape_date")))
     problem = (
         F.when(F.element_at("fields", -1).rlike(rf"\A{_OPENED_QUOTE}\z"), "open_quote")
         .when(F.size("fields") != F.col("width"), "field_count")

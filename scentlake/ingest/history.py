@@ -4,9 +4,10 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scentlake.functions.dates import utc_midnight
 from scentlake.operators.keyed import mark_latest
 from scentlake.operators.rows import with_counters
 from scentlake.schemas import COMMUNITY_KEY, LISTING_KEY
@@ -54,10 +55,19 @@ class History:
         log.info("History of %s: replaced %d rows, added %d", self.source, *change)
         return change
 
-    def save_batch(self, snapshots: DataFrame, saved_at: datetime) -> Change:
+    def save_batch(self, snapshots: DataFrame, saved_at: datetime | Column) -> Change:
         """Upsert freshly collected snapshots as one batch, with row ids above all stored ones."""
         highest = self.table.read().agg(F.max("row_id")).first()[0] if self.table.exists() else None
         row_id = F.monotonically_increasing_id() + (highest or 0) + 1
         # The ids depend on the partitioning, so they are written down before anything reads them twice.
         with staged(snapshots.select(row_id.alias("row_id"), F.lit(saved_at).alias("saved_at"), "*")) as batch:
             return self.upsert(batch)
+
+    def import_records(self, records: DataFrame) -> Change:
+        """Take over the good records of archived CSV files. Of several files with a key, the last to land counts.
+
+        They are dated to the start of the day they describe, so they never displace a collected snapshot.
+        """
+        latest = mark_latest(records, self.key, F.col("file_id")).where("is_latest")
+        in_order = latest.orderBy("file_id", "record_no").drop("file_id", "record_no", "is_latest")
+        return self.save_batch(in_order, utc_midnight("scrape_date"))

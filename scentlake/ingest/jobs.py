@@ -4,25 +4,29 @@ The file jobs read the landed_files table, or the files at `folder` if one is gi
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scentlake.defaults import INCREMENT_START
 from scentlake.ingest import coverage, landing, rates
-from scentlake.ingest.catalogue import catalogue_entries
+from scentlake.ingest.catalogue import catalogue_entries, repeated_entries
 from scentlake.ingest.csv_files import csv_records
 from scentlake.ingest.history import History
 from scentlake.operators.concurrency import concurrently
 from scentlake.operators.rows import with_counters
-from scentlake.schemas import COMMUNITY_SNAPSHOT, LISTING_SNAPSHOT, Layout
+from scentlake.schemas import COMMUNITY_SNAPSHOT, LISTING_SNAPSHOT
 from scentlake.sources.inputs import read_for_parsing, read_input
-from scentlake.sources.scratch import materialised
+from scentlake.sources.scratch import materialised, staged, summarised
 from scentlake.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+_CSV_LAYOUTS = {"listings": LISTING_SNAPSHOT, "community": COMMUNITY_SNAPSHOT}
+
 
 def _built_history(spark: SparkSession, data_dir: str, out_dir: str | None, source: str, split: datetime) -> DataFrame:
     raw, history = read_input(spark, data_dir, f"raw_{source}"), History(Store(spark, out_dir), source)
@@ -51,25 +55,49 @@ def _files(spark: SparkSession, data_dir: str, kind: str, folder: str | None) ->
     return read_for_parsing(spark, data_dir, "landed_files").where(F.col("kind") == kind)
 
 
-def _append_csv(store: Store, name: str, files: DataFrame, layout: Layout) -> DataFrame:
+def _append_csv(store: Store, source: str, files: DataFrame) -> DataFrame:
+    layout = _CSV_LAYOUTS[source]
     good, bad = ["file_id", "record_no", *layout], ["file_id", "file_name", "record_no", "problem", "record"]
-    return landing.append_checked(store, name, csv_records(files, layout), good, bad)
+    return landing.append_checked(store, f"landed/{source}", csv_records(files, layout), good, bad)
 
 
 def listing_files_append(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Append the good records of listing CSV files, old layouts included, to one raw table."""
-    files = _files(spark, data_dir, "listings", folder)
-    return _append_csv(Store(spark, out_dir), "landed/listings", files, LISTING_SNAPSHOT)
+    return _append_csv(Store(spark, out_dir), "listings", _files(spark, data_dir, "listings", folder))
 
 
 def community_files_append(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Append the good records of community CSV files, old layouts included, to one raw table."""
-    files = _files(spark, data_dir, "community", folder)
-    return _append_csv(Store(spark, out_dir), "landed/community", files, COMMUNITY_SNAPSHOT)
+    return _append_csv(Store(spark, out_dir), "community", _files(spark, data_dir, "community", folder))
+
+
+def archive_history_import(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folder: str | None = None,
+    renamed: Sequence[str] = (),
+) -> DataFrame:
+    """Move archived CSV snapshots into both raw histories, where the daily run finds them; returns their daily sizes.
+
+    `folder` has the subfolders listings and community. `renamed` holds header names of the files
+    that differ from the tables' column names, each as 'header=column'.
+    """
+    store, aliases = Store(spark, out_dir), dict(pair.split("=", 1) for pair in renamed)
+
+    def imported(source: str) -> DataFrame:
+        layout, history = _CSV_LAYOUTS[source], History(store, source)
+        files = _files(spark, data_dir, source, folder and f"{folder}/{source}")
+        with staged(csv_records(files, layout, aliases).drop("file_name", "record")) as records:
+            history.import_records(records.where(F.col("problem").isNull()).drop("problem"))
+        days = history.table.read().groupBy(F.lit(source).alias("source"), "scrape_date")
+        return days.agg(F.count("*").alias("n_rows"))
+
+    return DataFrame.union(*concurrently(spark, *(partial(imported, source) for source in _CSV_LAYOUTS)))
 
 
 def catalogue_import(
@@ -87,10 +115,15 @@ def catalogue_import(
     return entries
 
 
+def catalogue_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue entries that repeat an earlier one, and so have the same product fetched and saved twice."""
+    return repeated_entries(read_input(spark, data_dir, "catalogue"))
+
+
 def _read_with_warning(documents: DataFrame, id_column: str, content: str) -> DataFrame:
     unreadable = F.when(F.col(content).isNull(), F.col(id_column))
     observed, counters = with_counters(documents, count=F.count(unreadable), last=F.max(unreadable))
-    read = materialised(observed)
+    read = summarised(observed)
     if (found := counters())["count"]:
         log.warning("Skipped %d unreadable documents; the last has %s %d", found["count"], id_column, found["last"])
     return read
@@ -126,7 +159,7 @@ def coverage_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Store and return the catalogue entries that each collection run missed, and store the totals per run."""
     store, catalogue = Store(spark, out_dir), read_input(spark, data_dir, "catalogue")
     seen = coverage.sightings(read_input(spark, data_dir, "raw_listings"), read_input(spark, data_dir, "raw_community"))
-    runs = materialised(seen.select(*coverage.RUN).distinct())
+    runs = summarised(seen.select(*coverage.RUN).distinct())
     gaps = store.save("quality/coverage_gaps", coverage.missed_entries(catalogue, seen, runs))
     totals, counters = with_counters(
         coverage.run_totals(catalogue, gaps, runs), collected=F.sum("n_collected"), skipped=F.sum("n_skipped")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scentlake.functions.dates import parse_iso_date, utc_date
 from scentlake.functions.numbers import finite, rounded
-from scentlake.functions.text import first_match, trimmed
+from scentlake.functions.text import if_shaped, trimmed
 from scentlake.ingest.landing import with_json
 from scentlake.operators.keyed import first_per_key, last_per_key
 from scentlake.operators.workers import ship_with_tasks
@@ -18,7 +18,7 @@ ship_with_tasks(__name__)
 # The dirham is pegged to the dollar and usually not quoted on its own.
 DIRHAMS_PER_DOLLAR = 3.6725
 
-_NUMBER = r"\A\+?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+_NUMBER = r"\+?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def read_caches(files: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def read_caches(files: DataFrame) -> DataFrame:
 def cached_rates(caches: DataFrame) -> DataFrame:
     """One row per date and currency. The last file that holds a date supplies that date's whole rate set."""
     days = caches.select("file_id", F.posexplode("days").alias("position", "day", "rates"))
-    dated = days.withColumn("rate_date", parse_iso_date("day")).dropna(subset="rate_date")
+    dated = days.withColumn("rate_date", parse_iso_date(F.col("day"))).dropna(subset="rate_date")
     latest = last_per_key(dated.drop("day"), ["rate_date"], ["file_id", "position"])
     rates = latest.select("rate_date", "file_id", F.posexplode("rates").alias("position", "currency", "rate_to_eur"))
     unique = last_per_key(rates, ["rate_date", "currency"], ["position"])
@@ -69,7 +69,7 @@ def read_feeds(feeds: DataFrame) -> DataFrame:
     """
     cube = F.pandas_udf(_dated_cubes, "quote_date string, currencies array<string>, quotes array<string>")
     opened = feeds.select("feed_id", "fetched_at", F.inline(F.array(cube("xml_text"))))
-    numbers = F.transform("quotes", lambda text: finite(first_match(trimmed(text), _NUMBER, 0).cast("double")))
+    numbers = F.transform("quotes", lambda text: finite(if_shaped(trimmed(text), _NUMBER).cast("double")))
     # Reversed, so that a search finds the last quote of a repeated currency.
     quoted = opened.withColumns({"currencies": F.reverse("currencies"), "quotes": F.reverse(numbers)})
 

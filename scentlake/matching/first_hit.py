@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from scentlake.functions.market import availability
 from scentlake.functions.parsing import ML_PER_OUNCE
-from scentlake.functions.text import GAP, SPACE, WORD_END, WORD_START, all_matches, first_match, is_blank
-from scentlake.matching.sizes import AMOUNT, DIGITS
+from scentlake.functions.text import DIGITS, GAP, SPACE, WORD_END, WORD_START, all_matches, first_match, is_blank
+from scentlake.matching.sizes import AMOUNT
 from scentlake.matching.targets import requested_variant, search_query
 from scentlake.operators.keyed import first_per_key
 from scentlake.operators.rows import where_known

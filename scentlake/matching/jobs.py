@@ -7,6 +7,7 @@ from scentlake.matching import scoring, sizes, targets
 from scentlake.matching.catalogue_search import best_entries
 from scentlake.matching.first_hit import first_hits, text_prices
 from scentlake.matching.screening import screen
+from scentlake.matching.verdicts import threshold_quality
 from scentlake.sources.inputs import read_for_parsing, read_input
 
 
@@ -51,8 +52,13 @@ def card_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_card_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best card of each search, where at least one is convincing."""
-    order = [*scoring.best_first(), "card_id"]
-    return scoring.winners(_scored_cards(spark, data_dir), order, keep=["card_id", "card_pos", "title", "score"])
+    competing, order = scoring.candidates(_scored_cards(spark, data_dir)), [*scoring.best_first(), "card_id"]
+    return scoring.winners(competing, order, keep=["card_id", "card_pos", "title", "score"])
+
+
+def match_threshold_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall that each possible score threshold would have, going by the hand-made verdicts."""
+    return threshold_quality(_scored_cards(spark, data_dir), read_input(spark, data_dir, "card_labels"))
 
 
 def catalogue_wide_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scentlake.functions.text import lookup, normalised, or_empty, padded
+from scentlake.functions.columns import lookup
+from scentlake.functions.text import normalised, or_empty, padded
 from scentlake.matching.screening import screen
 from scentlake.matching.sizes import card_sizes, with_size_verdict
 from scentlake.operators.keyed import first_per_key
@@ -89,8 +90,12 @@ def best_first() -> list[Column]:
     return [-F.col("score"), size_distance().isNull(), size_distance(), F.col("card_pos")]
 
 
-def winners(scored: DataFrame, order: Sequence[Column | str], keep: Sequence[str]) -> DataFrame:
-    """Per entry, country and day: the `keep` columns of the first confident card in `order`, and n_candidates."""
-    competing = scored.where(F.col("card_pos") < COMPETING_POSITIONS)
-    candidates = confident(competing).select(*SEARCH, *keep, F.struct(*order).alias("rank"))
-    return first_per_key(candidates, list(SEARCH), ["rank"], n_candidates=F.count("*")).drop("rank")
+def candidates(scored: DataFrame) -> DataFrame:
+    """The cards that compete for the entry that was searched for."""
+    return confident(scored.where(F.col("card_pos") < COMPETING_POSITIONS))
+
+
+def winners(competing: DataFrame, order: Sequence[Column | str], keep: Sequence[str]) -> DataFrame:
+    """Per entry, country and day: the `keep` columns of the first of the `candidates` in `order`, and n_candidates."""
+    ranked = competing.select(*SEARCH, *keep, F.struct(*order).alias("rank"))
+    return first_per_key(ranked, list(SEARCH), ["rank"], n_candidates=F.count("*")).drop("rank")

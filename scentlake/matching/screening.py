@@ -1,10 +1,16 @@
 """Telling perfumes from toiletries, imitations, bundles and samples."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scentlake.functions.columns import constant
 from scentlake.functions.text import empty_as_null, normalised, padded
 from scentlake.operators.phrases import find_phrases
+from scentlake.operators.sizing import few_rows
+from scentlake.sources.scratch import materialised
 
 SAMPLE_WORDS = ["sample", "vial", "mini", "decant"]
 
@@ -15,32 +21,49 @@ BUNDLE_LINES = 3
 MAX_INLINE_TERMS = 500
 
 
-def _with_term_counts(cards: DataFrame, terms: DataFrame) -> DataFrame:
-    """Add n_rejects and n_lines: how many distinct terms of each kind text_norm holds as whole words."""
-    counted = {"n_rejects": "reject", "n_lines": "line"}
-    phrases = terms.select(normalised("term").alias("phrase"), "kind").where(F.col("phrase") != "")
-    listed = phrases.limit(MAX_INLINE_TERMS + 1).collect()
-    if len(listed) <= MAX_INLINE_TERMS:
-        counts = {}
-        for name, kind in counted.items():
-            words = F.lit(sorted({f" {term.phrase} " for term in listed if term.kind == kind})).cast("array<string>")
-            counts[name] = F.size(F.filter(words, lambda word: F.col("_padded").contains(word)))
-        return cards.withColumn("_padded", padded("text_norm")).withColumns(counts).drop("_padded")
+def _has_any(padded_text: Column, phrases: Iterable[str]) -> Column:
+    """Whether the text holds one of the normalised phrases. A word is tried only against those with its initial."""
+    by_initial = groupby(sorted(phrases), key=lambda phrase: phrase[0])
+    choices = {initial: "|".join(phrase[1:] for phrase in group) for initial, group in by_initial}
+    pattern = "|".join(f"{initial}(?:{rests})" for initial, rests in choices.items())
+    return padded_text.rlike(f" (?=[{''.join(choices)}])(?:{pattern}) ") if choices else F.lit(False)
+
+
+def _with_inlined_terms(cards: DataFrame, rejects: set[str], lines: set[str]) -> DataFrame:
+    text = F.col("_padded")
+    named = F.filter(constant([f" {line} " for line in sorted(lines)], "array<string>"), lambda line: text.contains(line))
+    found = {"_rejected": _has_any(text, rejects), "n_lines": F.when(_has_any(text, lines), F.size(named)).otherwise(0)}
+    return cards.withColumn("_padded", padded("text_norm")).withColumns(found).drop("_padded")
 
+
+def _with_joined_terms(cards: DataFrame, phrases: DataFrame) -> DataFrame:
     texts = cards.select("text_norm").distinct().withColumn("_digest", F.md5("text_norm"))
-    found = find_phrases(texts, "text_norm", phrases.distinct()).groupBy("_digest")
-    counts = found.agg(*(F.count_if(F.col("kind") == kind).cast("int").alias(name) for name, kind in counted.items()))
-    return cards.join(counts, F.md5("text_norm") == F.col("_digest"), "left").drop("_digest").fillna(0, list(counted))
+    per_text = find_phrases(texts, "text_norm", phrases.distinct()).groupBy("_digest")
+    kind = F.col("kind")
+    found = per_text.agg(F.bool_or(kind == "reject").alias("_rejected"), F.count_if(kind == "line").alias("n_lines"))
+    joined = cards.withColumn("_digest", F.md5("text_norm")).join(materialised(found), "_digest", "left")
+    return joined.withColumn("n_lines", F.zeroifnull("n_lines").cast("int")).drop("_digest")
+
+
+def _with_terms_found(cards: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add _rejected and n_lines: whether text_norm holds a reject term, and how many distinct line terms."""
+    phrases = terms.select(normalised("term").alias("phrase"), "kind").where(F.col("phrase") != "")
+    listed = few_rows(phrases, MAX_INLINE_TERMS)
+    if listed is None:
+        return _with_joined_terms(cards, phrases)
+    rejects, lines = ({term.phrase for term in listed if term.kind == kind} for kind in ("reject", "line"))
+    return _with_inlined_terms(cards, rejects, lines)
 
 
 def screen(cards: DataFrame, terms: DataFrame) -> DataFrame:
-    """Add text_norm, n_rejects, n_lines and verdict, which is 'ok' for a card that may be a perfume bottle."""
+    """Add text_norm, n_lines and verdict, which is 'ok' for a card that may be a perfume bottle."""
     text = normalised(F.coalesce(empty_as_null("card_text"), "title", F.lit("")))
     verdict = (
         F.when(F.col("title").isNull(), "no_title")
-        .when(F.col("n_rejects") > 0, "not_product")
+        .when(F.col("_rejected"), "not_product")
         .when(F.col("n_lines") >= BUNDLE_LINES, "bundle")
-        .when(padded("text_norm").rlike(f" (?:{'|'.join(SAMPLE_WORDS)}) "), "sample")
+        .when(_has_any(padded("text_norm"), SAMPLE_WORDS), "sample")
         .otherwise("ok")
     )
-    return _with_term_counts(cards.withColumn("text_norm", text), terms).withColumn("verdict", verdict)
+    searched = _with_terms_found(cards.withColumn("text_norm", text), terms)
+    return searched.withColumn("verdict", verdict).drop("_rejected")

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scentlake.functions.parsing import ML_PER_OUNCE
-from scentlake.functions.text import GAP, all_matches, first_match
+from scentlake.functions.text import DIGITS, GAP, all_matches, first_match
 
-DIGITS = r"(?<![0-9])[0-9]++"
 AMOUNT = DIGITS + r"(?:\.[0-9]++)?+"
 
 # A size within this fraction of a wanted one is the same bottle, rounded or stated in ounces.

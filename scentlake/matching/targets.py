@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scentlake.functions.text import GAP, WORD_END, all_matches, lookup, normalised, trimmed
-from scentlake.matching.sizes import AMOUNT, DIGITS, whole_millilitres
+from scentlake.functions.columns import lookup
+from scentlake.functions.text import DIGITS, GAP, WORD_END, all_matches, normalised, trimmed
+from scentlake.matching.sizes import AMOUNT, whole_millilitres
 from scentlake.schemas import PRODUCT
 
 # Words that say nothing about which perfume is meant.

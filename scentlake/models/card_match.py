@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scentlake.functions.text import padded
 from scentlake.matching import scoring
 from scentlake.matching.targets import STOP_WORDS
+from scentlake.matching.verdicts import majority_labels
 from scentlake.models import linear
 from scentlake.models.linear import trait
 from scentlake.sources.scratch import materialised
@@ -19,12 +20,6 @@ log = logging.getLogger(__name__)
 PENALTY = 1.0
 
 
-def majority_labels(verdicts: DataFrame) -> DataFrame:
-    """card_id and label, the majority of the card's verdicts; null on a tie."""
-    balance = F.sum(2 * F.col("is_match").cast("int") - 1)
-    return verdicts.groupBy("card_id").agg(F.when(balance != 0, balance > 0).alias("label"))
-
-
 def card_traits() -> Column:
     """The evidence behind the hand-set score, and some that it overlooks, for a scored card."""
     title, name = padded("title_norm"), padded("name_norm")

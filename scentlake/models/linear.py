@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from scentlake.functions.numbers import rounded
 from scentlake.operators.quantiles import magnitude
 from scentlake.operators.running import with_preceding
+from scentlake.sources.scratch import checkpointed, materialised, summarised
 from scentlake.sources.store import Store
 
 # Bounds the coefficient vector that is sent to the executors; the most frequent traits get a coefficient.
 MAX_TRAITS = 1 << 20
+EXAMPLES_PER_TASK = 100_000
 
 # Distributed sums differ in their last digits from run to run, so predictions are given to this many decimals.
 PREDICTION_DECIMALS = 8
@@ -32,12 +34,16 @@ def trait(name: str, value: Column | str) -> Column:
 
 def _fit(examples: DataFrame, learner: Estimator, penalty: float) -> PipelineModel:
     """Fit on rows with traits and target. `penalty` is how many examples' worth of doubt each trait starts with."""
-    weighted = examples.select("traits", F.col("target").cast("double"), F.lit(1.0).alias("weight"))
+    alike = examples.groupBy(F.sort_array("traits").alias("traits"), F.col("target").cast("double").alias("target"))
+    weighted = materialised(alike.agg(F.count("*").cast("double").alias("weight")))
+    n_distinct, n_examples = weighted.agg(F.count("*"), F.sum("weight")).first()
     # Two nearly weightless examples, one of each outcome, keep the fit defined on one class or no rows.
     prior = examples.sparkSession.range(2, numPartitions=1).select(F.lit(["prior"]), F.col("id") * 1.0, F.lit(1e-3))
+    # Every iteration is a job, so tasks are sized by the data. A fixed layout also makes the sums repeatable.
+    laid_out = weighted.union(prior).repartition(1 + n_distinct // EXAMPLES_PER_TASK, "traits")
     encoder = CountVectorizer(inputCol="traits", outputCol="features", binary=True, vocabSize=MAX_TRAITS)
-    learner.setRegParam(penalty / max(examples.count(), 1))
-    return Pipeline(stages=[encoder, learner]).fit(weighted.union(prior))
+    learner.setRegParam(penalty / (n_examples or 1))
+    return Pipeline(stages=[encoder, learner]).fit(checkpointed(laid_out.sortWithinPartitions("traits", "target")))
 
 
 def fit_regression(examples: DataFrame, penalty: float) -> PipelineModel:
@@ -71,7 +77,8 @@ def area_under_curve(rows: DataFrame, label: str, *scores: str) -> dict[str, flo
     """For each score, the exact chance that it ranks a true row above a false one, ties counting half."""
     labelled = rows.dropna(subset=label).select(label, *(F.col(name).cast("double") for name in scores))
     levels = labelled.unpivot(label, list(scores), "score_name", "value").groupBy("score_name", "value")
-    counts = levels.agg(F.count_if(label).alias("hits"), F.count_if(~F.col(label)).cast("double").alias("misses"))
+    outcomes = F.count_if(label).alias("hits"), F.count_if(~F.col(label)).cast("double").alias("misses")
+    counts = summarised(levels.agg(*outcomes))
     hits, misses = F.col("hits"), F.col("misses")
     ranked = with_preceding(counts, ["score_name"], ["value"], magnitude(F.col("value")), beaten=(F.sum, misses))
     area = F.try_divide(F.sum(hits * (F.col("beaten") + misses / 2)), F.sum(hits) * F.sum(misses))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scentlake.functions.text import column_named
+from scentlake.functions.columns import column_named
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -17,6 +17,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def with_key_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates over all rows of each row's key.
+
+    A window would gather a hot key in one task. So would a plain join: it reuses the aggregate's
+    partitioning, and Spark splits a skewed join only if both sides come straight from a shuffle.
+    The null-safe join shuffles the totals once more.
+    """
+    totals = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return join_null_safe(rows, totals, keys)
+
+
 def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: Callable, order: Column, extras: dict) -> DataFrame:
     values = F.struct(*(column_named(name) for name in rows.columns if name not in keys))
     picked = rows.groupBy(*keys).agg(pick(values, order).alias("_row"), *(c.alias(n) for n, c in extras.items()))

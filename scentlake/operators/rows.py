@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -11,7 +12,8 @@ def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
 
     Spark pushes a filter below a projection by copying the projected expression into it, which
     would run a parser's patterns several times per row. It does not do so for generated columns.
-    Filters on all other columns still reach the scan.
+    Filters on all other columns still reach the scan. The steps before and after also land in
+    separate generated methods, which keeps wide plans short enough for the JVM to compile.
     """
     others = [name for name in rows.columns if name not in columns]
     return rows.select(*others, F.inline(F.array(F.struct(*columns))))
@@ -23,7 +25,20 @@ def where_known(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_counters(rows: DataFrame, /, **counters: Column) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
-    """Attach aggregates to the next action on the rows; the returned function reads them after it."""
+    """Attach aggregates to the next action on the rows; the returned function reads them after it.
+
+    They cost no extra pass, but a stage that is run again after a failure may count twice. Use them
+    for logs, not for results.
+    """
     observation = Observation()
     observed = rows.observe(observation, *(counter.alias(name) for name, counter in counters.items()))
-    return observed, lambda: {name: observation.get.get(name) or 0 for name in counters}
+
+    def read() -> dict[str, int]:
+        try:
+            found = observation.get
+        except Py4JJavaError:
+            # Spark drops a stage that turns out to be empty, and its counters with it.
+            found = {}
+        return {name: found.get(name) or 0 for name in counters}
+
+    return observed, read

@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scentlake.operators.keyed import with_key_totals
 from scentlake.operators.skew import salted_join
 from scentlake.sources.scratch import materialised
 
@@ -17,7 +18,7 @@ from scentlake.sources.scratch import materialised
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """The sets with their items in order of rarity, and a 64-bit fingerprint with one bit flipped per item."""
     members = sets.select("set_id", F.explode("items").alias("item"))
-    counted = members.join(members.groupBy("item").count(), "item")
+    counted = with_key_totals(members, ["item"], count=F.count("*"))
     return counted.groupBy("set_id").agg(
         F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("items"),
         F.bit_xor(F.expr("shiftleft(1L, hash(item))")).alias("fingerprint"),

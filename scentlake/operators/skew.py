@@ -2,17 +2,25 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scentlake.operators.sizing import fits_broadcast
+
 ROWS_PER_TILE = 2_000
 MAX_HOT_KEYS = 10_000
 
+# Key sizes are estimated from about this many rows per tile. The estimate steers the layout, never the result.
+_PROBES_PER_TILE = 20
+
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for the rows is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+def _hot_keys(rows: DataFrame, keys: list[str], rows_per_tile: int) -> pa.Table:
+    """The largest keys that fill several tiles, with their number of _tiles."""
+    share = min(_PROBES_PER_TILE / rows_per_tile, 1.0)
+    probes = rows.select(*keys).dropna().sample(share, seed=0)
+    sizes = probes.groupBy(*keys).agg(F.ceil(F.count("*") / (share * rows_per_tile)).alias("_tiles"))
+    return sizes.where(F.col("_tiles") > 1).orderBy(F.desc("_tiles")).limit(MAX_HOT_KEYS).toArrow()
 
 
 def salted_join(
@@ -31,14 +39,11 @@ def salted_join(
     `MAX_HOT_KEYS` keys are tiled, which bounds the broadcast; the others join as usual.
     """
     keys = list(keys)
-    if fits_broadcast(right):
-        return left.join(right, keys, how)
-    sizes = right.dropna(subset=keys).groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_tile).alias("_tiles"))
-    hot = sizes.where(F.col("_tiles") > 1).orderBy(F.desc("_tiles")).limit(MAX_HOT_KEYS).collect()
+    hot = None if fits_broadcast(right) else _hot_keys(right, keys, rows_per_tile)
     if not hot:
         return left.join(right, keys, how)
 
-    hot_keys = F.broadcast(right.sparkSession.createDataFrame(hot, sizes.schema))
+    hot_keys = F.broadcast(right.sparkSession.createDataFrame(hot))
     tiles = F.coalesce("_tiles", F.lit(1))
     dealt = right.join(hot_keys, keys, "left").withColumn("_tile", F.pmod(F.xxhash64(*salt_by), tiles))
     visits = left.join(hot_keys, keys, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))

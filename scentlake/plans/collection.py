@@ -44,14 +44,15 @@ def community_totals(catalogue: DataFrame, pages: DataFrame, snapshots: DataFram
 def listing_snapshots(catalogue: DataFrame, pages: DataFrame, terms: DataFrame) -> DataFrame:
     """One raw listing per entry, country and day: the best card of the last result page that has a convincing one."""
     cards = results.split_cards(pages, keep=["search_id", *SEARCH, "search_url"])
-    scored = scoring.score_own_entries(results.with_price(results.with_texts(cards)), prepare_targets(catalogue), terms)
+    scored = scoring.score_own_entries(results.with_title(cards), prepare_targets(catalogue), terms)
+    offers = results.with_price(results.with_reviews(scoring.candidates(scored)))
     copied = {
         "search_url": "listing_url",
         "title": "title_raw",
         "rating_text": "store_rating_raw",
         "review_text": "store_reviews_raw",
     }
-    best = scoring.winners(scored, [-F.col("search_id"), *scoring.best_first()], ["search_id", "price_raw", *copied])
+    best = scoring.winners(offers, [-F.col("search_id"), *scoring.best_first()], ["search_id", "price_raw", *copied])
     listings = best.join(catalogue.select("entry_id", *PRODUCT, "category", "size_text"), "entry_id").withColumns(
         {
             "currency": market_currency(),

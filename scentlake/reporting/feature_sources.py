@@ -5,12 +5,12 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scentlake.cleaning.checkpoints import MERGED
 from scentlake.features.derived import sentiment_columns, with_row_features
 from scentlake.features.engineering import FEATURES
 from scentlake.schemas import MERGED_KEY, SERIES
-from scentlake.sources.scratch import materialised
 from scentlake.sources.store import Store
 from scentlake.warehouse.feature_store import FeatureStore
 
@@ -38,10 +38,15 @@ class FeatureSource(NamedTuple):
 
 
 def reported_columns(features: DataFrame) -> DataFrame:
-    """A stored copy of the columns that a report uses. An index that pruning dropped is derived again."""
+    """The columns that a report uses. An index that pruning dropped is derived again."""
     if "votes_love" in features.columns and "crowd_pleaser_index" not in features.columns:
         features = features.withColumns(sentiment_columns())
-    return materialised(features.select(*(name for name in REPORTED_COLUMNS if name in features.columns)))
+    return features.select(*(name for name in REPORTED_COLUMNS if name in features.columns))
+
+
+def _rows_read(features: DataFrame) -> int:
+    """Count the rows while decoding every value, so that a damaged file fails now and not in the report."""
+    return features.agg(F.count("*"), F.max(F.hash(*features.columns))).first()[0]
 
 
 def best_feature_source(store: Store, origins: DataFrame, report_date: date) -> FeatureSource:
@@ -61,9 +66,8 @@ def best_feature_source(store: Store, origins: DataFrame, report_date: date) ->
             continue
         try:
             features = reported_columns(read())
+            if _rows_read(features):
+                return FeatureSource(name, features)
         except Exception as error:
             log.warning("The %s source is unreadable, trying the next: %s", name, str(error).partition("\n")[0])
-            continue
-        if not features.isEmpty():
-            return FeatureSource(name, features)
     return FeatureSource("none", None)

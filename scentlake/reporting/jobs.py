@@ -12,6 +12,7 @@ from scentlake.reporting.feature_sources import reported_columns
 from scentlake.reporting.page import parity_axis_max
 from scentlake.reporting.report import Report, build_report, report_from_store
 from scentlake.sources.inputs import read_input
+from scentlake.sources.scratch import materialised
 from scentlake.sources.store import Store, summary_frame
 from scentlake.warehouse.recent import recent_price_facts
 
@@ -39,7 +40,7 @@ def daily_report(
     data, store = MarketData(spark, data_dir), Store(spark, out_dir)
     derived = with_row_features(data.merged, data.origins, report_date.year)
     features, price_facts = concurrently(
-        spark, lambda: reported_columns(derived), lambda: recent_price_facts(store, data, report_date)
+        spark, lambda: materialised(reported_columns(derived)), lambda: recent_price_facts(store, data, report_date)
     )
     return _summary(spark, build_report(store, features, price_facts, report_date))
 

@@ -15,7 +15,7 @@ from scentlake.operators.concurrency import concurrently
 from scentlake.reporting import page
 from scentlake.reporting.feature_sources import best_feature_source
 from scentlake.schemas import PRODUCT
-from scentlake.sources.scratch import materialised
+from scentlake.sources.scratch import summarised
 from scentlake.sources.store import Store
 from scentlake.warehouse.star import Warehouse
 
@@ -53,7 +53,7 @@ def _headline(features: DataFrame) -> tuple[int, int, int]:
 
 def _price_trend(price_facts: DataFrame, report_date: date) -> DataFrame:
     """The price history, or no rows if it covers a single day and so shows no trend."""
-    history = materialised(pricing.daily_mean_prices(price_facts, report_date))
+    history = summarised(pricing.daily_mean_prices(price_facts, report_date))
     return history.where(history.agg(F.count_distinct("scrape_date")).scalar() > 1)
 
 

@@ -1,5 +1,8 @@
 """A Spark session with the settings these jobs are tuned for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -9,6 +12,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A skewed join is split even when the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs share their parsers and joins, so generated code is worth keeping and recognising.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM only interprets longer methods, which is slower than giving up whole-stage code for that stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A few months of day partitions are listed sooner than a job can be started for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording a Python call site for every Column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -18,3 +28,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or reuse a session. Results never depend on these settings, only speed does."""
     builder = SparkSession.builder.appName("scentlake").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that nobody has chosen a value for."""
+    open_settings = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    for key, value in open_settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in open_settings:
+            spark.conf.unset(key)

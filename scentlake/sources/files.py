@@ -1,5 +1,8 @@
 """Small file operations through Hadoop's file system layer, so that any URI Spark can read works."""
 
+from functools import cached_property
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,12 +12,18 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = str(uri).rstrip("/")
-        self.path = spark._jvm.org.apache.hadoop.fs.Path(self.uri)
-        self.file_system = self.path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")
 
+    @cached_property
+    def path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+
+    @cached_property
+    def file_system(self) -> JavaObject:
+        return self.path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 

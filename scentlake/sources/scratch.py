@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scentlake.operators.sizing import gathered_if_small
 from scentlake.sources.files import Location
 
 
@@ -20,7 +21,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="scentlake-"))
+    own = Location(spark, tempfile.mkdtemp(prefix="scentlake-"))
+    own.file_system.deleteOnExit(own.path)
+    context.setCheckpointDir(own.uri)
     return context.getCheckpointDir()
 
 
@@ -42,6 +45,11 @@ def materialised(rows: DataFrame) -> DataFrame:
     return _written_to(scratch_folder(rows.sparkSession), rows)
 
 
+def summarised(aggregates: DataFrame) -> DataFrame:
+    """Like `materialised`, for aggregates. If they turn out to be few, the steps after them need no shuffle."""
+    return gathered_if_small(materialised(aggregates))
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Like `materialised`, for sorted rows: their partitions and their order are kept."""
     spark = rows.sparkSession

@@ -15,6 +15,9 @@ from scentlake.sources.scratch import scratch_folder, staged
 STORE_MARKER = "_scentlake"
 TABLE_MARKER = "_table.json"
 
+# How Spark names the folder of rows whose partition value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Table:
     """A folder of Parquet files, optionally partitioned by one column, usually a day.
@@ -37,9 +40,11 @@ class Table:
         return StructType.fromJson(json.loads(self._marker.read_text())["schema"])
 
     def read(self) -> DataFrame:
-        schema = self.schema()
-        rows = self.spark.read.schema(schema).parquet(self.folder.uri)
-        return rows.to(schema) if self.partition_by else rows
+        return self._scan(self.folder)
+
+    def no_rows(self) -> DataFrame:
+        """An empty result with the table's columns, which Spark drops from any plan that uses it."""
+        return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema())).limit(0)
 
     def has_files(self) -> bool:
         """Whether anything has been written into a partitioned table; this needs no Spark job."""
@@ -50,14 +55,15 @@ class Table:
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
     def read_partitions(self, values: Sequence) -> DataFrame:
-        """The stored rows of the given partitions. No others are scanned."""
-        column = F.col(self.partition_by)
-        return self.read().where(column.isin(list(values)) | (column.isNull() & F.lit(None in values)))
+        """The stored rows of the given partitions. The others are neither scanned nor even listed."""
+        names = (f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in values)
+        folders = [folder for name in names if (folder := self.folder / name).exists()]
+        return self._scan(*folders) if folders else self.no_rows()
 
     def touched_by(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the partitions that `rows` belong to. The table is created or widened if need be."""
         self.ensure_columns(rows.schema)
-        return self.read_partitions(self.partitions_of(rows)) if self.has_files() else self.read().limit(0)
+        return self.read_partitions(self.partitions_of(rows)) if self.has_files() else self.no_rows()
 
     def ensure_columns(self, schema: StructType) -> None:
         """Create the table, or add the columns it lacks. Stored rows read as null in new columns."""
@@ -89,12 +95,22 @@ class Table:
             self.overwrite_partitions(rows)
             return
         with staged(rows) as incoming:
-            kept = join_null_safe(self.touched_by(incoming), incoming.select(*keys), keys, "left_anti")
-            self.overwrite_partitions(kept.unionByName(incoming, allowMissingColumns=True))
+            self.upsert_stored(incoming, keys)
+
+    def upsert_stored(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """`upsert` for rows that come straight from files, and so are cheap to read more than once."""
+        kept = join_null_safe(self.touched_by(rows), rows.select(*keys), keys, "left_anti")
+        self.overwrite_partitions(kept.unionByName(rows, allowMissingColumns=True))
 
     def truncate(self) -> None:
         """Remove all rows and keep the schema."""
-        self.overwrite(self.spark.createDataFrame([], self.schema()).limit(0))
+        self.overwrite(self.no_rows())
+
+    def _scan(self, *folders: Location) -> DataFrame:
+        schema = self.schema()
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.uri)
+        rows = reader.parquet(*(folder.uri for folder in folders))
+        return rows.to(schema) if self.partition_by else rows
 
     def _mark(self, schema: StructType) -> None:
         self._marker.write_text(json.dumps({"schema": schema.toNullable().jsonValue()}))

@@ -1,7 +1,7 @@
 """Streams that keep tables current as raw batches land.
 
-Corrections may arrive however late, so no watermark could ever release the state of these streams.
-They keep it in day-partitioned tables instead of executor state stores: a micro-batch touches only
-the days it mentions, and hot keys are pre-aggregated or split as in the batch jobs. Every write is
-idempotent, which makes a micro-batch that is repeated after a failure take effect exactly once.
+Where a watermark can release it, state lives in Spark's state store. Where a correction may arrive
+however late, or one key may hold a large share of the rows, it lives in day-partitioned tables: a
+micro-batch touches only the days it mentions, and hot keys are pre-aggregated or split as in the
+batch jobs. Every write is idempotent, so a micro-batch repeated after a failure takes effect once.
 """

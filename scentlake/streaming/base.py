@@ -3,12 +3,13 @@
 from abc import ABC, abstractmethod
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scentlake.operators.concurrency import concurrently
 from scentlake.schemas import TABLES, ddl
+from scentlake.session import default_settings
 from scentlake.sources.inputs import read_for_parsing
 from scentlake.sources.scratch import staged
 from scentlake.sources.store import Store, Table
@@ -21,13 +22,14 @@ class TableStream(ABC):
 
     name: str
     inputs: tuple[str, ...] = ("raw_listings",)
+    output_mode = "append"
 
     def __init__(self, store: Store, rates: DataFrame):
         self.store, self.spark, self.rates = store, store.spark, rates
 
     @abstractmethod
     def prepare(self, *raw: DataFrame) -> DataFrame:
-        """The stateless part: turn the raw streams into the rows that `apply` needs."""
+        """Turn the raw streams into the rows that `apply` needs."""
 
     @abstractmethod
     def apply(self, portion: DataFrame, batch_id: int) -> None:
@@ -49,8 +51,10 @@ class TableStream(ABC):
 
         raw = [self.spark.readStream.schema(ddl(TABLES[name])).parquet(f"{landing_dir}/{name}") for name in self.inputs]
         checkpoint = self.store.root / f"streams/{self.name}/checkpoint"
-        writer = self.prepare(*raw).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint.uri)
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        writer = self.prepare(*raw).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
+        paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        with default_settings(self.spark, _stream_settings(self.spark)):
+            return paced.start(checkpointLocation=checkpoint.uri)
 
     def replay(self, data_dir: str, portions: int = PORTIONS) -> DataFrame:
         """Backfill from stored tables: land them in saved_at order, a portion at a time, restarting for each."""
@@ -66,6 +70,15 @@ class TableStream(ABC):
         return self.read()
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """A stream keeps the settings it starts with. Adaptive execution cannot merge its state partitions later."""
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # No result waits for a watermark, so expired state can go with the next batch that has data.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+
+
 def _land(rows: DataFrame, folder: str) -> None:
     rows.write.mode("append").parquet(folder)
 

@@ -19,11 +19,19 @@ from scentlake.streaming.base import TableStream
 # A price raises an alert if it is at most this percentage of the lowest one before it.
 NEW_LOW_PERCENT = 90
 
+# How long a saved row is remembered in order to recognise a second delivery of it.
+REDELIVERY_WINDOW = "2 days"
+
 
 class PriceTrend(TableStream):
-    """Price statistics per day, country and brand origin, in which a row delivered twice counts once."""
+    """Price statistics per day, country and brand origin, in which a row delivered twice counts once.
+
+    Batches must land in saving order, give or take `REDELIVERY_WINDOW`. The watermark is on
+    saved_at, so a row counts however long ago the day it describes is.
+    """
 
     name = "price_trend"
+    output_mode = "update"
 
     _GROUP = ["scrape_date", "country", "brand_origin"]
 
@@ -32,21 +40,20 @@ class PriceTrend(TableStream):
         self.origins = origins
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        signed = raw.withColumn("digest", F.unhex(F.md5(F.to_json(F.struct(F.unix_micros("saved_at"), *LISTING_SNAPSHOT)))))
-        priced = where_known(parse_listings(signed, self.rates, keep=["digest"]), "price_per_ml")
-        return with_brand_origin(priced, self.origins).select(*self._GROUP, "digest", "price_per_ml")
-
-    def apply(self, portion: DataFrame, batch_id: int) -> None:
-        seen, price = self.table("observations"), F.col("price_per_ml")
-        observations = seen.touched_by(portion).unionByName(portion).distinct()
-        trend = observations.groupBy(*self._GROUP).agg(
+        content = F.to_json(F.struct(F.unix_micros("saved_at"), *LISTING_SNAPSHOT))
+        parsed = parse_listings(raw.withColumn("digest", F.unhex(F.md5(content))), self.rates, keep=["digest"])
+        priced = with_brand_origin(where_known(parsed, "price_per_ml"), self.origins)
+        once = priced.withWatermark("saved_at", REDELIVERY_WINDOW).dropDuplicates(["saved_at", "digest"])
+        price = F.col("price_per_ml")
+        return once.groupBy(*self._GROUP).agg(
             F.count("*").alias("n"),
             F.avg(price).alias("mean_ppm"),
             F.min(price).alias("min_ppm"),
             F.max(price).alias("max_ppm"),
         )
-        self.table("trend").overwrite_partitions(trend)
-        seen.overwrite_partitions(observations)
+
+    def apply(self, portion: DataFrame, batch_id: int) -> None:
+        self.table("trend").upsert_stored(portion, self._GROUP)
 
     def read(self) -> DataFrame:
         return self.table("trend").read()

@@ -1,14 +1,13 @@
 """Cleaned snapshots reduced to the grain of the fact tables.
 
 Reducing comes before the product lookup, so a product with very many rows is joined only once a day.
-n_rows counts the snapshots behind each result row.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from scentlake.functions.text import meaningful
 from scentlake.operators.keyed import last_per_key
+from scentlake.operators.rows import where_known
 from scentlake.schemas import COMMUNITY_KEY, LISTING_KEY, SCENT_COLUMNS, VOTE_COLUMNS
 
 COMMUNITY_MEASURES = {
@@ -25,20 +24,15 @@ PRICE_MEASURES = {
 }
 
 
-def names_its_market() -> Column:
-    """A price means nothing without a country and a currency."""
-    return F.col("country").isNotNull() & F.col("currency").isNotNull()
-
-
 def daily_community(community: DataFrame) -> DataFrame:
     """The last saved community snapshot of each product and day."""
     rows = community.select(*COMMUNITY_KEY, "row_id", *COMMUNITY_MEASURES)
-    last = last_per_key(rows, COMMUNITY_KEY, ["row_id"], n_rows=F.count("*"))
+    last = last_per_key(rows, COMMUNITY_KEY, ["row_id"])
     return last.withColumns({name: meaningful(name) for name in SCENT_COLUMNS})
 
 
 def daily_listings(listings: DataFrame) -> DataFrame:
-    """The last saved listing of each product, day and country, preferring those that name their market."""
+    """The last saved listing of each product, day and country. Without country and currency a price is rejected."""
     tidy = listings.withColumns({name: meaningful(name) for name in ("country", "currency", "availability")})
-    rows = tidy.select(*LISTING_KEY, "row_id", *PRICE_MEASURES)
-    return last_per_key(rows, LISTING_KEY, [names_its_market(), "row_id"], n_rows=F.count("*"))
+    rows = where_known(tidy.select(*LISTING_KEY, "row_id", *PRICE_MEASURES), "country", "currency")
+    return last_per_key(rows, LISTING_KEY, ["row_id"])

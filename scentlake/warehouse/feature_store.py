@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from scentlake.features.encoding import with_indicators
 from scentlake.features.engineering import FEATURE_LAYOUT
-from scentlake.functions.text import column_named, folded
+from scentlake.functions.columns import column_named
+from scentlake.functions.text import folded
 from scentlake.operators.keyed import last_per_key
 from scentlake.operators.rows import with_counters
 from scentlake.schemas import MERGED_KEY, PRODUCT, with_missing_columns

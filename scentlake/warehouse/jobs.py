@@ -13,6 +13,7 @@ from scentlake.cleaning.market_data import MarketData
 from scentlake.cleaning.snapshots import merged_snapshots
 from scentlake.defaults import INITIAL_LOAD_END, RUN_DATE
 from scentlake.features import engineering
+from scentlake.features.derived import with_derived_features
 from scentlake.operators.concurrency import concurrently
 from scentlake.schemas import PRODUCT
 from scentlake.sources.scratch import materialised
@@ -84,7 +85,7 @@ def price_fact_load(
 def warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load all four tables, and report their sizes and the fact rows that found no product."""
     data, warehouse = MarketData(spark, data_dir), Warehouse(Store(spark, out_dir))
-    orphans = warehouse.load(*_parsed_once(spark, data.community, data.listings))
+    orphans = warehouse.load(data.community, data.listings)
     lines = [(name, size, orphans.get(name, 0)) for name, size in warehouse.sizes().items()]
     return summary_frame(spark, lines, {"table_name": "string", "n_rows": "bigint", "n_unresolved": "bigint"})
 
@@ -114,7 +115,7 @@ def _backfilled_store(spark: SparkSession, data_dir: str, out_dir: str | None, d
     warehouse = feature_store.warehouse.migrate()
 
     def fit(run_date: date) -> tuple[DataFrame, engineering.Encoders]:
-        rows = engineering.derive(_until(merged, run_date), data.origins, run_date.year)
+        rows = with_derived_features(_until(merged, run_date), data.origins, run_date.year)
         return rows, engineering.Encoders.fit(store, rows)
 
     for day in days:

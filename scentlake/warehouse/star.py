@@ -3,12 +3,10 @@
 import logging
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from scentlake.operators.concurrency import concurrently
-from scentlake.operators.rows import with_counters
 from scentlake.schemas import PRODUCT, ddl
 from scentlake.sources.store import Store, Table, count_rows
 from scentlake.warehouse import dimensions, facts
@@ -54,6 +52,7 @@ class Warehouse:
         return self
 
     def load_brands(self, community: DataFrame) -> None:
+        """Add the brands of cleaned community snapshots that are not stored yet."""
         self.tables["brands"].append(dimensions.new_brands(community, self.read("brands")))
 
     def load_dimensions(self, community: DataFrame) -> None:
@@ -63,11 +62,11 @@ class Warehouse:
 
     def load_community_facts(self, community: DataFrame) -> int:
         """Upsert cleaned community snapshots; returns how many belong to no stored product."""
-        return self._upsert_facts("community_facts", facts.daily_community(community), accepted=F.lit(True))
+        return self._upsert_facts("community_facts", community, facts.daily_community(community))
 
     def load_price_facts(self, listings: DataFrame) -> int:
         """Upsert cleaned listings; returns how many belong to no stored product."""
-        return self._upsert_facts("price_facts", facts.daily_listings(listings), accepted=facts.names_its_market())
+        return self._upsert_facts("price_facts", listings, facts.daily_listings(listings))
 
     def load(self, community: DataFrame, listings: DataFrame | None) -> dict[str, int]:
         """Load all tables, referenced ones first. Returns each fact table's number of rows without a product."""
@@ -91,12 +90,11 @@ class Warehouse:
         names = self.read("products").select("product_id", "name", "brand_id").join(brands, "brand_id")
         return names.select(*PRODUCT, "product_id").join(rows, "product_id")
 
-    def _upsert_facts(self, name: str, daily: DataFrame, accepted: Column) -> int:
-        looked_up = daily.join(self.read("products").select(*PRODUCT, "product_id"), PRODUCT, "left")
-        orphan = F.col("product_id").isNull()
-        observed, counters = with_counters(looked_up, orphans=F.sum(F.when(orphan, F.col("n_rows"))))
-        self.tables[name].upsert(observed.where(accepted & ~orphan).select(*LAYOUTS[name]), list(_FACT_KEYS[name]))
-        orphans = counters()["orphans"]
+    def _upsert_facts(self, name: str, cleaned: DataFrame, daily: DataFrame) -> int:
+        products = self.read("products").select(*PRODUCT, "product_id")
+        resolved = daily.join(products, PRODUCT).select(*LAYOUTS[name])
+        upsert = partial(self.tables[name].upsert, resolved, list(_FACT_KEYS[name]))
+        _, orphans = concurrently(self.spark, upsert, cleaned.join(products, PRODUCT, "left_anti").count)
         if orphans:
             log.warning("%s: skipped %d rows that belong to no stored product", name, orphans)
         return orphans

@@ -5,18 +5,22 @@ import pytest
 
 from scentlake.session import build_session
 from scentlake.sources.store import Store
+from tests.support import NO_BROADCASTS, settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a time zone far from UTC, which shows up any date logic that depends on it."""
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-        "spark.driver.memory": "4g",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[*]", settings)
+    session = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.driver.memory": "6g",
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -27,6 +31,16 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root):
+    return str(data_root / "sf0.001")
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
@@ -35,6 +49,5 @@ def store(spark, tmp_path):
 @pytest.fixture
 def without_broadcasts(spark):
     """Plan every join as it would be planned for tables too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with settings(spark, NO_BROADCASTS):
+        yield

@@ -1,6 +1,8 @@
-"""Building small tables, and comparing results."""
+"""Building small tables, running jobs, and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -11,6 +13,8 @@ import pyarrow.parquet as pq
 from scentlake import statements
 from scentlake.schemas import TABLES
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -79,16 +83,46 @@ def values(result, *columns):
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def evaluate(spark, function, inputs, kind="string"):
+    """The value of a column function for each input, in order."""
+    rows = frame(spark, {"input": kind}, [(value,) for value in inputs])
+    return [value for (value,) in rows.select(function(rows["input"])).collect()]
+
+
+@contextmanager
+def settings(spark, changed):
+    """Session settings that hold for the length of a block, and return to Spark's defaults after it."""
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
+
+
+def run_selected(request, run):
+    """A future of `run(name)` for the name of each selected test that uses the requesting fixture.
+
+    A job on small input leaves most cores idle, so several run at once.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name) for name in dict.fromkeys(item.callspec.params["name"] for item in users)}
+
+
 def run_statement(name, data_dir, **conditions):
     """The result of a library SQL statement. `conditions` restricts input tables, as in raw_listings='WHERE ...'."""
     with duckdb.connect() as connection:
         for table in TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet' {conditions.get(table, '')}")
+            source = f"'{data_dir}/{table}.parquet' {conditions.get(table, '')}"
+            connection.execute(f"CREATE VIEW {table} AS FROM {source}")
         return connection.execute(statements.statement(name)).to_arrow_table()
 
 
 def _sort_key(row):
-    return [(0,) if value is None else (1, float(f"{value:.6g}") if isinstance(value, float) else value) for value in row]
+    coarse = (float(f"{round(value, 9):.6g}") if isinstance(value, float) else value for value in row)
+    return [(0,) if value is None else (1, value) for value in coarse]
 
 
 def _same(left, right):
@@ -108,8 +142,9 @@ def assert_same_rows(actual, expected):
         assert not differences, f"{differences} in {wanted}"
 
 
-def assert_matches_statement(result, name, data_dir):
-    """A DataFrame has the columns, types and rows of a library SQL statement."""
-    actual, expected = result.toArrow(), run_statement(name, data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
+def assert_matches_statement(actual, name, data_dir):
+    """An Arrow table has the columns, types and rows of a library SQL statement."""
+    expected = run_statement(name, data_dir)
+    assert actual.column_names == expected.column_names
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(actual.to_pylist(), expected.to_pylist())

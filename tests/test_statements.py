@@ -4,7 +4,8 @@ import pytest
 
 from scentlake import statements
 from scentlake.cli import all_jobs
-from tests.support import assert_matches_statement
+from tests.awkward import write_awkward_inputs
+from tests.support import NO_BROADCASTS, assert_matches_statement, run_selected, settings
 
 JOBS = all_jobs()
 
@@ -18,11 +19,31 @@ WITH_IDS = {
 STATED = {name: name for name in JOBS if name in statements.available()} | WITH_IDS
 
 
-def check(spark, name, data_dir):
-    result = JOBS[name](spark, str(data_dir)).drop("brand_id", "product_id")
-    assert_matches_statement(result, STATED[name], data_dir)
+def results_over(request, spark, data_dir):
+    return run_selected(request, lambda name: JOBS[name](spark, data_dir).drop("brand_id", "product_id").toArrow())
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    return results_over(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_inputs(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with settings(spark, NO_BROADCASTS):
+        return results_over(request, spark, awkward_dir)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_sample_tables(sample_results, sample_dir, name):
+    assert_matches_statement(sample_results[name].result(), STATED[name], sample_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
+def test_on_awkward_rows_with_shuffled_joins(awkward_results, awkward_dir, name):
+    assert_matches_statement(awkward_results[name].result(), STATED[name], awkward_dir)
