@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scentlake.schemas import PRODUCT
-from scentlake.sources.scratch import checkpointed, materialised
+from scentlake.sources.scratch import checkpointed, summarised
 from scentlake.sources.store import Store
 
 SEGMENTS = 8
@@ -16,24 +16,30 @@ SEED = 1
 MAX_ACCORDS = 1 << 16
 BLENDS_PER_TASK = 50_000
 
+# Among fewer blends, parallel seeding may find too few centres, which fails the fit. They are drawn at random instead.
+MIN_BLENDS_FOR_PARALLEL_SEEDING = 4 * SEGMENTS
+
 
 def _clustered(blends: DataFrame) -> DataFrame:
     """Add segment to the distinct accord lists, each weighted by its n_products."""
     usage = blends.select(F.explode("accords").alias("accord")).groupBy("accord").count()
     accords = [row.accord for row in usage.orderBy(F.desc("count"), "accord").limit(MAX_ACCORDS).collect()]
-    if not accords:
+    n_blends = blends.count()
+    if n_blends < 2:
         return blends.withColumn("segment", F.lit(0))
     # The first centres are sampled by position, so the layout must follow from the data alone.
-    laid_out = blends.repartition(1 + blends.count() // BLENDS_PER_TASK, "accords").sortWithinPartitions("accords")
+    laid_out = blends.repartition(1 + n_blends // BLENDS_PER_TASK, "accords").sortWithinPartitions("accords")
     marked = CountVectorizerModel.from_vocabulary(accords, inputCol="accords", outputCol="marks").transform(laid_out)
     vectors = checkpointed(Normalizer(inputCol="marks", outputCol="features").transform(marked).drop("marks"))
-    model = KMeans(k=SEGMENTS, seed=SEED, weightCol="n_products", predictionCol="segment", maxIter=100).fit(vectors)
+    seeding = "k-means||" if n_blends >= MIN_BLENDS_FOR_PARALLEL_SEEDING else "random"
+    k_means = KMeans(k=min(SEGMENTS, n_blends), initMode=seeding, seed=SEED, maxIter=100)
+    model = k_means.setWeightCol("n_products").setPredictionCol("segment").fit(vectors)
     return model.transform(vectors).drop("features")
 
 
 def segment_products(store: Store, profiles: DataFrame) -> DataFrame:
     """Each product with accords, its segment and its distance to the segment's mean. The means are stored."""
-    products = materialised(profiles.select(*PRODUCT, "accords")).where(F.size("accords") > 0)
+    products = summarised(profiles.select(*PRODUCT, "accords")).where(F.size("accords") > 0)
     blends = _clustered(products.groupBy("accords").agg(F.count("*").alias("n_products")))
 
     coordinates = blends.select("*", F.explode("accords").alias("accord"), F.pow(F.size("accords"), -0.5).alias("own"))

@@ -117,7 +117,7 @@ def run_statement(name, data_dir, **conditions):
         for table in TABLES:
             source = f"'{data_dir}/{table}.parquet' {conditions.get(table, '')}"
             connection.execute(f"CREATE VIEW {table} AS FROM {source}")
-        return connection.execute(statements.statement(name)).to_arrow_table()
+        return connection.sql(statements.statement(name)).to_arrow_table()
 
 
 def _sort_key(row):
