@@ -100,5 +100,5 @@ def value_profile(features: DataFrame) -> DataFrame:
 def daily_mean_prices(price_facts: DataFrame, report_date: date, days: int = HISTORY_DAYS) -> DataFrame:
     """Mean price per millilitre by day and country, from `days` before the report date on."""
     recent = price_facts.where(F.col("scrape_date") >= report_date - timedelta(days)).dropna(subset="price_per_ml")
-    means = recent.groupBy("scrape_date", "country").agg(F.avg("price_per_ml").alias("mean_ppm"), F.count("*").alias("n"))
-    return means.orderBy("scrape_date", "country")
+    keys = ["scrape_date", "country"]
+    return recent.groupBy(*keys).agg(F.avg("price_per_ml").alias("mean_ppm"), F.count("*").alias("n")).orderBy(*keys)

@@ -68,9 +68,12 @@ def designer_gaps(products: DataFrame) -> DataFrame:
     brands = groups.where("is_arabic").selectExpr(
         "family", "brand", "n AS n_products", "median AS brand_ppm", "rating AS brand_rating"
     )
-    designers = groups.where("NOT is_arabic").selectExpr("family", "median AS designer_ppm", "rating AS designer_rating")
+    designers = groups.where("NOT is_arabic").selectExpr(
+        "family", "median AS designer_ppm", "rating AS designer_rating"
+    )
 
     brand_ppm, designer_ppm = F.col("brand_ppm"), F.col("designer_ppm")
+    # A family has one row per Arabic brand here, and those come from the short curated list.
     closest_first = Window.partitionBy("family").orderBy(rounded(F.abs(brand_ppm - designer_ppm), 6), "brand")
     return brands.join(designers, "family").select(
         "family",

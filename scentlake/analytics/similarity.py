@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from scentlake.functions.numbers import TOLERANCE
 from scentlake.functions.text import folded
-from scentlake.operators.quantiles import magnitude
+from scentlake.operators.running import in_stretches
 from scentlake.operators.set_similarity import similar_sets
 from scentlake.operators.skew import salted_join
 from scentlake.operators.workers import ship_with_tasks
 from scentlake.schemas import PRODUCT, ddl
-from scentlake.sources.scratch import materialised
+from scentlake.sources.scratch import materialised, summarised
 
 ship_with_tasks(__name__)
 
@@ -85,44 +85,46 @@ def _answer_requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(found, columns=list(_FOUND))
 
 
-def _cheaper_shortlists(offers: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each stretch with requests, the shortlisted offers of the recipe's cheaper stretches."""
+def _cheaper_shortlists(queue: DataFrame) -> DataFrame:
+    """For each stretch with requests, the shortlisted offers of the recipe's earlier stretches."""
+    offers = queue.where(~F.col("is_request"))
     for keys, places in ((["brand_key"], PLACES), ([], 2 * PLACES)):
         rank = F.row_number().over(Window.partitionBy("recipe", "stretch", *keys).orderBy(*PRODUCT))
         offers = offers.withColumn("rank", rank).where(F.col("rank") <= places).drop("rank")
-    asked = requests.select("recipe", "stretch").distinct()
+    asked = queue.where("is_request").select("recipe", "stretch").distinct()
     joined = offers.withColumnRenamed("stretch", "own_stretch").join(asked, "recipe")
     return joined.where(F.col("own_stretch") < F.col("stretch")).drop("own_stretch")
 
 
+def _requests(products: DataFrame) -> DataFrame:
+    """A row for each product and similar recipe that has anything within its budget, filed under that recipe."""
+    ways = F.array_distinct(F.array(F.array("recipe", "other_recipe"), F.array("other_recipe", "recipe")))
+    directed = _similar_recipes(products).select(F.explode(ways).alias("way"), "similarity")
+    floors = products.groupBy(F.col("recipe").alias("wanted")).agg(F.min("price").alias("lowest_price"))
+    options = directed.selectExpr("way[0] AS recipe", "way[1] AS wanted", "similarity").join(floors, "wanted")
+    asking = salted_join(options, products.drop("notes"), ["recipe"], "inner", salt_by=PRODUCT)
+
+    budget = F.col("price") * (MAX_PRICE_RATIO + TOLERANCE)
+    filed = asking.where(F.col("lowest_price") <= budget).withColumns({"recipe": F.col("wanted"), "at": budget})
+    return filed.drop("wanted", "lowest_price")
+
+
 def cheaper_alternatives(priced_profiles: DataFrame) -> DataFrame:
     """For each product, the three most similar ones from other brands at half its price or less. Exact.
 
     Products are never paired one by one. Each product files one request, with its budget, per
     similar recipe. A recipe's offers and requests are sorted by price together and swept once, in
-    narrow price stretches that run in parallel.
+    stretches of equal size that run in parallel, even if a great many products share notes and price.
     """
     priced = priced_profiles.dropna(subset="price_per_ml")
     products = _with_recipes(
         priced.select(*PRODUCT, folded("brand").alias("brand_key"), F.col("price_per_ml").alias("price"), "notes")
     )
-    ways = F.array_distinct(F.array(F.array("recipe", "other_recipe"), F.array("other_recipe", "recipe")))
-    directed = _similar_recipes(products).select(F.explode(ways).alias("way"), "similarity")
-    floors = products.groupBy(F.col("recipe").alias("wanted")).agg(F.min("price").alias("lowest_price"))
-    options = directed.selectExpr("way[0] AS recipe", "way[1] AS wanted", "similarity").join(floors, "wanted")
-
-    budget = F.col("price") * (MAX_PRICE_RATIO + TOLERANCE)
-    asking = salted_join(options, products.drop("notes"), ["recipe"], "inner", salt_by=PRODUCT)
-    requests = materialised(
-        asking.where(F.col("lowest_price") <= budget)
-        .withColumns({"recipe": F.col("wanted"), "at": budget, "stretch": magnitude(budget), "is_request": F.lit(True)})
-        .drop("wanted", "lowest_price")
-    )
-    offers = products.drop("notes").withColumns(
-        {"at": F.col("price"), "stretch": magnitude(F.col("price")), "is_request": F.lit(False)}
-    )
-    queue = offers.unionByName(_cheaper_shortlists(offers, requests)).unionByName(requests, allowMissingColumns=True)
-    swept = queue.repartition("recipe", "stretch").sortWithinPartitions("recipe", "stretch", "at", "is_request")
+    offers = products.drop("notes").withColumns({"at": F.col("price"), "is_request": F.lit(False)})
+    both = offers.unionByName(_requests(products).withColumn("is_request", F.lit(True)), allowMissingColumns=True)
+    queue = summarised(in_stretches(materialised(both), ["recipe", "at", "is_request", *PRODUCT]))
+    briefed = queue.unionByName(_cheaper_shortlists(queue))
+    swept = briefed.repartition("recipe", "stretch").sortWithinPartitions("recipe", "stretch", "at", "is_request")
     found = swept.mapInPandas(_answer_requests, ddl(_FOUND))
 
     best_first = Window.partitionBy(*PRODUCT).orderBy(F.desc("similarity"), "other_name", "other_brand")

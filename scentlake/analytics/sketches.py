@@ -30,8 +30,6 @@ def product_counts(listings: DataFrame) -> DataFrame:
     priced = listings.dropna(subset=[*PRODUCT, "price_eur"])
     days = priced.groupBy("country", "scrape_date").agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
     timeline = Window.partitionBy("country").orderBy(F.unix_date("scrape_date"))
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(timeline.rangeBetween(1 - span, 0))).alias(f"products_{span}d")
-        for span in TRAILING_DAYS
-    ]
+    merged = {span: F.hll_union_agg("sketch").over(timeline.rangeBetween(1 - span, 0)) for span in TRAILING_DAYS}
+    estimates = [F.hll_sketch_estimate(union).alias(f"products_{span}d") for span, union in merged.items()]
     return days.select("country", "scrape_date", "n_rows", *estimates)

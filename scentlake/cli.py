@@ -10,7 +10,9 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from scentlake.analytics.publishing import CSV_OPTIONS
 from scentlake.session import build_session
 
 PACKAGES = "plans ingest cleaning extraction matching features warehouse analytics reporting streaming models".split()
@@ -52,18 +54,27 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
-        command.add_argument("--save-to", help="a new folder for the whole result, as Parquet")
+        command.add_argument("--save-to", help="a new folder for the whole result; without it the first rows are shown")
+        command.add_argument("--csv", action="store_true", help="save as CSV instead of Parquet")
         command.set_defaults(job=job)
     return parser
 
 
+def _save(result: DataFrame, folder: str, as_csv: bool) -> None:
+    if as_csv:
+        lists = {name: F.to_json(name) for name, kind in result.dtypes if kind.startswith("array")}
+        result.withColumns(lists).write.options(**CSV_OPTIONS).csv(folder)
+    else:
+        result.write.parquet(folder)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
-    job, save_to = arguments.pop("job"), arguments.pop("save_to")
+    job, save_to, as_csv = arguments.pop("job"), arguments.pop("save_to"), arguments.pop("csv")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("scentlake").setLevel(logging.INFO)
     result = job(build_session(), **arguments)
     if save_to:
-        result.write.parquet(save_to)
+        _save(result, save_to, as_csv)
     else:
         result.show(truncate=40)

@@ -77,7 +77,9 @@ def market_gaps(listings: DataFrame) -> DataFrame:
     return pairs.select(*PRODUCT, F.try_divide(usa - uae, uae).alias("market_gap"))
 
 
-def with_derived_features(rows: DataFrame, origins: DataFrame, year: int, listings: DataFrame | None = None) -> DataFrame:
+def with_derived_features(
+    rows: DataFrame, origins: DataFrame, year: int, listings: DataFrame | None = None
+) -> DataFrame:
     """Add the row features and, if there are prices, the market gap, for which `listings` may stand in for the rows.
 
     The gaps are stored first, so that several passes over the result compute them once and Spark

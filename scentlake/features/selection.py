@@ -46,7 +46,7 @@ def with_variance(counts: DataFrame) -> DataFrame:
 
 
 def _moments(rows: DataFrame, features: Sequence[str], cells: Sequence[tuple[int, int]]) -> DataFrame:
-    """Per set of known features, as the bits of `known`: n, each feature's range and sum, and each cell's product sum."""
+    """Per set of known features, as the bits of `known`: n, each feature's range and sum, and the product sums."""
     numbers = rows.select(*(F.col(name).cast("double") for name in features))
     # One row of nulls counts for no pair, but gives each pair its result row when there is no input.
     nothing = rows.sparkSession.range(1, numPartitions=1).select(*[F.lit(None).cast("double")] * len(features))

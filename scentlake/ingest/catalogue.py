@@ -48,7 +48,8 @@ def catalogue_entries(files: DataFrame) -> DataFrame:
     problem = F.when(entry.isNull(), "unreadable")
     for name, lack in REQUIRED.items():
         problem = problem.when(is_blank(name), lack)
-    lost = (F.col(name).isNull() & entry[name].isNotNull() & ~F.is_variant_null(entry[name]) for name in CATALOGUE_ENTRY)
+    given = {name: entry[name].isNotNull() & ~F.is_variant_null(entry[name]) for name in CATALOGUE_ENTRY}
+    lost = (given[name] & F.col(name).isNull() for name in CATALOGUE_ENTRY)
     defaults = {"size_alternatives": F.array().cast("array<int>"), "size_strict": F.lit(True)}
     completed = typed.withColumns(
         {

@@ -19,13 +19,14 @@ def missed_entries(catalogue: DataFrame, seen: DataFrame, runs: DataFrame) -> Da
     """One row per run and entry that the run has no row for.
 
     Entries are not paired with all runs first. Per source and country, the days on which an entry
-    was seen are taken from the days that had a run, so only actual gaps ever become rows.
+    was seen are taken from the days that had a run, so only actual gaps ever become rows. The list
+    of runs that every task receives grows with markets and days, not with the catalogue.
     """
-    days = F.collect_set("scrape_date")
-    calendars = runs.groupBy("source", "country").agg(days.alias("run_days"))
-    expected = catalogue.select("entry_id", *PRODUCT, calendars.agg(F.collect_list(F.struct("*"))).scalar().alias("all"))
-    found = seen.groupBy(*PRODUCT, "source", "country").agg(days.alias("seen_days"))
-    compared = expected.select("entry_id", *PRODUCT, F.inline("all")).join(found, [*PRODUCT, "source", "country"], "left")
+    days, channel = F.collect_set("scrape_date"), ["source", "country"]
+    calendars = runs.groupBy(*channel).agg(days.alias("run_days")).agg(F.collect_list(F.struct("*"))).scalar()
+    expected = catalogue.withColumn("calendars", calendars).select("entry_id", *PRODUCT, F.inline("calendars"))
+    found = seen.groupBy(*PRODUCT, *channel).agg(days.alias("seen_days"))
+    compared = expected.join(found, [*PRODUCT, *channel], "left")
     missed = F.coalesce(F.array_except("run_days", "seen_days"), "run_days")
     return compared.select("source", "country", F.explode(missed).alias("scrape_date"), "entry_id", *PRODUCT)
 

@@ -1,7 +1,6 @@
 """The raw histories, in which a re-run replaces rows instead of doubling them."""
 
 import logging
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -55,12 +54,12 @@ class History:
         log.info("History of %s: replaced %d rows, added %d", self.source, *change)
         return change
 
-    def save_batch(self, snapshots: DataFrame, saved_at: datetime | Column) -> Change:
+    def save_batch(self, snapshots: DataFrame, saved_at: Column) -> Change:
         """Upsert freshly collected snapshots as one batch, with row ids above all stored ones."""
         highest = self.table.read().agg(F.max("row_id")).first()[0] if self.table.exists() else None
         row_id = F.monotonically_increasing_id() + (highest or 0) + 1
         # The ids depend on the partitioning, so they are written down before anything reads them twice.
-        with staged(snapshots.select(row_id.alias("row_id"), F.lit(saved_at).alias("saved_at"), "*")) as batch:
+        with staged(snapshots.select(row_id.alias("row_id"), saved_at.alias("saved_at"), "*")) as batch:
             return self.upsert(batch)
 
     def import_records(self, records: DataFrame) -> Change:

@@ -20,7 +20,7 @@ from scentlake.operators.concurrency import concurrently
 from scentlake.operators.rows import with_counters
 from scentlake.schemas import COMMUNITY_SNAPSHOT, LISTING_SNAPSHOT
 from scentlake.sources.inputs import read_for_parsing, read_input
-from scentlake.sources.scratch import materialised, staged, summarised
+from scentlake.sources.scratch import staged, summarised
 from scentlake.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -93,6 +93,8 @@ def archive_history_import(
         layout, history = _CSV_LAYOUTS[source], History(store, source)
         files = _files(spark, data_dir, source, folder and f"{folder}/{source}")
         with staged(csv_records(files, layout, aliases).drop("file_name", "record")) as records:
+            if skipped := records.dropna(subset="problem").count():
+                log.warning("Skipped %d bad %s records", skipped, source)
             history.import_records(records.where(F.col("problem").isNull()).drop("problem"))
         days = history.table.read().groupBy(F.lit(source).alias("source"), "scrape_date")
         return days.agg(F.count("*").alias("n_rows"))
@@ -105,11 +107,13 @@ def catalogue_import(
 ) -> DataFrame:
     """Store the valid entries of JSON product lists and set the others aside; returns both, with their problems."""
     store = Store(spark, out_dir)
-    entries = materialised(catalogue_entries(_files(spark, data_dir, "catalogue", folder)))
+    entries = summarised(catalogue_entries(_files(spark, data_dir, "catalogue", folder)))
     valid = F.col("problem").isNull()
+    in_order = entries.where(valid).drop("problem").orderBy("file_id", "entry_no")
+    catalogue = in_order.select(F.monotonically_increasing_id().alias("entry_id"), "*")
     concurrently(
         spark,
-        lambda: store.table("landed/catalogue").overwrite(entries.where(valid).drop("problem")),
+        lambda: store.table("landed/catalogue").overwrite(catalogue),
         lambda: store.table("landed/catalogue_rejects").overwrite(entries.where(~valid)),
     )
     return entries
@@ -148,7 +152,7 @@ def fx_feed_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_cache_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add newly fetched days to the stored rate cache. A cached day is never changed, as prices rest on it."""
-    cache = Store(spark, out_dir).table("history/fx_rates")
+    cache = Store(spark, out_dir).table(rates.RATE_CACHE)
     if not cache.exists():
         cache.overwrite(read_input(spark, data_dir, "fx_rates").withColumn("feed_id", F.lit(None).cast("bigint")))
     cache.append(rates.uncached_rates(_feeds(spark, data_dir), cache.read()))

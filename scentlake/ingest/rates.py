@@ -12,21 +12,33 @@ from scentlake.functions.text import if_shaped, trimmed
 from scentlake.ingest.landing import with_json
 from scentlake.operators.keyed import first_per_key, last_per_key
 from scentlake.operators.workers import ship_with_tasks
+from scentlake.sources.inputs import read_input
+from scentlake.sources.store import Store
 
 ship_with_tasks(__name__)
 
+RATE_CACHE = "history/fx_rates"
+
 # The dirham is pegged to the dollar and usually not quoted on its own.
 DIRHAMS_PER_DOLLAR = 3.6725
 
 _NUMBER = r"\+?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
+def current_rates(store: Store, data_dir: str) -> DataFrame:
+    """The store's rate cache once it has been refreshed from feeds, and the input table until then."""
+    cache = store.table(RATE_CACHE)
+    return cache.read() if cache.exists() else read_input(store.spark, data_dir, "fx_rates")
+
+
 def read_caches(files: DataFrame) -> DataFrame:
     """file_id and days, a map from date to currency to rate; null for a file that is not wholly of that shape."""
 
+    def is_rate(value: Column) -> Column:
+        return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|VOID)")
+
     def is_rate_set(rates: Column) -> Column:
-        is_rate = F.forall(F.map_values(rates), lambda v: F.schema_of_variant(v).rlike("^(BIGINT|DECIMAL|DOUBLE|VOID)"))
-        return rates.isNotNull() & is_rate
+        return rates.isNotNull() & F.forall(F.map_values(rates), is_rate)
 
     def as_doubles(_: Column, rates: Column) -> Column:
         return F.transform_values(rates, lambda _, rate: F.try_variant_get(rate, "$", "double"))

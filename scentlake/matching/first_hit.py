@@ -8,7 +8,7 @@ from scentlake.functions.parsing import ML_PER_OUNCE
 from scentlake.functions.text import DIGITS, GAP, SPACE, WORD_END, WORD_START, all_matches, first_match, is_blank
 from scentlake.matching.sizes import AMOUNT
 from scentlake.matching.targets import requested_variant, search_query
-from scentlake.operators.keyed import first_per_key
+from scentlake.operators.keyed import first_per_key, splittable_join
 from scentlake.operators.rows import where_known
 from scentlake.schemas import SEARCH
 
@@ -42,9 +42,10 @@ def first_hits(cards: DataFrame, catalogue: DataFrame) -> DataFrame:
     def names_product(text: Column) -> Column:
         return text.contains(F.col("brand")) & text.contains(F.col("line"))
 
-    strict = names_product(title) & (variant.isNull() | title.contains(variant)) & ((size == 0) | _states_size(title, size))
+    names_variant, names_size = variant.isNull() | title.contains(variant), (size == 0) | _states_size(title, size)
+    strict = names_product(title) & names_variant & names_size
     loose = (position < LOOSE_POSITIONS) & names_product(F.lower("card_text"))
-    pairs = cards.where(position < STRICT_POSITIONS).join(wanted, "entry_id")
+    pairs = splittable_join(cards.where(position < STRICT_POSITIONS), wanted, ["entry_id"])
     tiers = pairs.select(*SEARCH, "card_id", "card_pos", F.when(strict, 1).when(loose, 2).alias("tier"))
     return first_per_key(where_known(tiers, "tier"), list(SEARCH), ["tier", "card_pos", "card_id"])
 

@@ -40,8 +40,8 @@ def card_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes on each result card, judged against those wanted for its entry."""
-    pairs = _cards(spark, data_dir).withColumn("sizes", sizes.card_sizes()).join(match_targets(spark, data_dir), "entry_id")
-    judged = sizes.with_size_verdict(pairs)
+    cards = _cards(spark, data_dir).withColumn("sizes", sizes.card_sizes())
+    judged = sizes.with_size_verdict(cards.join(match_targets(spark, data_dir), "entry_id"))
     return judged.select("card_id", "entry_id", F.size("sizes").alias("n_sizes"), "closest_ml", "size_verdict")
 
 

@@ -9,7 +9,7 @@ from scentlake.functions.columns import lookup
 from scentlake.functions.text import normalised, or_empty, padded
 from scentlake.matching.screening import screen
 from scentlake.matching.sizes import card_sizes, with_size_verdict
-from scentlake.operators.keyed import first_per_key
+from scentlake.operators.keyed import first_per_key, splittable_join
 from scentlake.operators.rows import evaluated_once
 from scentlake.schemas import SEARCH
 
@@ -77,7 +77,7 @@ def with_score(pairs: DataFrame) -> DataFrame:
 
 def score_own_entries(cards: DataFrame, targets: DataFrame, terms: DataFrame) -> DataFrame:
     """Each card scored against the entry that was searched for."""
-    return with_score(describe_cards(cards, terms).join(targets, "entry_id"))
+    return with_score(splittable_join(describe_cards(cards, terms), targets, ["entry_id"]))
 
 
 def confident(scored: DataFrame) -> DataFrame:

@@ -30,8 +30,8 @@ def _has_any(padded_text: Column, phrases: Iterable[str]) -> Column:
 
 
 def _with_inlined_terms(cards: DataFrame, rejects: set[str], lines: set[str]) -> DataFrame:
-    text = F.col("_padded")
-    named = F.filter(constant([f" {line} " for line in sorted(lines)], "array<string>"), lambda line: text.contains(line))
+    text, whole_words = F.col("_padded"), constant([f" {line} " for line in sorted(lines)], "array<string>")
+    named = F.filter(whole_words, lambda line: text.contains(line))
     found = {"_rejected": _has_any(text, rejects), "n_lines": F.when(_has_any(text, lines), F.size(named)).otherwise(0)}
     return cards.withColumn("_padded", padded("text_norm")).withColumns(found).drop("_padded")
 

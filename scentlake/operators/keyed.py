@@ -17,15 +17,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def with_key_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Add aggregates over all rows of each row's key.
+def splittable_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join, null equal to null, whose hot keys adaptive execution can always spread over several tasks.
 
-    A window would gather a hot key in one task. So would a plain join: it reuses the aggregate's
-    partitioning, and Spark splits a skewed join only if both sides come straight from a shuffle.
-    The null-safe join shuffles the totals once more.
+    Spark leaves a skewed join whole if it shares its partitioning with an aggregation just before
+    or after it. A null-safe join is partitioned in a way of its own, so it never does.
     """
+    return join_null_safe(rows, other, keys)
+
+
+def with_key_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates over all rows of each row's key. A window would gather a hot key in one task; this does not."""
     totals = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return join_null_safe(rows, totals, keys)
+    return splittable_join(rows, totals, keys)
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: Callable, order: Column, extras: dict) -> DataFrame:

@@ -15,6 +15,14 @@ _COMBINE = {
 }
 
 
+def in_stretches(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add stretch, which cuts the rows into pieces of about equal size along `order`, however skewed they are.
+
+    The cuts are found anew by each action, so store the result before using it more than once.
+    """
+    return rows.repartitionByRange(*order).withColumn("stretch", F.spark_partition_id())
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],

@@ -14,6 +14,7 @@ from scentlake.cleaning import checkpoints
 from scentlake.cleaning.snapshots import merged_snapshots
 from scentlake.features import engineering
 from scentlake.ingest.history import History
+from scentlake.ingest.rates import current_rates
 from scentlake.operators.concurrency import concurrently
 from scentlake.reporting.report import report_from_store
 from scentlake.sources.inputs import has_input, read_for_parsing, read_input
@@ -31,6 +32,18 @@ class MissingHistory(RuntimeError):
     """There are no community snapshots, without which no product is known."""
 
 
+def refresh_histories(store: Store, data_dir: str, sources: Sequence[str]) -> None:
+    """Upsert the batches in the input folder into the histories of the given sources."""
+
+    def upsert(source: str) -> None:
+        if has_input(store.spark, data_dir, f"raw_{source}"):
+            History(store, source).upsert(read_input(store.spark, data_dir, f"raw_{source}"))
+        else:
+            log.warning("No new %s batches in %s", source, data_dir)
+
+    concurrently(store.spark, *(partial(upsert, source) for source in sources))
+
+
 class DailyRun:
     """One run over a store. Each checkpoint it finishes is noted, so that a stopped run can be resumed.
 
@@ -61,35 +74,23 @@ class DailyRun:
         described = json.loads((store.root / CURRENT_RUN).read_text())
         return cls(store, data_dir, **{**described, "run_date": date.fromisoformat(described["run_date"])})
 
-    def refresh(self, sources: Sequence[str]) -> None:
-        """Upsert the batches in the input folder into the histories of the given sources."""
-
-        def upsert(source: str) -> None:
-            if has_input(self.spark, self.data_dir, f"raw_{source}"):
-                History(self.store, source).upsert(self._input(f"raw_{source}"))
-            else:
-                log.warning("No new %s batches in %s", source, self.data_dir)
-
-        concurrently(self.spark, *(partial(upsert, source) for source in sources))
-
     def clean(self) -> tuple[DataFrame, DataFrame | None]:
         """The cleaned community snapshots, and the cleaned listings if there is a listing history."""
         if not self._has_history("community"):
             raise MissingHistory(f"{self.store.root.uri} has no community history; collect or import one first")
 
-        def community() -> DataFrame:
+        def save_community() -> DataFrame:
             return checkpoints.save_clean_community(self.store, self._history("community"))
 
-        def listings() -> DataFrame:
-            return checkpoints.save_clean_listings(self.store, self._history("listings"), self._input("fx_rates"))
+        def save_listings() -> DataFrame:
+            rates = current_rates(self.store, self.data_dir)
+            return checkpoints.save_clean_listings(self.store, self._history("listings"), rates)
 
-        return tuple(
-            concurrently(
-                self.spark,
-                lambda: self._checkpoint(checkpoints.CLEAN_COMMUNITY, community),
-                lambda: self._checkpoint(checkpoints.CLEAN_LISTINGS, listings) if self._has_history("listings") else None,
-            )
-        )
+        community = partial(self._checkpoint, checkpoints.CLEAN_COMMUNITY, save_community)
+        listings = partial(self._checkpoint, checkpoints.CLEAN_LISTINGS, save_listings)
+        if not self._has_history("listings"):
+            return community(), None
+        return tuple(concurrently(self.spark, community, listings))
 
     def merge(self, community: DataFrame, listings: DataFrame | None) -> DataFrame:
         """The merged snapshots. Without listings, the community rows stand in for them."""
@@ -98,7 +99,8 @@ class DailyRun:
             merged = community if listings is None else merged_snapshots(listings, community)
             return self.store.save(checkpoints.MERGED, merged.withColumnRenamed("row_id", "community_row_id"))
 
-        return self._checkpoint(checkpoints.MERGED, save, after=[checkpoints.CLEAN_COMMUNITY, checkpoints.CLEAN_LISTINGS])
+        inputs = [checkpoints.CLEAN_COMMUNITY, checkpoints.CLEAN_LISTINGS]
+        return self._checkpoint(checkpoints.MERGED, save, after=inputs)
 
     def engineer(self, merged: DataFrame) -> DataFrame:
         """The wide feature table, with its encoders saved beside it."""
@@ -124,9 +126,8 @@ class DailyRun:
             lambda: self.engineer(self.merge(community, listings)),
             lambda: Warehouse(self.store).load(community, listings),
         )
-        outcomes, *_ = concurrently(
-            self.spark, lambda: publishing.publish(self.store, features), lambda: self.store_features(features), self.report
-        )
+        publish = partial(publishing.publish, self.store, features)
+        outcomes, *_ = concurrently(self.spark, publish, partial(self.store_features, features), self.report)
         return outcomes
 
     def _input(self, name: str) -> DataFrame:

@@ -1,0 +1,40 @@
+"""Keeping the warehouse current between full runs, at a cost that follows the new data and not the history."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from scentlake.cleaning.snapshots import cleaned_community, cleaned_listings
+from scentlake.ingest.history import History
+from scentlake.ingest.rates import current_rates
+from scentlake.sources.inputs import has_input, read_input
+from scentlake.sources.store import Store
+from scentlake.warehouse.star import Warehouse
+
+
+def _upserted_days(store: Store, data_dir: str, source: str) -> set[date]:
+    """Merge the folder's batches of a source, if it has any, into its history; returns the days they describe."""
+    if not has_input(store.spark, data_dir, f"raw_{source}"):
+        return set()
+    history, batches = History(store, source), read_input(store.spark, data_dir, f"raw_{source}")
+    history.upsert(batches)
+    return set(history.table.partitions_of(batches))
+
+
+def load_increment(store: Store, data_dir: str) -> list[date]:
+    """Take new batches into the histories, and reload the facts of just the days they touch; returns those days.
+
+    Listings of other days that belong to a product first seen now wait for the next full run.
+    """
+    days = sorted(_upserted_days(store, data_dir, "community") | _upserted_days(store, data_dir, "listings"))
+    warehouse = Warehouse(store).migrate()
+
+    def raw(source: str) -> DataFrame | None:
+        table = History(store, source).table
+        return table.read_partitions(days) if table.exists() else None
+
+    if (community := raw("community")) is not None:
+        warehouse.load(cleaned_community(community), listings=None)
+    if (listings := raw("listings")) is not None:
+        warehouse.load_price_facts(cleaned_listings(listings, current_rates(store, data_dir)))
+    return days

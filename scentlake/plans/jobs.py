@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from scentlake.ingest.history import History
 from scentlake.matching.targets import first_entries
 from scentlake.operators.concurrency import concurrently
 from scentlake.plans import collection
-from scentlake.plans.daily import SOURCES, DailyRun
+from scentlake.plans.daily import SOURCES, DailyRun, refresh_histories
+from scentlake.plans.increments import load_increment
 from scentlake.schemas import COMMUNITY_SNAPSHOT, LISTING_SNAPSHOT
 from scentlake.sources.inputs import read_for_parsing, read_input
 from scentlake.sources.scratch import materialised
@@ -35,7 +36,7 @@ def collect_community(
     snapshots = materialised(collection.community_snapshots(catalogue, pages))
     _, totals = concurrently(
         spark,
-        lambda: History(store, "community").save_batch(snapshots.select(*COMMUNITY_SNAPSHOT), datetime.now(timezone.utc)),
+        lambda: History(store, "community").save_batch(snapshots.select(*COMMUNITY_SNAPSHOT), F.current_timestamp()),
         lambda: store.save("quality/community_collection", collection.community_totals(catalogue, pages, snapshots)),
     )
     for day in sorted(totals.collect()):
@@ -52,7 +53,7 @@ def collect_listings(
     snapshots = materialised(collection.listing_snapshots(catalogue, pages, read_input(spark, data_dir, "match_terms")))
     _, unmatched = concurrently(
         spark,
-        lambda: History(store, "listings").save_batch(snapshots.select(*LISTING_SNAPSHOT), datetime.now(timezone.utc)),
+        lambda: History(store, "listings").save_batch(snapshots.select(*LISTING_SNAPSHOT), F.current_timestamp()),
         lambda: store.save("quality/unmatched_searches", collection.unmatched_searches(pages, snapshots)).count(),
     )
     log.info("%d searches had no confident match; quality/unmatched_searches lists them", unmatched)
@@ -68,9 +69,8 @@ def daily_run(
 ) -> DataFrame:
     """Take new raw batches of the `refresh` sources through every stage; returns the stored rows of each output."""
     store = Store(spark, out_dir)
-    run = DailyRun(store, data_dir, run_date)
-    run.refresh(refresh)
-    outcomes = run.finish()
+    refresh_histories(store, data_dir, refresh)
+    outcomes = DailyRun(store, data_dir, run_date).finish()
 
     warehouse = Warehouse(store).tables
     outputs = {
@@ -105,6 +105,12 @@ def daily_run_community_only(
     return summary_frame(spark, lines, layout)
 
 
+def warehouse_increment(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Take the new batches in `data_dir` into histories and warehouse, touching only the days that they describe."""
+    days = load_increment(Store(spark, out_dir), data_dir)
+    return summary_frame(spark, [(day,) for day in days], {"scrape_date": "date"})
+
+
 def resume_run(spark: SparkSession, data_dir: str, out_dir: str, analyses_only: bool = False) -> DataFrame:
     """Finish the run that was stopped in `out_dir`; tells for each stage whether it was reused or computed.
 

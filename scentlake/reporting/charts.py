@@ -33,7 +33,8 @@ def _x_axis(title: str, top: float, height: float) -> list[str]:
     parts = [_text(LEFT + WIDTH / 2, TOP + height + 36, title)]
     for step in range(5):
         x = LEFT + WIDTH * step / 4
-        parts += [_mark("line", "grid", x1=x, x2=x, y1=TOP, y2=TOP + height), _text(x, TOP + height + 14, top * step / 4)]
+        parts.append(_mark("line", "grid", x1=x, x2=x, y1=TOP, y2=TOP + height))
+        parts.append(_text(x, TOP + height + 14, top * step / 4))
     return parts
 
 
@@ -41,7 +42,8 @@ def _y_axis(title: str, top: float) -> list[str]:
     parts = [_text(0, TOP + HEIGHT / 2, title, "start")]
     for step in range(5):
         y = TOP + HEIGHT * (1 - step / 4)
-        parts += [_mark("line", "grid", x1=LEFT, x2=LEFT + WIDTH, y1=y, y2=y), _text(LEFT - 8, y, top * step / 4, "end")]
+        parts.append(_mark("line", "grid", x1=LEFT, x2=LEFT + WIDTH, y1=y, y2=y))
+        parts.append(_text(LEFT - 8, y, top * step / 4, "end"))
     return parts
 
 
@@ -77,7 +79,9 @@ def boxes(groups: Sequence[Row], title: str) -> str:
     return _svg(parts, ROW_HEIGHT * len(groups))
 
 
-def density(cells: Sequence[Row], bins: int, x_axis: tuple[str, float], y_axis: tuple[str, float], diagonal: bool) -> str:
+def density(
+    cells: Sequence[Row], bins: int, x_axis: tuple[str, float], y_axis: tuple[str, float], diagonal: bool
+) -> str:
     """A grid whose cells (column, row, n, example) are the darker the more products they hold."""
     parts, fullest = [*_x_axis(*x_axis, HEIGHT), *_y_axis(*y_axis)], max(cell.n for cell in cells)
     size = {"width": WIDTH / bins, "height": HEIGHT / bins}
@@ -94,7 +98,8 @@ def lines(series: dict[str, list[tuple[date, float]]], title: str) -> str:
     """Up to two series over time on one scale, with a legend."""
     days, values = zip(*(point for points in series.values() for point in points))
     start, span, top = min(days), max((max(days) - min(days)).days, 1), 1.1 * max(values) or 1.0
-    parts = [*_y_axis(title, top), _text(LEFT, TOP + HEIGHT + 14, start), _text(LEFT + WIDTH, TOP + HEIGHT + 14, max(days))]
+    below = TOP + HEIGHT + 14
+    parts = [*_y_axis(title, top), _text(LEFT, below, start), _text(LEFT + WIDTH, below, max(days))]
     for slot, ((name, points), style) in enumerate(zip(series.items(), ("first", "second"))):
         placed = [(LEFT + WIDTH * (day - start).days / span, TOP + HEIGHT * (1 - value / top)) for day, value in points]
         path = " ".join(f"{x:.1f},{y:.1f}" for x, y in placed)

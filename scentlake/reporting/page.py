@@ -85,7 +85,10 @@ def _shares(rows: DataFrame, label: str) -> str:
 
 def _history(rows: DataFrame) -> str:
     days = sorted(rows.collect())
-    series = {market: [(d.scrape_date, d.mean_ppm) for d in days if d.country == market] for market in MARKET_CURRENCIES}
+    series = {
+        market: [(day.scrape_date, day.mean_ppm) for day in days if day.country == market]
+        for market in MARKET_CURRENCIES
+    }
     return (charts.lines(series, "euros per ml") if any(series.values()) else "") + charts.table(days, "All markets")
 
 

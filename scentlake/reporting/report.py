@@ -65,7 +65,9 @@ def build_report(
         log.warning("No features for %s, so there is nothing to report", report_date)
         return None
     present = set(features.columns)
-    planned = {name: partial(compute, features) for name, (compute, needs) in FEATURE_SECTIONS.items() if needs <= present}
+    planned = {
+        name: partial(compute, features) for name, (compute, needs) in FEATURE_SECTIONS.items() if needs <= present
+    }
     if price_facts is not None:
         planned["price_history"] = partial(_price_trend, price_facts, report_date)
 

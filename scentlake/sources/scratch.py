@@ -45,9 +45,9 @@ def materialised(rows: DataFrame) -> DataFrame:
     return _written_to(scratch_folder(rows.sparkSession), rows)
 
 
-def summarised(aggregates: DataFrame) -> DataFrame:
-    """Like `materialised`, for aggregates. If they turn out to be few, the steps after them need no shuffle."""
-    return gathered_if_small(materialised(aggregates))
+def summarised(rows: DataFrame) -> DataFrame:
+    """Like `materialised`, for rows that are usually few. If they are, the steps after them need no shuffle."""
+    return gathered_if_small(materialised(rows))
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scentlake.ingest.rates import current_rates
 from scentlake.operators.concurrency import concurrently
 from scentlake.schemas import TABLES, ddl
 from scentlake.session import default_settings
-from scentlake.sources.inputs import read_for_parsing
+from scentlake.sources.inputs import read_for_parsing, read_input
 from scentlake.sources.scratch import staged
 from scentlake.sources.store import Store, Table
 
@@ -18,14 +19,17 @@ PORTIONS = 3
 
 
 class TableStream(ABC):
-    """A stream from landing folders, one per table in `inputs`, into tables under streams/NAME."""
+    """A stream from landing folders, one per table in `inputs`, into tables under streams/NAME.
+
+    Exchange rates and other lookup tables come from `data_dir`, as they are when the stream starts.
+    """
 
     name: str
     inputs: tuple[str, ...] = ("raw_listings",)
     output_mode = "append"
 
-    def __init__(self, store: Store, rates: DataFrame):
-        self.store, self.spark, self.rates = store, store.spark, rates
+    def __init__(self, store: Store, data_dir: str):
+        self.store, self.spark, self.data_dir = store, store.spark, data_dir
 
     @abstractmethod
     def prepare(self, *raw: DataFrame) -> DataFrame:
@@ -39,6 +43,12 @@ class TableStream(ABC):
     def read(self) -> DataFrame:
         """The current result, once at least one micro-batch has been applied."""
 
+    def lookup(self, name: str) -> DataFrame:
+        return read_input(self.spark, self.data_dir, name)
+
+    def rates(self) -> DataFrame:
+        return current_rates(self.store, self.data_dir)
+
     def table(self, name: str, partition_by: str = "scrape_date") -> Table:
         return self.store.table(f"streams/{self.name}/{name}", partition_by)
 
@@ -56,12 +66,12 @@ class TableStream(ABC):
         with default_settings(self.spark, _stream_settings(self.spark)):
             return paced.start(checkpointLocation=checkpoint.uri)
 
-    def replay(self, data_dir: str, portions: int = PORTIONS) -> DataFrame:
-        """Backfill from stored tables: land them in saved_at order, a portion at a time, restarting for each."""
+    def replay(self, portions: int = PORTIONS) -> DataFrame:
+        """Backfill from the raw tables: land them in saved_at order, a portion at a time, restarting for each."""
         landing = self.store.root / f"streams/{self.name}/landing"
         if landing.exists():
             raise FileExistsError(f"{landing.uri} has been backfilled already; start the stream on it instead")
-        tables = {name: read_for_parsing(self.spark, data_dir, name) for name in self.inputs}
+        tables = {name: read_for_parsing(self.spark, self.data_dir, name) for name in self.inputs}
         moment = F.unix_seconds("saved_at")
         for after, until in _periods(list(tables.values()), portions):
             parts = {name: rows.where((moment > after) & (moment <= until)) for name, rows in tables.items()}

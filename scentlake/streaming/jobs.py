@@ -1,38 +1,51 @@
-"""Stream backfills: each replays the raw tables of a data folder in portions and returns the stored result.
+"""Stream jobs. They write to `out_dir`, or to a scratch folder without it.
 
-They write to `out_dir`, or to a scratch folder without it. To follow a live landing folder, call
-`start` on the stream's class instead.
+Each stream_ job is a backfill: it replays the raw tables of the data folder in portions and returns
+the stored result. `follow_stream` runs the same streams over a live landing folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scentlake.sources.inputs import read_input
 from scentlake.sources.store import Store
 from scentlake.streaming.listings import ListingUpserts, SnapshotMerge
 from scentlake.streaming.prices import ArbitrageAlerts, PriceTrend, PriceWatch
 
+STREAMS = {kind.name: kind for kind in (ListingUpserts, SnapshotMerge, PriceTrend, ArbitrageAlerts, PriceWatch)}
+
 
 def stream_listing_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the cleaned, euro-priced listings current, with re-runs replacing earlier rows."""
-    return ListingUpserts(Store(spark, out_dir), read_input(spark, data_dir, "fx_rates")).replay(data_dir)
+    return ListingUpserts(Store(spark, out_dir), data_dir).replay()
 
 
 def stream_merge_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join listings and community snapshots as they arrive, setting aside those over three days late."""
-    return SnapshotMerge(Store(spark, out_dir), read_input(spark, data_dir, "fx_rates")).replay(data_dir)
+    return SnapshotMerge(Store(spark, out_dir), data_dir).replay()
 
 
 def stream_price_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep daily price statistics per market and brand origin current, ignoring doubled deliveries."""
-    rates, origins = read_input(spark, data_dir, "fx_rates"), read_input(spark, data_dir, "brand_origins")
-    return PriceTrend(Store(spark, out_dir), rates, origins).replay(data_dir)
+    return PriceTrend(Store(spark, out_dir), data_dir).replay()
 
 
 def stream_arbitrage_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise an alert when both markets report a product's day with a large gap, and withdraw it if corrected."""
-    return ArbitrageAlerts(Store(spark, out_dir), read_input(spark, data_dir, "fx_rates")).replay(data_dir)
+    return ArbitrageAlerts(Store(spark, out_dir), data_dir).replay()
 
 
 def stream_price_watch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise an alert when a product is offered at least 10% below its lowest price so far in a market."""
-    return PriceWatch(Store(spark, out_dir), read_input(spark, data_dir, "fx_rates")).replay(data_dir)
+    return PriceWatch(Store(spark, out_dir), data_dir).replay()
+
+
+def follow_stream(
+    spark: SparkSession, name: str, data_dir: str, landing_dir: str, out_dir: str, every: str | None = None
+) -> DataFrame:
+    """Take in the Parquet files that land in the raw_listings and raw_community folders of `landing_dir`.
+
+    `name` is clean_listings, merged_snapshots, price_trend, arbitrage_alerts or price_watch. With
+    `every`, such as '5 minutes', the stream runs until it is stopped; without, until it has caught up.
+    """
+    stream = STREAMS[name](Store(spark, out_dir), data_dir)
+    stream.start(landing_dir, every).awaitTermination()
+    return stream.read()

@@ -25,7 +25,7 @@ class ListingUpserts(TableStream):
     name = "clean_listings"
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return snapshots.parse_listings(raw, self.rates)
+        return snapshots.parse_listings(raw, self.rates())
 
     def apply(self, portion: DataFrame, batch_id: int) -> None:
         table = self.table("listings")
@@ -55,7 +55,7 @@ class SnapshotMerge(TableStream):
                 F.lit(side).alias("side"), "row_id", "saved_at", *COMMUNITY_KEY, *self._VALUES[side]
             )
             for side, parsed, has_signal in (
-                ("listing", snapshots.parse_listings(raw_listings, self.rates), snapshots.listing_has_signal()),
+                ("listing", snapshots.parse_listings(raw_listings, self.rates()), snapshots.listing_has_signal()),
                 ("community", snapshots.parse_community(raw_community), snapshots.community_has_signal()),
             )
         )
@@ -64,11 +64,12 @@ class SnapshotMerge(TableStream):
     def apply(self, portion: DataFrame, batch_id: int) -> None:
         arrivals, on_time = self.table("arrivals"), portion.where("NOT too_late").drop("too_late")
         arrived = arrivals.touched_by(on_time).join(on_time, ["side", "row_id"], "left_anti").unionByName(on_time)
-        listings, community = (
-            arrived.where(F.col("side") == side).select(F.col("row_id").alias(f"{side}_row_id"), *COMMUNITY_KEY, *values)
-            for side, values in self._VALUES.items()
-        )
-        merged = salted_join(listings, community, COMMUNITY_KEY, "left", salt_by=["community_row_id"])
+
+        def side(name: str) -> DataFrame:
+            row_id = F.col("row_id").alias(f"{name}_row_id")
+            return arrived.where(F.col("side") == name).select(row_id, *COMMUNITY_KEY, *self._VALUES[name])
+
+        merged = salted_join(side("listing"), side("community"), COMMUNITY_KEY, "left", salt_by=["community_row_id"])
         late = portion.where("too_late").drop("too_late").withColumn("batch_id", F.lit(batch_id))
         concurrently(
             self.spark,

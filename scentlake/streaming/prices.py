@@ -10,10 +10,9 @@ from scentlake.features.derived import with_brand_origin
 from scentlake.functions import market
 from scentlake.operators.concurrency import concurrently
 from scentlake.operators.rows import where_known
-from scentlake.operators.running import with_preceding
+from scentlake.operators.running import in_stretches, with_preceding
 from scentlake.schemas import LISTING_SNAPSHOT, SERIES
 from scentlake.sources.scratch import staged
-from scentlake.sources.store import Store
 from scentlake.streaming.base import TableStream
 
 # A price raises an alert if it is at most this percentage of the lowest one before it.
@@ -35,14 +34,10 @@ class PriceTrend(TableStream):
 
     _GROUP = ["scrape_date", "country", "brand_origin"]
 
-    def __init__(self, store: Store, rates: DataFrame, origins: DataFrame):
-        super().__init__(store, rates)
-        self.origins = origins
-
     def prepare(self, raw: DataFrame) -> DataFrame:
         content = F.to_json(F.struct(F.unix_micros("saved_at"), *LISTING_SNAPSHOT))
-        parsed = parse_listings(raw.withColumn("digest", F.unhex(F.md5(content))), self.rates, keep=["digest"])
-        priced = with_brand_origin(where_known(parsed, "price_per_ml"), self.origins)
+        parsed = parse_listings(raw.withColumn("digest", F.unhex(F.md5(content))), self.rates(), keep=["digest"])
+        priced = with_brand_origin(where_known(parsed, "price_per_ml"), self.lookup("brand_origins"))
         once = priced.withWatermark("saved_at", REDELIVERY_WINDOW).dropDuplicates(["saved_at", "digest"])
         price = F.col("price_per_ml")
         return once.groupBy(*self._GROUP).agg(
@@ -65,7 +60,8 @@ class ArbitrageAlerts(TableStream):
     name = "arbitrage_alerts"
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return priced_products(cleaned_listings(raw, self.rates)).select("row_id", *PRODUCT_DAY, "country", "price_eur")
+        priced = priced_products(cleaned_listings(raw, self.rates()))
+        return priced.select("row_id", *PRODUCT_DAY, "country", "price_eur")
 
     def apply(self, portion: DataFrame, batch_id: int) -> None:
         alerts, quotes = self.table("alerts"), market_quotes(portion)
@@ -96,17 +92,16 @@ class PriceWatch(TableStream):
     _ORDER = ["saved_at", "row_id"]
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        priced = priced_products(parse_listings(raw, self.rates))
+        priced = priced_products(parse_listings(raw, self.rates()))
         return priced.select(*SERIES, *self._ORDER, "scrape_date", "price_eur", F.lit(1).cast("bigint").alias("n_rows"))
 
     def apply(self, portion: DataFrame, batch_id: int) -> None:
         lows = self.table("lows", "slot")
         lows.ensure_columns(portion.drop(*self._ORDER).withColumn("slot", F.lit(0)).schema)
         # A series' state acts as one more row, which sorts first because it has no saved_at.
-        rows = portion.unionByName(lows.read_partitions([(batch_id - 1) % 2]).drop("slot"), allowMissingColumns=True)
-        ranged = rows.repartitionByRange(*SERIES, *self._ORDER).withColumn("stretch", F.spark_partition_id())
-        with staged(ranged) as ordered:
-            accepted = self._accepted(ordered)
+        earlier = lows.read_partitions([(batch_id - 1) % 2]).drop("slot")
+        rows = in_stretches(portion.unionByName(earlier, allowMissingColumns=True), [*SERIES, *self._ORDER])
+        with staged(rows) as ordered, staged(self._accepted(ordered)) as accepted:
             state = accepted.groupBy(*SERIES).agg(
                 F.max("scrape_date").alias("scrape_date"),
                 F.min("price_eur").alias("price_eur"),

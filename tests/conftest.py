@@ -5,7 +5,7 @@ import pytest
 
 from scentlake.session import build_session
 from scentlake.sources.store import Store
-from tests.support import NO_BROADCASTS, settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -47,7 +47,6 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def without_broadcasts(spark):
-    """Plan every join as it would be planned for tables too large to broadcast."""
-    with settings(spark, NO_BROADCASTS):
+def as_if_large(spark):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -13,7 +13,8 @@ import pyarrow.parquet as pq
 from scentlake import statements
 from scentlake.schemas import TABLES
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# With these, small tables are planned like large ones: joins shuffle, and rows stay spread over several tasks.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -91,14 +92,17 @@ def evaluate(spark, function, inputs, kind="string"):
 
 @contextmanager
 def settings(spark, changed):
-    """Session settings that hold for the length of a block, and return to Spark's defaults after it."""
-    for key, value in changed.items():
-        spark.conf.set(key, value)
+    """Session settings that hold for the length of a block."""
+    before = {key: value for key, value in spark.conf.getAll.items() if key in changed}
     try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
         yield
     finally:
         for key in changed:
             spark.conf.unset(key)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def run_selected(request, run):

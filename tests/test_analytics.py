@@ -54,7 +54,7 @@ def test_identity_groups_follow_chains_of_spellings_and_pages(spark, sample_dir)
     assert sorted(identity_groups(frame(spark, "raw_community", rows)).collect()) == sorted(expected)
 
 
-def test_lookalikes_are_exact_when_a_third_of_the_products_share_their_notes(spark, without_broadcasts):
+def test_lookalikes_are_exact_when_a_third_of_the_products_share_their_notes(spark, as_if_large):
     chance = random.Random(5)
     products = [
         (

@@ -1,3 +1,4 @@
+import csv
 from datetime import date
 
 import pytest
@@ -18,3 +19,10 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, tmp_path):
     data_dir, target = write_inputs(tmp_path / "in", raw_community=rows), str(tmp_path / "out")
     cli.main(["rating_momentum", data_dir, "--as-of", "2026-01-08", "--days", "3", "--save-to", target])
     assert spark.read.parquet(target).first()[2:5] == (day(5), date(2026, 1, 8), 30)
+
+
+def test_lists_are_saved_to_csv_as_json(spark, tmp_path):
+    data_dir = write_inputs(tmp_path / "in", catalogue=[{"entry_id": 1, "name": "Brume Noire", "brand": "Norte"}])
+    cli.main(["match_targets", data_dir, "--save-to", str(tmp_path / "out"), "--csv"])
+    (record,) = (row for path in tmp_path.glob("out/*.csv") for row in csv.DictReader(path.read_text().splitlines()))
+    assert record["tokens"] == '["brume","noire"]'

@@ -13,7 +13,7 @@ NUMBERS = {"rating": "double", "price_per_ml": "double", "votes": "bigint"}
 @pytest.mark.parametrize("inline_limit", [encoding.MAX_INLINE_VALUES, 0])
 def test_saved_encoders_apply_to_unseen_rows_without_refitting(spark, store, monkeypatch, inline_limit):
     monkeypatch.setattr(encoding, "MAX_INLINE_VALUES", inline_limit)
-    seen = [("male", "designer", "Amber Woody", "premium", 4.0, 1.5, None), (None, "arabic", "", "budget", 2, 1.5, None)]
+    seen = [("male", "designer", "Amber Woody", "premium", 4, 1.5, None), (None, "arabic", "", "budget", 2, 1.5, None)]
     later = [("unisex", "arabic", "AMBER WOODY", "luxury", 5.0, 9.0, 7), (None, "niche", "Fig", "budget", None, 1, 7)]
     Encoders.fit(store, frame(spark, CATEGORIES | NUMBERS, seen), prune=False)
     encoded = Encoders.load(store).apply(frame(spark, CATEGORIES | NUMBERS, later))

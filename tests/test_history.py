@@ -32,7 +32,7 @@ def test_collected_snapshots_get_ids_above_the_stored_ones(spark, store):
     history = History(store, "listings")
     history.upsert(frame(spark, "raw_listings", [listing(500)]))
     collected = frame(spark, "raw_listings", [listing(0, on=2, name=name) for name in "abc"]).select(*LISTING_SNAPSHOT)
-    history.save_batch(collected, moment(2))
+    history.save_batch(collected, F.lit(moment(2)))
     ids = values(history.table.read(), "row_id")
     assert len(set(ids)) == 4 and min(ids) == 500
 

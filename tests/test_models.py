@@ -54,7 +54,7 @@ def test_card_matches_are_recognised_on_later_cards(spark, large_dir, store):
 
 
 def test_the_prices_of_new_products_influence_no_prediction(spark, store):
-    established = [profile(f"{brand}{n}", 1, price_per_ml=price) for brand, price in [("a", 1), ("b", 8)] for n in "123"]
+    established = [profile(brand + n, 1, price_per_ml=price) for brand, price in [("a", 1), ("b", 8)] for n in "123"]
     predictions = []
     for price in (0.01, 500.0):
         new = [profile(name, 40, price_per_ml=price) for name in ("a new", "b new", "c unseen")]
@@ -65,7 +65,8 @@ def test_the_prices_of_new_products_influence_no_prediction(spark, store):
 
 
 def test_training_on_one_class_still_gives_probabilities(spark, store):
-    products = [profile("a", 1, sentiment_polarisation=0.9), profile("b", 40, sentiment_polarisation=-1), profile("c", 1)]
+    scores = [("a", 1, 0.9), ("b", 40, -1.0), ("c", 1, None)]
+    products = [profile(name, first_day, sentiment_polarisation=score) for name, first_day, score in scores]
     predicted = launches.predict_appeal(store, frame(spark, PROFILE, products), day(31))
     assert [0.5 < probability <= 1 for probability in values(predicted, "probability")] == [True] * 3
 

@@ -65,7 +65,7 @@ def test_quantiles_are_exact(spark, skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("rows_per_tile", [1, 50])
-def test_salted_join_equals_a_plain_join(spark, without_broadcasts, skewed, how, rows_per_tile):
+def test_salted_join_equals_a_plain_join(spark, as_if_large, skewed, how, rows_per_tile):
     left = frame(spark, {"own": "int", "key": "string"}, enumerate(["hot", "hot", "a", "", "unmatched", None]))
     right = frame(spark, KEYED, skewed)
     salted = salted_join(left, right, ["key"], how, ["id"], rows_per_tile)

@@ -19,8 +19,9 @@ PRICE = '<span class="a-price"><span class="a-offscreen">{}</span></span>'
 
 ODD_COMMUNITY_PAGES = [
     "",
-    "<P ID='perfume-description-content'>No.21999 😀 IS A  Cuir &amp; Oud Fragrance. Top note is Fig and Tea; base notes "
-    "are Musk</P></b>Released in 1921 for men and women <a HREF='/go?a=1&amp;b=SHOP'></a><a>buy</a><a href>Offers</a>",
+    "<P ID='perfume-description-content'>No.21999 😀 IS A  Cuir &amp; Oud Fragrance. Top note is Fig and Tea; "
+    "base notes are Musk</P></b>Released in 1921 for men and women "
+    "<a HREF='/go?a=1&amp;b=SHOP'></a><a>buy</a><a href>Offers</a>",
     "<div class=tw-rating-card><b class=tw-rating-card-label>Longevity</b><b class=tw-rating-card-label>Rating</b>"
     + BLOCK.format("<span>love</span>", "1")
     + "</div><div class=tw-rating-card><b class=tw-rating-card-label>Rating</b>"
@@ -34,7 +35,8 @@ ODD_COMMUNITY_PAGES = [
     "😀" * 70 + "$1$2 €\xa03,5. 4\n usd 5Usd £  6 " + "$7" * 40 + "<script>'</div>$8'</script><style>a{}</STYLE>end",
 ]
 ODD_SEARCH_PAGES = [
-    CARD.format("") + CARD.format("<h2></h2><span class='a-size-base s-underline-text'>1,2</span>" + PRICE.format("n/a")),
+    CARD.format(""),
+    CARD.format("<h2></h2><span class='a-size-base s-underline-text'>1,2</span>" + PRICE.format("n/a")),
     CARD.format("<h2>😀 one</h2><i class=a-star-4><span>4 Out Of 5</span></i>" + CARD.format(PRICE.format("£ 5"))),
     CARD.format(PRICE.format("US$Â\xa07.50") + "<div data-cy=secondary-offer-recipe></div>"),
     "<div data-component-type='s-search-result'><h2>never closed <span class=my-size-badge>50 ml",

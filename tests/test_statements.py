@@ -5,7 +5,7 @@ import pytest
 from scentlake import statements
 from scentlake.cli import all_jobs
 from tests.awkward import write_awkward_inputs
-from tests.support import NO_BROADCASTS, assert_matches_statement, run_selected, settings
+from tests.support import AS_IF_LARGE, assert_matches_statement, run_selected, settings
 
 JOBS = all_jobs()
 
@@ -35,7 +35,7 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def awkward_results(request, spark, awkward_dir):
-    with settings(spark, NO_BROADCASTS):
+    with settings(spark, AS_IF_LARGE):
         return results_over(request, spark, awkward_dir)
 
 
@@ -45,5 +45,5 @@ def test_on_sample_tables(sample_results, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_shuffled_joins(awkward_results, awkward_dir, name):
+def test_on_awkward_rows_planned_as_if_large(awkward_results, awkward_dir, name):
     assert_matches_statement(awkward_results[name].result(), STATED[name], awkward_dir)

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from scentlake.sources.inputs import read_input
 from scentlake.sources.store import Store
+from scentlake.streaming.jobs import follow_stream
 from scentlake.streaming.listings import ListingUpserts, SnapshotMerge
 from scentlake.streaming.prices import ArbitrageAlerts, PriceTrend, PriceWatch
 from tests.awkward import write_awkward_inputs
@@ -16,13 +16,13 @@ from tests.support import (
     arrow_table,
     assert_matches_statement,
     day,
-    frame,
     input_rows,
     listing,
     moment,
     run_selected,
     snapshot,
     values,
+    write_inputs,
 )
 
 STREAMS = {
@@ -71,8 +71,7 @@ def interrupted_results(request, spark, awkward_dir, tmp_path_factory):
 
     def run(name):
         kind, landing = STREAMS[name], root / name / "landing"
-        lookups = ["fx_rates", "brand_origins"] if kind is PriceTrend else ["fx_rates"]
-        stream = kind(Store(spark, f"{root}/{name}/out"), *(read_input(spark, awkward_dir, each) for each in lookups))
+        stream = kind(Store(spark, f"{root}/{name}/out"), awkward_dir)
         tables = {table: input_rows(awkward_dir, table) for table in stream.inputs}
         if kind not in NEED_SAVING_ORDER:
             tables = {table: random.Random(1).sample(rows, len(rows)) for table, rows in tables.items()}
@@ -96,12 +95,12 @@ def test_cuts_and_a_crash_change_nothing(interrupted_results, awkward_dir, name)
 
 
 @pytest.fixture
-def rates(spark):
-    return frame(spark, "fx_rates", [(day(1), "EUR", 1.0)])
+def data_dir(tmp_path):
+    return write_inputs(tmp_path / "lookups", fx_rates=[(day(1), "EUR", 1.0)])
 
 
-def test_a_running_stream_raises_an_alert_and_withdraws_it(spark, store, rates, tmp_path):
-    stream = ArbitrageAlerts(store, rates)
+def test_a_running_stream_raises_an_alert_and_withdraws_it(store, data_dir, tmp_path):
+    stream = ArbitrageAlerts(store, data_dir)
     land(tmp_path, raw_listings=[listing(1), listing(2, country="UAE", price_raw="50")])
     query = stream.start(str(tmp_path), every="100 milliseconds")
     try:
@@ -115,10 +114,11 @@ def test_a_running_stream_raises_an_alert_and_withdraws_it(spark, store, rates,
         query.stop()
 
 
-def test_a_partner_is_awaited_for_three_days(store, rates, tmp_path):
-    stream = SnapshotMerge(store, rates)
-    deliver(stream, tmp_path, raw_listings=[listing(1), listing(2, name="Brume")], raw_community=[])
+def test_a_partner_is_awaited_for_three_days(spark, store, data_dir, tmp_path):
     partners = [snapshot(10, saved_at=moment(4, 23)), snapshot(11, name="Brume", saved_at=moment(5, 0))]
-    deliver(stream, tmp_path, raw_community=partners)
-    assert values(stream.read(), "listing_row_id", "community_row_id") == [(1, 10), (2, None)]
-    assert values(stream.table("too_late", "batch_id").read(), "side", "row_id") == [("community", 11)]
+    for listings, community in [([listing(1), listing(2, name="Brume")], []), ([], partners)]:
+        land(tmp_path, raw_listings=listings, raw_community=community)
+        merged = follow_stream(spark, "merged_snapshots", data_dir, str(tmp_path), store.root.uri)
+    assert values(merged, "listing_row_id", "community_row_id") == [(1, 10), (2, None)]
+    too_late = SnapshotMerge(store, data_dir).table("too_late", "batch_id").read()
+    assert values(too_late, "side", "row_id") == [("community", 11)]
