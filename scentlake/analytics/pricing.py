@@ -22,10 +22,11 @@ def positioning(features: DataFrame) -> DataFrame:
     """Mean and exact median of price per millilitre and rating for each brand origin, dearest first."""
     measures = ["price_per_ml", "rating"]
     rated = where_known(features.select("brand_origin", "name", *measures), *measures)
-    counted = summarised(rated.groupBy("brand_origin", "name", *measures).agg(F.count("*").alias("n")))
+    # One pass counts the rows of each name, of each price and of each rating.
+    counted_apart = [["brand_origin", column] for column in ("name", *measures)]
+    counted = summarised(rated.groupingSets(counted_apart, *rated.columns).agg(F.count("*").alias("n")))
 
-    long = counted.unpivot(["brand_origin", "n"], measures, "measure", "value")
-    counts = long.groupBy("brand_origin", "measure", "value").agg(F.sum("n").alias("n"))
+    counts = counted.unpivot(["brand_origin", "n"], measures, "measure", "value").dropna(subset="value")
     centres = histogram_quantiles(counts, ["brand_origin", "measure"], median=0.5)
     columns = [
         F.max(F.when(F.col("measure") == measure, F.col(centre))).alias(f"{centre}_{measure}")

@@ -1,5 +1,7 @@
 """Features that need no fitting: brand origin, price band, sentiment indices and the gap between markets."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,21 +39,31 @@ def with_brand_origin(rows: DataFrame, origins: DataFrame) -> DataFrame:
     return joined.withColumn("brand_origin", origin).drop("_key", "_origin")
 
 
+@cache
 def sentiment_columns() -> dict[str, Column]:
     """The two sentiment indices, for rows with the five sentiment counts."""
     return {"sentiment_polarisation": sentiment.polarisation(), "crowd_pleaser_index": sentiment.crowd_pleaser_index()}
 
 
-def with_row_features(rows: DataFrame, origins: DataFrame, year: int) -> DataFrame:
-    """Add the features that depend on nothing but the row. Rows without prices get no price band."""
-    features = {
-        **({"price_band": price_band(F.col("price_per_ml"))} if "price_per_ml" in rows.columns else {}),
+@cache
+def _timeless_features(has_prices: bool) -> dict[str, Column]:
+    return {
+        **({"price_band": price_band(F.col("price_per_ml"))} if has_prices else {}),
         **sentiment_columns(),
         "season_dominant": sentiment.dominant_season(),
         "note_count": F.size(list_items(*NOTE_COLUMNS)),
-        "years_on_market": year - F.col("year"),
     }
-    return with_brand_origin(rows, origins).withColumns(features)
+
+
+def with_age(rows: DataFrame, year: int) -> DataFrame:
+    """Set years_on_market as of the given year."""
+    return rows.withColumn("years_on_market", year - F.col("year"))
+
+
+def with_row_features(rows: DataFrame, origins: DataFrame, year: int) -> DataFrame:
+    """Add the features that depend on nothing but the row. Rows without prices get no price band."""
+    features = _timeless_features("price_per_ml" in rows.columns)
+    return with_age(with_brand_origin(rows, origins).withColumns(features), year)
 
 
 def first_market_prices(listings: DataFrame, *traits: str) -> DataFrame:
@@ -70,23 +82,13 @@ def first_market_prices(listings: DataFrame, *traits: str) -> DataFrame:
     return priced.groupBy(*PRODUCT, *traits).agg(*earliest).dropna(subset=["price_eur_usa", "price_eur_uae"])
 
 
-def market_gaps(listings: DataFrame) -> DataFrame:
-    """Per product, market_gap: how much dearer it is in the USA, as a fraction of its UAE price."""
-    usa, uae = F.col("price_eur_usa"), F.col("price_eur_uae")
-    pairs = first_market_prices(listings).where(uae > 0)
-    return pairs.select(*PRODUCT, F.try_divide(usa - uae, uae).alias("market_gap"))
-
-
-def with_derived_features(
-    rows: DataFrame, origins: DataFrame, year: int, listings: DataFrame | None = None
-) -> DataFrame:
-    """Add the row features and, if there are prices, the market gap, for which `listings` may stand in for the rows.
+def with_market_gap(rows: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add market_gap: how much dearer the product is in the USA in `listings`, as a fraction of its UAE price.
 
     The gaps are stored first, so that several passes over the result compute them once and Spark
     can split their join on a hot product.
     """
-    derived = with_row_features(rows, origins, year)
-    if "price_eur" not in rows.columns:
-        return derived
-    gaps = materialised(market_gaps(rows if listings is None else listings))
-    return derived.join(gaps, PRODUCT, "left").select(*derived.columns, "market_gap")
+    usa, uae = F.col("price_eur_usa"), F.col("price_eur_uae")
+    pairs = first_market_prices(listings).where(uae > 0)
+    gaps = materialised(pairs.select(*PRODUCT, F.try_divide(usa - uae, uae).alias("market_gap")))
+    return rows.join(gaps, PRODUCT, "left").select(*rows.columns, "market_gap")

@@ -100,5 +100,7 @@ class Encoders:
 
 def save_features(store: Store, merged: DataFrame, origins: DataFrame, year: int) -> DataFrame:
     """Derive, fit, prune, overwrite the wide feature checkpoint, and return it as read back."""
-    rows = derived.with_derived_features(merged, origins, year)
+    rows = derived.with_row_features(merged, origins, year)
+    if "price_eur" in merged.columns:
+        rows = derived.with_market_gap(rows, merged)
     return store.save(FEATURES, Encoders.fit(store, rows).apply(rows))

@@ -23,7 +23,7 @@ def _row_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_derived(data: MarketData, run_date: date) -> DataFrame:
-    return derived.with_derived_features(data.merged, data.origins, run_date.year, data.listings)
+    return derived.with_market_gap(derived.with_row_features(data.merged, data.origins, run_date.year), data.listings)
 
 
 def derived_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -15,8 +15,9 @@ def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
     Filters on all other columns still reach the scan. The steps before and after also land in
     separate generated methods, which keeps wide plans short enough for the JVM to compile.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
+    for name in columns:
+        rows = rows.withColumn(name, F.explode(F.array(name)))
+    return rows
 
 
 def where_known(rows: DataFrame, *columns: str) -> DataFrame:

@@ -43,7 +43,7 @@ class TableStream(ABC):
     def read(self) -> DataFrame:
         """The current result, once at least one micro-batch has been applied."""
 
-    def lookup(self, name: str) -> DataFrame:
+    def input_table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
     def rates(self) -> DataFrame:
@@ -73,7 +73,7 @@ class TableStream(ABC):
             raise FileExistsError(f"{landing.uri} has been backfilled already; start the stream on it instead")
         tables = {name: read_for_parsing(self.spark, self.data_dir, name) for name in self.inputs}
         moment = F.unix_seconds("saved_at")
-        for after, until in _periods(list(tables.values()), portions):
+        for after, until in _periods([self.input_table(name) for name in self.inputs], portions):
             parts = {name: rows.where((moment > after) & (moment <= until)) for name, rows in tables.items()}
             concurrently(self.spark, *(partial(_land, rows, (landing / name).uri) for name, rows in parts.items()))
             self.start(landing.uri).awaitTermination()

@@ -37,7 +37,7 @@ class PriceTrend(TableStream):
     def prepare(self, raw: DataFrame) -> DataFrame:
         content = F.to_json(F.struct(F.unix_micros("saved_at"), *LISTING_SNAPSHOT))
         parsed = parse_listings(raw.withColumn("digest", F.unhex(F.md5(content))), self.rates(), keep=["digest"])
-        priced = with_brand_origin(where_known(parsed, "price_per_ml"), self.lookup("brand_origins"))
+        priced = with_brand_origin(where_known(parsed, "price_per_ml"), self.input_table("brand_origins"))
         once = priced.withWatermark("saved_at", REDELIVERY_WINDOW).dropDuplicates(["saved_at", "digest"])
         price = F.col("price_per_ml")
         return once.groupBy(*self._GROUP).agg(

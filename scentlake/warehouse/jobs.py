@@ -5,17 +5,16 @@ The single-table jobs do an initial load of the rows up to `initial_until`, then
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scentlake.cleaning.market_data import MarketData
-from scentlake.cleaning.snapshots import merged_snapshots
 from scentlake.defaults import INITIAL_LOAD_END, RUN_DATE
-from scentlake.features import engineering
-from scentlake.features.derived import with_derived_features
+from scentlake.features import derived, engineering
 from scentlake.operators.concurrency import concurrently
-from scentlake.schemas import PRODUCT
+from scentlake.schemas import LISTING_KEY, MERGED_KEY, PRODUCT
 from scentlake.sources.scratch import materialised
 from scentlake.sources.store import Store, summary_frame
 from scentlake.warehouse.facts import COMMUNITY_MEASURES, PRICE_MEASURES
@@ -26,6 +25,10 @@ from scentlake.warehouse.star import Warehouse
 RUN_DATES = (INITIAL_LOAD_END, RUN_DATE, RUN_DATE)
 
 _DIMENSION_COLUMNS = ["row_id", "scrape_date", *PRODUCT, "category", "gender", "year", "page_url"]
+_FEATURE_INPUTS = [
+    *[*MERGED_KEY, *LISTING_KEY, "price_eur", "price_per_ml", "rating", "votes", "year", "gender", "family"],
+    *["brand_origin", "price_band", "sentiment_polarisation", "crowd_pleaser_index", "season_dominant", "note_count"],
+]
 
 
 def _until(rows: DataFrame, day: date) -> DataFrame:
@@ -33,7 +36,7 @@ def _until(rows: DataFrame, day: date) -> DataFrame:
 
 
 def _parsed_once(spark: SparkSession, *tables: DataFrame) -> list[DataFrame]:
-    return concurrently(spark, *(lambda rows=rows: materialised(rows) for rows in tables))
+    return concurrently(spark, *(partial(materialised, rows) for rows in tables))
 
 
 def brand_dimension_load(
@@ -109,19 +112,19 @@ def warehouse_reset(
 def _backfilled_store(spark: SparkSession, data_dir: str, out_dir: str | None, days: Sequence[date]) -> FeatureStore:
     """Load the feature store for each run date in turn, from only the rows observed by then."""
     data, store = MarketData(spark, data_dir), Store(spark, out_dir)
-    community, listings = _parsed_once(spark, data.community, data.listings)
-    merged = materialised(merged_snapshots(listings, community))
+    derivable = derived.with_row_features(data.merged, data.origins, RUN_DATE.year).select(*_FEATURE_INPUTS)
+    community, history = _parsed_once(spark, data.community.select(*_DIMENSION_COLUMNS), derivable)
     feature_store = FeatureStore(store)
     warehouse = feature_store.warehouse.migrate()
 
     def fit(run_date: date) -> tuple[DataFrame, engineering.Encoders]:
-        rows = with_derived_features(_until(merged, run_date), data.origins, run_date.year)
+        known = _until(history, run_date)
+        rows = derived.with_market_gap(derived.with_age(known, run_date.year), known)
         return rows, engineering.Encoders.fit(store, rows)
 
     for day in days:
-        (rows, encoders), _ = concurrently(
-            spark, lambda: fit(day), lambda: warehouse.load_dimensions(_until(community, day))
-        )
+        load_products = partial(warehouse.load_dimensions, _until(community, day))
+        (rows, encoders), _ = concurrently(spark, partial(fit, day), load_products)
         feature_store.upsert(encoders.apply(rows), encoders.indicators, day)
     return feature_store
 
