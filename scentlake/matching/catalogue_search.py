@@ -17,7 +17,7 @@ def _named_products(cards: DataFrame, profiles: DataFrame) -> DataFrame:
     roles = profiles.unpivot([], _NAMING, "role", "phrase").distinct()
     found = find_phrases(cards.select("card_id", "title_norm"), "title_norm", roles)
     per_card = found.groupBy("card_id").agg(
-        *(F.collect_list(F.when(F.col("role") == role, F.col("phrase"))).alias(role) for role in _NAMING)
+        *(F.collect_set(F.when(F.col("role") == role, F.col("phrase"))).alias(role) for role in _NAMING)
     )
     return per_card.withColumn("brand_norm", F.explode("brand_norm")).withColumn("name_norm", F.explode("name_norm"))
 

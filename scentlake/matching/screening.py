@@ -39,9 +39,10 @@ def _with_inlined_terms(cards: DataFrame, rejects: set[str], lines: set[str]) ->
 def _with_joined_terms(cards: DataFrame, phrases: DataFrame) -> DataFrame:
     texts = cards.select("text_norm").distinct().withColumn("_digest", F.md5("text_norm"))
     per_text = find_phrases(texts, "text_norm", phrases.distinct()).groupBy("_digest")
-    kind = F.col("kind")
-    found = per_text.agg(F.bool_or(kind == "reject").alias("_rejected"), F.count_if(kind == "line").alias("n_lines"))
-    joined = cards.withColumn("_digest", F.md5("text_norm")).join(materialised(found), "_digest", "left")
+    line = F.when(F.col("kind") == "line", F.col("phrase"))
+    found = per_text.agg(F.bool_or(F.col("kind") == "reject"), F.count_distinct(line))
+    stored = materialised(found.toDF("_digest", "_rejected", "n_lines"))
+    joined = cards.withColumn("_digest", F.md5("text_norm")).join(stored, "_digest", "left")
     return joined.withColumn("n_lines", F.zeroifnull("n_lines").cast("int")).drop("_digest")
 
 

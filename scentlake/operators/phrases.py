@@ -1,22 +1,22 @@
-"""Searching texts for any number of phrases with an equi-join."""
+"""Searching texts for any number of phrases with equi-joins."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scentlake.functions.text import all_matches
-
-
-def _word_runs(text: str, length: int) -> Column:
-    """Every run of `length` successive words; the lookahead lets the runs overlap."""
-    return all_matches(text, rf"(?<![^ ])(?=((?:[^ ]++ ){{{length - 1}}}+[^ ]++))")
-
 
 def find_phrases(texts: DataFrame, text: str, phrases: DataFrame) -> DataFrame:
-    """Join each row of `texts` to the rows of `phrases` whose `phrase` it holds as whole words.
+    """Join each row of `texts` to a row of `phrases` wherever it holds that `phrase` as whole words.
 
-    Both sides must be normalised. The text column is used up and is not in the result. The work
-    grows with the words of a text and the number of different phrase lengths, not of phrases.
+    Both sides must be normalised. The text column is used up and is not in the result. A run of
+    words is only put together where some phrase of that length opens with its first word, so the
+    work grows with the words of a text and not with the number of phrases.
     """
-    lengths = [length for (length,) in phrases.select(F.size(F.split("phrase", " "))).distinct().collect()]
-    runs = F.array_distinct(F.concat(*(_word_runs(text, length) for length in sorted(lengths) or [1])))
-    return texts.withColumn("phrase", F.explode(runs)).drop(text).join(phrases, "phrase")
+    words = F.split("phrase", " ")
+    openings = phrases.select(F.get(words, 0).alias("_word"), F.size(words).alias("_length"))
+    longest = openings.agg(F.max("_length")).first()[0] or 1
+
+    split = texts.withColumn(text, F.split(text, " ")).select("*", F.posexplode_outer(text).alias("_index", "_word"))
+    starts = split.withColumn(text, F.slice(text, F.col("_index") + 1, longest)).join(openings.distinct(), "_word")
+    whole = starts.where(F.size(text) >= F.col("_length"))
+    runs = whole.withColumn("phrase", F.array_join(F.slice(text, 1, F.col("_length")), " "))
+    return runs.drop(text, "_index", "_word", "_length").join(phrases, "phrase")

@@ -1,8 +1,8 @@
 """An exact Jaccard similarity self-join that never compares all pairs.
 
-Items are ordered from rare to common. Two sets can only be similar if their first two shared items
+Items are ordered from rare to common. Two sets can only be similar if their first few shared items
 come early in both (prefix filtering; Xiao et al., WWW 2008; Wang, Li and Feng, SIGMOD 2012), so
-sets meet only on pairs of their rarest items. Common items never become join keys.
+sets meet only on signatures, which are combinations of their rarest items.
 """
 
 from fractions import Fraction
@@ -14,6 +14,10 @@ from scentlake.operators.keyed import with_key_totals
 from scentlake.operators.skew import salted_join
 from scentlake.sources.scratch import materialised
 
+# Sets up to this size meet on three items, which unrelated ones hardly ever share. Larger sets
+# would have too many triples, and meet on two.
+MAX_SIZE_FOR_TRIPLES = 16
+
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """The sets with their items in order of rarity, and a 64-bit fingerprint with one bit flipped per item."""
@@ -25,19 +29,27 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(ordered: DataFrame, least_shared: Fraction, side: str) -> DataFrame:
-    """Each pair of items that could be the first two shared, if `least_shared` of the set is shared."""
+def _signatures(ordered: DataFrame, least_shared: Fraction, length: int) -> DataFrame:
+    """Each choice of `length` items that could be the first ones shared, if `least_shared` of the set is shared.
+
+    reach is how many items the set can then share at most.
+    """
     size = F.size("items")
     needed = F.ceil(size * least_shared.numerator / least_shared.denominator).cast("int")
-    prefixed = ordered.select(
-        F.col("set_id").alias(f"set_{side}"),
-        size.alias(f"size_{side}"),
-        F.col("fingerprint").alias(f"fingerprint_{side}"),
-        F.transform(F.slice("items", 1, size - needed + 2), lambda item: F.xxhash64(item)).alias("prefix"),
-    )
-    seconds = prefixed.select("*", F.posexplode("prefix").alias(f"position_{side}", "second"))
-    pairs = seconds.withColumn("first", F.explode(F.slice("prefix", 1, F.col(f"position_{side}"))))
-    return pairs.withColumn("signature", F.xxhash64("first", "second")).drop("prefix", "first", "second")
+    prefix = F.transform(F.slice("items", 1, size - needed + length), lambda item: F.xxhash64(item))
+    prefixed = ordered.select("set_id", size.alias("size"), "fingerprint", prefix.alias("prefix"))
+    chosen = prefixed.select("*", F.posexplode("prefix").alias("place_0", "item_0"))
+    for step in range(1, length):
+        earlier = F.slice("prefix", 1, F.col(f"place_{step - 1}"))
+        chosen = chosen.select("*", F.posexplode(earlier).alias(f"place_{step}", f"item_{step}"))
+    signature = F.xxhash64(*(f"item_{step}" for step in range(length)))
+    reach = length - 1 + F.col("size") - F.col("place_0")
+    return chosen.select(signature.alias("signature"), "set_id", "size", "fingerprint", reach.alias("reach"))
+
+
+def _side(name: str, least_shared: Fraction, on_triples: DataFrame, on_pairs: DataFrame) -> DataFrame:
+    signed = _signatures(on_triples, least_shared, 3).union(_signatures(on_pairs, least_shared, 2))
+    return signed.toDF("signature", *(f"{column}_{name}" for column in ("set", "size", "fingerprint", "reach")))
 
 
 def _reaches(threshold: Fraction, n_shared: Column, both_sizes: Column) -> Column:
@@ -49,21 +61,22 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """set_a, set_b, n_shared and similarity, once for each pair of sets at or above the threshold.
 
     `sets` has a unique set_id and items, an array without repeats that is long enough for a
-    similar set to share two items with it. Callers should pass identical sets only once.
+    similar set to share three items with it. Callers should pass identical sets only once.
     """
     ordered = materialised(_rarest_first(sets))
-    # The smaller set of a pair must share more of itself, so it needs fewer signatures.
-    larger = _signatures(ordered, threshold, "a")
-    smaller = _signatures(ordered, 2 * threshold / (1 + threshold), "b")
+    # The smaller set of a pair decides what they meet on. It must share more of itself, so it needs fewer signatures.
+    size = F.size("items")
+    short, long = ordered.where(size <= MAX_SIZE_FOR_TRIPLES), ordered.where(size > MAX_SIZE_FOR_TRIPLES)
+    larger = _side("a", threshold, ordered.where(size <= MAX_SIZE_FOR_TRIPLES // threshold), long)
+    smaller = _side("b", 2 * threshold / (1 + threshold), short, long)
     met = salted_join(larger, smaller, ["signature"], "inner", salt_by=["set_b"])
 
     both_sizes = F.col("size_a") + F.col("size_b")
-    by_position = 1 + F.least(F.col("size_a") - F.col("position_a"), F.col("size_b") - F.col("position_b"))
     by_fingerprint = (both_sizes - F.bit_count(F.col("fingerprint_a").bitwiseXOR(F.col("fingerprint_b")))) / 2
     a_is_larger = (F.col("size_a") > F.col("size_b")) | (
         (F.col("size_a") == F.col("size_b")) & (F.col("set_a") > F.col("set_b"))
     )
-    plausible = met.where(_reaches(threshold, F.least(by_position, by_fingerprint), both_sizes) & a_is_larger)
+    plausible = met.where(_reaches(threshold, F.least("reach_a", "reach_b", by_fingerprint), both_sizes) & a_is_larger)
 
     candidates = plausible.select("set_a", "set_b").distinct()
     for side in "ab":

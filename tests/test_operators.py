@@ -85,17 +85,19 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 def test_similar_sets_misses_no_pair(spark, threshold):
     chance = random.Random(3)
     drawn = {frozenset(["everywhere", *chance.sample("abcdefghijklmn", chance.randint(3, 10))]) for _ in range(250)}
-    sets = [*drawn, frozenset(map(str, range(200))), frozenset(map(str, range(50, 250)))]
+    ranges = [range(200), range(50, 250), *(range(start, end) for start in range(8) for end in range(12, 36))]
+    sets = [*drawn, *(frozenset(map(str, numbers)) for numbers in ranges)]
     rows = frame(spark, {"set_id": "int", "items": "array<string>"}, enumerate(map(sorted, sets)))
     found = [(min(a, b), max(a, b), shared) for a, b, shared, _ in similar_sets(rows, threshold).collect()]
     pairs = combinations(enumerate(sets), 2)
     assert sorted(found) == [(i, j, len(a & b)) for (i, a), (j, b) in pairs if len(a & b) >= threshold * len(a | b)]
 
 
-def test_phrases_are_found_as_whole_words_and_may_overlap(spark):
+def test_every_whole_word_occurrence_of_a_phrase_is_found(spark):
     texts = frame(spark, {"id": "int", "text": "string"}, enumerate(["a b c a b", "ab c", "", None]))
     phrases = frame(spark, {"phrase": "string"}, [("a b",), ("b c",), ("c",), ("a b c a b c",)])
-    assert values(find_phrases(texts, "text", phrases), "id", "phrase") == [(0, "a b"), (0, "b c"), (0, "c"), (1, "c")]
+    found = values(find_phrases(texts, "text", phrases), "id", "phrase")
+    assert found == [(0, "a b"), (0, "a b"), (0, "b c"), (0, "c"), (1, "c")]
 
 
 def test_short_cuts_are_taken_only_within_their_limits(spark):
