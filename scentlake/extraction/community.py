@@ -49,10 +49,15 @@ def is_usable() -> Column:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Replace html by the page's text, elements and description."""
+    """Replace html by the page's text nodes, elements and description."""
     return Part.parse(pages).withColumn("description", Fragment.page().first_text(Part.DESCRIPTION))
 
 
+def _after_first(phrase: str) -> str:
+    """The start of a pattern that commits to a phrase's first occurrence, in any case, instead of trying them all."""
+    return rf"(?is)\A(?>.*?{phrase})"
+
+
 def with_basic_fields(parsed: DataFrame) -> DataFrame:
     """Add rating, votes, launch year, family and gender. The description is trusted before the rest of the page."""
     page, description = Fragment.page(), F.col("description")
@@ -69,7 +74,7 @@ def with_basic_fields(parsed: DataFrame) -> DataFrame:
                 first_match(description, f"{WORD_START}(19[5-9][0-9]|20[0-4][0-9]){WORD_END}"),
                 first_match(page.text, f"(?i)(?:launched|created|released) in{GAP}([0-9]{{4}})"),
             ),
-            "family": trimmed(first_match(description, "(?is)is a (.*?) fragrance")),
+            "family": trimmed(first_match(description, _after_first("is a ") + "(.*?) fragrance")),
             "gender_raw": F.coalesce(*genders),
         }
     )
@@ -85,7 +90,7 @@ def _with_card_votes(parsed: DataFrame, card: str) -> DataFrame:
 
     located = parsed.withColumn("_card", page.first(Part.VOTE_CARD.having(has_heading)))
     opened = located.withColumn("_content", page.inside(F.col("_card")).elements)
-    content = Fragment(F.col("_content"), page.text)
+    content = Fragment(F.col("_content"), page.nodes)
 
     def vote(block: Column) -> Column:
         inside = content.inside(block)
@@ -114,7 +119,7 @@ def with_votes(parsed: DataFrame) -> DataFrame:
 
 
 def _notes_in_prose(level: str) -> Column:
-    listed = first_match("description", rf"(?i){level} notes? (?:are|is)([^;.\r\n]*+)[;.\r\n]")
+    listed = first_match("description", _after_first(f"{level} notes? (?:are|is)") + r"([^;.\r\n]*+)[;.\r\n]")
     return F.replace(trimmed(listed), F.lit(" and "), F.lit(", "))
 
 

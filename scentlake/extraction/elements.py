@@ -39,16 +39,21 @@ def _encloses(outer: Column, inner: Column) -> Column:
 
 @dataclass(frozen=True)
 class Fragment:
-    """Successive elements of a page, and a part of its text that covers them and begins at `offset`."""
+    """Successive elements of a page, and a run of its text nodes that covers them and begins at `offset`."""
 
     elements: Column
-    text: Column
+    nodes: Column
     offset: Column | int = 0
 
     @classmethod
     def page(cls) -> "Fragment":
         """The whole page of a row that has been parsed."""
-        return cls(F.col("elements"), F.col("text"))
+        return cls(F.col("elements"), F.col("nodes"))
+
+    @property
+    def text(self) -> Column:
+        """All text nodes, joined by single spaces."""
+        return F.array_join(self.nodes, " ")
 
     def all(self, *path: Test) -> Column:
         """The elements that pass the last test and lie inside ones passing the tests before it, as in CSS."""
@@ -64,11 +69,14 @@ class Fragment:
     def inside(self, element: Column) -> "Fragment":
         """The descendants of one of this fragment's elements. Inside null, every selection is null."""
         start = element["pos"] - F.get(self.elements, 0)["pos"] + 2
-        return Fragment(F.slice(self.elements, start, element["last"] - element["pos"]), self.text, self.offset)
+        return Fragment(F.slice(self.elements, start, element["last"] - element["pos"]), self.nodes, self.offset)
 
-    def text_of(self, element: Column) -> Column:
+    def nodes_of(self, element: Column) -> Column:
         start = element["text_start"]
-        return F.substring(self.text, start - self.offset + 1, element["text_end"] - start - 1)
+        return F.slice(self.nodes, start - self.offset + 1, element["text_end"] - start)
+
+    def text_of(self, element: Column) -> Column:
+        return F.array_join(self.nodes_of(element), " ")
 
     def texts(self, *path: Test) -> Column:
         return F.transform(self.all(*path), self.text_of)

@@ -1,4 +1,4 @@
-"""Flattening HTML into a page text and an array of elements, the one step of extraction that needs Python.
+"""Flattening HTML into arrays of text nodes and elements, the one step of extraction that needs Python.
 
 Pairing start and end tags takes a stack, which column expressions lack. Everything else, from
 following the nesting to reading fields, is done by Spark on the result.
@@ -22,10 +22,10 @@ ship_with_tasks(__name__)
 
 # Elements are numbered in page order, so an element's descendants are those after `pos` up to `last`.
 # `parent` is the parent's pos, or a negative number of its own if the parent is not in the array.
-# An element's text is the page text from `text_start` up to, but without, the space before `text_end`.
+# An element holds the text nodes from `text_start` up to, but without, `text_end`.
 # Bit n of `kinds` is set if it fits the nth selector.
 _EXTENT = ["pos", "last", "parent", "text_start", "text_end"]
-_PARSED = f"text string, elements array<struct<{' int, '.join(_EXTENT)} int, kinds bigint, href string>>"
+_PARSED = f"nodes array<string>, elements array<struct<{' int, '.join(_EXTENT)} int, kinds bigint, href string>>"
 _TRAITS = pa.struct({"kinds": pa.int64(), "href": pa.string()})
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -70,23 +70,22 @@ def _read_tag(selectors: Sequence[Selector], traits: list[tuple], source: str) -
     return name, opens, False, len(traits) - 1 if kinds else None
 
 
-def _flatten(html: str, read_tag: Callable[[str], tuple]) -> tuple[str, list[list[int]]]:
-    """The page text, and each selected element's extent and traits. An end tag closes the nearest open namesake."""
+def _flatten(html: str, read_tag: Callable[[str], tuple]) -> tuple[list[str], list[list[int]]]:
+    """The text nodes, and each selected element's extent and traits. An end tag closes the nearest open namesake."""
     pieces = _MARKUP.split(html)
-    texts = [(unescape(text) if "&" in text else text).strip() for text in pieces[::2]]
     # The page is the outermost element. Its end tag, added here, closes whatever is still open.
     tags = [*(source and read_tag(source) for source in pieces[1::2]), ("", False, True, None)]
-    elements, stack, n_open, length = [], [("", -1)], defaultdict(int, {"": 1}), 0
-    for number, (text, tag) in enumerate(zip(texts, tags), start=2):
-        if text:
-            length += len(text) + 1
+    nodes, elements, stack, n_open = [], [], [("", -1)], defaultdict(int, {"": 1})
+    for number, (text, tag) in enumerate(zip(pieces[::2], tags), start=2):
+        if text and (text := unescape(text).strip()):
+            nodes.append(text)
         if tag is None:
             continue
         name, opens, closes, traits = tag
         pos = -number
         if traits is not None:
             pos = len(elements)
-            elements.append([pos, pos, stack[-1][1], length, length, traits])
+            elements.append([pos, pos, stack[-1][1], len(nodes), len(nodes), traits])
         if opens:
             stack.append((name, pos))
             n_open[name] += 1
@@ -95,8 +94,8 @@ def _flatten(html: str, read_tag: Callable[[str], tuple]) -> tuple[str, list[lis
             n_open[closed] -= 1
             closes = closed != name
             if pos >= 0:
-                elements[pos][1], elements[pos][4] = len(elements) - 1, length
-    return " ".join(filter(None, texts)), elements
+                elements[pos][1], elements[pos][4] = len(elements) - 1, len(nodes)
+    return nodes, elements
 
 
 def _parse_batches(selectors: Sequence[Selector], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,21 +103,21 @@ def _parse_batches(selectors: Sequence[Selector], batches: Iterator[pa.RecordBat
         traits, texts, tables = [], [], [np.empty((0, len(_EXTENT) + 1), np.int32)]
         read_tag = cache(partial(_read_tag, selectors, traits))
         for html in batch["html"]:
-            text, elements = _flatten(html.as_py() or "", read_tag)
-            texts.append(text)
+            nodes, elements = _flatten(html.as_py() or "", read_tag)
+            texts.append(nodes)
             tables.append(np.array(elements, np.int32).reshape(-1, len(_EXTENT) + 1))
         *extents, places = np.ascontiguousarray(np.concatenate(tables).T)
         fields = [*extents, *pa.array(traits, _TRAITS).take(places).flatten()]
         elements = pa.StructArray.from_arrays(fields, [*_EXTENT, *_TRAITS.names])
         per_page = pa.ListArray.from_arrays(np.cumsum([len(table) for table in tables], dtype=np.int32), elements)
-        parsed = batch.append_column("text", pa.array(texts, pa.string())).append_column("elements", per_page)
-        yield parsed.drop_columns("html")
+        parsed = batch.append_column("nodes", pa.array(texts, pa.list_(pa.string())))
+        yield parsed.append_column("elements", per_page).drop_columns("html")
 
 
 def parse_html(pages: DataFrame, selectors: Sequence[Selector] = ()) -> DataFrame:
-    """Replace the html column by text, and by the elements that fit any selector. Null HTML reads as an empty page.
+    """Replace the html column by nodes, and by the elements that fit any selector. Null HTML reads as an empty page.
 
-    The text is the page's text nodes with entities decoded, trimmed and joined by single spaces.
+    nodes holds the page's non-empty text nodes, trimmed and with their entities decoded.
     """
     schema = StructType([*pages.drop("html").schema, *StructType.fromDDL(_PARSED)])
     return pages.mapInArrow(lambda batches: _parse_batches(selectors, batches), schema)

@@ -11,7 +11,9 @@ SHOP_WORDS = ["buy", "shop", "price", "offer"]
 CONTEXT_LENGTH = 60
 
 _AMOUNT = "[0-9][0-9,.]*+"
-_MENTION = f"(?:[$£€]{SPACE}?{_AMOUNT}|(?<![0-9]){_AMOUNT}{GAP}(?:USD|GBP|EUR|usd|gbp|eur))"
+# An amount that no currency code follows is not tried again from each of its later digits.
+_AMOUNT_START = "(?=[0-9])(?<![0-9][,.]{0,9})"
+_MENTION = f"(?:[$£€]{SPACE}?{_AMOUNT}|{_AMOUNT_START}{_AMOUNT}{GAP}(?:USD|GBP|EUR|usd|gbp|eur))"
 
 
 def price_mentions(pages: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def price_mentions(pages: DataFrame) -> DataFrame:
         context = F.concat(text_before(index), mention, F.get("sequels", index))
         return F.struct((index + 1).alias("mention_no"), mention.alias("mention"), context.alias("context"))
 
-    cut = parse_html(pages).select(
+    cut = parse_html(pages).withColumn("text", Fragment.page().text).select(
         "fetch_id",
         all_matches("text", _MENTION, 0).alias("mentions"),
         all_matches("text", f"(?s){_MENTION}(?=(.{{0,{CONTEXT_LENGTH}}}))").alias("sequels"),

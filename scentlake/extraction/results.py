@@ -35,7 +35,7 @@ class Part(PageParts):
 
 
 def _card() -> Fragment:
-    return Fragment(F.col("elements"), F.col("card_text"), F.col("text_offset"))
+    return Fragment(F.col("elements"), F.col("nodes"), F.col("text_offset"))
 
 
 def split_cards(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -45,13 +45,13 @@ def split_cards(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     def cut_out(card: Column, index: Column) -> Column:
         return F.struct(
             index.alias("card_pos"),
-            page.text_of(card).alias("card_text"),
+            page.nodes_of(card).alias("nodes"),
             card["text_start"].alias("text_offset"),
             page.inside(card).elements.alias("elements"),
         )
 
     cards = F.transform(page.all(Part.CARD), cut_out)
-    return Part.parse(pages.select(*keep, "html")).select(*keep, F.inline(cards))
+    return Part.parse(pages.select(*keep, "html")).select(*keep, F.inline(cards)).withColumn("card_text", _card().text)
 
 
 def with_title(cards: DataFrame) -> DataFrame:

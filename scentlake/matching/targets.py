@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scentlake.functions.columns import lookup
-from scentlake.functions.text import DIGITS, GAP, WORD_END, all_matches, normalised, trimmed
+from scentlake.functions.text import DIGITS, GAP, SPACE, WORD_END, all_matches, normalised, trimmed
 from scentlake.matching.sizes import AMOUNT, whole_millilitres
 from scentlake.schemas import PRODUCT
 
@@ -47,7 +47,7 @@ def search_terms(catalogue: DataFrame) -> DataFrame:
     there. ounce_term is the older form, which restates it in ounces.
     """
     query = trimmed(search_query())
-    any_size = rf"(?i){GAP}{AMOUNT}{GAP}(?:ml|oz|fl{GAP}\.?{GAP}oz|ounce)s?{WORD_END}"
+    any_size = rf"(?i)(?<!{SPACE}){GAP}{AMOUNT}{GAP}(?:ml|oz|fl{GAP}\.?{GAP}oz|ounce)s?{WORD_END}"
     sizeless = trimmed(F.regexp_replace(query, any_size, ""))
     label = lookup({float(size): text for size, text in OUNCE_LABELS.items()}, whole_millilitres(query))
     in_ounces = F.coalesce(F.regexp_replace(query, F.lit(rf"(?i){DIGITS}{GAP}ml"), label), query)

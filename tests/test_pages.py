@@ -70,7 +70,7 @@ def test_text_survives_broken_and_deep_markup(spark):
         None: "",
     }
     parsed = parse_html(frame(spark, {"html": "string"}, [(html,) for html in cases]))
-    assert [row.text for row in parsed.collect()] == list(cases.values())
+    assert [" ".join(row.nodes) for row in parsed.collect()] == list(cases.values())
 
 
 def test_page_fields(spark, data_dir):
