@@ -10,6 +10,7 @@ from scentlake.analytics.price_index import price_index
 from scentlake.cleaning.market_data import MarketData
 from scentlake.defaults import HISTORY_DAYS, RUN_DATE
 from scentlake.features.derived import first_market_prices, with_brand_origin, with_row_features
+from scentlake.functions.market import ARBITRAGE_THRESHOLD_PCT
 from scentlake.sources.inputs import read_input
 from scentlake.sources.scratch import materialised
 from scentlake.sources.store import Store
@@ -30,14 +31,16 @@ def positioning_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.positioning(_features(spark, data_dir))
 
 
-def market_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products that cost at least 25% more in one main market than in the other."""
-    return pricing.arbitrage(MarketData(spark, data_dir).listings)
+def market_arbitrage(
+    spark: SparkSession, data_dir: str, threshold_pct: float = ARBITRAGE_THRESHOLD_PCT, latest: bool = False
+) -> DataFrame:
+    """Products that cost much more in one main market than in the other, by their first or their `latest` prices."""
+    return pricing.arbitrage(MarketData(spark, data_dir).listings, threshold_pct, latest)
 
 
-def value_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten products of each brand origin that give the most rating for the money."""
-    return pricing.leaderboard(_features(spark, data_dir))
+def value_leaderboard(spark: SparkSession, data_dir: str, places: int = pricing.LEADERBOARD_PLACES) -> DataFrame:
+    """The products of each brand origin that give the most rating for the money."""
+    return pricing.leaderboard(_features(spark, data_dir), places)
 
 
 def sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

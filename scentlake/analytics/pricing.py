@@ -17,6 +17,8 @@ from scentlake.sources.scratch import materialised, summarised
 # Box plot fences lie this many interquartile ranges beyond the quartiles.
 FENCE_DISTANCE = 1.5
 
+LEADERBOARD_PLACES = 10
+
 
 def positioning(features: DataFrame) -> DataFrame:
     """Mean and exact median of price per millilitre and rating for each brand origin, dearest first."""
@@ -54,9 +56,11 @@ def box_statistics(features: DataFrame) -> DataFrame:
     )
 
 
-def arbitrage(listings: DataFrame, threshold_pct: float = market.ARBITRAGE_THRESHOLD_PCT) -> DataFrame:
-    """Products whose first euro prices in the two markets differ by the threshold or more, widest gap first."""
-    gaps = first_market_prices(listings).withColumns(market.gap_columns())
+def arbitrage(
+    listings: DataFrame, threshold_pct: float = market.ARBITRAGE_THRESHOLD_PCT, latest: bool = False
+) -> DataFrame:
+    """Products whose first, or latest, euro prices in the two markets differ by the threshold, widest gap first."""
+    gaps = first_market_prices(listings, latest=latest).withColumns(market.gap_columns())
     return gaps.where(F.col("abs_gap_pct") >= threshold_pct).orderBy(F.desc("abs_gap_pct"), *PRODUCT)
 
 
@@ -82,7 +86,7 @@ def _mean_values(features: DataFrame, score: Column) -> DataFrame:
     )
 
 
-def leaderboard(features: DataFrame, places: int = 10) -> DataFrame:
+def leaderboard(features: DataFrame, places: int = LEADERBOARD_PLACES) -> DataFrame:
     """The products with the most rating per euro in each brand origin. Each task sends on only its own best."""
     values = _mean_values(features, rounded(F.col("rating") / F.col("price_per_ml"), 3))
     ranking = Window.partitionBy("brand_origin").orderBy(rounded(F.col("value_score"), 3).desc(), *PRODUCT)

@@ -33,7 +33,7 @@ def daily_prices(listings: DataFrame) -> DataFrame:
     values = ["currency", "price", "price_eur", "price_per_ml"]
     days = priced_products(listings).groupBy(*SERIES, "scrape_date")
     last = days.agg(*(F.max_by(name, "row_id").alias(name) for name in values))
-    return last.withColumn("currency", currency_code("currency"))
+    return last.withColumn("currency", currency_code(F.col("currency")))
 
 
 def price_changes(daily: DataFrame) -> DataFrame:

@@ -29,15 +29,21 @@ def market_currency() -> Column:
     return lookup(MARKET_CURRENCIES, F.col("country"))
 
 
+def _is_usual_code(currency: Column) -> Column:
+    """Nearly all rows pass this cheap test, and so need no tidying."""
+    return currency.isin(*MARKET_CURRENCIES.values())
+
+
 def filled_currency() -> Column:
     """The row's currency as written, or its market's where that is null, blank or 'nan'."""
     currency = F.col("currency")
-    return F.when(~currency.rlike(rf"(?i)\A(?:nan|{SPACE}*)\z"), currency).otherwise(market_currency())
+    is_given = _is_usual_code(currency) | ~currency.rlike(rf"(?i)\A(?:nan|{SPACE}*)\z")
+    return F.when(is_given, currency).otherwise(market_currency())
 
 
-def currency_code(currency: Column | str) -> Column:
+def currency_code(currency: Column) -> Column:
     """A currency in the form that the rate table uses."""
-    return F.upper(trimmed(currency))
+    return F.when(_is_usual_code(currency), currency).otherwise(F.upper(trimmed(currency)))
 
 
 def _calendar_slot(calendar: Column) -> Column:
@@ -55,7 +61,7 @@ def _with_inlined_quotes(rows: DataFrame, quotes: Sequence[Row], days: range) ->
     calendar = constant(in_force, "array<int>")
     table = constant({code: [*map(by_code[code].get, in_force)] for code in by_code}, "map<string, array<double>>")
     slot = _calendar_slot(calendar)
-    quote = F.get(F.try_element_at(table, currency_code("currency")), slot)
+    quote = F.get(F.try_element_at(table, F.col("_code")), slot)
     return rows.withColumns({"_day": F.get(calendar, slot), "_quote": quote})
 
 
@@ -68,12 +74,12 @@ def _with_joined_quotes(rows: DataFrame, quotes: DataFrame) -> DataFrame:
         lambda start, end: F.array_repeat(start, F.coalesce(end - start, F.lit(1))),
     )
     calendar = rate_days.select(F.flatten(spans)).scalar()
-    dated = rows.withColumns({"_day": F.get(calendar, _calendar_slot(calendar)), "_code": currency_code("currency")})
-    return dated.join(quotes.distinct().toDF("_day", "_code", "_quote"), ["_day", "_code"], "left").drop("_code")
+    dated = rows.withColumn("_day", F.get(calendar, _calendar_slot(calendar)))
+    return dated.join(quotes.distinct().toDF("_day", "_code", "_quote"), ["_day", "_code"], "left")
 
 
 def _with_quotes(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add _day, the latest rate date on or before scrape_date, and _quote, the currency's rate on that date."""
+    """Add _day, the latest rate date on or before scrape_date, and _quote, the rate of _code on that date."""
     quotes = rates.select(F.unix_date("rate_date").alias("day"), "currency", "rate_to_eur")
     if listed := few_rows(quotes, MAX_INLINE_RATES):
         days = range(min(quote.day for quote in listed), max(quote.day for quote in listed) + 1)
@@ -89,9 +95,10 @@ def with_euro_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
     an earlier day has one. rate_date is null where the fallback rates apply.
     """
     quote = F.col("_quote")
-    rate = F.when(F.col("_day").isNull(), lookup(FALLBACK_RATES, currency_code("currency"))).when(quote != 0, quote)
-    rated = _with_quotes(rows, rates).withColumns({"rate_date": F.date_from_unix_date("_day"), "rate_to_eur": rate})
-    return rated.drop("_day", "_quote")
+    rate = F.when(F.col("_day").isNull(), lookup(FALLBACK_RATES, F.col("_code"))).when(quote != 0, quote)
+    quoted = _with_quotes(rows.withColumn("_code", currency_code(F.col("currency"))), rates)
+    rated = quoted.withColumns({"rate_date": F.date_from_unix_date("_day"), "rate_to_eur": rate})
+    return rated.drop("_code", "_day", "_quote")
 
 
 def rates_in_use(raw_listings: DataFrame, rates: DataFrame) -> DataFrame:

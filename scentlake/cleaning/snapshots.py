@@ -80,7 +80,7 @@ def _description_readers() -> dict[str, Column]:
 def parse_listings(raw: DataFrame, rates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every raw listing, even an empty one, as a typed row with its euro price. `keep` names columns to pass on."""
     typed = with_missing_columns(raw, TABLES["raw_listings"]).withColumns(_listing_readers())
-    priced = with_euro_rate(evaluated_once(typed, "price"), rates).withColumns(
+    priced = evaluated_once(with_euro_rate(typed, rates), "price").withColumns(
         {
             "price_eur": finite(rounded(F.col("price") * F.col("rate_to_eur"), 2)),
             "store_rating": parsing.parse_star_rating("store_rating_raw"),

@@ -66,20 +66,22 @@ def with_row_features(rows: DataFrame, origins: DataFrame, year: int) -> DataFra
     return with_age(with_brand_origin(rows, origins).withColumns(features), year)
 
 
-def first_market_prices(listings: DataFrame, *traits: str) -> DataFrame:
+def first_market_prices(listings: DataFrame, *traits: str, latest: bool = False) -> DataFrame:
     """price_eur_usa and price_eur_uae of every product priced in both markets, each the earliest seen there.
 
     Takes cleaned listings or merged rows; the repeats that merging adds change nothing. `traits`
-    are columns that depend on the product alone, and are passed on.
+    are columns that depend on the product alone, and are passed on. With `latest`, each market's
+    most recent price counts instead.
     """
     row_id = "listing_row_id" if "listing_row_id" in listings.columns else "row_id"
     priced = listings.where(F.col("country").isin(*MARKET_CURRENCIES)).dropna(subset=[*PRODUCT, "price_eur"])
     sighting = F.struct("scrape_date", row_id, "price_eur")
-    earliest = [
-        F.min(F.when(F.col("country") == market, sighting))["price_eur"].alias(f"price_eur_{market.lower()}")
+    pick = F.max if latest else F.min
+    prices = [
+        pick(F.when(F.col("country") == market, sighting))["price_eur"].alias(f"price_eur_{market.lower()}")
         for market in MARKET_CURRENCIES
     ]
-    return priced.groupBy(*PRODUCT, *traits).agg(*earliest).dropna(subset=["price_eur_usa", "price_eur_uae"])
+    return priced.groupBy(*PRODUCT, *traits).agg(*prices).dropna(subset=["price_eur_usa", "price_eur_uae"])
 
 
 def with_market_gap(rows: DataFrame, listings: DataFrame) -> DataFrame:

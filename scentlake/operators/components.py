@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scentlake.sources.scratch import materialised
+from scentlake.sources.scratch import summarised
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
     both_ways = edges.where(F.col("a") != F.col("b")).select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
-    return materialised(both_ways.distinct())
+    return summarised(both_ways.distinct())
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the lowest hash among itself and its neighbours."""
     own, neighbour = (F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("id")) for end in "ab")
     best = edges.groupBy("a").agg(F.min(neighbour).alias("best"))
-    return materialised(best.select(F.col("a").alias("node"), F.least("best", own)["id"].alias("component")))
+    return summarised(best.select(F.col("a").alias("node"), F.least("best", own)["id"].alias("component")))
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -23,6 +23,14 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For one JVM that does all the work: batch jobs want throughput, not short pauses, and generate many classes.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+        "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+    ),
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Results never depend on these settings, only speed does."""

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from scentlake.session import build_session
+from scentlake.session import SINGLE_MACHINE_SETTINGS, build_session
 from scentlake.sources.store import Store
 from tests.support import AS_IF_LARGE, settings
 
@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            **SINGLE_MACHINE_SETTINGS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -11,7 +11,7 @@ from scentlake.analytics import audience, jobs, similarity
 from scentlake.analytics.identity import identity_groups
 from scentlake.analytics.price_index import price_index
 from scentlake.schemas import SERIES
-from tests.support import day, frame, input_rows, run_statement, snapshot, values
+from tests.support import day, frame, input_rows, listing, run_statement, snapshot, values, write_inputs
 
 DAILY = {**dict.fromkeys(SERIES, "string"), "scrape_date": "date", "price_eur": "double"}
 PROFILE = {"name": "string", "brand": "string", "price_per_ml": "double", "notes": "array<string>"}
@@ -114,6 +114,13 @@ def test_sentiment_shares_fall_back_on_polarisation_without_any_index(spark):
     assert shares == [("crowd_pleaser", 1, 50.0), ("polarising", 1, 50.0)]
 
 
+def test_a_gap_that_has_closed_shows_only_in_the_first_prices(spark, tmp_path):
+    rows = [listing(1), listing(2, country="UAE", price_raw="50"), listing(3, on=2, country="UAE", price_raw="90")]
+    data_dir = write_inputs(tmp_path, raw_listings=rows)
+    assert values(jobs.market_arbitrage(spark, data_dir), "abs_gap_pct") == [100.0]
+    assert values(jobs.market_arbitrage(spark, data_dir, threshold_pct=10, latest=True), "abs_gap_pct") == [11.1]
+
+
 def test_results_come_in_reading_order(spark, sample_dir):
     gaps = [(-row.abs_gap_pct, row.name, row.brand) for row in jobs.market_arbitrage(spark, sample_dir).collect()]
     prices = [-row.mean_price_per_ml for row in jobs.positioning_by_origin(spark, sample_dir).collect()]
