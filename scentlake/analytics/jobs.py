@@ -27,36 +27,59 @@ def _daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def positioning_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How designer, Arabic and niche brands compare in price per millilitre and rating."""
+    """How designer, Arabic and niche brands compare in price per millilitre and rating.
+
+    Means and exact medians are taken over all merged rows that have both values, so a product weighs as
+    much as it was listed. The dearest origin comes first.
+    """
     return pricing.positioning(_features(spark, data_dir))
 
 
 def market_arbitrage(
     spark: SparkSession, data_dir: str, threshold_pct: float = ARBITRAGE_THRESHOLD_PCT, latest: bool = False
 ) -> DataFrame:
-    """Products that cost much more in one main market than in the other, by their first or their `latest` prices."""
+    """Products that cost much more in one main market than in the other, by their first or their `latest` prices.
+
+    For deciding where to buy. The gap between the USA and the UAE is in euros, and in percent of the
+    lower price. The two prices may come from different days.
+    """
     return pricing.arbitrage(MarketData(spark, data_dir).listings, threshold_pct, latest)
 
 
 def value_leaderboard(spark: SparkSession, data_dir: str, places: int = pricing.LEADERBOARD_PLACES) -> DataFrame:
-    """The products of each brand origin that give the most rating for the money."""
+    """The products of each brand origin that give the most rating for the money.
+
+    A row's value is its rating divided by its price per millilitre, and a product's is the mean over
+    its rows. Origins are ranked apart, as the cheapest would otherwise take every place.
+    """
     return pricing.leaderboard(_features(spark, data_dir), places)
 
 
 def sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many products please the crowd, leave it neutral or divide it, with examples."""
+    """How many products please the crowd, leave it neutral or divide it, with examples.
+
+    Each snapshot is placed by its polarisation score, from 0.5 and from 0.2, so a product whose
+    reception has shifted can appear in two buckets.
+    """
     return audience.sentiment_buckets(_features(spark, data_dir))
 
 
 def run_analyses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the four standing analyses as CSV from one feature set, and tell how each fared."""
+    """Publish the four standing analyses as CSV from one feature set, and tell how each fared.
+
+    They go to analyses/analysis_NAME, with averages rounded to three decimals. One that fails or has no
+    rows leaves its last output in place and does not hold back the others.
+    """
     needed = dict.fromkeys(name for analysis in publishing.ANALYSES for name in analysis.needs)
     features = materialised(_features(spark, data_dir).select(*needed))
     return publishing.summary(spark, publishing.publish(Store(spark, out_dir), features))
 
 
 def arbitrage_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both main markets' prices for every product that has them."""
+    """Both main markets' prices for every product that has them.
+
+    The data of the report's parity chart: each market's first euro price and their gap, however small.
+    """
     data = MarketData(spark, data_dir)
     return pricing.parity_pairs(with_brand_origin(first_market_prices(data.listings), data.origins))
 
@@ -68,119 +91,207 @@ def price_history(
     report_date: date = RUN_DATE,
     days: int = HISTORY_DAYS,
 ) -> DataFrame:
-    """Bring the stored price facts of the last `days` up to date, and average them by day and market."""
+    """Bring the stored price facts of the last `days` up to date, and average them by day and market.
+
+    The data of the report's trend chart. Each product counts once per day and market. The mean moves
+    when products come and go; like_for_like_price_index does not.
+    """
     price_facts = recent_price_facts(Store(spark, out_dir), MarketData(spark, data_dir), report_date, days)
     return pricing.daily_mean_prices(price_facts, report_date, days)
 
 
 def product_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product's rating against its value for money."""
+    """Every product's rating against its value for money.
+
+    The data of the report's value chart. top_three marks the best values across all origins.
+    """
     return pricing.value_profile(_features(spark, data_dir))
 
 
 def sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of crowd-pleasing, neutral and polarising products, each counted once."""
+    """The share of crowd-pleasing, neutral and polarising products, each counted once.
+
+    A product goes by its earliest snapshot with sentiment votes: it pleases the crowd if 70% or more
+    love or like it, and polarises at 40% or less.
+    """
     return audience.sentiment_shares(_features(spark, data_dir))
 
 
 def family_composition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight most common scent families among the listed products."""
+    """The eight most common scent families among the listed products.
+
+    Each product counts once, under the first family given for it. All further families are summed up in
+    a ninth row, Other.
+    """
     return audience.family_shares(MarketData(spark, data_dir).merged)
 
 
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers behind a box plot of price per millilitre by brand origin."""
+    """The numbers behind a box plot of price per millilitre by brand origin.
+
+    Quartiles are exact. Whiskers end at the last prices within one and a half interquartile ranges of
+    the box, and prices beyond them are counted as outliers.
+    """
     return pricing.box_statistics(_features(spark, data_dir))
 
 
 def daily_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One price per product, market and day, and how it moved since it was last seen."""
+    """One price per product, market and day, and how it moved since it was last seen.
+
+    The day's last saved positive price counts. price_ratio compares prices in local money, so a moving
+    exchange rate does not look like repricing. The other price trend jobs build on these rows.
+    """
     return trends.price_changes(_daily_prices(spark, data_dir))
 
 
 def hidden_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a product sold at least 15% below its median of the two weeks before."""
+    """Days on which a product sold at least 15% below its median of the two weeks before.
+
+    Finds price cuts that a store did not announce. At least seven of those days must have been
+    observed, and later days never change a finding.
+    """
     return trends.discounts(_daily_prices(spark, data_dir))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices three times above or below a product's usual one, which mostly belong to some other article."""
+    """Prices three times above or below a product's usual one, which mostly belong to some other article.
+
+    A list of matches to check by hand. The usual price is the median of the product's daily prices in
+    that market, of which there must be at least five.
+    """
     return trends.implausible_prices(_daily_prices(spark, data_dir))
 
 
 def fx_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each day's change in euro prices came from the stores, and how much from the exchange rate."""
+    """How much of each day's change in euro prices came from the stores, and how much from the exchange rate.
+
+    Returns a row per country and day, over the products that were also priced the day before.
+    n_repriced counts those whose local price changed.
+    """
     return trends.exchange_effects(_daily_prices(spark, data_dir))
 
 
 def brand_price_trends(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Whether each brand has been raising, cutting or holding its prices over the last 30 days."""
+    """Whether each brand has been raising, cutting or holding its prices over the last 30 days.
+
+    factor_30d is what the brand's median product would cost after 30 days of its present drift, per
+    market; beyond 2% either way it counts as a trend. Products need ten observed days.
+    """
     return trends.brand_trends(_daily_prices(spark, data_dir), as_of)
 
 
 def arbitrage_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps between the main markets that lasted for five observed days or more."""
+    """Gaps between the main markets that lasted for five observed days or more.
+
+    A gap of one day is often a wrong match, while a lasting one can be acted on. Days on which either
+    market has no price are passed over. ongoing marks streaks that have not ended.
+    """
     return trends.gap_streaks(MarketData(spark, data_dir).listings)
 
 
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When, and for how long, each product was unavailable in each market."""
+    """When, and for how long, each product was unavailable in each market.
+
+    Days without an observation neither lengthen nor end a spell. back_date is the first day it was seen
+    in stock again, if it has been.
+    """
     return trends.unavailable_spells(read_input(spark, data_dir, "raw_listings"))
 
 
 def like_for_like_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each market's daily price level, undistorted by which products happened to be listed."""
+    """Each market's daily price level, undistorted by which products happened to be listed.
+
+    Every product is compared only with itself, and the country's first day is 100. A day that shares no
+    product with it, even by way of other days, has no index.
+    """
     return price_index(_daily_prices(spark, data_dir))
 
 
 def current_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's latest rating and composition, with its origin and typical price."""
+    """Each product's latest rating and composition, with its origin and typical price.
+
+    The table that comparisons and models start from. Notes and accords are sorted lower-case lists, and
+    the price is the median of the daily prices per millilitre in all markets.
+    """
     data = MarketData(spark, data_dir)
     profiles = with_brand_origin(products.latest_profiles(data.raw_community), data.origins)
     return products.with_typical_price(profiles, trends.daily_prices(data.listings)).select(*products.PROFILE_COLUMNS)
 
 
 def arabic_designer_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which Arabic brands come closest to designer prices in each scent family."""
+    """Which Arabic brands come closest to designer prices in each scent family.
+
+    Sets each brand's median price and mean rating in a family against those of the family's designer
+    products. Place 1 is the smallest difference in price.
+    """
     return products.designer_gaps(current_products(spark, data_dir))
 
 
 def note_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which scent notes go with loved or polarising products, and at what price."""
+    """Which scent notes go with loved or polarising products, and at what price.
+
+    For composing a launch. Each product with sentiment votes counts once for every note it has.
+    """
     return products.note_statistics(current_products(spark, data_dir))
 
 
 def rating_momentum(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, days: int = HISTORY_DAYS) -> DataFrame:
-    """Which products are drawing new votes, and whether their rating is rising or falling with them."""
+    """Which products are drawing new votes, and whether their rating is rising or falling with them.
+
+    Compares each product's first and last rated day within the `days` up to `as_of`.
+    """
     return audience.vote_momentum(MarketData(spark, data_dir).community, as_of, days)
 
 
 def perfumer_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the products of each perfumer are rated, for choosing whom to commission."""
+    """How the products of each perfumer are rated, for choosing whom to commission.
+
+    Every product counts once, by its latest snapshot, for each perfumer named there.
+    """
     return audience.perfumer_records(MarketData(spark, data_dir).community)
 
 
 def cheaper_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to three products from other brands that smell alike at half the price or less."""
+    """Up to three products from other brands that smell alike at half the price or less.
+
+    Two products smell alike if at least 60% of the notes in either are in both; each needs four notes
+    and a price. The most similar come first, and none is missed.
+    """
     return similarity.cheaper_alternatives(current_products(spark, data_dir))
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that share most of their notes, found without comparing all pairs."""
+    """Pairs of products that share most of their notes, found without comparing all pairs.
+
+    Each pair with at least 60% of its notes in common appears once, whatever the brands and prices.
+    Only the candidates are approximate: they are verified, and the filter loses no true pair.
+    """
     return similarity.similar_pairs(products.latest_profiles(MarketData(spark, data_dir).raw_community))
 
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spellings and renamings that belong to one product."""
+    """The spellings and renamings that belong to one product.
+
+    For reuniting a history that is split over several names. Products are grouped if a chain of like
+    spellings or shared pages connects them, and each is shown with its group's first member.
+    """
     return identity_groups(read_input(spark, data_dir, "raw_community"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quantiles of price per millilitre by market and brand origin, with totals."""
+    """Approximate quantiles of price per millilitre by market and brand origin, with totals.
+
+    One pass in fixed memory. Each answer is a real price whose rank is off by about 0.1% at most. A
+    null country or origin marks a total.
+    """
     data = MarketData(spark, data_dir)
     return sketches.price_quantiles(with_brand_origin(data.listings, data.origins))
 
 
 def approx_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many products had a price in each market per day, trailing week and trailing 30 days."""
+    """About how many products had a price in each market per day, trailing week and trailing 30 days.
+
+    Shows how collection coverage develops. The longer spans are merged from daily sketches, with a
+    typical error below 1%.
+    """
     return sketches.product_counts(MarketData(spark, data_dir).listings)

@@ -11,27 +11,47 @@ from scentlake.sources.store import Store
 
 
 def clean_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Type the raw store listings, price them in euros at each day's rate, and store the checkpoint."""
+    """Type the raw store listings, price them in euros at each day's rate, and store the checkpoint.
+
+    Prices become comparable across markets as price_eur, and across bottle sizes as price_per_ml.
+    Unreadable values are null. A row is dropped only if it has neither price nor store rating.
+    """
     data = MarketData(spark, data_dir)
     return checkpoints.save_clean_listings(Store(spark, out_dir), data.raw_listings, data.rates)
 
 
 def clean_community(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Type the raw community snapshots, drop those without rating and votes, and store the checkpoint."""
+    """Type the raw community snapshots, drop those without rating and votes, and store the checkpoint.
+
+    Displayed numbers such as '15,234' and '10.5k' become integers, and implausible ratings and years
+    become null. Missing lists become empty text.
+    """
     return checkpoints.save_clean_community(Store(spark, out_dir), MarketData(spark, data_dir).raw_community)
 
 
 def merge_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Put the same day's community snapshot beside every cleaned listing, and store the checkpoint."""
+    """Put the same day's community snapshot beside every cleaned listing, and store the checkpoint.
+
+    This is where prices meet ratings. Name and brand must be spelt exactly alike. A listing without a
+    snapshot is kept with nulls, and one with several appears once for each.
+    """
     return Store(spark, out_dir).save(checkpoints.MERGED, MarketData(spark, data_dir).merged)
 
 
 def fx_rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each listing day and currency to the exchange rate that prices it."""
+    """Trace each listing day and currency to the exchange rate that prices it.
+
+    For auditing euro prices. source is 'exact' for the day's own rates, 'earlier' for the last ones
+    before it, and 'fallback' for the built-in ones that apply before the first stored day.
+    """
     return rates_in_use(read_input(spark, data_dir, "raw_listings"), read_input(spark, data_dir, "fx_rates"))
 
 
 def cleaning_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per source and day, the raw rows that are empty, superseded, late, keyless or unconvertible."""
+    """Count, per source and day, the raw rows that are empty, superseded, late, keyless or unconvertible.
+
+    A jump in one of these is often the first sign that a site has changed or a collector is failing. A
+    row can add to several counters.
+    """
     data = MarketData(spark, data_dir)
     return quality_counters(data.raw_listings, data.raw_community, data.rates)

@@ -21,14 +21,22 @@ def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def community_page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each community page is usable and, if so, its rating, votes, launch year, family and gender."""
+    """Whether each community page is usable and, if so, its rating, votes, launch year, family and gender.
+
+    Returns a row for every fetch, with the values as displayed. A block page or stub has usable false
+    and no values.
+    """
     judged = _community_pages(spark, data_dir).withColumn("usable", community.is_usable())
     parsed = community.parse_pages(judged.withColumn("html", F.when(F.col("usable"), F.col("html"))))
     return community.with_basic_fields(parsed).select("fetch_id", "usable", *community.BASIC_FIELDS)
 
 
 def community_page_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentiment, season and time-of-day vote counts on each usable community page."""
+    """The sentiment, season and time-of-day vote counts on each usable community page.
+
+    Returns a row per page and label found. The vote cards are drawn late by the site, so a page may
+    lack either or both.
+    """
     pages = community.with_votes(_usable_pages(spark, data_dir))
     votes = pages.select("fetch_id", F.inline(F.map_entries("label_votes")).alias("label", "n_votes"))
     cards = {label: card for card, (_, labels) in community.VOTE_CARDS.items() for label in labels}
@@ -36,26 +44,46 @@ def community_page_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def community_page_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The note pyramid, main accords and perfumers on each usable community page."""
+    """The note pyramid, main accords and perfumers on each usable community page.
+
+    Each is a comma-separated list in page order. A page that shows no pyramid often names its notes in
+    the description, and they are then taken from there.
+    """
     return community.with_composition(_usable_pages(spark, data_dir)).select("fetch_id", *community.COMPOSITION_FIELDS)
 
 
 def page_currency_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price that the text of a community page mentions, with its surroundings."""
+    """Every price that the text of a community page mentions, with its surroundings.
+
+    For judging whether these pages could serve as a further source of prices. Block pages are searched
+    too.
+    """
     return offers.price_mentions(_community_pages(spark, data_dir))
 
 
 def page_retailer_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links on community pages that lead to shops or offers."""
+    """The links on community pages that lead to shops or offers.
+
+    A link counts if its address or text speaks of buying, a shop, a price or an offer. link_no is its
+    place among all of the page's links.
+    """
     return offers.shop_links(_community_pages(spark, data_dir))
 
 
 def search_page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cards of each store result page, with title, badges, text, star rating and review count."""
+    """The cards of each store result page, with title, badges, text, star rating and review count.
+
+    Returns a row per card, numbered from 0 down the page, with texts as displayed. This is what the
+    matcher gets to see.
+    """
     cards = results.with_reviews(results.with_title(_cards(spark, data_dir)))
     return cards.select("search_id", "card_pos", "title", "badge_texts", "card_text", "rating_text", "review_text")
 
 
 def search_page_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price on each card of the store result pages, and which part of the card it came from."""
+    """The price on each card of the store result pages, and which part of the card it came from.
+
+    A card can show struck-out, per-ounce and other sellers' prices beside the real one. source names
+    the most trusted place that held a price: featured, plain, secondary or any.
+    """
     return results.with_price(_cards(spark, data_dir)).select("search_id", "card_pos", "source", "price_raw")

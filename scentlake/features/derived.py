@@ -17,7 +17,7 @@ from scentlake.sources.scratch import materialised
 LISTED_ORIGINS = ["arabic", "niche"]
 DEFAULT_ORIGIN = "designer"
 
-DERIVED_COLUMNS = [
+ROW_FEATURES = [
     "brand_origin",
     "price_band",
     "sentiment_polarisation",
@@ -25,8 +25,8 @@ DERIVED_COLUMNS = [
     "season_dominant",
     "note_count",
     "years_on_market",
-    "market_gap",
 ]
+DERIVED_COLUMNS = [*ROW_FEATURES, "market_gap"]
 
 
 def with_brand_origin(rows: DataFrame, origins: DataFrame) -> DataFrame:

@@ -50,24 +50,26 @@ def with_value_ids(counts: DataFrame) -> DataFrame:
     return with_preceding(counts, ["feature"], ["value"], F.substring("value", 1, 6), value_id=(F.sum, F.lit(1)))
 
 
-def encode(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add the ids, and the name of the row's 0/1 column in each block. Values outside the vocabulary give null."""
+def _with_ids_of(rows: DataFrame, values: dict[str, Column], vocabulary: DataFrame) -> DataFrame:
+    """Add FEATURE_id for each feature's value; null if the vocabulary lacks it."""
     ids = vocabulary.select("feature", "value", F.col("value_id").cast("int"))
-    values, listed = _categories(rows), few_rows(ids, MAX_INLINE_VALUES)
-    if listed is None:
-        for feature, value in values.items():
-            known = ids.where(F.col("feature") == feature).drop("feature").toDF("_value", f"_{feature}")
+    listed = few_rows(ids, MAX_INLINE_VALUES)
+    for feature, value in values.items():
+        if listed is None:
+            known = ids.where(F.col("feature") == feature).drop("feature").toDF("_value", f"{feature}_id")
             rows = rows.join(known, value == F.col("_value"), "left").drop("_value")
+        else:
+            known = constant({row.value: row.value_id for row in listed if row.feature == feature}, "map<string, int>")
+            rows = rows.withColumn(f"{feature}_id", F.try_element_at(known, value))
+    return rows
 
-    def value_id(feature: str) -> Column:
-        if listed is None:
-            return F.col(f"_{feature}")
-        known = {row.value: row.value_id for row in listed if row.feature == feature}
-        return F.try_element_at(constant(known, "map<string, int>"), values[feature])
 
-    labels = {f"{name}_id": value_id(name) for name in values if name in LABELLED}
-    blocks = {name: F.when(value_id(name).isNotNull(), values[name]) for name in values if name in INDICATOR_BLOCKS}
-    return rows.withColumns(labels | blocks).drop(*(f"_{feature}" for feature in values))
+def encode(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add the ids, and the name of the row's 0/1 column in each block. Values outside the vocabulary give null."""
+    values = _categories(rows)
+    blocks = [block for block in INDICATOR_BLOCKS if block in values]
+    names = {block: F.when(F.col(f"{block}_id").isNotNull(), values[block]) for block in blocks}
+    return _with_ids_of(rows, values, vocabulary).withColumns(names).drop(*(f"{block}_id" for block in blocks))
 
 
 def indicator_names(vocabulary: DataFrame) -> dict[str, str]:

@@ -27,12 +27,20 @@ def _all_derived(data: MarketData, run_date: date) -> DataFrame:
 
 
 def derived_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Brand origin, price band, sentiment indices, main season, note count, age and market gap of each merged row."""
+    """Brand origin, price band, sentiment indices, main season, note count, age and market gap of each merged row.
+
+    These need no fitting. sentiment_polarisation is love minus hate, and crowd_pleaser_index love plus
+    like, both as shares of all sentiment votes. Age is counted to the year of `run_date`.
+    """
     return _all_derived(MarketData(spark, data_dir), run_date).select(*MERGED_KEY, *derived.DERIVED_COLUMNS)
 
 
 def encode_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit and save the vocabularies, write the table of ids and 0/1 columns, and return its compact form."""
+    """Fit and save the vocabularies, write the table of ids and 0/1 columns, and return its compact form.
+
+    Gender and brand origin get ids in sorted order. Scent family and price band get one 0/1 column per
+    value; family_column and band_column name the ones that hold a row's 1.
+    """
     store = Store(spark, out_dir)
     rows = materialised(_row_features(spark, data_dir).select(*MERGED_KEY, *_CATEGORICAL))
     vocabulary = engineering.save_vocabulary(store, rows)
@@ -42,14 +50,22 @@ def encode_categories(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def scale_numbers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Scale rating, price per millilitre and votes to 0..1, and save the ranges used."""
+    """Scale rating, price per millilitre and votes to 0..1, and save the ranges used.
+
+    A missing value takes the column's mean, and a constant column becomes 0. value_score_scaled is the
+    scaled rating over the scaled price.
+    """
     rows = materialised(MarketData(spark, data_dir).merged.select(*MERGED_KEY, *scaling.SCALED))
     ranges = engineering.save_ranges(Store(spark, out_dir), rows)
     return scaling.scale(rows, ranges).select(*MERGED_KEY, *scaling.SCALED_COLUMNS)
 
 
 def variance_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each 0/1 column with its variance, and whether it varies enough to be kept."""
+    """Each 0/1 column with its variance, and whether it varies enough to be kept.
+
+    A category that holds under about 1% of the rows, or nearly all of them, teaches a model little. If
+    that would leave no column at all, every one is kept.
+    """
     judged = selection.with_variance(summarised(encoding.count_categories(_row_features(spark, data_dir))))
     return judged.where(F.col("feature").isin(*encoding.INDICATOR_BLOCKS)).select(
         F.col("value").alias("column_name"), F.col("n_rows").alias("n_ones"), "variance", "kept"
@@ -57,7 +73,11 @@ def variance_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_filter(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The correlation of every pair of numeric features, and whether the later one is redundant."""
+    """The correlation of every pair of numeric features, and whether the later one is redundant.
+
+    Each pair is measured over the rows that have both values. A feature is redundant if its correlation
+    with any earlier one is beyond 0.95 in either direction.
+    """
     unscaled = [name for name in selection.NUMERIC_FEATURES if name in derived.DERIVED_COLUMNS]
     rows = materialised(_all_derived(MarketData(spark, data_dir), run_date).select(*unscaled, *scaling.SCALED))
     return selection.correlations(scaling.scale(rows, scaling.fit_ranges(rows)), selection.NUMERIC_FEATURES)
@@ -66,7 +86,11 @@ def correlation_filter(spark: SparkSession, data_dir: str, run_date: date = RUN_
 def engineer_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Write the pruned, wide feature table and its encoders; return the features in their fixed shape."""
+    """Write the pruned, wide feature table and its encoders; return the features in their fixed shape.
+
+    Derives, encodes and scales all merged rows, then drops near-constant and redundant columns. Which
+    ones go depends on the data, so the returned rows show a dropped feature as null.
+    """
     data, store = MarketData(spark, data_dir), Store(spark, out_dir)
     features = engineering.save_features(store, store.save(MERGED, data.merged), data.origins, run_date.year)
     return with_missing_columns(features, FEATURE_LAYOUT).select(*MERGED_KEY, "brand_origin", *FEATURE_LAYOUT)
@@ -75,7 +99,11 @@ def engineer_features(
 def apply_saved_encoders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, fit_until: date = INITIAL_LOAD_END
 ) -> DataFrame:
-    """Fit and save encoders on the rows up to `fit_until`, then load them and encode all later rows."""
+    """Fit and save encoders on the rows up to `fit_until`, then load them and encode all later rows.
+
+    This is how new rows are prepared for a model that was trained earlier. Categories that were not
+    seen in fitting give null, and scaled values may fall outside 0..1.
+    """
     store = Store(spark, out_dir)
     columns = [*MERGED_KEY, "scrape_date", *_CATEGORICAL, *scaling.SCALED]
     rows = materialised(_row_features(spark, data_dir).select(*columns))

@@ -38,14 +38,22 @@ def _built_history(spark: SparkSession, data_dir: str, out_dir: str | None, sour
 def listing_history_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, increment_from: datetime = INCREMENT_START
 ) -> DataFrame:
-    """Store the early listing batches, merge the later ones into them, and return the history."""
+    """Store the early listing batches, merge the later ones into them, and return the history.
+
+    A collector that is run again saves the same product, country and day a second time. Only the rows
+    of the newest batch with that key are kept, so re-runs correct the history.
+    """
     return _built_history(spark, data_dir, out_dir, "listings", increment_from)
 
 
 def community_history_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, increment_from: datetime = INCREMENT_START
 ) -> DataFrame:
-    """Store the early community batches, merge the later ones into them, and return the history."""
+    """Store the early community batches, merge the later ones into them, and return the history.
+
+    Of each product and day only the newest batch's rows are kept, even if they say less than those they
+    replace. A batch may bring new columns, which are null in older rows.
+    """
     return _built_history(spark, data_dir, out_dir, "community", increment_from)
 
 
@@ -64,14 +72,23 @@ def _append_csv(store: Store, source: str, files: DataFrame) -> DataFrame:
 def listing_files_append(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Append the good records of listing CSV files, old layouts included, to one raw table."""
+    """Append the good records of listing CSV files, old layouts included, to one raw table.
+
+    Each file is read by its own header, and values stay text so that nothing is lost before cleaning.
+    Records with a wrong number of fields, an open quote or no real date go to landed/listings_rejects
+    with the reason.
+    """
     return _append_csv(Store(spark, out_dir), "listings", _files(spark, data_dir, "listings", folder))
 
 
 def community_files_append(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Append the good records of community CSV files, old layouts included, to one raw table."""
+    """Append the good records of community CSV files, old layouts included, to one raw table.
+
+    Collectors gained columns over time; what a file lacks is null in its rows. Bad records go to
+    landed/community_rejects with the reason.
+    """
     return _append_csv(Store(spark, out_dir), "community", _files(spark, data_dir, "community", folder))
 
 
@@ -105,7 +122,11 @@ def archive_history_import(
 def catalogue_import(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Store the valid entries of JSON product lists and set the others aside; returns both, with their problems."""
+    """Store the valid entries of JSON product lists and set the others aside; returns both, with their problems.
+
+    The lists are edited by hand, so a mistake should cost one entry and say what it was: no_name,
+    no_brand, no_url, bad_type, or unreadable for a whole file.
+    """
     store = Store(spark, out_dir)
     entries = summarised(catalogue_entries(_files(spark, data_dir, "catalogue", folder)))
     valid = F.col("problem").isNull()
@@ -136,7 +157,11 @@ def _read_with_warning(documents: DataFrame, id_column: str, content: str) -> Da
 def fx_cache_import(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Flatten overlapping JSON rate caches into one stored table with a row per date and currency."""
+    """Flatten overlapping JSON rate caches into one stored table with a row per date and currency.
+
+    Where files disagree about a date, the one that landed last supplies all of that date's rates. A
+    damaged file is skipped whole, with a warning.
+    """
     caches = _read_with_warning(rates.read_caches(_files(spark, data_dir, "fx_cache", folder)), "file_id", "days")
     return Store(spark, out_dir).save("landed/fx_rates", rates.cached_rates(caches))
 
@@ -146,12 +171,20 @@ def _feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fx_feed_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Euro rates from each readable XML quote document, the dirham's by way of its dollar peg."""
+    """Euro rates from each readable XML quote document, the dirham's by way of its dollar peg.
+
+    Returns euros per unit of USD, GBP, AED and EUR for the first day that each document quotes. A
+    document with any rate that is not a positive number is distrusted and skipped, with a warning.
+    """
     return rates.feed_rates(_feeds(spark, data_dir))
 
 
 def fx_cache_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add newly fetched days to the stored rate cache. A cached day is never changed, as prices rest on it."""
+    """Add newly fetched days to the stored rate cache. A cached day is never changed, as prices rest on it.
+
+    A day takes its rates from the first readable feed fetched on it, in UTC. The cache starts as a copy
+    of the fx_rates table; daily runs and streams in the same store then use it.
+    """
     cache = Store(spark, out_dir).table(rates.RATE_CACHE)
     if not cache.exists():
         cache.overwrite(read_input(spark, data_dir, "fx_rates").withColumn("feed_id", F.lit(None).cast("bigint")))
@@ -160,7 +193,11 @@ def fx_cache_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store and return the catalogue entries that each collection run missed, and store the totals per run."""
+    """Store and return the catalogue entries that each collection run missed, and store the totals per run.
+
+    A run is one source, country and day that saved anything. A product that keeps showing up here has
+    usually been renamed, has moved, or is misspelt in the catalogue.
+    """
     store, catalogue = Store(spark, out_dir), read_input(spark, data_dir, "catalogue")
     seen = coverage.sightings(read_input(spark, data_dir, "raw_listings"), read_input(spark, data_dir, "raw_community"))
     runs = summarised(seen.select(*coverage.RUN).distinct())

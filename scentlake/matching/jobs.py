@@ -24,34 +24,58 @@ def _scored_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_requests(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
-    """The store search terms of every catalogue entry and market; `limit` keeps the first entries for a trial."""
+    """The store search terms of every catalogue entry and market; `limit` keeps the first entries for a trial.
+
+    Returns a row for the USA and one for the UAE, ready for a fetcher to put into a URL. American
+    searches leave the size out, as imitations tend to quote it.
+    """
     return targets.search_terms(targets.first_entries(read_input(spark, data_dir, "catalogue"), limit))
 
 
 def match_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each catalogue entry's normalised brand and name, name tokens, variant and acceptable bottle sizes."""
+    """Each catalogue entry's normalised brand and name, name tokens, variant and acceptable bottle sizes.
+
+    This is what cards are compared with. Entries whose brand or name has no Latin letter or digit
+    cannot be matched and are left out.
+    """
     return targets.prepare_targets(read_input(spark, data_dir, "catalogue"))
 
 
 def card_screening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each result card may be a perfume bottle, or is a toiletry, imitation, bundle or sample."""
+    """Whether each result card may be a perfume bottle, or is a toiletry, imitation, bundle or sample.
+
+    Such articles repeat the perfume's name at a very different price. verdict is ok, no_title,
+    not_product, bundle or sample; the words behind it come from the match_terms table.
+    """
     return screen(_cards(spark, data_dir), _terms(spark, data_dir)).select("card_id", "text_norm", "n_lines", "verdict")
 
 
 def card_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sizes on each result card, judged against those wanted for its entry."""
+    """The sizes on each result card, judged against those wanted for its entry.
+
+    Only title and badges are read, since the rest of a card lists sizes that are not on offer.
+    size_verdict is match within 12%, conflict, unknown if no size is shown, or null if none is wanted.
+    """
     cards = _cards(spark, data_dir).withColumn("sizes", sizes.card_sizes())
     judged = sizes.with_size_verdict(cards.join(match_targets(spark, data_dir), "entry_id"))
     return judged.select("card_id", "entry_id", F.size("sizes").alias("n_sizes"), "closest_ml", "size_verdict")
 
 
 def card_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each result card fits the product that was searched for."""
+    """How well each result card fits the product that was searched for.
+
+    Brand, name, concentration and size earn or lose points. A card that is screened out, lacks the
+    brand or shows too little of the name scores -999. Look here when a wrong card has won.
+    """
     return _scored_cards(spark, data_dir).select("card_id", "entry_id", "overlap", "score")
 
 
 def best_card_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best card of each search, where at least one is convincing."""
+    """The best card of each search, where at least one is convincing.
+
+    Among the first 60 cards that score 2 or more, the highest score wins, then the nearest size, then
+    the place on the page. No price is better than the price of another article.
+    """
     competing, order = scoring.candidates(_scored_cards(spark, data_dir)), [*scoring.best_first(), "card_id"]
     return scoring.winners(competing, order, keep=["card_id", "card_pos", "title", "score"])
 
@@ -62,15 +86,28 @@ def match_threshold_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_wide_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue entry that each card offers, whichever search turned the card up."""
+    """The catalogue entry that each card offers, whichever search turned the card up.
+
+    A search for one product often shows its siblings, whose prices would otherwise be wasted. Entries
+    qualify if their brand and name stand in the title; own_search tells whether the best of them is the
+    one that was searched for.
+    """
     return best_entries(_cards(spark, data_dir), match_targets(spark, data_dir), _terms(spark, data_dir))
 
 
 def first_hit_card_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The card that the older first-hit rules pick for each search."""
+    """The card that the older first-hit rules pick for each search.
+
+    Kept for reproducing early data. Tier 1 is the first of 15 cards whose title fits in brand, line,
+    concentration and size; tier 2 is the first of five that names brand and line anywhere.
+    """
     return first_hits(read_for_parsing(spark, data_dir, "search_cards"), read_input(spark, data_dir, "catalogue"))
 
 
 def card_text_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price that the older text rules read from each card."""
+    """The price that the older text rules read from each card.
+
+    Kept for cards whose markup was not saved. rule runs from 1, the store's own captioned price, to 5,
+    any dollar amount on the card.
+    """
     return text_prices(_cards(spark, data_dir))

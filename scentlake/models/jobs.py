@@ -19,21 +19,33 @@ from scentlake.sources.store import Store
 
 
 def scent_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Divide the products into eight segments of similar scent."""
+    """Divide the products into eight segments of similar scent.
+
+    Clusters products by their main accords and saves the centres. distance tells how typical a product
+    is of its segment; the segments' numbers mean nothing.
+    """
     return segment_products(Store(spark, out_dir), latest_profiles(MarketData(spark, data_dir).raw_community))
 
 
 def launch_price_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, established_by: date = INITIAL_LOAD_END
 ) -> DataFrame:
-    """Predict each product's price per millilitre from those first tracked by `established_by`."""
+    """Predict each product's price per millilitre from those first tracked by `established_by`.
+
+    Suggests what a product of this brand and scent can charge. The model sees no price of a newer
+    product; its error on those is logged beside that of guessing the typical price.
+    """
     return predict_prices(Store(spark, out_dir), current_products(spark, data_dir), established_by)
 
 
 def crowd_pleaser_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, established_by: date = INITIAL_LOAD_END
 ) -> DataFrame:
-    """Predict each product's chance to please the crowd from those first tracked by `established_by`."""
+    """Predict each product's chance to please the crowd from those first tracked by `established_by`.
+
+    It uses only what is known before a launch: brand, family, audience, year, notes and accords. Its
+    quality on the newer products is logged.
+    """
     data = MarketData(spark, data_dir)
     products = with_brand_origin(latest_profiles(data.raw_community), data.origins)
     return predict_appeal(Store(spark, out_dir), products, established_by)
@@ -42,7 +54,11 @@ def crowd_pleaser_model(
 def card_match_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, train_until: date = CARD_TRAINING_END
 ) -> DataFrame:
-    """Predict whether each result card offers the product searched for, from verdicts up to `train_until`."""
+    """Predict whether each result card offers the product searched for, from verdicts up to `train_until`.
+
+    It weighs the evidence behind the hand-set score, and some more, by what the verdicts show. Its
+    quality on later cards is logged beside that of the score.
+    """
     cards = distinct_cards(read_for_parsing(spark, data_dir, "search_cards"))
     targets = prepare_targets(read_input(spark, data_dir, "catalogue"))
     scored = score_own_entries(cards, targets, read_input(spark, data_dir, "match_terms"))

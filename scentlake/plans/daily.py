@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -51,25 +52,22 @@ class DailyRun:
     tables as they are instead, and treats any other source as having no history.
     """
 
-    def __init__(
-        self,
-        store: Store,
-        data_dir: str,
-        run_date: date,
-        raw_inputs: Sequence[str] | None = None,
-        run_id: str | None = None,
-    ):
+    def __init__(self, store: Store, data_dir: str, run_id: str, run_date: date, raw_inputs: Sequence[str] | None):
         self.store, self.spark, self.data_dir = store, store.spark, data_dir
-        self.run_date, self.raw_inputs = run_date, raw_inputs
-        self.run_id = run_id or f"{run_date}-{uuid.uuid4().hex}"
+        self.run_id, self.run_date, self.raw_inputs = run_id, run_date, raw_inputs
         # What this start did about each checkpoint: 'reused' or 'computed'.
         self.actions: dict[str, str] = {}
-        if run_id is None:
-            described = {"run_date": str(run_date), "raw_inputs": raw_inputs, "run_id": self.run_id}
-            (store.root / CURRENT_RUN).write_text(json.dumps(described))
 
     @classmethod
-    def resumed(cls, store: Store, data_dir: str) -> "DailyRun":
+    def started(cls, store: Store, data_dir: str, run_date: date, raw_inputs: Sequence[str] | None = None) -> Self:
+        """A new run, noted in the store as the one to resume."""
+        run_id = f"{run_date}-{uuid.uuid4().hex}"
+        described = {"run_id": run_id, "run_date": str(run_date), "raw_inputs": raw_inputs}
+        (store.root / CURRENT_RUN).write_text(json.dumps(described))
+        return cls(store, data_dir, run_id, run_date, raw_inputs)
+
+    @classmethod
+    def resumed(cls, store: Store, data_dir: str) -> Self:
         """The run that was last started in the store."""
         described = json.loads((store.root / CURRENT_RUN).read_text())
         return cls(store, data_dir, **{**described, "run_date": date.fromisoformat(described["run_date"])})

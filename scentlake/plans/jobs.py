@@ -30,7 +30,12 @@ log = logging.getLogger(__name__)
 def collect_community(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int | None = None
 ) -> DataFrame:
-    """Turn fetched community pages into raw snapshots and save them; `limit` keeps the first entries for a trial."""
+    """Turn fetched community pages into raw snapshots and save them; `limit` keeps the first entries for a trial.
+
+    Returns a row for each catalogue entry and day on which its page could be read, taken from the last
+    good fetch. Block pages and stubs are passed over; quality/community_collection tells per day how
+    many entries that left without a snapshot.
+    """
     store, catalogue = Store(spark, out_dir), first_entries(read_input(spark, data_dir, "catalogue"), limit)
     pages = read_for_parsing(spark, data_dir, "community_pages")
     snapshots = materialised(collection.community_snapshots(catalogue, pages))
@@ -47,7 +52,12 @@ def collect_community(
 def collect_listings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int | None = None
 ) -> DataFrame:
-    """Turn fetched result pages into raw listings and save them; `limit` keeps the first entries for a trial."""
+    """Turn fetched result pages into raw listings and save them; `limit` keeps the first entries for a trial.
+
+    A search turns up many articles, so each page's cards are scored and only a convincing best one
+    supplies the price. Returns a row per entry, country and day. Searches without such a card are
+    listed in quality/unmatched_searches instead of guessed at.
+    """
     store, catalogue = Store(spark, out_dir), first_entries(read_input(spark, data_dir, "catalogue"), limit)
     pages = read_for_parsing(spark, data_dir, "search_pages")
     snapshots = materialised(collection.listing_snapshots(catalogue, pages, read_input(spark, data_dir, "match_terms")))
@@ -67,10 +77,15 @@ def daily_run(
     run_date: date = RUN_DATE,
     refresh: Sequence[str] = SOURCES,
 ) -> DataFrame:
-    """Take new raw batches of the `refresh` sources through every stage; returns the stored rows of each output."""
+    """Take new raw batches of the `refresh` sources through every stage; returns the stored rows of each output.
+
+    This is the job to schedule. It updates the histories, rebuilds the checkpoints from them, loads
+    warehouse and feature store, publishes the analyses and writes the report. It can be run again
+    without doubling anything. It stops if no community snapshot has ever been saved.
+    """
     store = Store(spark, out_dir)
     refresh_histories(store, data_dir, refresh)
-    outcomes = DailyRun(store, data_dir, run_date).finish()
+    outcomes = DailyRun.started(store, data_dir, run_date).finish()
 
     warehouse = Warehouse(store).tables
     outputs = {
@@ -94,8 +109,12 @@ def daily_run(
 def daily_run_community_only(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Run the day from the community table alone, delivering all that needs no price; tells how each analysis fared."""
-    outcomes = DailyRun(Store(spark, out_dir), data_dir, run_date, raw_inputs=["community"]).finish()
+    """Run the day from the community table alone, delivering all that needs no price; tells how each analysis fared.
+
+    For days on which the stores could not be collected at all. Price columns are absent from every
+    checkpoint, and the analyses that need them are reported as skipped.
+    """
+    outcomes = DailyRun.started(Store(spark, out_dir), data_dir, run_date, raw_inputs=["community"]).finish()
 
     def n_products(published: DataFrame | None) -> int | None:
         return None if published is None else published.agg(F.sum("n_products")).first()[0]

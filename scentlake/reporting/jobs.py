@@ -36,7 +36,11 @@ def _summary(spark: SparkSession, report: Report | None) -> DataFrame:
 def daily_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, report_date: date = RUN_DATE
 ) -> DataFrame:
-    """Build the report straight from the raw tables; returns its headline counts and the sections shown."""
+    """Build the report straight from the raw tables; returns its headline counts and the sections shown.
+
+    Writes reports/report_DATE.html, which needs no other file, and the data of each section beside it.
+    Sections without data are left out, and without any rows there is no report.
+    """
     data, store = MarketData(spark, data_dir), Store(spark, out_dir)
     derived = with_row_features(data.merged, data.origins, report_date.year)
     features, price_facts = concurrently(
@@ -46,6 +50,10 @@ def daily_report(
 
 
 def rebuild_report(spark: SparkSession, data_dir: str, out_dir: str, report_date: date = RUN_DATE) -> DataFrame:
-    """Build a report again from whatever earlier runs have left in `out_dir`."""
+    """Build a report again from whatever earlier runs have left in `out_dir`.
+
+    Features come from the feature checkpoint, else from the feature store, else from the merged
+    checkpoint, whichever is the first that can be read and has rows.
+    """
     origins = read_input(spark, data_dir, "brand_origins")
     return _summary(spark, report_from_store(Store(spark, out_dir), origins, report_date))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scentlake.functions.columns import column_named
 from scentlake.operators.keyed import join_null_safe
 from scentlake.sources.files import Location
 from scentlake.sources.scratch import scratch_folder, staged
@@ -90,22 +91,36 @@ class Table:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store the rows in place of those with the same keys, which include the partition column."""
+        """Store the rows in place of those with the same keys, which include the partition column.
+
+        A partition that already holds exactly its incoming rows is not rewritten, so loading a whole
+        history again writes only the days that have changed.
+        """
+        self.ensure_columns(rows.schema)
         if not self.has_files():
             self.overwrite_partitions(rows)
             return
         with staged(rows) as incoming:
-            self.upsert_stored(incoming, keys)
-
-    def upsert_stored(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """`upsert` for rows that come straight from files, and so are cheap to read more than once."""
-        kept = join_null_safe(self.touched_by(rows), rows.select(*keys), keys, "left_anti")
-        self.overwrite_partitions(kept.unionByName(rows, allowMissingColumns=True))
+            complete = self.no_rows().unionByName(incoming, allowMissingColumns=True)
+            arriving = self._fingerprints(complete)
+            stored = self._fingerprints(self.read_partitions(list(arriving)))
+            if changed := [value for value in arriving if arriving[value] != stored.get(value)]:
+                partition = F.col(self.partition_by)
+                new = complete.where(partition.isin(changed) | (partition.isNull() & F.lit(None in changed)))
+                kept = join_null_safe(self.read_partitions(changed), new.select(*keys), keys, "left_anti")
+                self.overwrite_partitions(kept.unionByName(new))
 
     def truncate(self) -> None:
         """Remove all rows and keep the schema."""
         self.overwrite(self.no_rows())
 
+    def _fingerprints(self, rows: DataFrame) -> dict:
+        """A checksum of each partition's rows that does not depend on their order."""
+        columns = [column_named(name) for name in rows.columns]
+        # A hash skips nulls, so it must be told where they are.
+        row_hash = F.xxhash64(*columns, *(column.isNull() for column in columns))
+        return dict(rows.groupBy(self.partition_by).agg(F.sum(row_hash.cast("decimal(20, 0)"))).collect())
+
     def _scan(self, *folders: Location) -> DataFrame:
         schema = self.schema()
         reader = self.spark.read.schema(schema).option("basePath", self.folder.uri)

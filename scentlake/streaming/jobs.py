@@ -14,27 +14,47 @@ STREAMS = {kind.name: kind for kind in (ListingUpserts, SnapshotMerge, PriceTren
 
 
 def stream_listing_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the cleaned, euro-priced listings current, with re-runs replacing earlier rows."""
+    """Keep the cleaned, euro-priced listings current, with re-runs replacing earlier rows.
+
+    The result is what cleaning the upserted history would give, in whatever order and pieces the
+    batches arrive. A re-run that found nothing removes the earlier price.
+    """
     return ListingUpserts(Store(spark, out_dir), data_dir).replay()
 
 
 def stream_merge_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Join listings and community snapshots as they arrive, setting aside those over three days late."""
+    """Join listings and community snapshots as they arrive, setting aside those over three days late.
+
+    Either side may come first. A listing shows at once, and its row without a partner is replaced when
+    one arrives. Rows set aside are kept in the stream's too_late table.
+    """
     return SnapshotMerge(Store(spark, out_dir), data_dir).replay()
 
 
 def stream_price_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep daily price statistics per market and brand origin current, ignoring doubled deliveries."""
+    """Keep daily price statistics per market and brand origin current, ignoring doubled deliveries.
+
+    Gives the count, mean, lowest and highest price per millilitre. A late row counts under the day that
+    it describes.
+    """
     return PriceTrend(Store(spark, out_dir), data_dir).replay()
 
 
 def stream_arbitrage_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Raise an alert when both markets report a product's day with a large gap, and withdraw it if corrected."""
+    """Raise an alert when both markets report a product's day with a large gap, and withdraw it if corrected.
+
+    An alert stands while the day's last saved prices in the USA and the UAE are 25% or more apart.
+    Returns the alerts that stand.
+    """
     return ArbitrageAlerts(Store(spark, out_dir), data_dir).replay()
 
 
 def stream_price_watch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Raise an alert when a product is offered at least 10% below its lowest price so far in a market."""
+    """Raise an alert when a product is offered at least 10% below its lowest price so far in a market.
+
+    Rows are taken in the order of saving. One that describes an earlier day than the product has
+    already reported is stale and ignored. Alerts are written once and never withdrawn.
+    """
     return PriceWatch(Store(spark, out_dir), data_dir).replay()
 
 

@@ -48,7 +48,9 @@ class PriceTrend(TableStream):
         )
 
     def apply(self, portion: DataFrame, batch_id: int) -> None:
-        self.table("trend").upsert_stored(portion, self._GROUP)
+        trend = self.table("trend")
+        unchanged = trend.touched_by(portion).join(portion, self._GROUP, "left_anti")
+        trend.overwrite_partitions(unchanged.unionByName(portion))
 
     def read(self) -> DataFrame:
         return self.table("trend").read()

@@ -25,10 +25,8 @@ from scentlake.warehouse.star import Warehouse
 RUN_DATES = (INITIAL_LOAD_END, RUN_DATE, RUN_DATE)
 
 _DIMENSION_COLUMNS = ["row_id", "scrape_date", *PRODUCT, "category", "gender", "year", "page_url"]
-_FEATURE_INPUTS = [
-    *[*MERGED_KEY, *LISTING_KEY, "price_eur", "price_per_ml", "rating", "votes", "year", "gender", "family"],
-    *["brand_origin", "price_band", "sentiment_polarisation", "crowd_pleaser_index", "season_dominant", "note_count"],
-]
+_MEASURED_COLUMNS = ["price_eur", "price_per_ml", "rating", "votes", "year", "gender", "family"]
+_FEATURE_INPUTS = [*MERGED_KEY, *LISTING_KEY, *_MEASURED_COLUMNS, *derived.ROW_FEATURES]
 
 
 def _until(rows: DataFrame, day: date) -> DataFrame:
@@ -42,7 +40,11 @@ def _parsed_once(spark: SparkSession, *tables: DataFrame) -> list[DataFrame]:
 def brand_dimension_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, initial_until: date = INITIAL_LOAD_END
 ) -> DataFrame:
-    """Keep the brand table, in which the first category seen wins and an id never changes."""
+    """Keep the brand table, in which the first category seen wins and an id never changes.
+
+    Brands come from the community snapshots. One that has never been given a category is not stored
+    until it gets one.
+    """
     community, warehouse = MarketData(spark, data_dir).community, Warehouse(Store(spark, out_dir)).migrate()
     for rows in (_until(community, initial_until), community):
         warehouse.load_brands(rows)
@@ -52,7 +54,10 @@ def brand_dimension_load(
 def product_dimension_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, initial_until: date = INITIAL_LOAD_END
 ) -> DataFrame:
-    """Keep the product table, in which each product has a stable id and refers to a stored brand."""
+    """Keep the product table, in which each product has a stable id and refers to a stored brand.
+
+    A product is described by its earliest community snapshot. Later loads only add products.
+    """
     community = materialised(MarketData(spark, data_dir).community.select(*_DIMENSION_COLUMNS))
     warehouse = Warehouse(Store(spark, out_dir)).migrate()
     for rows in (_until(community, initial_until), community):
@@ -63,7 +68,11 @@ def product_dimension_load(
 def community_fact_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, initial_until: date = INITIAL_LOAD_END
 ) -> DataFrame:
-    """Keep one row of ratings, composition and vote counts per product and day."""
+    """Keep one row of ratings, composition and vote counts per product and day.
+
+    The day's last saved snapshot counts. Snapshots of products that are not stored are skipped with a
+    warning. Returns the facts with their product's name and brand.
+    """
     community = materialised(MarketData(spark, data_dir).community)
     warehouse = Warehouse(Store(spark, out_dir))
     for rows in (_until(community, initial_until), community):
@@ -75,7 +84,11 @@ def community_fact_load(
 def price_fact_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, initial_until: date = INITIAL_LOAD_END
 ) -> DataFrame:
-    """Keep one price per product, day and market."""
+    """Keep one price per product, day and market.
+
+    The day's last saved listing counts, provided it names a country and a currency and its product is
+    stored. Returns the facts with their product's name and brand.
+    """
     data, warehouse = MarketData(spark, data_dir), Warehouse(Store(spark, out_dir)).migrate()
     community, listings = _parsed_once(spark, data.community.select(*_DIMENSION_COLUMNS), data.listings)
     for day in (initial_until, date.max):
@@ -86,7 +99,11 @@ def price_fact_load(
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load all four tables, and report their sizes and the fact rows that found no product."""
+    """Load all four tables, and report their sizes and the fact rows that found no product.
+
+    Brands come first, then products, then facts, so that nothing ever points to a missing row. A high
+    n_unresolved means that the two sources spell products differently.
+    """
     data, warehouse = MarketData(spark, data_dir), Warehouse(Store(spark, out_dir))
     orphans = warehouse.load(data.community, data.listings)
     lines = [(name, size, orphans.get(name, 0)) for name, size in warehouse.sizes().items()]
@@ -96,7 +113,11 @@ def warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def warehouse_reset(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, initial_until: date = INITIAL_LOAD_END
 ) -> DataFrame:
-    """Do the initial load, empty the tables, rebuild them from all rows, and report the sizes at each step."""
+    """Do the initial load, empty the tables, rebuild them from all rows, and report the sizes at each step.
+
+    Loads never delete, so this is the way to get rid of rows after the cleaning rules have changed. Ids
+    come out the same, and no other table in the store is touched.
+    """
     data, warehouse = MarketData(spark, data_dir), Warehouse(Store(spark, out_dir))
     community, listings = _parsed_once(spark, data.community, data.listings)
     warehouse.load(_until(community, initial_until), _until(listings, initial_until))
@@ -132,12 +153,21 @@ def _backfilled_store(spark: SparkSession, data_dir: str, out_dir: str | None, d
 def feature_store_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_dates: Sequence[date] = RUN_DATES
 ) -> DataFrame:
-    """Store each product's latest features under each run date; a re-run of a date replaces its rows."""
+    """Store each product's latest features under each run date; a re-run of a date replaces its rows.
+
+    Each date is fitted on only the rows observed by then, so the store shows what was known at the
+    time. Spellings that differ in case or outer white space count as one product, and products that the
+    warehouse lacks are stored without an id.
+    """
     return _backfilled_store(spark, data_dir, out_dir, run_dates).table.read().select(*FIXED_COLUMNS)
 
 
 def feature_store_widen(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_dates: Sequence[date] = RUN_DATES
 ) -> DataFrame:
-    """Load the feature store and show how each run date fills the 0/1 columns it has gained."""
+    """Load the feature store and show how each run date fills the 0/1 columns it has gained.
+
+    Columns are added as new families and bands appear, and are never removed. Null means that the load
+    of that date did not have the column, which is not the same as 0.
+    """
     return _backfilled_store(spark, data_dir, out_dir, run_dates).indicator_counts()

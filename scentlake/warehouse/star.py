@@ -77,7 +77,7 @@ class Warehouse:
         return dict(zip(loads, concurrently(self.spark, *loads.values())))
 
     def truncate(self) -> None:
-        """Empty the four tables, referring ones first, so that no reference ever dangles."""
+        """Empty the four tables, referring ones first, so that no row ever points to a missing one."""
         for table in reversed(self.migrate().tables.values()):
             table.truncate()
 

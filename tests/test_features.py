@@ -4,12 +4,32 @@ import pytest
 
 from scentlake.features import encoding, engineering, jobs, scaling, selection
 from scentlake.features.engineering import Encoders
-from tests.support import frame, rows_of, values
+from scentlake.schemas import VOTE_COLUMNS
+from tests.support import frame, listing, rows_of, snapshot, values, write_inputs
 
 CATEGORIES = dict.fromkeys(["gender", "brand_origin", "family", "price_band"], "string")
 NUMBERS = {"rating": "double", "price_per_ml": "double", "votes": "bigint"}
 
 
+def test_derived_features_of_two_products(spark, tmp_path):
+    def votes(*counts):
+        return {f"{column}_raw": str(count) for column, count in zip(VOTE_COLUMNS.values(), counts)}
+
+    fresh = {"year_raw": "2015", "top_notes_raw": "bergamot, pepper", "base_notes_raw": "cedar, Pepper"}
+    community = [
+        snapshot(1, **fresh, **votes(500, 300, 100, 50, 50, 40, 80, 60, 30)),
+        snapshot(2, brand="Al Sahra", year_raw="2020", **votes(200, 400, 150, 80, 170, 10, 15, 70, 90)),
+    ]
+    prices = [("Norte", "USA", "120"), ("Al Sahra", "UAE", "20"), ("Norte", "UAE", "80"), ("Al Sahra", "USA", "35")]
+    listings = [listing(n, brand=brand, country=where, price_raw=at) for n, (brand, where, at) in enumerate(prices)]
+    origins = [("al sahra", "arabic")]
+    data_dir = write_inputs(tmp_path, raw_listings=listings, raw_community=community, brand_origins=origins)
+    assert sorted(jobs.derived_features(spark, data_dir).collect())[:2] == [
+        (0, 1, "designer", "premium", 0.45, 0.8, "summer", 3, 11, 0.5),
+        (1, 2, "arabic", "budget", 0.03, 0.6, "winter", 0, 6, 0.75),
+    ]
+
+
 @pytest.mark.parametrize("inline_limit", [encoding.MAX_INLINE_VALUES, 0])
 def test_saved_encoders_apply_to_unseen_rows_without_refitting(spark, store, monkeypatch, inline_limit):
     monkeypatch.setattr(encoding, "MAX_INLINE_VALUES", inline_limit)

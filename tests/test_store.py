@@ -29,6 +29,15 @@ def test_upsert_replaces_keys_and_rewrites_only_the_days_it_touches(spark, store
     assert len(table.read_partitions([day(1), day(9)]).inputFiles()) == len(untouched)
 
 
+def test_loading_everything_again_rewrites_only_what_has_changed(spark, store):
+    table, layout = store.table("prices", "scrape_date"), {**PRICES, "list_price": "double"}
+    table.upsert(frame(spark, layout, [("a", day(1), 1, None), ("a", day(2), 5, None)]), KEY)
+    untouched = files_of(table, day(1))
+    table.upsert(frame(spark, layout, [("a", day(1), 1, None), ("a", day(2), None, 5)]), KEY)
+    assert values(table.read(), "price", "list_price") == [(None, 5), (1, None)]
+    assert files_of(table, day(1)) == untouched
+
+
 def test_new_columns_are_null_in_older_rows(spark, store):
     table = store.table("prices")
     table.append(frame(spark, PRICES, [("old", day(1), 1)]))
