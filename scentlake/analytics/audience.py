@@ -9,6 +9,7 @@ from scentlake.functions import sentiment
 from scentlake.functions.text import list_items
 from scentlake.operators.keyed import first_per_key, last_per_key
 from scentlake.operators.rows import where_known
+from scentlake.operators.weights import WEIGHT, weighted_count, with_weights
 from scentlake.schemas import MERGED_KEY, PRODUCT
 from scentlake.sources.scratch import summarised
 
@@ -24,9 +25,9 @@ def _earliest_per_product(rows: DataFrame, *values: str) -> DataFrame:
 def sentiment_buckets(features: DataFrame, examples: int = 5) -> DataFrame:
     """Snapshots sorted into buckets by polarisation, with their distinct names counted and the first few shown."""
     score = F.col("sentiment_polarisation")
-    scored = where_known(features.select("name", score), "sentiment_polarisation")
+    scored = where_known(with_weights(features), "sentiment_polarisation")
     names = scored.groupBy(sentiment.bucket_by_polarisation(score).alias("bucket"), "name").agg(
-        F.sum(score).alias("total"), F.count("*").alias("n_rows")
+        F.sum(score * F.col(WEIGHT)).alias("total"), weighted_count().alias("n_rows")
     )
     shard = Window.partitionBy("bucket", F.pmod(F.hash("name"), _NAME_SHARDS)).orderBy(F.asc_nulls_last("name"))
     shortlisted = names.withColumn("example", F.when(F.row_number().over(shard) <= examples, F.col("name")))

@@ -9,7 +9,7 @@ from scentlake.analytics.identity import identity_groups
 from scentlake.analytics.price_index import price_index
 from scentlake.cleaning.market_data import MarketData
 from scentlake.defaults import HISTORY_DAYS, RUN_DATE
-from scentlake.features.derived import first_market_prices, with_brand_origin, with_row_features
+from scentlake.features.derived import first_market_prices, weighted_features, with_brand_origin
 from scentlake.functions.market import ARBITRAGE_THRESHOLD_PCT
 from scentlake.sources.inputs import read_input
 from scentlake.sources.scratch import materialised
@@ -17,9 +17,8 @@ from scentlake.sources.store import Store
 from scentlake.warehouse.recent import recent_price_facts
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = MarketData(spark, data_dir)
-    return with_row_features(data.merged, data.origins, RUN_DATE.year)
+def _features(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return weighted_features(MarketData(spark, data_dir), columns)
 
 
 def _daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def positioning_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     Means and exact medians are taken over all merged rows that have both values, so a product weighs as
     much as it was listed. The dearest origin comes first.
     """
-    return pricing.positioning(_features(spark, data_dir))
+    return pricing.positioning(_features(spark, data_dir, "price_per_ml", "rating"))
 
 
 def market_arbitrage(
@@ -52,7 +51,7 @@ def value_leaderboard(spark: SparkSession, data_dir: str, places: int = pricing.
     A row's value is its rating divided by its price per millilitre, and a product's is the mean over
     its rows. Origins are ranked apart, as the cheapest would otherwise take every place.
     """
-    return pricing.leaderboard(_features(spark, data_dir), places)
+    return pricing.leaderboard(_features(spark, data_dir, "price_per_ml", "rating"), places)
 
 
 def sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ def sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Each snapshot is placed by its polarisation score, from 0.5 and from 0.2, so a product whose
     reception has shifted can appear in two buckets.
     """
-    return audience.sentiment_buckets(_features(spark, data_dir))
+    return audience.sentiment_buckets(_features(spark, data_dir, "sentiment_polarisation"))
 
 
 def run_analyses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,8 +69,8 @@ def run_analyses(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     They go to analyses/analysis_NAME, with averages rounded to three decimals. One that fails or has no
     rows leaves its last output in place and does not hold back the others.
     """
-    needed = dict.fromkeys(name for analysis in publishing.ANALYSES for name in analysis.needs)
-    features = materialised(_features(spark, data_dir).select(*needed))
+    needed = {name for analysis in publishing.ANALYSES for name in analysis.needs}
+    features = materialised(_features(spark, data_dir, *needed))
     return publishing.summary(spark, publishing.publish(Store(spark, out_dir), features))
 
 
@@ -105,7 +104,7 @@ def product_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The data of the report's value chart. top_three marks the best values across all origins.
     """
-    return pricing.value_profile(_features(spark, data_dir))
+    return pricing.value_profile(_features(spark, data_dir, "price_per_ml", "rating"))
 
 
 def sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +113,7 @@ def sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     A product goes by its earliest snapshot with sentiment votes: it pleases the crowd if 70% or more
     love or like it, and polarises at 40% or less.
     """
-    return audience.sentiment_shares(_features(spark, data_dir))
+    return audience.sentiment_shares(_features(spark, data_dir, "sentiment_polarisation", "crowd_pleaser_index"))
 
 
 def family_composition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +122,7 @@ def family_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     Each product counts once, under the first family given for it. All further families are summed up in
     a ninth row, Other.
     """
-    return audience.family_shares(MarketData(spark, data_dir).merged)
+    return audience.family_shares(_features(spark, data_dir, "family"))
 
 
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +131,7 @@ def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     Quartiles are exact. Whiskers end at the last prices within one and a half interquartile ranges of
     the box, and prices beyond them are counted as outliers.
     """
-    return pricing.box_statistics(_features(spark, data_dir))
+    return pricing.box_statistics(_features(spark, data_dir, "price_per_ml"))
 
 
 def daily_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from scentlake.functions import market
 from scentlake.functions.numbers import TOLERANCE, rounded
 from scentlake.operators.quantiles import histogram, histogram_quantiles
 from scentlake.operators.rows import evaluated_once, where_known
+from scentlake.operators.weights import weighted_count, weighted_mean, with_weights
 from scentlake.schemas import PRODUCT
 from scentlake.sources.scratch import materialised, summarised
 
@@ -23,10 +24,11 @@ LEADERBOARD_PLACES = 10
 def positioning(features: DataFrame) -> DataFrame:
     """Mean and exact median of price per millilitre and rating for each brand origin, dearest first."""
     measures = ["price_per_ml", "rating"]
-    rated = where_known(features.select("brand_origin", "name", *measures), *measures)
+    rated = where_known(with_weights(features), *measures)
     # One pass counts the rows of each name, of each price and of each rating.
     counted_apart = [["brand_origin", column] for column in ("name", *measures)]
-    counted = summarised(rated.groupingSets(counted_apart, *rated.columns).agg(F.count("*").alias("n")))
+    groups = rated.groupingSets(counted_apart, "brand_origin", "name", *measures)
+    counted = summarised(groups.agg(weighted_count().alias("n")))
 
     counts = counted.unpivot(["brand_origin", "n"], measures, "measure", "value").dropna(subset="value")
     centres = histogram_quantiles(counts, ["brand_origin", "measure"], median=0.5)
@@ -79,11 +81,11 @@ def parity_pairs(first_prices: DataFrame) -> DataFrame:
 
 def _mean_values(features: DataFrame, score: Column) -> DataFrame:
     """Per product, the means of rating, price and score: a mean of ratios, so that cheap days weigh in fully."""
-    named = features.select(*PRODUCT, "brand_origin", "rating", "price_per_ml").dropna(subset=[*PRODUCT, "rating"])
-    priced = evaluated_once(named, "price_per_ml").where(F.col("price_per_ml") > 0)
-    return priced.groupBy(*PRODUCT, "brand_origin").agg(
-        F.avg("rating").alias("rating"), F.avg("price_per_ml").alias("price_per_ml"), F.avg(score).alias("value_score")
-    )
+    rated = with_weights(features).dropna(subset=[*PRODUCT, "rating"])
+    priced = evaluated_once(rated, "price_per_ml").where(F.col("price_per_ml") > 0)
+    averaged = {"rating": F.col("rating"), "price_per_ml": F.col("price_per_ml"), "value_score": score}
+    means = [weighted_mean(value).alias(name) for name, value in averaged.items()]
+    return priced.groupBy(*PRODUCT, "brand_origin").agg(*means)
 
 
 def leaderboard(features: DataFrame, places: int = LEADERBOARD_PLACES) -> DataFrame:

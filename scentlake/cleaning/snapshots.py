@@ -1,6 +1,6 @@
 """Parsing and merging the two kinds of daily snapshot. Parsing is row by row and shuffles nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,10 @@ from scentlake.functions.market import UNKNOWN
 from scentlake.functions.numbers import finite, rounded
 from scentlake.functions.text import folded, or_empty, trimmed
 from scentlake.operators.rows import evaluated_once
-from scentlake.operators.skew import salted_join
+from scentlake.operators.skew import has_hot_keys, salted_join
+from scentlake.operators.weights import WEIGHT, with_weights
 from scentlake.schemas import (
+    COMMUNITY_KEY,
     MERGED_KEY,
     NOTE_COLUMNS,
     PRODUCT,
@@ -25,6 +27,7 @@ from scentlake.schemas import (
     VOTE_COLUMNS,
     with_missing_columns,
 )
+from scentlake.sources.scratch import materialised
 
 SHARED_COLUMNS = ["scrape_date", *PRODUCT, "category"]
 LISTING_VALUES = [
@@ -126,9 +129,33 @@ def merged_snapshots(listings: DataFrame, community: DataFrame) -> DataFrame:
     joined = salted_join(
         listings.withColumnRenamed("row_id", "listing_row_id"),
         community.withColumnsRenamed({"row_id": "community_row_id", "category": "community_category"}),
-        ["scrape_date", *PRODUCT],
+        COMMUNITY_KEY,
         "left",
         salt_by=["community_row_id"],
     )
     categorised = joined.withColumn("category", F.coalesce("category", "community_category"))
     return categorised.select(*MERGED_KEY, *SHARED_COLUMNS, *LISTING_VALUES, *COMMUNITY_VALUES)
+
+
+def weighted_snapshots(listings: DataFrame, community: DataFrame, columns: Collection[str]) -> DataFrame:
+    """The keys and the named columns of the merged snapshots, as weighted rows for aggregates.
+
+    A product with very many rows in both sources has as many merged rows as pairs of them. If there
+    is one, each side's equal rows are first folded into one, which keeps their lowest row id.
+    """
+
+    def side(rows: DataFrame, row_id: str) -> DataFrame:
+        own = [name for name in rows.columns if name in columns and name not in SHARED_COLUMNS]
+        return rows.select(F.col("row_id").alias(row_id), *COMMUNITY_KEY, *own)
+
+    def counted(rows: DataFrame, count: str) -> DataFrame:
+        row_id, *values = rows.columns
+        return rows.groupBy(*values).agg(F.min(row_id).alias(row_id), F.count("*").alias(count))
+
+    left, right = side(listings, "listing_row_id"), side(community, "community_row_id")
+    if not has_hot_keys(community, COMMUNITY_KEY):
+        return with_weights(left.join(right, COMMUNITY_KEY, "left"))
+    left, right = counted(left, "_listings"), materialised(counted(right, "_snapshots"))
+    joined = salted_join(left, right, COMMUNITY_KEY, "left", salt_by=["community_row_id"])
+    pairs = F.col("_listings") * F.coalesce("_snapshots", F.lit(1))
+    return joined.withColumn(WEIGHT, pairs).drop("_listings", "_snapshots")

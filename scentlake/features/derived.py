@@ -1,10 +1,13 @@
 """Features that need no fitting: brand origin, price band, sentiment indices and the gap between markets."""
 
+from collections.abc import Collection
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scentlake.cleaning.market_data import MarketData
+from scentlake.cleaning.snapshots import weighted_snapshots
 from scentlake.defaults import MARKET_CURRENCIES
 from scentlake.functions import sentiment
 from scentlake.functions.market import UNKNOWN, price_band
@@ -62,10 +65,18 @@ def with_age(rows: DataFrame, year: int) -> DataFrame:
 
 def with_row_features(rows: DataFrame, origins: DataFrame, year: int) -> DataFrame:
     """Add the features that depend on nothing but the row. Rows without prices get no price band."""
-    features = _timeless_features("price_per_ml" in rows.columns)
+    features = _timeless_features(has_prices="price_per_ml" in rows.columns)
     return with_age(with_brand_origin(rows, origins).withColumns(features), year)
 
 
+def weighted_features(data: MarketData, columns: Collection[str]) -> DataFrame:
+    """`weighted_snapshots` with brand_origin; `columns` may also name the price band and the sentiment indices."""
+    features = _timeless_features(has_prices=True)
+    listings = data.listings.withColumn("price_band", features["price_band"])
+    community = data.community.withColumns(sentiment_columns())
+    return with_brand_origin(weighted_snapshots(listings, community, columns), data.origins)
+
+
 def first_market_prices(listings: DataFrame, *traits: str, latest: bool = False) -> DataFrame:
     """price_eur_usa and price_eur_uae of every product priced in both markets, each the earliest seen there.
 

@@ -13,6 +13,7 @@ from scentlake.functions.market import UNKNOWN
 from scentlake.functions.text import empty_as_null
 from scentlake.operators.running import with_preceding
 from scentlake.operators.sizing import few_rows
+from scentlake.operators.weights import WEIGHT, weighted_count, with_weights
 
 log = logging.getLogger(__name__)
 
@@ -40,9 +41,9 @@ def _categories(rows: DataFrame) -> dict[str, Column]:
 def count_categories(rows: DataFrame) -> DataFrame:
     """feature, value and n_rows for all categorical features, from a single pass."""
     values = _categories(rows)
-    named = rows.select(*(value.alias(name) for name, value in values.items()))
-    long = named.unpivot([], list(values), "feature", "value")
-    return long.groupBy("feature", "value").agg(F.count("*").alias("n_rows"))
+    named = with_weights(rows).select(WEIGHT, *(value.alias(name) for name, value in values.items()))
+    long = named.unpivot(WEIGHT, list(values), "feature", "value")
+    return long.groupBy("feature", "value").agg(weighted_count().alias("n_rows"))
 
 
 def with_value_ids(counts: DataFrame) -> DataFrame:

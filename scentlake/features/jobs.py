@@ -66,7 +66,8 @@ def variance_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     A category that holds under about 1% of the rows, or nearly all of them, teaches a model little. If
     that would leave no column at all, every one is kept.
     """
-    judged = selection.with_variance(summarised(encoding.count_categories(_row_features(spark, data_dir))))
+    rows = derived.weighted_features(MarketData(spark, data_dir), ["family", "price_band"]).drop("brand_origin")
+    judged = selection.with_variance(summarised(encoding.count_categories(rows)))
     return judged.where(F.col("feature").isin(*encoding.INDICATOR_BLOCKS)).select(
         F.col("value").alias("column_name"), F.col("n_rows").alias("n_ones"), "variance", "kept"
     )

@@ -21,6 +21,9 @@ from scentlake.sources.store import Store
 MAX_TRAITS = 1 << 20
 EXAMPLES_PER_TASK = 100_000
 
+# With this few traits a regression is solved from its normal equations, in one pass instead of a hundred.
+MAX_TRAITS_FOR_ONE_PASS = 1_000
+
 # Distributed sums differ in their last digits from run to run, so predictions are given to this many decimals.
 PREDICTION_DECIMALS = 8
 
@@ -41,9 +44,11 @@ def _fit(examples: DataFrame, learner: Estimator, penalty: float) -> PipelineMod
     prior = examples.sparkSession.range(2, numPartitions=1).select(F.lit(["prior"]), F.col("id") * 1.0, F.lit(1e-3))
     # Every iteration is a job, so tasks are sized by the data. A fixed layout also makes the sums repeatable.
     laid_out = weighted.union(prior).repartition(1 + n_distinct // EXAMPLES_PER_TASK, "traits")
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", binary=True, vocabSize=MAX_TRAITS)
-    learner.setRegParam(penalty / (n_examples or 1))
-    return Pipeline(stages=[encoder, learner]).fit(checkpointed(laid_out.sortWithinPartitions("traits", "target")))
+    training = checkpointed(laid_out.sortWithinPartitions("traits", "target"))
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", binary=True, vocabSize=MAX_TRAITS).fit(training)
+    if isinstance(learner, LinearRegression) and len(encoder.vocabulary) <= MAX_TRAITS_FOR_ONE_PASS:
+        learner.setSolver("normal")
+    return Pipeline(stages=[encoder, learner.setRegParam(penalty / (n_examples or 1))]).fit(training)
 
 
 def fit_regression(examples: DataFrame, penalty: float) -> PipelineModel:

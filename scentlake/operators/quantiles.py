@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scentlake.operators.running import with_preceding
+from scentlake.operators.weights import weighted_count, with_weights
 
 # Values are ranked in stretches about 1% wide. The offset exceeds every exponent of a double,
 # which keeps the stretches of negative values, zero and positive values apart.
@@ -21,7 +22,7 @@ def magnitude(value: Column) -> Column:
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """How often each non-null value occurs in each group: the keys, value and n."""
-    counts = rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count(value).alias("n"))
+    counts = with_weights(rows).groupBy(*keys, F.col(value).alias("value")).agg(weighted_count(value).alias("n"))
     return counts.where(F.col("n") > 0)
 
 

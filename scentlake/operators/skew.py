@@ -23,6 +23,11 @@ def _hot_keys(rows: DataFrame, keys: list[str], rows_per_tile: int) -> pa.Table:
     return sizes.where(F.col("_tiles") > 1).orderBy(F.desc("_tiles")).limit(MAX_HOT_KEYS).toArrow()
 
 
+def has_hot_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether `salted_join` would have any key of these rows to spread."""
+    return not fits_broadcast(rows) and _hot_keys(rows, list(keys), ROWS_PER_TILE).num_rows > 0
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scentlake.cleaning.market_data import MarketData
 from scentlake.defaults import RUN_DATE
-from scentlake.features.derived import with_row_features
+from scentlake.features.derived import weighted_features
 from scentlake.operators.concurrency import concurrently
-from scentlake.reporting.feature_sources import reported_columns
+from scentlake.reporting.feature_sources import REPORTED_COLUMNS
 from scentlake.reporting.page import parity_axis_max
 from scentlake.reporting.report import Report, build_report, report_from_store
 from scentlake.sources.inputs import read_input
@@ -42,9 +42,10 @@ def daily_report(
     Sections without data are left out, and without any rows there is no report.
     """
     data, store = MarketData(spark, data_dir), Store(spark, out_dir)
-    derived = with_row_features(data.merged, data.origins, report_date.year)
     features, price_facts = concurrently(
-        spark, lambda: materialised(reported_columns(derived)), lambda: recent_price_facts(store, data, report_date)
+        spark,
+        lambda: materialised(weighted_features(data, REPORTED_COLUMNS)),
+        lambda: recent_price_facts(store, data, report_date),
     )
     return _summary(spark, build_report(store, features, price_facts, report_date))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scentlake.analytics import audience, pricing
 from scentlake.features.derived import first_market_prices
 from scentlake.operators.concurrency import concurrently
+from scentlake.operators.weights import weighted_count, with_weights
 from scentlake.reporting import page
 from scentlake.reporting.feature_sources import best_feature_source
 from scentlake.schemas import PRODUCT
@@ -47,8 +48,8 @@ class Report:
 
 
 def _headline(features: DataFrame) -> tuple[int, int, int]:
-    counts = [F.count(name) if name in features.columns else F.lit(0) for name in ("price_eur", "rating")]
-    return tuple(features.agg(F.count_distinct(F.struct(*PRODUCT)), *counts).first())
+    counts = [weighted_count(name) if name in features.columns else F.lit(0) for name in ("price_eur", "rating")]
+    return tuple(with_weights(features).agg(F.count_distinct(F.struct(*PRODUCT)), *counts).first())
 
 
 def _price_trend(price_facts: DataFrame, report_date: date) -> DataFrame:

@@ -113,14 +113,16 @@ def warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def warehouse_reset(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, initial_until: date = INITIAL_LOAD_END
 ) -> DataFrame:
-    """Do the initial load, empty the tables, rebuild them from all rows, and report the sizes at each step.
+    """Empty the tables, rebuild them from all rows, and report their sizes before, between and after.
 
     Loads never delete, so this is the way to get rid of rows after the cleaning rules have changed. Ids
-    come out the same, and no other table in the store is touched.
+    come out the same, and no other table in the store is touched. A store that has no warehouse
+    yet gets its initial load first.
     """
     data, warehouse = MarketData(spark, data_dir), Warehouse(Store(spark, out_dir))
     community, listings = _parsed_once(spark, data.community, data.listings)
-    warehouse.load(_until(community, initial_until), _until(listings, initial_until))
+    if not warehouse.tables["products"].exists():
+        warehouse.load(_until(community, initial_until), _until(listings, initial_until))
     before = warehouse.sizes()
     warehouse.truncate()
     emptied = warehouse.sizes()

@@ -88,6 +88,16 @@ def _snapshots(chance, pools, count):
     return [{"row_id": 3 * number, **row} for number, row in enumerate(in_order)]
 
 
+def write_hot_product_inputs(folder):
+    """Snapshots in which one product's day has been saved over and over, in both sources."""
+    chance = random.Random(8)
+    hot = {"name": "Aurora", "brand": "Norte", "scrape_date": day(60)}
+    listings, community = _snapshots(chance, LISTINGS, 300), _snapshots(chance, COMMUNITY, 200)
+    for rows, copies in ((listings, 3), (community, 500)):
+        rows += [{**row, **hot, "row_id": -number} for number, row in enumerate(rows[:12] * copies, start=1)]
+    return write_inputs(folder, raw_listings=listings, raw_community=community, brand_origins=[("norte", "niche")])
+
+
 def write_awkward_inputs(folder):
     chance = random.Random(7)
     cards = [{"card_id": number, **card} for number, card in enumerate(_draw(chance, CARDS, 1500))]
