@@ -124,8 +124,11 @@ def cleaned_community(raw: DataFrame) -> DataFrame:
     return parse_community(raw).where(community_has_signal()).drop("saved_at")
 
 
-def merged_snapshots(listings: DataFrame, community: DataFrame) -> DataFrame:
-    """Each cleaned listing beside every community snapshot of exactly its product and day, or beside nulls."""
+def merged_snapshots(listings: DataFrame, community: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each cleaned listing beside every community snapshot of exactly its product and day, or beside nulls.
+
+    `keep` names further columns of either side to pass on.
+    """
     joined = salted_join(
         listings.withColumnRenamed("row_id", "listing_row_id"),
         community.withColumnsRenamed({"row_id": "community_row_id", "category": "community_category"}),
@@ -134,7 +137,7 @@ def merged_snapshots(listings: DataFrame, community: DataFrame) -> DataFrame:
         salt_by=["community_row_id"],
     )
     categorised = joined.withColumn("category", F.coalesce("category", "community_category"))
-    return categorised.select(*MERGED_KEY, *SHARED_COLUMNS, *LISTING_VALUES, *COMMUNITY_VALUES)
+    return categorised.select(*MERGED_KEY, *SHARED_COLUMNS, *LISTING_VALUES, *COMMUNITY_VALUES, *keep)
 
 
 def weighted_snapshots(listings: DataFrame, community: DataFrame, columns: Collection[str]) -> DataFrame:

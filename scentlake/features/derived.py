@@ -1,13 +1,13 @@
 """Features that need no fitting: brand origin, price band, sentiment indices and the gap between markets."""
 
-from collections.abc import Collection
-from functools import cache
+from collections.abc import Callable, Collection
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scentlake.cleaning.market_data import MarketData
-from scentlake.cleaning.snapshots import weighted_snapshots
+from scentlake.cleaning.snapshots import merged_snapshots, weighted_snapshots
 from scentlake.defaults import MARKET_CURRENCIES
 from scentlake.functions import sentiment
 from scentlake.functions.market import UNKNOWN, price_band
@@ -31,6 +31,9 @@ ROW_FEATURES = [
 ]
 DERIVED_COLUMNS = [*ROW_FEATURES, "market_gap"]
 
+# The features that have a value even for a listing without a community snapshot.
+_WITHOUT_SNAPSHOT = {"season_dominant": UNKNOWN, "note_count": 0}
+
 
 def with_brand_origin(rows: DataFrame, origins: DataFrame) -> DataFrame:
     """Add brand_origin from the curated list; the category typed into the catalogue is too unreliable."""
@@ -49,13 +52,14 @@ def sentiment_columns() -> dict[str, Column]:
 
 
 @cache
-def _timeless_features(has_prices: bool) -> dict[str, Column]:
-    return {
-        **({"price_band": price_band(F.col("price_per_ml"))} if has_prices else {}),
-        **sentiment_columns(),
-        "season_dominant": sentiment.dominant_season(),
-        "note_count": F.size(list_items(*NOTE_COLUMNS)),
-    }
+def _listing_features() -> dict[str, Column]:
+    return {"price_band": price_band(F.col("price_per_ml"))}
+
+
+@cache
+def _community_features() -> dict[str, Column]:
+    note_count = F.size(list_items(*NOTE_COLUMNS))
+    return {**sentiment_columns(), "season_dominant": sentiment.dominant_season(), "note_count": note_count}
 
 
 def with_age(rows: DataFrame, year: int) -> DataFrame:
@@ -65,16 +69,26 @@ def with_age(rows: DataFrame, year: int) -> DataFrame:
 
 def with_row_features(rows: DataFrame, origins: DataFrame, year: int) -> DataFrame:
     """Add the features that depend on nothing but the row. Rows without prices get no price band."""
-    features = _timeless_features(has_prices="price_per_ml" in rows.columns)
+    features = (_listing_features() if "price_per_ml" in rows.columns else {}) | _community_features()
     return with_age(with_brand_origin(rows, origins).withColumns(features), year)
 
 
+def _derived_before(merge: Callable[[DataFrame, DataFrame], DataFrame], data: MarketData) -> DataFrame:
+    """Derive each source's features and only then merge, so that the long texts behind them are never shuffled."""
+    merged = merge(data.listings.withColumns(_listing_features()), data.community.withColumns(_community_features()))
+    defaults = {name: value for name, value in _WITHOUT_SNAPSHOT.items() if name in merged.columns}
+    return with_brand_origin(merged.fillna(defaults) if defaults else merged, data.origins)
+
+
+def merged_features(data: MarketData, year: int) -> DataFrame:
+    """The merged snapshots with their row features."""
+    merge = partial(merged_snapshots, keep=[*_listing_features(), *_community_features()])
+    return with_age(_derived_before(merge, data), year)
+
+
 def weighted_features(data: MarketData, columns: Collection[str]) -> DataFrame:
-    """`weighted_snapshots` with brand_origin; `columns` may also name the price band and the sentiment indices."""
-    features = _timeless_features(has_prices=True)
-    listings = data.listings.withColumn("price_band", features["price_band"])
-    community = data.community.withColumns(sentiment_columns())
-    return with_brand_origin(weighted_snapshots(listings, community, columns), data.origins)
+    """`weighted_snapshots` with brand_origin; `columns` may also name any row feature but the age."""
+    return _derived_before(partial(weighted_snapshots, columns=columns), data)
 
 
 def first_market_prices(listings: DataFrame, *traits: str, latest: bool = False) -> DataFrame:

@@ -10,6 +10,7 @@ from scentlake.cleaning.market_data import MarketData
 from scentlake.defaults import INITIAL_LOAD_END, RUN_DATE
 from scentlake.features import derived, encoding, engineering, scaling, selection
 from scentlake.features.engineering import ENCODED_COLUMNS, FEATURE_LAYOUT, Encoders
+from scentlake.operators.weights import WEIGHT
 from scentlake.schemas import MERGED_KEY, with_missing_columns
 from scentlake.sources.scratch import materialised, summarised
 from scentlake.sources.store import Store
@@ -18,12 +19,7 @@ _CATEGORICAL = ["gender", "brand_origin", "family", "price_band"]
 
 
 def _row_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = MarketData(spark, data_dir)
-    return derived.with_row_features(data.merged, data.origins, RUN_DATE.year)
-
-
-def _all_derived(data: MarketData, run_date: date) -> DataFrame:
-    return derived.with_market_gap(derived.with_row_features(data.merged, data.origins, run_date.year), data.listings)
+    return derived.merged_features(MarketData(spark, data_dir), RUN_DATE.year)
 
 
 def derived_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -32,7 +28,9 @@ def derived_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     These need no fitting. sentiment_polarisation is love minus hate, and crowd_pleaser_index love plus
     like, both as shares of all sentiment votes. Age is counted to the year of `run_date`.
     """
-    return _all_derived(MarketData(spark, data_dir), run_date).select(*MERGED_KEY, *derived.DERIVED_COLUMNS)
+    data = MarketData(spark, data_dir)
+    rows = derived.with_market_gap(derived.merged_features(data, run_date.year), data.listings)
+    return rows.select(*MERGED_KEY, *derived.DERIVED_COLUMNS)
 
 
 def encode_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,7 +78,9 @@ def correlation_filter(spark: SparkSession, data_dir: str, run_date: date = RUN_
     with any earlier one is beyond 0.95 in either direction.
     """
     unscaled = [name for name in selection.NUMERIC_FEATURES if name in derived.DERIVED_COLUMNS]
-    rows = materialised(_all_derived(MarketData(spark, data_dir), run_date).select(*unscaled, *scaling.SCALED))
+    data, columns = MarketData(spark, data_dir), [*unscaled, *scaling.SCALED]
+    aged = derived.with_age(derived.weighted_features(data, ["year", *columns]), run_date.year)
+    rows = materialised(derived.with_market_gap(aged, data.listings).select(WEIGHT, *columns))
     return selection.correlations(scaling.scale(rows, scaling.fit_ranges(rows)), selection.NUMERIC_FEATURES)
 
 

@@ -5,6 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scentlake.operators.weights import weighted_mean, with_weights
+
 SCALED = ["rating", "price_per_ml", "votes"]
 SCALED_COLUMNS = [*(f"{name}_scaled" for name in SCALED), "value_score_scaled"]
 
@@ -27,7 +29,8 @@ Ranges = dict[str, Range | None]
 def fit_ranges(rows: DataFrame) -> Ranges:
     """The range of each scalable column that the rows have; None for a column without values."""
     values = {name: F.col(name).cast("double") for name in SCALED if name in rows.columns}
-    summary = rows.agg(*(F.array(F.min(x), F.max(x), F.avg(x)).alias(name) for name, x in values.items())).first()
+    ranges = [F.array(F.min(x), F.max(x), weighted_mean(x)).alias(name) for name, x in values.items()]
+    summary = with_weights(rows).agg(*ranges).first()
     return {
         name: None if mean is None else Range(low, high, min(max(float(f"{mean:.{MEAN_DIGITS}g}"), low), high))
         for name, (low, high, mean) in summary.asDict().items()

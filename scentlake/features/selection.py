@@ -10,6 +10,7 @@ from scentlake.features.encoding import INDICATOR_BLOCKS
 from scentlake.features.scaling import SCALED_COLUMNS
 from scentlake.functions.columns import constant
 from scentlake.functions.numbers import finite
+from scentlake.operators.weights import WEIGHT, weighted_count, with_weights
 
 MIN_VARIANCE = 0.01
 MAX_CORRELATION = 0.95
@@ -47,17 +48,18 @@ def with_variance(counts: DataFrame) -> DataFrame:
 
 def _moments(rows: DataFrame, features: Sequence[str], cells: Sequence[tuple[int, int]]) -> DataFrame:
     """Per set of known features, as the bits of `known`: n, each feature's range and sum, and the product sums."""
-    numbers = rows.select(*(F.col(name).cast("double") for name in features))
+    numbers = with_weights(rows).select(WEIGHT, *(F.col(name).cast("double") for name in features))
     # One row of nulls counts for no pair, but gives each pair its result row when there is no input.
-    nothing = rows.sparkSession.range(1, numPartitions=1).select(*[F.lit(None).cast("double")] * len(features))
+    nothing = rows.sparkSession.range(1, numPartitions=1).select(*[F.lit(None)] * len(numbers.columns))
     values = [F.col(name) for name in features]
+    weighted = [value * F.col(WEIGHT) for value in values]
     known = sum(value.isNotNull().cast("int") * (1 << bit) for bit, value in enumerate(values))
     moments = [
-        F.count("*").alias("n"),
+        weighted_count().alias("n"),
         F.array(*map(F.min, values)).alias("lows"),
         F.array(*map(F.max, values)).alias("highs"),
-        F.array(*map(F.sum, values)).alias("sums"),
-        F.array(*(F.sum(values[a] * values[b]) for a, b in cells)).alias("products"),
+        F.array(*map(F.sum, weighted)).alias("sums"),
+        F.array(*(F.sum(weighted[a] * values[b]) for a, b in cells)).alias("products"),
     ]
     return numbers.union(nothing).groupBy(known.alias("known")).agg(*moments)
 

@@ -135,7 +135,7 @@ def warehouse_reset(
 def _backfilled_store(spark: SparkSession, data_dir: str, out_dir: str | None, days: Sequence[date]) -> FeatureStore:
     """Load the feature store for each run date in turn, from only the rows observed by then."""
     data, store = MarketData(spark, data_dir), Store(spark, out_dir)
-    derivable = derived.with_row_features(data.merged, data.origins, RUN_DATE.year).select(*_FEATURE_INPUTS)
+    derivable = derived.merged_features(data, RUN_DATE.year).select(*_FEATURE_INPUTS)
     community, history = _parsed_once(spark, data.community.select(*_DIMENSION_COLUMNS), derivable)
     feature_store = FeatureStore(store)
     warehouse = feature_store.warehouse.migrate()

@@ -12,7 +12,7 @@ from tests.support import AS_IF_LARGE, assert_matches_statement, run_selected, s
 
 WEIGHTED_JOBS = """
     positioning_by_origin value_leaderboard sentiment_summary run_analyses product_value_profile
-    sentiment_share family_composition price_box_stats variance_filter daily_report
+    sentiment_share family_composition price_box_stats variance_filter correlation_filter daily_report
 """.split()
 
 
