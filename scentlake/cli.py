@@ -52,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
         command.add_argument("--save-to", help="a new folder for the whole result; without it the first rows are shown")

@@ -35,6 +35,8 @@ class MissingHistory(RuntimeError):
 
 def refresh_histories(store: Store, data_dir: str, sources: Sequence[str]) -> None:
     """Upsert the batches in the input folder into the histories of the given sources."""
+    if unknown := set(sources) - set(SOURCES):
+        raise ValueError(f"Unknown sources {sorted(unknown)}; there are {' and '.join(SOURCES)}")
 
     def upsert(source: str) -> None:
         if has_input(store.spark, data_dir, f"raw_{source}"):

@@ -39,6 +39,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this session's own JVM."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """For the length of a block, apply those of the settings that nobody has chosen a value for."""

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from scentlake.operators.sizing import gathered_if_small
+from scentlake.session import is_local
 from scentlake.sources.files import Location
 
 
@@ -19,7 +20,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     own = Location(spark, tempfile.mkdtemp(prefix="scentlake-"))
     own.file_system.deleteOnExit(own.path)

@@ -10,13 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 from scentlake.ingest.rates import current_rates
 from scentlake.operators.concurrency import concurrently
 from scentlake.schemas import TABLES, ddl
-from scentlake.session import default_settings
+from scentlake.session import default_settings, is_local
 from scentlake.sources.inputs import read_for_parsing, read_input
 from scentlake.sources.scratch import staged
 from scentlake.sources.store import Store, Table
 
 PORTIONS = 3
 
+# On a cluster, days of row digests do not fit on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class TableStream(ABC):
     """A stream from landing folders, one per table in `inputs`, into tables under streams/NAME.
@@ -84,6 +92,7 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """A stream keeps the settings it starts with. Adaptive execution cannot merge its state partitions later."""
     return {
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        **({} if is_local(spark) else STATE_ON_DISK),
         # No result waits for a watermark, so expired state can go with the next batch that has data.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }

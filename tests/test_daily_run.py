@@ -124,6 +124,11 @@ def test_without_community_history_the_run_stops(spark, small_dir, store):
         jobs.daily_run(spark, small_dir, store.root.uri, refresh=[])
 
 
+def test_a_misspelt_source_is_refused(spark, small_dir, store):
+    with pytest.raises(ValueError, match="listing"):
+        jobs.daily_run(spark, small_dir, store.root.uri, refresh=["listing"])
+
+
 def test_names_are_escaped_and_a_single_day_shows_no_trend(spark, store, tmp_path):
     product = {"on": 60, "name": "<b>Salt & Pepper"}
     listings = [listing(1, **product), listing(2, country="UAE", price_raw="0", **product)]

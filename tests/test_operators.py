@@ -14,6 +14,7 @@ from scentlake.operators.components import connected_components
 from scentlake.operators.concurrency import concurrently
 from scentlake.operators.phrases import find_phrases
 from scentlake.operators.quantiles import exact_quantiles
+from scentlake.operators.rows import with_counters
 from scentlake.operators.running import with_preceding
 from scentlake.operators.set_similarity import similar_sets
 from scentlake.operators.skew import salted_join
@@ -108,6 +109,15 @@ def test_short_cuts_are_taken_only_within_their_limits(spark):
     assert sizing.fits_broadcast(spark.range(10)) and not sizing.fits_broadcast(large)
 
 
+def test_counters_that_never_arrive_do_not_hold_up_a_job(spark, monkeypatch, caplog):
+    observed, counters = with_counters(spark.range(3), n=F.count("*"))
+    with monkeypatch.context() as patch:
+        patch.setattr("scentlake.operators.rows.COUNTER_WAIT_SECONDS", 0.1)
+        assert counters() == {"n": 0} and "did not deliver" in caplog.text
+    observed.collect()
+    assert counters() == {"n": 3}
+
+
 def test_concurrent_actions_keep_their_order_and_pass_on_errors(spark):
     assert concurrently(spark, spark.range(5).count, lambda: "second") == [5, "second"]
     with pytest.raises(ZeroDivisionError):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scentlake.sources.store import Store
+from scentlake.streaming.base import STATE_ON_DISK
 from scentlake.streaming.jobs import follow_stream
 from scentlake.streaming.listings import ListingUpserts, SnapshotMerge
 from scentlake.streaming.prices import ArbitrageAlerts, PriceTrend, PriceWatch
@@ -20,6 +21,7 @@ from tests.support import (
     listing,
     moment,
     run_selected,
+    settings,
     snapshot,
     values,
     write_inputs,
@@ -84,7 +86,8 @@ def interrupted_results(request, spark, awkward_dir, tmp_path_factory):
         deliver(stream, landing, **{table: rows[-40:] for table, rows in tables.items()})
         return stream.read().toArrow()
 
-    return run_selected(request, run)
+    with settings(spark, STATE_ON_DISK):
+        return run_selected(request, run)
 
 
 @pytest.mark.parametrize("name", STREAMS)
