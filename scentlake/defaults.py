@@ -5,9 +5,15 @@ from datetime import date, datetime, timezone
 # The two markets that are compared with each other, and the money each one quotes in.
 MARKET_CURRENCIES = {"USA": "USD", "UAE": "AED"}
 
-# The day a run reports on.
+# The day a run reports on. The command line takes today instead.
 RUN_DATE = date(2026, 3, 1)
 
+# The day of the run that takes in the pages fetched since then.
+COLLECTION_DATE = date(2026, 3, 4)
+
+# The last day of prices that a forecast may learn from.
+FORECAST_CUT_OFF = date(2026, 2, 22)
+
 # The last day of the initial load. Later rows arrive as an increment, and are new to fitted models.
 INITIAL_LOAD_END = date(2026, 1, 31)
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, Row
 
-# Below this size a shuffle costs more to schedule than one task needs for all the work.
+# Below this size a shuffle costs more to schedule than one task needs for all the work. A session can set another.
 ONE_TASK_BYTES = 1 << 20
+ONE_TASK_SETTING = "scentlake.oneTaskBytes"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,7 +19,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def gathered_if_small(stored: DataFrame) -> DataFrame:
     """A small stored table as one partition, which Spark groups and sorts without a shuffle; a larger one as it is."""
-    return stored.coalesce(1) if estimated_bytes(stored) <= ONE_TASK_BYTES else stored
+    limit = int(stored.sparkSession.conf.get(ONE_TASK_SETTING, str(ONE_TASK_BYTES)))
+    return stored.coalesce(1) if estimated_bytes(stored) <= limit else stored
 
 
 def few_rows(rows: DataFrame, limit: int) -> list[Row] | None:

@@ -1,5 +1,6 @@
 """Small file operations through Hadoop's file system layer, so that any URI Spark can read works."""
 
+import uuid
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -49,8 +50,20 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        stream = self.file_system.create(self.path, True)
+        """Write the file aside and rename it, so that a crash leaves either the old text or the new."""
+        draft = Location(self.spark, f"{self.uri.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        stream = self.file_system.create(draft.path, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
+        if not self.file_system.rename(draft.path, self.path):
+            self._replace_by(draft)
+
+    def _replace_by(self, draft: "Location") -> None:
+        """Rename over an existing file, which HDFS and object stores do only when told to."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        files = hadoop.FileContext.getFileContext(self.file_system.getUri(), self.file_system.getConf())
+        files.rename(draft.path, self.path, options)

@@ -1,12 +1,14 @@
 """Intermediate results in the shared folder named by spark.checkpoint.dir.
 
-They survive the loss of any executor, and are removed when the application that made them ends.
+They survive the loss of any executor, and are removed at the end of the enclosing `scratch_scope`, or else when the
+application that made them ends.
 """
 
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,8 @@ from scentlake.operators.sizing import gathered_if_small
 from scentlake.session import is_local
 from scentlake.sources.files import Location
 
+_scoped_folders: ContextVar[list[Location] | None] = ContextVar("scoped_folders", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -36,6 +40,24 @@ def scratch_folder(spark: SparkSession) -> Location:
     return folder
 
 
+def _free(folder: Location) -> None:
+    folder.file_system.delete(folder.path, True)
+    folder.file_system.cancelDeleteOnExit(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free all that is `materialised` within a block at its end, so that a long session does not pile up copies."""
+    folders = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            _free(folder)
+
+
 def _written_to(folder: Location, rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(folder.uri)
     return folder.spark.read.schema(rows.schema).parquet(folder.uri)
@@ -43,7 +65,10 @@ def _written_to(folder: Location, rows: DataFrame) -> DataFrame:
 
 def materialised(rows: DataFrame) -> DataFrame:
     """Compute the rows now and read them back: the lineage is cut, and Spark knows their true size."""
-    return _written_to(scratch_folder(rows.sparkSession), rows)
+    folder = scratch_folder(rows.sparkSession)
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
+    return _written_to(folder, rows)
 
 
 def summarised(rows: DataFrame) -> DataFrame:
@@ -67,5 +92,4 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
     try:
         yield _written_to(folder, rows)
     finally:
-        folder.file_system.delete(folder.path, True)
-        folder.file_system.cancelDeleteOnExit(folder.path)
+        _free(folder)

@@ -1,6 +1,8 @@
 """The output folder and the Parquet tables in it, written with Spark's own save modes."""
 
+import hashlib
 import json
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
@@ -20,6 +22,11 @@ TABLE_MARKER = "_table.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def partition_name(value: object) -> str:
+    """A partition value as its folder spells it. Tables take either form."""
+    return _NULL_PARTITION if value is None else str(value)
+
+
 class Table:
     """A folder of Parquet files, optionally partitioned by one column, usually a day.
 
@@ -55,10 +62,17 @@ class Table:
         """The partitions that the rows belong to. They are days or batches, so there are few."""
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
+    def versions(self) -> dict[str, str]:
+        """For each partition's name, a text that changes whenever it is written. This only lists the files."""
+        digests = defaultdict(hashlib.sha256)
+        for uri in sorted(self.read().inputFiles()):
+            *_, folder, file_name = uri.split("/")
+            digests[folder.partition("=")[2]].update(file_name.encode())
+        return {name: digest.hexdigest() for name, digest in digests.items()}
+
     def read_partitions(self, values: Sequence) -> DataFrame:
         """The stored rows of the given partitions. The others are neither scanned nor even listed."""
-        names = (f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in values)
-        folders = [folder for name in names if (folder := self.folder / name).exists()]
+        folders = [folder for value in values if (folder := self._partition(value)).exists()]
         return self._scan(*folders) if folders else self.no_rows()
 
     def touched_by(self, rows: DataFrame) -> DataFrame:
@@ -90,6 +104,14 @@ class Table:
         self.ensure_columns(rows.schema)
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
+    def replace_partitions(self, rows: DataFrame, values: Sequence) -> None:
+        """Make the rows the whole content of the given partitions. One for which there are none ends up empty."""
+        before = self.versions()
+        self.overwrite_partitions(rows)
+        unwritten = {name for name, _ in before.items() & self.versions().items()} if before else set()
+        for name in unwritten.intersection(map(partition_name, values)):
+            self.no_rows().drop(self.partition_by).write.mode("overwrite").parquet(self._partition(name).uri)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store the rows in place of those with the same keys, which include the partition column.
 
@@ -121,11 +143,14 @@ class Table:
         row_hash = F.xxhash64(*columns, *(column.isNull() for column in columns))
         return dict(rows.groupBy(self.partition_by).agg(F.sum(row_hash.cast("decimal(20, 0)"))).collect())
 
+    def _partition(self, value: object) -> Location:
+        return self.folder / f"{self.partition_by}={partition_name(value)}"
+
     def _scan(self, *folders: Location) -> DataFrame:
         schema = self.schema()
         reader = self.spark.read.schema(schema).option("basePath", self.folder.uri)
         rows = reader.parquet(*(folder.uri for folder in folders))
-        return rows.to(schema) if self.partition_by else rows
+        return rows if rows.columns == schema.names else rows.to(schema)
 
     def _mark(self, schema: StructType) -> None:
         self._marker.write_text(json.dumps({"schema": schema.toNullable().jsonValue()}))

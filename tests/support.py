@@ -11,10 +11,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from scentlake import statements
+from scentlake.operators.sizing import ONE_TASK_SETTING
 from scentlake.schemas import TABLES
 
 # With these, small tables are planned like large ones: joins shuffle, and rows stay spread over several tasks.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    ONE_TASK_SETTING: "-1",
+}
 
 ARROW_TYPES = {
     "string": pa.string(),

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from scentlake.operators.concurrency import concurrently
 from scentlake.sources import scratch
 from scentlake.sources.store import Store, count_rows
 from tests.support import day, frame, values
@@ -82,6 +83,23 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert not any(path.exists() for path in files)
 
 
+def test_a_scope_frees_its_own_results_and_no_others(spark):
+    before = scratch.materialised(spark.range(1))
+    with scratch.scratch_scope():
+        inside = concurrently(spark, lambda: scratch.materialised(spark.range(2)).inputFiles())[0]
+    assert inside and not any(Path(uri.removeprefix("file://")).exists() for uri in inside)
+    assert before.count() == 1
+
+
+def test_a_note_that_cannot_be_written_leaves_the_old_one(store):
+    note = store.root / "note.json"
+    for text in ("first", "second"):
+        note.write_text(text)
+    with pytest.raises(UnicodeEncodeError):
+        note.write_text("\ud800")
+    assert note.read_text() == "second"
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
