@@ -3,27 +3,24 @@
 The vocabulary is a table and may be of any size. A small one is applied in place, a larger one by joins.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scentlake.functions.columns import constant
 from scentlake.functions.market import UNKNOWN
 from scentlake.functions.text import empty_as_null
-from scentlake.operators.running import with_preceding
+from scentlake.operators.running import in_stretches, with_preceding
 from scentlake.operators.sizing import few_rows
 from scentlake.operators.weights import WEIGHT, weighted_count, with_weights
-
-log = logging.getLogger(__name__)
+from scentlake.sources.scratch import summarised
 
 LABELLED = ["gender", "brand_origin"]
 
 # For each block of 0/1 columns: the column that names a row's 1, then its source column and name prefix.
 INDICATOR_BLOCKS = {"family_column": ("family", "fam_"), "band_column": ("price_band", "band_")}
 
-# Above this many names a table keeps only the sparse form, which holds the same information.
-MAX_INDICATOR_COLUMNS = 2_000
+CATEGORICAL = [*LABELLED, *(source for source, _ in INDICATOR_BLOCKS.values())]
+
 MAX_INLINE_VALUES = 200
 
 
@@ -48,7 +45,8 @@ def count_categories(rows: DataFrame) -> DataFrame:
 
 def with_value_ids(counts: DataFrame) -> DataFrame:
     """Add value_id: the place of each value within its feature, from 0 in code point order."""
-    return with_preceding(counts, ["feature"], ["value"], F.substring("value", 1, 6), value_id=(F.sum, F.lit(1)))
+    spread = summarised(in_stretches(counts, ["feature", "value"]))
+    return with_preceding(spread, ["feature"], ["value"], F.col("stretch"), value_id=(F.sum, F.lit(1))).drop("stretch")
 
 
 def _with_ids_of(rows: DataFrame, values: dict[str, Column], vocabulary: DataFrame) -> DataFrame:
@@ -74,13 +72,10 @@ def encode(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def indicator_names(vocabulary: DataFrame) -> dict[str, str]:
-    """The vocabulary's 0/1 column names, each with its block; none if a table could not hold them all."""
+    """All the vocabulary's 0/1 column names, each with its block. They become the schema of the wide table."""
     names = vocabulary.where(F.col("feature").isin(*INDICATOR_BLOCKS)).select("value", "feature")
-    found = names.orderBy(F.desc("feature"), "value").limit(MAX_INDICATOR_COLUMNS + 1).collect()
-    if len(found) > MAX_INDICATOR_COLUMNS:
-        log.warning("Over %d categories: writing their names only, not one column each", MAX_INDICATOR_COLUMNS)
-        return {}
-    return dict(found)
+    blocks = list(INDICATOR_BLOCKS)
+    return dict(sorted(names.collect(), key=lambda name: (blocks.index(name.feature), name.value)))
 
 
 def with_indicators(rows: DataFrame, names: dict[str, str]) -> DataFrame:

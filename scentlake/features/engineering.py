@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from scentlake.features import derived, encoding, scaling, selection
 from scentlake.operators.concurrency import concurrently
-from scentlake.operators.rows import evaluated_once, with_counters
+from scentlake.operators.rows import evaluated_once
+from scentlake.operators.weights import WEIGHT, weighted_count, with_weights
 from scentlake.sources.scratch import summarised
 from scentlake.sources.store import Store
 
@@ -42,15 +43,14 @@ def save_vocabulary(store: Store, rows: DataFrame, prune: bool = False) -> DataF
     """Fit and store the vocabulary, and return its kept values; `prune` leaves out near-constant columns."""
     counts = summarised(encoding.count_categories(rows))
     judged = selection.with_variance(counts) if prune else counts.withColumn("kept", F.lit(True))
-    observed, counters = with_counters(encoding.with_value_ids(judged), dropped=F.count_if(~F.col("kept")))
-    vocabulary = store.save(VOCABULARY, observed)
-    log.info("Dropped %d near-constant 0/1 columns; %s lists them", counters()["dropped"], VOCABULARY)
+    vocabulary = store.save(VOCABULARY, encoding.with_value_ids(judged))
+    if prune:
+        log.info("Dropped %d near-constant 0/1 columns; see %s", vocabulary.where("NOT kept").count(), VOCABULARY)
     return vocabulary.where("kept")
 
 
-def save_ranges(store: Store, rows: DataFrame) -> scaling.Ranges:
-    """Fit and store the minimum, maximum and mean of each scaled column."""
-    ranges = scaling.fit_ranges(rows)
+def save_ranges(store: Store, ranges: scaling.Ranges) -> scaling.Ranges:
+    """Store the minimum, maximum and mean of each scaled column."""
     (store.root / RANGES).write_text(json.dumps({name: fit and fit._asdict() for name, fit in ranges.items()}))
     return ranges
 
@@ -65,15 +65,21 @@ class Encoders:
     dropped: list[str]
 
     @classmethod
-    def fit(cls, store: Store, rows: DataFrame, prune: bool = True) -> "Encoders":
-        """Learn from rows with derived features and save the result; `prune` also selects the features."""
+    def fit(cls, store: Store, rows: DataFrame, prune: bool = True, sparse: bool = False) -> "Encoders":
+        """Learn from rows with derived features and save the result; `prune` also selects the features.
+
+        With `sparse`, a row only names its 0/1 columns, and they are not spelled out.
+        """
+        # One pass over the rows serves both the vocabulary and the ranges.
+        groups = with_weights(rows).groupBy(*(name for name in encoding.CATEGORICAL if name in rows.columns))
+        profile = summarised(groups.agg(weighted_count().alias(WEIGHT), *scaling.partial_ranges(rows)))
 
         def categories() -> tuple[DataFrame, dict[str, str]]:
-            vocabulary = save_vocabulary(store, rows, prune)
-            return vocabulary, encoding.indicator_names(vocabulary)
+            vocabulary = save_vocabulary(store, profile, prune)
+            return vocabulary, {} if sparse else encoding.indicator_names(vocabulary)
 
         def numbers() -> tuple[scaling.Ranges, list[str]]:
-            ranges = save_ranges(store, rows)
+            ranges = save_ranges(store, scaling.merge_ranges(profile))
             return ranges, selection.redundant_features(scaling.scale(rows, ranges)) if prune else []
 
         categorical, numeric = concurrently(store.spark, categories, numbers)
@@ -98,9 +104,13 @@ class Encoders:
         return encoding.with_indicators(encoded.drop(*self.dropped), self.indicators)
 
 
+def save_encoded(store: Store, rows: DataFrame, sparse: bool = False) -> DataFrame:
+    """Fit and prune on merged rows with their row features, overwrite the feature checkpoint, and read it back."""
+    if "price_eur" in rows.columns:
+        rows = derived.with_market_gap(rows, rows)
+    return store.save(FEATURES, Encoders.fit(store, rows, sparse=sparse).apply(rows))
+
+
 def save_features(store: Store, merged: DataFrame, origins: DataFrame, year: int) -> DataFrame:
-    """Derive, fit, prune, overwrite the wide feature checkpoint, and return it as read back."""
-    rows = derived.with_row_features(merged, origins, year)
-    if "price_eur" in merged.columns:
-        rows = derived.with_market_gap(rows, merged)
-    return store.save(FEATURES, Encoders.fit(store, rows).apply(rows))
+    """Like `save_encoded`, for stored merged rows whose row features are still to be derived."""
+    return save_encoded(store, derived.with_row_features(merged, origins, year))

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scentlake.cleaning.checkpoints import MERGED
 from scentlake.cleaning.market_data import MarketData
 from scentlake.defaults import INITIAL_LOAD_END, RUN_DATE
 from scentlake.features import derived, encoding, engineering, scaling, selection
@@ -15,8 +14,6 @@ from scentlake.schemas import MERGED_KEY, with_missing_columns
 from scentlake.sources.scratch import materialised, summarised
 from scentlake.sources.store import Store
 
-_CATEGORICAL = ["gender", "brand_origin", "family", "price_band"]
-
 
 def _row_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.merged_features(MarketData(spark, data_dir), RUN_DATE.year)
@@ -40,7 +37,7 @@ def encode_categories(spark: SparkSession, data_dir: str, out_dir: str | None =
     value; family_column and band_column name the ones that hold a row's 1.
     """
     store = Store(spark, out_dir)
-    rows = materialised(_row_features(spark, data_dir).select(*MERGED_KEY, *_CATEGORICAL))
+    rows = materialised(_row_features(spark, data_dir).select(*MERGED_KEY, *encoding.CATEGORICAL))
     vocabulary = engineering.save_vocabulary(store, rows)
     encoded = encoding.encode(rows, vocabulary).select(*MERGED_KEY, *ENCODED_COLUMNS)
     wide = encoding.with_indicators(encoded, encoding.indicator_names(vocabulary))
@@ -54,7 +51,7 @@ def scale_numbers(spark: SparkSession, data_dir: str, out_dir: str | None = None
     scaled rating over the scaled price.
     """
     rows = materialised(MarketData(spark, data_dir).merged.select(*MERGED_KEY, *scaling.SCALED))
-    ranges = engineering.save_ranges(Store(spark, out_dir), rows)
+    ranges = engineering.save_ranges(Store(spark, out_dir), scaling.fit_ranges(rows))
     return scaling.scale(rows, ranges).select(*MERGED_KEY, *scaling.SCALED_COLUMNS)
 
 
@@ -85,15 +82,16 @@ def correlation_filter(spark: SparkSession, data_dir: str, run_date: date = RUN_
 
 
 def engineer_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE, sparse: bool = False
 ) -> DataFrame:
     """Write the pruned, wide feature table and its encoders; return the features in their fixed shape.
 
     Derives, encodes and scales all merged rows, then drops near-constant and redundant columns. Which
-    ones go depends on the data, so the returned rows show a dropped feature as null.
+    ones go depends on the data, so the returned rows show a dropped feature as null. With `sparse`, the
+    table names each row's family and band column instead of holding a 0/1 column for every one.
     """
-    data, store = MarketData(spark, data_dir), Store(spark, out_dir)
-    features = engineering.save_features(store, store.save(MERGED, data.merged), data.origins, run_date.year)
+    rows = materialised(derived.merged_features(MarketData(spark, data_dir), run_date.year))
+    features = engineering.save_encoded(Store(spark, out_dir), rows, sparse)
     return with_missing_columns(features, FEATURE_LAYOUT).select(*MERGED_KEY, "brand_origin", *FEATURE_LAYOUT)
 
 
@@ -106,7 +104,7 @@ def apply_saved_encoders(
     seen in fitting give null, and scaled values may fall outside 0..1.
     """
     store = Store(spark, out_dir)
-    columns = [*MERGED_KEY, "scrape_date", *_CATEGORICAL, *scaling.SCALED]
+    columns = [*MERGED_KEY, "scrape_date", *encoding.CATEGORICAL, *scaling.SCALED]
     rows = materialised(_row_features(spark, data_dir).select(*columns))
     Encoders.fit(store, rows.where(F.col("scrape_date") <= fit_until), prune=False)
     later = Encoders.load(store).apply(rows.where(F.col("scrape_date") > fit_until))

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scentlake.operators.weights import weighted_mean, with_weights
+from scentlake.operators.weights import WEIGHT, weighted_count, with_weights
 
 SCALED = ["rating", "price_per_ml", "votes"]
 SCALED_COLUMNS = [*(f"{name}_scaled" for name in SCALED), "value_score_scaled"]
@@ -26,11 +26,26 @@ class Range(NamedTuple):
 Ranges = dict[str, Range | None]
 
 
+def partial_ranges(rows: DataFrame) -> list[Column]:
+    """Aggregates over any groups of weighted rows, from which `merge_ranges` gets the ranges of them all."""
+    values = {name: F.col(name).cast("double") for name in SCALED if name in rows.columns}
+    parts = {name: [F.min(x), F.max(x), F.sum(x * F.col(WEIGHT)), weighted_count(x)] for name, x in values.items()}
+    return [F.array(*aggregates).alias(name) for name, aggregates in parts.items()]
+
+
 def fit_ranges(rows: DataFrame) -> Ranges:
     """The range of each scalable column that the rows have; None for a column without values."""
-    values = {name: F.col(name).cast("double") for name in SCALED if name in rows.columns}
-    ranges = [F.array(F.min(x), F.max(x), weighted_mean(x)).alias(name) for name, x in values.items()]
-    summary = with_weights(rows).agg(*ranges).first()
+    return merge_ranges(with_weights(rows).agg(*partial_ranges(rows)))
+
+
+def merge_ranges(groups: DataFrame) -> Ranges:
+    """The ranges over all the groups, each given by its `partial_ranges`."""
+
+    def merged(name: str) -> Column:
+        low, high, total, count = (F.col(name)[place] for place in range(4))
+        return F.array(F.min(low), F.max(high), F.try_divide(F.sum(total), F.sum(count))).alias(name)
+
+    summary = groups.agg(*(merged(name) for name in SCALED if name in groups.columns)).first()
     return {
         name: None if mean is None else Range(low, high, min(max(float(f"{mean:.{MEAN_DIGITS}g}"), low), high))
         for name, (low, high, mean) in summary.asDict().items()

@@ -47,28 +47,28 @@ def with_variance(counts: DataFrame) -> DataFrame:
 
 
 def _moments(rows: DataFrame, features: Sequence[str], cells: Sequence[tuple[int, int]]) -> DataFrame:
-    """Per set of known features, as the bits of `known`: n, each feature's range and sum, and the product sums."""
+    """Per weight and set of known features, as the bits of `known`: n, ranges, means and covariances."""
     numbers = with_weights(rows).select(WEIGHT, *(F.col(name).cast("double") for name in features))
     # One row of nulls counts for no pair, but gives each pair its result row when there is no input.
     nothing = rows.sparkSession.range(1, numPartitions=1).select(*[F.lit(None)] * len(numbers.columns))
     values = [F.col(name) for name in features]
-    weighted = [value * F.col(WEIGHT) for value in values]
     known = sum(value.isNotNull().cast("int") * (1 << bit) for bit, value in enumerate(values))
     moments = [
         weighted_count().alias("n"),
         F.array(*map(F.min, values)).alias("lows"),
         F.array(*map(F.max, values)).alias("highs"),
-        F.array(*map(F.sum, weighted)).alias("sums"),
-        F.array(*(F.sum(weighted[a] * values[b]) for a, b in cells)).alias("products"),
+        F.array(*map(F.avg, values)).alias("means"),
+        F.array(*(F.covar_pop(values[a], values[b]) for a, b in cells)).alias("covariances"),
     ]
-    return numbers.union(nothing).groupBy(known.alias("known")).agg(*moments)
+    return numbers.union(nothing).groupBy(known.alias("known"), WEIGHT).agg(*moments)
 
 
 def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's r for every pair of features over the rows where both are known, and which features to drop.
 
-    One pass sums the rows by which features they have. A pair's moments are then the sums of the
-    few groups that have both, so no row is handled once per pair.
+    One pass groups the rows by which features they have. A pair's moments are then merged from the
+    few groups that have both, so no row is handled once per pair. All moments are centred, which
+    keeps them accurate for features that hardly vary.
     """
     cells = list(combinations_with_replacement(range(len(features)), 2))
     pairs = [
@@ -82,15 +82,19 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     def moment(name: str, place: str) -> Column:
         return F.when(has_both, F.get(name, place))
 
+    def off_centre(x: str) -> Column:
+        pair = Window.partitionBy("feature_a", "feature_b")
+        return moment("means", x) - F.try_divide(F.sum(moment("means", x) * F.col("n")).over(pair), n_rows.over(pair))
+
     def scatter(x: str, y: str) -> Column:
-        centre = F.try_divide(F.sum(moment("sums", x)) * F.sum(moment("sums", y)), n_rows)
-        return F.sum(moment("products", x + y)) - centre
+        return F.sum(F.col("n") * (moment("covariances", x + y) + F.col(f"off_{x}") * F.col(f"off_{y}")))
 
     a_varies, b_varies = (F.min(moment("lows", x)) < F.max(moment("highs", x)) for x in "ab")
     r = finite(F.try_divide(scatter("a", "b"), F.sqrt(scatter("a", "a")) * F.sqrt(scatter("b", "b"))))
     names = [F.get(F.lit(list(features)), x).alias(f"feature_{x}") for x in "ab"]
     per_pair = _moments(rows, features, cells).select("*", each_pair).select("*", *names).repartition("feature_b")
-    measured = per_pair.groupBy("feature_a", "feature_b").agg(
+    centred = per_pair.withColumns({f"off_{x}": off_centre(x) for x in "ab"})
+    measured = centred.groupBy("feature_a", "feature_b").agg(
         n_rows.alias("n_rows"), F.when(a_varies & b_varies, r).alias("r")
     )
     strong_partners = F.count_if(F.abs("r") > MAX_CORRELATION).over(Window.partitionBy("feature_b"))

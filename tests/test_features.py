@@ -4,6 +4,7 @@ import pytest
 
 from scentlake.features import encoding, engineering, jobs, scaling, selection
 from scentlake.features.engineering import Encoders
+from scentlake.operators.weights import WEIGHT
 from scentlake.schemas import VOTE_COLUMNS
 from tests.support import frame, listing, rows_of, snapshot, values, write_inputs
 
@@ -81,9 +82,21 @@ def test_the_wide_table_has_the_kept_columns_and_lacks_the_dropped_ones(spark, s
         assert {name for name in indicators if row[name]} == {row["family_column"], row["band_column"]} - {None}
 
 
-def test_too_many_categories_keep_only_their_sparse_form(spark, store, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_INDICATOR_COLUMNS", 2)
-    rows = frame(spark, CATEGORIES, [("male", "niche", family, "budget") for family in "abc"])
-    vocabulary = engineering.save_vocabulary(store, rows)
-    assert encoding.indicator_names(vocabulary) == {}
-    assert values(encoding.encode(rows, vocabulary), "family_column") == ["fam_a", "fam_b", "fam_c"]
+def test_every_category_has_its_column_unless_the_sparse_form_is_asked_for(spark, store):
+    listed = [("male", "niche", f"f{number}", "budget", 4.0, 1.0, 5) for number in range(2_001)]
+    rows = frame(spark, CATEGORIES | NUMBERS, listed)
+    wide = store.save("wide", Encoders.fit(store, rows).apply(rows))
+    assert sum(name.startswith("fam_") for name in wide.columns) == 2_001
+    assert values(wide.where("fam_f2000 = 1"), "family", "fam_f0", "band_budget") == [("f2000", 0, 1)]
+    sparse = Encoders.fit(store, rows, sparse=True).apply(rows)
+    assert "fam_f0" not in sparse.columns and sparse.dropna(subset="family_column").count() == 2_001
+
+
+@pytest.mark.parametrize("heaviest", [1, 5])
+def test_features_that_hardly_vary_correlate_as_in_numpy(spark, heaviest):
+    chance = np.random.default_rng(2)
+    base, noise = chance.normal(0, 1e-8, (2, 400))
+    a, b, weights = 0.9 + base, 0.9 + base + noise, chance.integers(heaviest, size=400) + 1
+    rows = frame(spark, {"a": "double", "b": "double", WEIGHT: "bigint"}, zip(a, b, weights))
+    (found,) = selection.correlations(rows.repartition(3), ["a", "b"]).collect()
+    assert found.r == pytest.approx(np.corrcoef(np.repeat(a, weights), np.repeat(b, weights))[0, 1], abs=1e-6)
