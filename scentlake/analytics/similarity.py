@@ -3,34 +3,25 @@
 Products with the same notes are treated as one recipe, so a much-copied recipe is compared only once.
 """
 
-from collections import Counter
-from collections.abc import Iterator
 from fractions import Fraction
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scentlake.functions.numbers import TOLERANCE
 from scentlake.functions.text import folded
-from scentlake.operators.running import in_stretches
+from scentlake.operators.running import in_stretches, with_preceding
 from scentlake.operators.set_similarity import similar_sets
 from scentlake.operators.skew import salted_join
-from scentlake.operators.workers import ship_with_tasks
-from scentlake.schemas import PRODUCT, ddl
+from scentlake.schemas import PRODUCT
 from scentlake.sources.scratch import materialised, summarised
 
-ship_with_tasks(__name__)
-
 MIN_NOTES = 4
 MIN_SIMILARITY = Fraction(3, 5)
 MAX_PRICE_RATIO = 0.5
 PLACES = 3
 
-_FOUND = {
-    **dict.fromkeys(["name", "brand", "other_name", "other_brand"], "string"),
-    **dict.fromkeys(["similarity", "price_ratio"], "double"),
-}
+_BLOCK = ["recipe", "bit", "block"]
 
 
 def _with_recipes(products: DataFrame) -> DataFrame:
@@ -59,41 +50,25 @@ def similar_pairs(profiles: DataFrame) -> DataFrame:
     return once.select(*names, "n_shared", "similarity")
 
 
-def _shortlist(offers: list[tuple]) -> list[tuple]:
-    """The offers that can still take a place, whichever single brand is ruled out."""
-    per_brand, kept = Counter(), []
-    for offer in sorted(offers):
-        per_brand[offer.brand_key] += 1
-        if per_brand[offer.brand_key] <= PLACES:
-            kept.append(offer)
-    return kept[: 2 * PLACES]
-
-
-def _answer_requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk up the prices of each stretch, answering requests from the shortlist of the offers passed so far."""
-    stretch, shortlist = None, []
-    for batch in batches:
-        found = []
-        for row in batch.itertuples(index=False):
-            if (row.recipe, row.stretch) != stretch:
-                stretch, shortlist = (row.recipe, row.stretch), []
-            if row.is_request:
-                rivals = [offer for offer in shortlist if offer.brand_key != row.brand_key][:PLACES]
-                found += [(row.name, row.brand, r.name, r.brand, row.similarity, r.price / row.price) for r in rivals]
-            else:
-                shortlist = _shortlist([*shortlist, row])
-        yield pd.DataFrame(found, columns=list(_FOUND))
-
-
-def _cheaper_shortlists(queue: DataFrame) -> DataFrame:
-    """For each stretch with requests, the shortlisted offers of the recipe's earlier stretches."""
-    offers = queue.where(~F.col("is_request"))
+def _in_blocks(queue: DataFrame, is_request: bool) -> DataFrame:
+    """A recipe's offers or requests, once for each block of offers that they belong to or can afford.
+
+    An offer is within a budget if fewer offers come before it than before the request. At the highest
+    bit in which those two counts differ, the offer then has a 0 and the request a 1, so that bit and
+    the bits above it name the one block in which the two meet.
+    """
+    bits = F.explode(F.sequence(F.lit(0), F.length(F.bin("cheaper_total")) - 1))
+    rows = queue.where(F.col("is_request") == is_request).withColumn("bit", bits)
+    rows = rows.where(F.bit_get("cheaper", "bit") == int(is_request))
+    return rows.withColumn("block", F.expr("shiftright(cheaper, bit + 1)"))
+
+
+def _shortlists(offers: DataFrame) -> DataFrame:
+    """The offers of each block that can still take a place, whichever single brand is ruled out."""
     for keys, places in ((["brand_key"], PLACES), ([], 2 * PLACES)):
-        rank = F.row_number().over(Window.partitionBy("recipe", "stretch", *keys).orderBy(*PRODUCT))
+        rank = F.row_number().over(Window.partitionBy(*_BLOCK, *keys).orderBy(*PRODUCT))
         offers = offers.withColumn("rank", rank).where(F.col("rank") <= places).drop("rank")
-    asked = queue.where("is_request").select("recipe", "stretch").distinct()
-    joined = offers.withColumnRenamed("stretch", "own_stretch").join(asked, "recipe")
-    return joined.where(F.col("own_stretch") < F.col("stretch")).drop("own_stretch")
+    return offers.select(*_BLOCK, *(F.col(name).alias(f"other_{name}") for name in (*PRODUCT, "brand_key", "price")))
 
 
 def _requests(products: DataFrame) -> DataFrame:
@@ -113,8 +88,9 @@ def cheaper_alternatives(priced_profiles: DataFrame) -> DataFrame:
     """For each product, the three most similar ones from other brands at half its price or less. Exact.
 
     Products are never paired one by one. Each product files one request, with its budget, per
-    similar recipe. A recipe's offers and requests are sorted by price together and swept once, in
-    stretches of equal size that run in parallel, even if a great many products share notes and price.
+    similar recipe. The recipe's offers are ranked by price, and those within a budget make up a few
+    blocks whose sizes are powers of two. A request sees only a shortlist of each, so the work stays
+    near linear even if a great many products share notes and price.
     """
     priced = priced_profiles.dropna(subset="price_per_ml")
     products = _with_recipes(
@@ -123,9 +99,12 @@ def cheaper_alternatives(priced_profiles: DataFrame) -> DataFrame:
     offers = products.drop("notes").withColumns({"at": F.col("price"), "is_request": F.lit(False)})
     both = offers.unionByName(_requests(products).withColumn("is_request", F.lit(True)), allowMissingColumns=True)
     queue = summarised(in_stretches(materialised(both), ["recipe", "at", "is_request", *PRODUCT]))
-    briefed = queue.unionByName(_cheaper_shortlists(queue))
-    swept = briefed.repartition("recipe", "stretch").sortWithinPartitions("recipe", "stretch", "at", "is_request")
-    found = swept.mapInPandas(_answer_requests, ddl(_FOUND))
+    order, is_offer = ["at", "is_request", *PRODUCT], (~F.col("is_request")).cast("int")
+    ranked = summarised(with_preceding(queue, ["recipe"], order, F.col("stretch"), True, cheaper=(F.sum, is_offer)))
+    shortlists = summarised(_shortlists(_in_blocks(ranked, is_request=False)))
+    met = _in_blocks(ranked, is_request=True).join(shortlists, _BLOCK)
+    rivals = met.where(F.col("brand_key") != F.col("other_brand_key"))
+    found = rivals.withColumn("price_ratio", F.col("other_price") / F.col("price"))
 
     best_first = Window.partitionBy(*PRODUCT).orderBy(F.desc("similarity"), "other_name", "other_brand")
     placed = found.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= PLACES)

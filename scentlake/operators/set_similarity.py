@@ -6,6 +6,7 @@ sets meet only on signatures, which are combinations of their rarest items.
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from scentlake.operators.keyed import with_key_totals
 from scentlake.operators.skew import salted_join
 from scentlake.sources.scratch import materialised
 
-# Sets up to this size meet on three items, which unrelated ones hardly ever share. Larger sets
-# would have too many triples, and meet on two.
+# Sets up to these sizes meet on three and on two items, which unrelated ones hardly ever share. Larger sets would
+# have too many combinations and meet on single items, so a set's signatures never grow faster than its size.
 MAX_SIZE_FOR_TRIPLES = 16
+MAX_SIZE_FOR_PAIRS = 64
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(ordered: DataFrame, least_shared: Fraction, length: int) -> DataFrame:
+def _combinations(ordered: DataFrame, least_shared: Fraction, length: int) -> DataFrame:
     """Each choice of `length` items that could be the first ones shared, if `least_shared` of the set is shared.
 
     reach is how many items the set can then share at most.
@@ -47,8 +49,19 @@ def _signatures(ordered: DataFrame, least_shared: Fraction, length: int) -> Data
     return chosen.select(signature.alias("signature"), "set_id", "size", "fingerprint", reach.alias("reach"))
 
 
-def _side(name: str, least_shared: Fraction, on_triples: DataFrame, on_pairs: DataFrame) -> DataFrame:
-    signed = _signatures(on_triples, least_shared, 3).union(_signatures(on_pairs, least_shared, 2))
+def signatures(ordered: DataFrame, least_shared: Fraction, least_partner: Fraction) -> DataFrame:
+    """The signatures on which sets meet their partners, the smaller of which is `least_partner` of their size or more.
+
+    The smaller set of a pair decides how many items they meet on.
+    """
+    size = F.size("items")
+    on_triples = ordered.where(size <= MAX_SIZE_FOR_TRIPLES // least_partner)
+    on_pairs = ordered.where((size > MAX_SIZE_FOR_TRIPLES) & (size <= MAX_SIZE_FOR_PAIRS // least_partner))
+    tiers = {3: on_triples, 2: on_pairs, 1: ordered.where(size > MAX_SIZE_FOR_PAIRS)}
+    return reduce(DataFrame.union, (_combinations(sets, least_shared, length) for length, sets in tiers.items()))
+
+
+def _side(name: str, signed: DataFrame) -> DataFrame:
     return signed.toDF("signature", *(f"{column}_{name}" for column in ("set", "size", "fingerprint", "reach")))
 
 
@@ -64,11 +77,9 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     similar set to share three items with it. Callers should pass identical sets only once.
     """
     ordered = materialised(_rarest_first(sets))
-    # The smaller set of a pair decides what they meet on. It must share more of itself, so it needs fewer signatures.
-    size = F.size("items")
-    short, long = ordered.where(size <= MAX_SIZE_FOR_TRIPLES), ordered.where(size > MAX_SIZE_FOR_TRIPLES)
-    larger = _side("a", threshold, ordered.where(size <= MAX_SIZE_FOR_TRIPLES // threshold), long)
-    smaller = _side("b", 2 * threshold / (1 + threshold), short, long)
+    larger = _side("a", signatures(ordered, threshold, threshold))
+    # The smaller set of a pair must share more of itself, so it needs fewer signatures.
+    smaller = _side("b", signatures(ordered, 2 * threshold / (1 + threshold), Fraction(1)))
     met = salted_join(larger, smaller, ["signature"], "inner", salt_by=["set_b"])
 
     both_sizes = F.col("size_a") + F.col("size_b")

@@ -2,30 +2,30 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scentlake.operators.sizing import fits_broadcast
+from scentlake.sources.scratch import materialised
 
 ROWS_PER_TILE = 2_000
-MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_KEYS = 10_000
 
 # Key sizes are estimated from about this many rows per tile. The estimate steers the layout, never the result.
 _PROBES_PER_TILE = 20
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], rows_per_tile: int) -> pa.Table:
-    """The largest keys that fill several tiles, with their number of _tiles."""
+def _hot_keys(rows: DataFrame, keys: list[str], rows_per_tile: int) -> DataFrame:
+    """The keys that fill several tiles, with their number of _tiles."""
     share = min(_PROBES_PER_TILE / rows_per_tile, 1.0)
     probes = rows.select(*keys).dropna().sample(share, seed=0)
     sizes = probes.groupBy(*keys).agg(F.ceil(F.count("*") / (share * rows_per_tile)).alias("_tiles"))
-    return sizes.where(F.col("_tiles") > 1).orderBy(F.desc("_tiles")).limit(MAX_HOT_KEYS).toArrow()
+    return sizes.where(F.col("_tiles") > 1)
 
 
 def has_hot_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether `salted_join` would have any key of these rows to spread."""
-    return not fits_broadcast(rows) and _hot_keys(rows, list(keys), ROWS_PER_TILE).num_rows > 0
+    return not fits_broadcast(rows) and not _hot_keys(rows, list(keys), ROWS_PER_TILE).isEmpty()
 
 
 def salted_join(
@@ -40,15 +40,17 @@ def salted_join(
 
     Adaptive execution cannot split the right side of a left join, and it judges skew by input
     bytes, so it misses keys whose *output* is huge. Here the right rows of a hot key are dealt into
-    tiles by a hash of `salt_by`, and its left rows visit every tile. Only the hottest
-    `MAX_HOT_KEYS` keys are tiled, which bounds the broadcast; the others join as usual.
+    tiles by a hash of `salt_by`, and its left rows visit every tile. The list of hot keys is
+    broadcast up to `MAX_BROADCAST_KEYS`, and joined like any table beyond that.
     """
     keys = list(keys)
-    hot = None if fits_broadcast(right) else _hot_keys(right, keys, rows_per_tile)
-    if not hot:
+    hot_keys = _hot_keys(right, keys, rows_per_tile)
+    listed = None if fits_broadcast(right) else hot_keys.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if not listed:
         return left.join(right, keys, how)
 
-    hot_keys = F.broadcast(right.sparkSession.createDataFrame(hot))
+    is_short = len(listed) <= MAX_BROADCAST_KEYS
+    hot_keys = F.broadcast(right.sparkSession.createDataFrame(listed)) if is_short else materialised(hot_keys)
     tiles = F.coalesce("_tiles", F.lit(1))
     dealt = right.join(hot_keys, keys, "left").withColumn("_tile", F.pmod(F.xxhash64(*salt_by), tiles))
     visits = left.join(hot_keys, keys, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))

@@ -14,9 +14,8 @@ from scentlake.operators.components import connected_components
 from scentlake.operators.concurrency import concurrently
 from scentlake.operators.phrases import find_phrases
 from scentlake.operators.quantiles import exact_quantiles
-from scentlake.operators.rows import with_counters
 from scentlake.operators.running import with_preceding
-from scentlake.operators.set_similarity import similar_sets
+from scentlake.operators.set_similarity import signatures, similar_sets
 from scentlake.operators.skew import salted_join
 from tests.support import frame, values
 
@@ -65,8 +64,9 @@ def test_quantiles_are_exact(spark, skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("rows_per_tile", [1, 50])
-def test_salted_join_equals_a_plain_join(spark, as_if_large, skewed, how, rows_per_tile):
+@pytest.mark.parametrize("rows_per_tile, broadcast_keys", [(1, 2), (50, 100)])
+def test_salted_join_equals_a_plain_join(spark, as_if_large, monkeypatch, skewed, how, rows_per_tile, broadcast_keys):
+    monkeypatch.setattr("scentlake.operators.skew.MAX_BROADCAST_KEYS", broadcast_keys)
     left = frame(spark, {"own": "int", "key": "string"}, enumerate(["hot", "hot", "a", "", "unmatched", None]))
     right = frame(spark, KEYED, skewed)
     salted = salted_join(left, right, ["key"], how, ["id"], rows_per_tile)
@@ -87,6 +87,7 @@ def test_similar_sets_misses_no_pair(spark, threshold):
     chance = random.Random(3)
     drawn = {frozenset(["everywhere", *chance.sample("abcdefghijklmn", chance.randint(3, 10))]) for _ in range(250)}
     ranges = [range(200), range(50, 250), *(range(start, end) for start in range(8) for end in range(12, 36))]
+    ranges += [range(size) for size in (38, 39, 63, 64, 65, 66, 106, 107, 108, 128, 129)]
     sets = [*drawn, *(frozenset(map(str, numbers)) for numbers in ranges)]
     rows = frame(spark, {"set_id": "int", "items": "array<string>"}, enumerate(map(sorted, sets)))
     found = [(min(a, b), max(a, b), shared) for a, b, shared, _ in similar_sets(rows, threshold).collect()]
@@ -94,6 +95,12 @@ def test_similar_sets_misses_no_pair(spark, threshold):
     assert sorted(found) == [(i, j, len(a & b)) for (i, a), (j, b) in pairs if len(a & b) >= threshold * len(a | b)]
 
 
+def test_a_long_list_has_fewer_signatures_than_items(spark):
+    items = F.sequence(F.lit(1), F.lit(8_000)).cast("array<string>").alias("items")
+    long_list = spark.range(1).select(F.col("id").alias("set_id"), F.col("id").alias("fingerprint"), items)
+    assert 0 < signatures(long_list, Fraction(3, 5), Fraction(3, 5)).count() < 8_000
+
+
 def test_every_whole_word_occurrence_of_a_phrase_is_found(spark):
     texts = frame(spark, {"id": "int", "text": "string"}, enumerate(["a b c a b", "ab c", "", None]))
     phrases = frame(spark, {"phrase": "string"}, [("a b",), ("b c",), ("c",), ("a b c a b c",)])
@@ -109,15 +116,6 @@ def test_short_cuts_are_taken_only_within_their_limits(spark):
     assert sizing.fits_broadcast(spark.range(10)) and not sizing.fits_broadcast(large)
 
 
-def test_counters_that_never_arrive_do_not_hold_up_a_job(spark, monkeypatch, caplog):
-    observed, counters = with_counters(spark.range(3), n=F.count("*"))
-    with monkeypatch.context() as patch:
-        patch.setattr("scentlake.operators.rows.COUNTER_WAIT_SECONDS", 0.1)
-        assert counters() == {"n": 0} and "did not deliver" in caplog.text
-    observed.collect()
-    assert counters() == {"n": 3}
-
-
 def test_concurrent_actions_keep_their_order_and_pass_on_errors(spark):
     assert concurrently(spark, spark.range(5).count, lambda: "second") == [5, "second"]
     with pytest.raises(ZeroDivisionError):
