@@ -1,7 +1,7 @@
 """Streams that keep tables current as raw batches land.
 
-Where a watermark can release it, state lives in Spark's state store. Where a correction may arrive
-however late, or one key may hold a large share of the rows, it lives in day-partitioned tables: a
-micro-batch touches only the days it mentions, and hot keys are pre-aggregated or split as in the
-batch jobs. Every write is idempotent, so a micro-batch repeated after a failure takes effect once.
+A correction may arrive however late, and one key may hold a large share of the rows, so no watermark could release
+a stream's state and no single task should hold a key's. State therefore lives in tables: a micro-batch looks up its
+own keys and appends what changes, and hot keys are pre-aggregated or split as in the batch jobs. Every write is
+idempotent, so a micro-batch repeated after a failure takes effect once.
 """

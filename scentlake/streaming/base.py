@@ -1,30 +1,23 @@
 """What all streams share: the landing folder they read, their checkpoint, and replaying stored tables."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scentlake.ingest.rates import current_rates
 from scentlake.operators.concurrency import concurrently
 from scentlake.schemas import TABLES, ddl
-from scentlake.session import default_settings, is_local
 from scentlake.sources.inputs import read_for_parsing, read_input
-from scentlake.sources.scratch import staged
+from scentlake.sources.scratch import scratch_scope, staged
 from scentlake.sources.store import Store, Table
+from scentlake.streaming.journal import Journal
 
 PORTIONS = 3
 
-# On a cluster, days of row digests do not fit on the executors' heaps.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class TableStream(ABC):
     """A stream from landing folders, one per table in `inputs`, into tables under streams/NAME.
@@ -34,10 +27,10 @@ class TableStream(ABC):
 
     name: str
     inputs: tuple[str, ...] = ("raw_listings",)
-    output_mode = "append"
 
     def __init__(self, store: Store, data_dir: str):
         self.store, self.spark, self.data_dir = store, store.spark, data_dir
+        self._journals: list[Journal] = []
 
     @abstractmethod
     def prepare(self, *raw: DataFrame) -> DataFrame:
@@ -60,19 +53,27 @@ class TableStream(ABC):
     def table(self, name: str, partition_by: str = "scrape_date") -> Table:
         return self.store.table(f"streams/{self.name}/{name}", partition_by)
 
+    def journal(
+        self, name: str, resolve: Callable[[DataFrame], DataFrame], partition_by: str = "scrape_date"
+    ) -> Journal:
+        """A journal of this stream, which the stream compacts from time to time."""
+        self._journals.append(Journal(self.store, f"streams/{self.name}/{name}", resolve, partition_by))
+        return self._journals[-1]
+
     def start(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: at an interval such as '5 minutes', or else until all landed files are read."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            with staged(batch, self.spark) as portion:
+            with scratch_scope(), staged(batch, self.spark) as portion:
+                for journal in self._journals:
+                    journal.compact_if_due(batch_id)
                 self.apply(portion, batch_id)
 
         raw = [self.spark.readStream.schema(ddl(TABLES[name])).parquet(f"{landing_dir}/{name}") for name in self.inputs]
         checkpoint = self.store.root / f"streams/{self.name}/checkpoint"
-        writer = self.prepare(*raw).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
+        writer = self.prepare(*raw).writeStream.foreachBatch(on_batch)
         paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with default_settings(self.spark, _stream_settings(self.spark)):
-            return paced.start(checkpointLocation=checkpoint.uri)
+        return paced.start(checkpointLocation=checkpoint.uri)
 
     def replay(self, portions: int = PORTIONS) -> DataFrame:
         """Backfill from the raw tables: land them in saved_at order, a portion at a time, restarting for each."""
@@ -88,16 +89,6 @@ class TableStream(ABC):
         return self.read()
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """A stream keeps the settings it starts with. Adaptive execution cannot merge its state partitions later."""
-    return {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        **({} if is_local(spark) else STATE_ON_DISK),
-        # No result waits for a watermark, so expired state can go with the next batch that has data.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-
-
 def _land(rows: DataFrame, folder: str) -> None:
     rows.write.mode("append").parquet(folder)
 

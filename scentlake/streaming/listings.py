@@ -9,12 +9,30 @@ from scentlake.operators.concurrency import concurrently
 from scentlake.operators.keyed import mark_latest
 from scentlake.operators.skew import salted_join
 from scentlake.schemas import COMMUNITY_KEY, LISTING_KEY, MERGED_KEY
+from scentlake.sources.scratch import materialised
+from scentlake.sources.store import Store
 from scentlake.streaming.base import TableStream
 
 # A snapshot saved more than this many days after the day it describes joins nothing.
 MAX_DELAY_DAYS = 3
 
 
+def _latest_batches(rows: DataFrame) -> DataFrame:
+    latest = mark_latest(rows, LISTING_KEY, F.col("saved_at")).where("is_latest").drop("is_latest")
+    return _once_each(latest)
+
+
+def _once_each(rows: DataFrame) -> DataFrame:
+    """One of the rows that differ only in the micro-batch that brought them."""
+    return rows.groupBy(*rows.drop("batch_id").columns).agg(F.min("batch_id").alias("batch_id"))
+
+
+def _best_partnered(rows: DataFrame) -> DataFrame:
+    """Merged rows, without that of a listing alone if it has found a partner since."""
+    marked = mark_latest(rows, ["listing_row_id"], F.col("community_row_id").isNotNull())
+    return _once_each(marked.where("is_latest").drop("is_latest"))
+
+
 class ListingUpserts(TableStream):
     """The cleaned rows of each key's latest batch, in whatever order and pieces the batches arrive.
 
@@ -24,17 +42,18 @@ class ListingUpserts(TableStream):
 
     name = "clean_listings"
 
+    def __init__(self, store: Store, data_dir: str):
+        super().__init__(store, data_dir)
+        self.listings = self.journal("listings", _latest_batches)
+
     def prepare(self, raw: DataFrame) -> DataFrame:
         return snapshots.parse_listings(raw, self.rates())
 
     def apply(self, portion: DataFrame, batch_id: int) -> None:
-        table = self.table("listings")
-        rows = table.touched_by(portion).join(portion, "row_id", "left_anti").unionByName(portion)
-        latest = mark_latest(rows, LISTING_KEY, F.col("saved_at")).where("is_latest")
-        table.overwrite_partitions(latest.drop("is_latest"))
+        self.listings.append(portion, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table("listings").read().where(snapshots.listing_has_signal())
+        return self.listings.read().where(snapshots.listing_has_signal())
 
 
 class SnapshotMerge(TableStream):
@@ -48,6 +67,10 @@ class SnapshotMerge(TableStream):
 
     _VALUES = {"listing": ["country", "price_eur", "price_per_ml"], "community": ["rating", "votes"]}
 
+    def __init__(self, store: Store, data_dir: str):
+        super().__init__(store, data_dir)
+        self.arrivals, self.merged = self.journal("arrivals", _once_each), self.journal("merged", _best_partnered)
+
     def prepare(self, raw_listings: DataFrame, raw_community: DataFrame) -> DataFrame:
         too_late = F.datediff(utc_date("saved_at"), "scrape_date") > MAX_DELAY_DAYS
         listings, community = (
@@ -62,22 +85,26 @@ class SnapshotMerge(TableStream):
         return listings.unionByName(community, allowMissingColumns=True).withColumn("too_late", too_late)
 
     def apply(self, portion: DataFrame, batch_id: int) -> None:
-        arrivals, on_time = self.table("arrivals"), portion.where("NOT too_late").drop("too_late")
-        arrived = arrivals.touched_by(on_time).join(on_time, ["side", "row_id"], "left_anti").unionByName(on_time)
+        on_time = portion.where("NOT too_late").drop("too_late")
+        waiting = materialised(self.arrivals.earlier(on_time, COMMUNITY_KEY, batch_id).drop("batch_id"))
 
-        def side(name: str) -> DataFrame:
+        def side(rows: DataFrame, name: str) -> DataFrame:
             row_id = F.col("row_id").alias(f"{name}_row_id")
-            return arrived.where(F.col("side") == name).select(row_id, *COMMUNITY_KEY, *self._VALUES[name])
+            return rows.where(F.col("side") == name).select(row_id, *COMMUNITY_KEY, *self._VALUES[name])
+
+        def pairs(listings: DataFrame, community: DataFrame, how: str) -> DataFrame:
+            sides = side(listings, "listing"), side(community, "community")
+            return salted_join(*sides, COMMUNITY_KEY, how, salt_by=["community_row_id"])
 
-        merged = salted_join(side("listing"), side("community"), COMMUNITY_KEY, "left", salt_by=["community_row_id"])
+        new_pairs = pairs(on_time, waiting.unionByName(on_time), "left").unionByName(pairs(waiting, on_time, "inner"))
         late = portion.where("too_late").drop("too_late").withColumn("batch_id", F.lit(batch_id))
         concurrently(
             self.spark,
-            lambda: self.table("merged").overwrite_partitions(merged),
+            lambda: self.merged.append(new_pairs, batch_id),
+            lambda: self.arrivals.append(on_time, batch_id),
             lambda: self.table("too_late", "batch_id").overwrite_partitions(late),
         )
-        arrivals.overwrite_partitions(arrived)
 
     def read(self) -> DataFrame:
         values = [*self._VALUES["listing"], *self._VALUES["community"]]
-        return self.table("merged").read().select(*MERGED_KEY, *COMMUNITY_KEY, *values)
+        return self.merged.read().select(*MERGED_KEY, *COMMUNITY_KEY, *values)

@@ -9,51 +9,82 @@ from scentlake.defaults import MARKET_CURRENCIES
 from scentlake.features.derived import with_brand_origin
 from scentlake.functions import market
 from scentlake.operators.concurrency import concurrently
+from scentlake.operators.keyed import last_per_key
 from scentlake.operators.rows import where_known
 from scentlake.operators.running import in_stretches, with_preceding
 from scentlake.schemas import LISTING_SNAPSHOT, SERIES
-from scentlake.sources.scratch import staged
+from scentlake.sources.scratch import materialised, summarised
+from scentlake.sources.store import Store
 from scentlake.streaming.base import TableStream
 
 # A price raises an alert if it is at most this percentage of the lowest one before it.
 NEW_LOW_PERCENT = 90
 
-# How long a saved row is remembered in order to recognise a second delivery of it.
-REDELIVERY_WINDOW = "2 days"
+# The state of the series is filed under this many hashes, so that a small micro-batch reads only some of it.
+SERIES_BUCKETS = 64
 
 
 class PriceTrend(TableStream):
     """Price statistics per day, country and brand origin, in which a row delivered twice counts once.
 
-    Batches must land in saving order, give or take `REDELIVERY_WINDOW`. The watermark is on
-    saved_at, so a row counts however long ago the day it describes is.
+    A digest of each counted row is kept under the day that it describes, so batches may land in any
+    order and any time later.
     """
 
     name = "price_trend"
-    output_mode = "update"
 
     _GROUP = ["scrape_date", "country", "brand_origin"]
+    _SEEN = ["scrape_date", "digest"]
+
+    def __init__(self, store: Store, data_dir: str):
+        super().__init__(store, data_dir)
+        self.digests = self.journal("digests", DataFrame.distinct)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         content = F.to_json(F.struct(F.unix_micros("saved_at"), *LISTING_SNAPSHOT))
         parsed = parse_listings(raw.withColumn("digest", F.unhex(F.md5(content))), self.rates(), keep=["digest"])
         priced = with_brand_origin(where_known(parsed, "price_per_ml"), self.input_table("brand_origins"))
-        once = priced.withWatermark("saved_at", REDELIVERY_WINDOW).dropDuplicates(["saved_at", "digest"])
-        price = F.col("price_per_ml")
-        return once.groupBy(*self._GROUP).agg(
-            F.count("*").alias("n"),
-            F.avg(price).alias("mean_ppm"),
-            F.min(price).alias("min_ppm"),
-            F.max(price).alias("max_ppm"),
-        )
+        return priced.select(*self._GROUP, "digest", "price_per_ml")
 
     def apply(self, portion: DataFrame, batch_id: int) -> None:
-        trend = self.table("trend")
-        unchanged = trend.touched_by(portion).join(portion, self._GROUP, "left_anti")
-        trend.overwrite_partitions(unchanged.unionByName(portion))
+        seen = self.digests.earlier(portion.select(*self._SEEN), self._SEEN, batch_id)
+        fresh = materialised(portion.distinct().join(seen, self._SEEN, "left_anti"))
+        concurrently(
+            self.spark,
+            lambda: self.digests.append(fresh.select(*self._SEEN), batch_id),
+            lambda: self._add_to_trend(fresh, batch_id),
+        )
+
+    def _add_to_trend(self, fresh: DataFrame, batch_id: int) -> None:
+        """A row of the trend notes the last micro-batch that it includes, so that none is added twice."""
+        price, trend = F.col("price_per_ml"), self.table("trend")
+        own = {"n": F.lit(1).cast("bigint"), "batch_id": F.lit(batch_id).cast("bigint")}
+        rows = fresh.withColumns(own | dict.fromkeys(["mean_ppm", "min_ppm", "max_ppm"], price))
+        rows = rows.drop("digest", "price_per_ml")
+        stored = trend.touched_by(rows)
+        lacking = rows.join(stored.where(F.col("batch_id") == batch_id), self._GROUP, "left_anti")
+        totals = stored.unionByName(lacking).groupBy(*self._GROUP).agg(
+            F.sum("n").alias("n"),
+            F.max("batch_id").alias("batch_id"),
+            (F.sum(F.col("mean_ppm") * F.col("n")) / F.sum("n")).alias("mean_ppm"),
+            F.min("min_ppm").alias("min_ppm"),
+            F.max("max_ppm").alias("max_ppm"),
+        )
+        trend.overwrite_partitions(totals)
 
     def read(self) -> DataFrame:
-        return self.table("trend").read()
+        return self.table("trend").read().drop("batch_id")
+
+
+def _judged_by_latest_quotes(quotes: DataFrame) -> DataFrame:
+    """One row per product and day, with each market's last saved price and whether an alert stands."""
+    latest = [F.max("batch_id").alias("batch_id")]
+    for country in MARKET_CURRENCIES:
+        price, row_id = f"price_eur_{country.lower()}", f"row_id_{country.lower()}"
+        latest += [F.max_by(price, row_id).alias(price), F.max(row_id).alias(row_id)]
+    current = quotes.groupBy(*PRODUCT_DAY).agg(*latest).withColumns(market.gap_columns())
+    standing = F.coalesce(F.col("abs_gap_pct") >= market.ARBITRAGE_THRESHOLD_PCT, F.lit(False))
+    return current.withColumn("standing", standing)
 
 
 class ArbitrageAlerts(TableStream):
@@ -61,60 +92,60 @@ class ArbitrageAlerts(TableStream):
 
     name = "arbitrage_alerts"
 
+    def __init__(self, store: Store, data_dir: str):
+        super().__init__(store, data_dir)
+        self.alerts = self.journal("alerts", _judged_by_latest_quotes)
+
     def prepare(self, raw: DataFrame) -> DataFrame:
         priced = priced_products(cleaned_listings(raw, self.rates()))
         return priced.select("row_id", *PRODUCT_DAY, "country", "price_eur")
 
     def apply(self, portion: DataFrame, batch_id: int) -> None:
-        alerts, quotes = self.table("alerts"), market_quotes(portion)
-        alerts.ensure_columns(quotes.schema)
-        earlier = alerts.read_partitions(alerts.partitions_of(portion)).select(*quotes.columns)
-        latest = []
-        for country in MARKET_CURRENCIES:
-            price, row_id = f"price_eur_{country.lower()}", f"row_id_{country.lower()}"
-            latest += [F.max_by(price, row_id).alias(price), F.max(row_id).alias(row_id)]
-        current = earlier.union(quotes).groupBy(*PRODUCT_DAY).agg(*latest).withColumns(market.gap_columns())
-        standing = F.coalesce(F.col("abs_gap_pct") >= market.ARBITRAGE_THRESHOLD_PCT, F.lit(False))
-        alerts.overwrite_partitions(current.withColumn("standing", standing))
+        quotes = market_quotes(portion)
+        earlier = self.alerts.earlier(quotes, PRODUCT_DAY, batch_id)
+        self.alerts.append(_judged_by_latest_quotes(earlier.unionByName(quotes, allowMissingColumns=True)), batch_id)
 
     def read(self) -> DataFrame:
-        standing = self.table("alerts").read().where("standing")
+        standing = self.alerts.read().where("standing")
         return standing.select(*PRODUCT_DAY, "price_eur_usa", "price_eur_uae", "abs_gap_pct", "cheaper_in")
 
 
 class PriceWatch(TableStream):
     """An alert whenever a series falls well below its lowest price so far. Input must come in saving order.
 
-    Each series' latest day, low and row count are kept in one of two slots. A micro-batch reads
-    the slot of the batch before it and writes the other, so repeating it starts from the same state.
+    A micro-batch reads the latest day, low and row count of just its own series, as the batches before
+    it left them, so repeating it starts from the same state.
     """
 
     name = "price_watch"
 
     _ORDER = ["saved_at", "row_id"]
 
+    def __init__(self, store: Store, data_dir: str):
+        super().__init__(store, data_dir)
+        self.lows = self.journal("lows", lambda states: last_per_key(states, SERIES, ["batch_id"]), "bucket")
+
     def prepare(self, raw: DataFrame) -> DataFrame:
         priced = priced_products(parse_listings(raw, self.rates()))
         return priced.select(*SERIES, *self._ORDER, "scrape_date", "price_eur", F.lit(1).cast("bigint").alias("n_rows"))
 
     def apply(self, portion: DataFrame, batch_id: int) -> None:
-        lows = self.table("lows", "slot")
-        lows.ensure_columns(portion.drop(*self._ORDER).withColumn("slot", F.lit(0)).schema)
+        bucket = F.pmod(F.hash(*SERIES), F.lit(SERIES_BUCKETS))
+        earlier = self.lows.earlier(portion.withColumn("bucket", bucket), SERIES, batch_id).drop("bucket", "batch_id")
         # A series' state acts as one more row, which sorts first because it has no saved_at.
-        earlier = lows.read_partitions([(batch_id - 1) % 2]).drop("slot")
         rows = in_stretches(portion.unionByName(earlier, allowMissingColumns=True), [*SERIES, *self._ORDER])
-        with staged(rows) as ordered, staged(self._accepted(ordered)) as accepted:
-            state = accepted.groupBy(*SERIES).agg(
-                F.max("scrape_date").alias("scrape_date"),
-                F.min("price_eur").alias("price_eur"),
-                F.sum("n_rows").alias("n_rows"),
-            )
-            alerts = self._alerts(accepted).withColumn("batch_id", F.lit(batch_id))
-            concurrently(
-                self.spark,
-                lambda: self.table("alerts", "batch_id").overwrite_partitions(alerts),
-                lambda: lows.overwrite_partitions(state.withColumn("slot", F.lit(batch_id % 2))),
-            )
+        accepted = summarised(self._accepted(summarised(rows)))
+        state = accepted.groupBy(*SERIES).agg(
+            F.max("scrape_date").alias("scrape_date"),
+            F.min("price_eur").alias("price_eur"),
+            F.sum("n_rows").alias("n_rows"),
+        )
+        alerts = self._alerts(accepted).withColumn("batch_id", F.lit(batch_id))
+        concurrently(
+            self.spark,
+            lambda: self.table("alerts", "batch_id").overwrite_partitions(alerts),
+            lambda: self.lows.append(state.withColumn("bucket", bucket), batch_id),
+        )
 
     def read(self) -> DataFrame:
         return self.table("alerts", "batch_id").read().drop("batch_id")

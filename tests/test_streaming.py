@@ -2,13 +2,14 @@
 
 import random
 import time
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from scentlake.sources.store import Store
-from scentlake.streaming.base import STATE_ON_DISK
+from scentlake.streaming import journal
 from scentlake.streaming.jobs import follow_stream
 from scentlake.streaming.listings import ListingUpserts, SnapshotMerge
 from scentlake.streaming.prices import ArbitrageAlerts, PriceTrend, PriceWatch
@@ -21,7 +22,6 @@ from tests.support import (
     listing,
     moment,
     run_selected,
-    settings,
     snapshot,
     values,
     write_inputs,
@@ -34,7 +34,7 @@ STREAMS = {
     "stream_arbitrage_alerts": ArbitrageAlerts,
     "stream_price_watch": PriceWatch,
 }
-NEED_SAVING_ORDER = {PriceTrend, PriceWatch}
+NEED_SAVING_ORDER = {PriceWatch}
 
 
 def land(landing, **tables):
@@ -78,7 +78,8 @@ def interrupted_results(request, spark, awkward_dir, tmp_path_factory):
         if kind not in NEED_SAVING_ORDER:
             tables = {table: random.Random(1).sample(rows, len(rows)) for table, rows in tables.items()}
 
-        deliver(stream, landing, **{table: rows[: len(rows) // 2] for table, rows in tables.items()})
+        deliver(stream, landing, **{table: rows[:40] for table, rows in tables.items()})
+        deliver(stream, landing, **{table: rows[40 : len(rows) // 2] for table, rows in tables.items()})
         crash_once_after_writing(stream)
         with pytest.raises(StreamingQueryException, match="lost before the commit"):
             deliver(stream, landing, **{table: rows[len(rows) // 2 : -40] for table, rows in tables.items()})
@@ -86,7 +87,8 @@ def interrupted_results(request, spark, awkward_dir, tmp_path_factory):
         deliver(stream, landing, **{table: rows[-40:] for table, rows in tables.items()})
         return stream.read().toArrow()
 
-    with settings(spark, STATE_ON_DISK):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(journal, "BATCHES_PER_COMPACTION", 2)
         return run_selected(request, run)
 
 
@@ -117,6 +119,23 @@ def test_a_running_stream_raises_an_alert_and_withdraws_it(store, data_dir, tmp_
         query.stop()
 
 
+def test_a_batch_that_lands_days_out_of_order_counts_once(store, data_dir, tmp_path):
+    stream = PriceTrend(store, data_dir)
+    for row_id, on in enumerate([10, 11, 5, 5]):
+        deliver(stream, tmp_path, raw_listings=[listing(row_id, on=on)])
+    assert values(stream.read(), "scrape_date", "n") == [(day(5), 1), (day(10), 1), (day(11), 1)]
+
+
+@pytest.mark.parametrize("kind", STREAMS.values())
+def test_a_batch_of_one_row_writes_one_row_per_table(store, data_dir, tmp_path, kind):
+    stream, names = kind(store, data_dir), [str(number) for number in range(50)]
+    listings, community = ([row(number, name=name) for number, name in enumerate(names)] for row in (listing, snapshot))
+    deliver(stream, tmp_path, raw_listings=listings, raw_community=community)
+    before = set(Path(store.root.uri).rglob("*.parquet"))
+    deliver(stream, tmp_path, raw_listings=[listing(50, name="7", price_raw="10", saved_at=moment(2))])
+    assert {pq.read_metadata(path).num_rows for path in set(Path(store.root.uri).rglob("*.parquet")) - before} == {1}
+
+
 def test_a_partner_is_awaited_for_three_days(spark, store, data_dir, tmp_path):
     partners = [snapshot(10, saved_at=moment(4, 23)), snapshot(11, name="Brume", saved_at=moment(5, 0))]
     for listings, community in [([listing(1), listing(2, name="Brume")], []), ([], partners)]:
