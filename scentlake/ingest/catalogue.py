@@ -1,15 +1,22 @@
 """Reading and checking the hand-edited product lists."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scentlake.functions.text import folded, is_blank
-from scentlake.ingest.landing import with_json
+from scentlake.ingest.landing import aliases, with_json
+from scentlake.operators.concurrency import concurrently
 from scentlake.operators.keyed import first_per_key, with_key_totals
+from scentlake.operators.running import with_preceding
 from scentlake.schemas import CATALOGUE_ENTRY, ddl
+from scentlake.sources.scratch import summarised
+from scentlake.sources.store import Store
+
+IMPORTED_CATALOGUE = "landed/catalogue"
 
 # Each required field, and the problem of an entry that lacks it.
 REQUIRED = {"name": "no_name", "brand": "no_brand", "page_url": "no_url"}
@@ -32,24 +39,31 @@ def _typed(value: Column, kind: str) -> Column:
     return F.when(fits, converted)
 
 
-def catalogue_entries(files: DataFrame) -> DataFrame:
+def catalogue_entries(files: DataFrame, renamed: dict[str, str]) -> DataFrame:
     """One typed row per product in the files, with its problem if it has one; an unreadable file gives entry 0.
 
-    Fields are first read as variants, so that one mistyped value costs only itself.
+    Fields are first read as variants, so that one mistyped value costs only itself. `renamed` maps
+    other keys to the catalogue's columns; the first of a column's keys that has a value counts.
     """
-    documents = with_json(files, f"array<struct<{ddl(dict.fromkeys(CATALOGUE_ENTRY, 'variant'))}>>")
+    fields = {"`" + key.replace("`", "``") + "`": "variant" for key in [*CATALOGUE_ENTRY, *renamed]}
+    documents = with_json(files, f"array<struct<{ddl(fields)}>>")
     readable = documents.withColumn("document", F.when(F.forall("document", F.isnotnull), F.col("document")))
     entries = readable.where(F.col("document").isNull() | (F.size("document") > 0)).select(
         "file_id", F.posexplode_outer("document").alias("position", "entry")
     )
     entry = F.col("entry")
-    typed = entries.withColumns({name: _typed(entry[name], kind) for name, kind in CATALOGUE_ENTRY.items()})
+
+    def given(column: str) -> Column:
+        keys = [key for key in [*renamed, column] if renamed.get(key, key) == column]
+        values = (F.when(~F.is_variant_null(entry[key]), entry[key]) for key in keys)
+        return F.coalesce(*values, F.lit(None).cast("variant"))
+
+    typed = entries.withColumns({name: _typed(given(name), kind) for name, kind in CATALOGUE_ENTRY.items()})
 
     problem = F.when(entry.isNull(), "unreadable")
     for name, lack in REQUIRED.items():
         problem = problem.when(is_blank(name), lack)
-    given = {name: entry[name].isNotNull() & ~F.is_variant_null(entry[name]) for name in CATALOGUE_ENTRY}
-    lost = (given[name] & F.col(name).isNull() for name in CATALOGUE_ENTRY)
+    lost = (given(name).isNotNull() & F.col(name).isNull() for name in CATALOGUE_ENTRY)
     defaults = {"size_alternatives": F.array().cast("array<int>"), "size_strict": F.lit(True)}
     completed = typed.withColumns(
         {
@@ -61,6 +75,24 @@ def catalogue_entries(files: DataFrame) -> DataFrame:
     return completed.select("file_id", "entry_no", *CATALOGUE_ENTRY, "problem")
 
 
+def import_catalogue(store: Store, files: DataFrame, renamed: Sequence[str] = ()) -> DataFrame:
+    """Store the valid entries of the files as `IMPORTED_CATALOGUE` and the others beside it; returns them all.
+
+    An entry's id is its place in the lists, from 1, so that mending one entry does not renumber the others.
+    """
+    entries = summarised(catalogue_entries(files, aliases(renamed)))
+    listed = entries.where(F.col("entry_no") > 0)
+    placed = with_preceding(listed, [], ["entry_no"], F.col("file_id"), before=(F.sum, F.lit(1)))
+    valid = F.col("problem").isNull()
+    catalogue = placed.where(valid).select((F.col("before") + 1).alias("entry_id"), *entries.drop("problem").columns)
+    concurrently(
+        store.spark,
+        lambda: store.table(IMPORTED_CATALOGUE).overwrite(catalogue),
+        lambda: store.table(f"{IMPORTED_CATALOGUE}_rejects").overwrite(entries.where(~valid)),
+    )
+    return entries
+
+
 def repeated_entries(catalogue: DataFrame) -> DataFrame:
     """Each entry that shares its spelling or its page with an earlier one: duplicate_of is the earliest such entry.
 

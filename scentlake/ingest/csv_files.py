@@ -2,16 +2,22 @@
 
 Spark's CSV reader assigns columns by position and cannot number a file's records, so the records
 are split here with patterns and each file's own header says which field is which column.
+
+A file is handled as *parts*: rows with file_id, file_name, header, some consecutive records, and
+first_no, the number of the first of them. The header is record 0.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scentlake.functions.columns import lookup
 from scentlake.functions.dates import parse_iso_date
 from scentlake.functions.text import all_matches
-from scentlake.ingest.landing import file_content
+from scentlake.ingest.landing import file_columns, file_content
 from scentlake.schemas import Layout
+from scentlake.sources.scratch import materialised
+
+LINES_PER_PART = 2_000
 
 # The ways in which earlier collectors wrote a missing value.
 NULL_MARKERS = ["", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "<NA>", "#N/A"]
@@ -21,6 +27,72 @@ _LINE_END = r"(?:\r?\n|\r\z)"
 _OPENED_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:{_OPENED_QUOTE}"?+)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _RECORD = rf"\G{_LINE_END}*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_OPENED_QUOTE}"|(?!"))[^,\n]*+[,\n])*+{_OPENED_QUOTE}\z'
+
+_PART = ["file_id", "file_name", "split", "part"]
+
+
+def as_parts(files: DataFrame) -> DataFrame:
+    """Files that are rows already, with file_id, file_name and file_text, as one part each."""
+    whole_lines = F.concat(file_content(), F.when(F.col("file_text").endswith("\n"), "").otherwise("\n"))
+    split = files.select("file_id", "file_name", all_matches(whole_lines, _RECORD).alias("records"))
+    return split.withColumns({"header": F.get("records", 0), "first_no": F.lit(0)})
+
+
+def _runs_of_lines(spark: SparkSession, path: str, size: int) -> DataFrame:
+    """The files' lines, `size` at a time, as text, and whether that begins inside a quoted field: starts_open.
+
+    Each run is tried from both sides of a quote. It then either settles the state at its end, or
+    keeps or flips the state that it meets, so only two flags per run pass through a file's window.
+    """
+    place = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line")
+    lines = spark.read.text(path, lineSep="\n").select(*file_columns(), *place, "value")
+    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
+    runs = lines.withColumn("part", F.col("line") - F.col("line") % size).groupBy(*_PART)
+    runs = runs.agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
+    opens, stays_open = (F.concat(F.lit(quote), "text").rlike(_ENDS_IN_QUOTES) for quote in ("", '"'))
+    runs = materialised(runs.withColumns({"opens": opens, "stays_open": stays_open}))
+
+    opens, stays_open, along_file = F.col("opens"), F.col("stays_open"), _along_file()
+    flags = runs.drop("text").withColumn("flips", F.count_if(opens & ~stays_open).over(along_file))
+    settled = F.last(F.when(opens == stays_open, opens.cast("int") + F.col("flips")), ignorenulls=True).over(along_file)
+    flags = flags.withColumn("ends_open", (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2 == 1)
+    return runs.join(flags.select(*_PART, F.lag("ends_open", 1, False).over(along_file).alias("starts_open")), _PART)
+
+
+def _along_file() -> WindowSpec:
+    return Window.partitionBy("file_id", "file_name").orderBy("split", "part")
+
+
+def read_in_parts(spark: SparkSession, path: str, lines_per_part: int = LINES_PER_PART) -> DataFrame:
+    """The files at the path as parts of bounded size, so that many tasks share a file however large it is."""
+    starts_open, pieces = F.col("starts_open"), F.col("pieces")
+    reopened = F.concat(F.when(starts_open, '"').otherwise(""), "text")
+    split = _runs_of_lines(spark, path, lines_per_part).withColumn("pieces", all_matches(reopened, _RECORD))
+    # A run that begins inside quotes begins with the rest of a record that belongs to an earlier run.
+    rest = F.when(starts_open, F.substr(F.get(pieces, 0), F.lit(2))).alias("rest")
+    own = F.slice(pieces, starts_open.cast("int") + 1, F.size(pieces))
+    parts = materialised(split.select(*_PART, rest, own.alias("records"), F.size(own).alias("n_records")))
+
+    along_file, has_records = _along_file(), F.col("n_records") > 0
+    earlier = along_file.rowsBetween(Window.unboundedPreceding, -1)
+    numbered = parts.select(
+        *_PART,
+        "n_records",
+        F.get("records", 0).alias("opening"),
+        (F.sum("n_records").over(along_file) - F.col("n_records")).cast("int").alias("first_no"),
+        F.max(F.when(has_records, F.struct(*_PART))).over(earlier).alias("owner"),
+    )
+    rests = parts.dropna(subset="rest").join(numbered.select(*_PART, "owner"), _PART).groupBy("owner")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "part", "rest")))["rest"]
+    endings = rests.agg(F.array_join(in_order, "").alias("ending")).select("owner.*", "ending")
+    opening = F.concat_ws("", "opening", F.when(F.col("n_records") == 1, F.col("ending")))
+    outline = numbered.where(has_records).join(endings, _PART, "left")
+    outline = outline.select(*_PART, "first_no", "ending", F.first(opening).over(along_file).alias("header"))
+
+    last = F.concat_ws("", F.element_at("records", -1), "ending")
+    whole = F.array_append(F.slice("records", 1, F.col("n_records") - 1), last).alias("records")
+    return parts.join(outline, _PART).select("file_id", "file_name", "header", "first_no", whole)
 
 
 def _fields(record: Column | str) -> Column:
@@ -32,8 +104,8 @@ def _value(field: Column) -> Column:
     return F.when(~field.isin(*NULL_MARKERS, *(f'"{marker}"' for marker in NULL_MARKERS)), unquoted)
 
 
-def csv_records(files: DataFrame, layout: Layout, renamed: dict[str, str] | None = None) -> DataFrame:
-    """Every record of the files: file_id, file_name, record_no, record, problem and the layout's columns.
+def csv_records(parts: DataFrame, layout: Layout, renamed: dict[str, str] | None = None) -> DataFrame:
+    """Every record of the parts: file_id, file_name, record_no, record, problem and the layout's columns.
 
     Values stay untrimmed text, apart from scrape_date. problem is null for a good record, else
     'open_quote', 'field_count' or 'bad_date'. `renamed` maps other header names to the layout's.
@@ -42,13 +114,11 @@ def csv_records(files: DataFrame, layout: Layout, renamed: dict[str, str] | None
     def column_of(heading: Column) -> Column:
         return F.coalesce(lookup(renamed, _value(heading)), _value(heading)) if renamed else _value(heading)
 
-    split = files.select("file_id", "file_name", all_matches(file_content(), _RECORD).alias("records"))
-    headed = split.withColumn("header", F.transform(_fields(F.get("records", 0)), column_of))
+    headed = parts.withColumn("header", F.transform(_fields("header"), column_of))
     places = F.transform(F.lit(list(layout)), lambda name: F.array_position("header", name).cast("int") - 1)
     mapped = headed.withColumns({"places": places, "width": F.size("header")})
-    records = mapped.select(
-        "file_id", "file_name", "places", "width", F.posexplode("records").alias("record_no", "record")
-    ).where(F.col("record_no") > 0)
+    placed = mapped.select("*", F.posexplode("records").alias("place", "record"))
+    records = placed.withColumn("record_no", F.col("first_no") + F.col("place")).where(F.col("record_no") > 0)
 
     values = F.transform(F.transform("places", lambda place: F.get("fields", place)), _value)
     texts = records.withColumn("fields", _fields("record")).withColumn("values", values)
@@ -59,4 +129,5 @@ def csv_records(files: DataFrame, layout: Layout, renamed: dict[str, str] | None
         .when(F.size("fields") != F.col("width"), "field_count")
         .when(F.col("scrape_date").isNull(), "bad_date")
     )
-    return dated.select("file_id", "file_name", "record_no", "record", problem.alias("problem"), *layout)
+    record = F.rtrim("record", F.lit("\r\n")).alias("record")
+    return dated.select("file_id", "file_name", "record_no", record, problem.alias("problem"), *layout)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from scentlake.functions.dates import utc_midnight
 from scentlake.operators.keyed import mark_latest
-from scentlake.operators.rows import with_counters
 from scentlake.schemas import COMMUNITY_KEY, LISTING_KEY
 from scentlake.sources.scratch import staged
 from scentlake.sources.store import Store
@@ -44,19 +43,20 @@ class History:
             stored = self.table.read_partitions(self.table.partitions_of(batches)).withColumn("_incoming", F.lit(False))
             rows = stored.unionByName(rows, allowMissingColumns=True)
         incoming, latest = F.col("_incoming"), F.col("is_latest")
-        marked, counters = with_counters(
-            mark_latest(rows, self.key, version=2 * F.unix_micros("saved_at") + incoming.cast("int")),
-            replaced=F.count_if(~incoming & ~latest),
-            added=F.count_if(incoming & latest),
-        )
+        marked = mark_latest(rows, self.key, version=2 * F.unix_micros("saved_at") + incoming.cast("int"))
+        # This reads only the keys, and must come before the write replaces the files that it reads.
+        change = Change(*marked.agg(F.count_if(~incoming & ~latest), F.count_if(incoming & latest)).first())
         self.table.overwrite_partitions(marked.where(latest).drop("_incoming", "is_latest"))
-        change = Change(**counters())
         log.info("History of %s: replaced %d rows, added %d", self.source, *change)
         return change
 
-    def save_batch(self, snapshots: DataFrame, saved_at: Column) -> Change:
-        """Upsert freshly collected snapshots as one batch, with row ids above all stored ones."""
-        highest = self.table.read().agg(F.max("row_id")).first()[0] if self.table.exists() else None
+    def save_batch(self, snapshots: DataFrame, saved_at: Column | None = None) -> Change:
+        """Upsert snapshots as one batch, by default the newest, with row ids that follow all stored ones in order."""
+        highest = newest = None
+        if self.table.exists():
+            highest, newest = self.table.read().agg(F.max("row_id"), F.unix_micros(F.max("saved_at"))).first()
+        if saved_at is None:
+            saved_at = F.greatest(F.current_timestamp(), F.timestamp_micros(F.lit((newest or 0) + 1)))
         row_id = F.monotonically_increasing_id() + (highest or 0) + 1
         # The ids depend on the partitioning, so they are written down before anything reads them twice.
         with staged(snapshots.select(row_id.alias("row_id"), saved_at.alias("saved_at"), "*")) as batch:

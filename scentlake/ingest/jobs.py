@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scentlake.defaults import INCREMENT_START
-from scentlake.ingest import coverage, landing, rates
-from scentlake.ingest.catalogue import catalogue_entries, repeated_entries
-from scentlake.ingest.csv_files import csv_records
+from scentlake.ingest import coverage, csv_files, landing, rates
+from scentlake.ingest.catalogue import import_catalogue, repeated_entries
 from scentlake.ingest.history import History
 from scentlake.operators.concurrency import concurrently
-from scentlake.operators.rows import with_counters
 from scentlake.schemas import COMMUNITY_SNAPSHOT, LISTING_SNAPSHOT
 from scentlake.sources.inputs import read_for_parsing, read_input
 from scentlake.sources.scratch import staged, summarised
@@ -26,6 +24,7 @@ from scentlake.sources.store import Store
 log = logging.getLogger(__name__)
 
 _CSV_LAYOUTS = {"listings": LISTING_SNAPSHOT, "community": COMMUNITY_SNAPSHOT}
+_REJECT_COLUMNS = ["file_id", "file_name", "record_no", "problem", "record"]
 
 
 def _built_history(spark: SparkSession, data_dir: str, out_dir: str | None, source: str, split: datetime) -> DataFrame:
@@ -57,16 +56,22 @@ def community_history_upsert(
     return _built_history(spark, data_dir, out_dir, "community", increment_from)
 
 
-def _files(spark: SparkSession, data_dir: str, kind: str, folder: str | None) -> DataFrame:
+def _files(spark: SparkSession, data_dir: str, kind: str, folder: str | None = None) -> DataFrame:
     if folder:
         return landing.read_folder(spark, folder)
     return read_for_parsing(spark, data_dir, "landed_files").where(F.col("kind") == kind)
 
 
-def _append_csv(store: Store, source: str, files: DataFrame) -> DataFrame:
-    layout = _CSV_LAYOUTS[source]
-    good, bad = ["file_id", "record_no", *layout], ["file_id", "file_name", "record_no", "problem", "record"]
-    return landing.append_checked(store, f"landed/{source}", csv_records(files, layout), good, bad)
+def _csv_records(
+    spark: SparkSession, data_dir: str, source: str, folder: str | None, renamed: Sequence[str] = ()
+) -> DataFrame:
+    parts = csv_files.read_in_parts(spark, folder) if folder else csv_files.as_parts(_files(spark, data_dir, source))
+    return csv_files.csv_records(parts, _CSV_LAYOUTS[source], landing.aliases(renamed))
+
+
+def _append_csv(store: Store, data_dir: str, source: str, folder: str | None) -> DataFrame:
+    records, good = _csv_records(store.spark, data_dir, source, folder), ["file_id", "record_no", *_CSV_LAYOUTS[source]]
+    return landing.append_checked(store, f"landed/{source}", records, good, _REJECT_COLUMNS)
 
 
 def listing_files_append(
@@ -78,7 +83,7 @@ def listing_files_append(
     Records with a wrong number of fields, an open quote or no real date go to landed/listings_rejects
     with the reason.
     """
-    return _append_csv(Store(spark, out_dir), "listings", _files(spark, data_dir, "listings", folder))
+    return _append_csv(Store(spark, out_dir), data_dir, "listings", folder)
 
 
 def community_files_append(
@@ -89,7 +94,7 @@ def community_files_append(
     Collectors gained columns over time; what a file lacks is null in its rows. Bad records go to
     landed/community_rejects with the reason.
     """
-    return _append_csv(Store(spark, out_dir), "community", _files(spark, data_dir, "community", folder))
+    return _append_csv(Store(spark, out_dir), data_dir, "community", folder)
 
 
 def archive_history_import(
@@ -102,16 +107,20 @@ def archive_history_import(
     """Move archived CSV snapshots into both raw histories, where the daily run finds them; returns their daily sizes.
 
     `folder` has the subfolders listings and community. `renamed` holds header names of the files
-    that differ from the tables' column names, each as 'header=column'.
+    that differ from the tables' column names, each as 'header=column'. Bad records go to
+    landed/archived_SOURCE_rejects with the reason, once however often their file is imported.
     """
-    store, aliases = Store(spark, out_dir), dict(pair.split("=", 1) for pair in renamed)
+    store = Store(spark, out_dir)
 
     def imported(source: str) -> DataFrame:
-        layout, history = _CSV_LAYOUTS[source], History(store, source)
-        files = _files(spark, data_dir, source, folder and f"{folder}/{source}")
-        with staged(csv_records(files, layout, aliases).drop("file_name", "record")) as records:
-            if skipped := records.dropna(subset="problem").count():
-                log.warning("Skipped %d bad %s records", skipped, source)
+        history, rejects = History(store, source), store.table(f"landed/archived_{source}_rejects")
+        with staged(_csv_records(spark, data_dir, source, folder and f"{folder}/{source}", renamed)) as checked:
+            records = checked.drop("file_name", "record")
+            bad = checked.dropna(subset="problem").select(*_REJECT_COLUMNS)
+            rejects.ensure_columns(bad.schema)
+            if rejected := bad.count():
+                rejects.append(bad.join(rejects.read(), ["file_id", "record_no"], "left_anti"))
+                log.warning("Set %d bad records aside in landed/archived_%s_rejects", rejected, source)
             history.import_records(records.where(F.col("problem").isNull()).drop("problem"))
         days = history.table.read().groupBy(F.lit(source).alias("source"), "scrape_date")
         return days.agg(F.count("*").alias("n_rows"))
@@ -120,24 +129,19 @@ def archive_history_import(
 
 
 def catalogue_import(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folder: str | None = None,
+    renamed: Sequence[str] = (),
 ) -> DataFrame:
     """Store the valid entries of JSON product lists and set the others aside; returns both, with their problems.
 
     The lists are edited by hand, so a mistake should cost one entry and say what it was: no_name,
-    no_brand, no_url, bad_type, or unreadable for a whole file.
+    no_brand, no_url, bad_type, or unreadable for a whole file. `renamed` holds the keys of the lists
+    that differ from the catalogue's column names, each as 'key=column'.
     """
-    store = Store(spark, out_dir)
-    entries = summarised(catalogue_entries(_files(spark, data_dir, "catalogue", folder)))
-    valid = F.col("problem").isNull()
-    in_order = entries.where(valid).drop("problem").orderBy("file_id", "entry_no")
-    catalogue = in_order.select(F.monotonically_increasing_id().alias("entry_id"), "*")
-    concurrently(
-        spark,
-        lambda: store.table("landed/catalogue").overwrite(catalogue),
-        lambda: store.table("landed/catalogue_rejects").overwrite(entries.where(~valid)),
-    )
-    return entries
+    return import_catalogue(Store(spark, out_dir), _files(spark, data_dir, "catalogue", folder), renamed)
 
 
 def catalogue_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,11 +150,10 @@ def catalogue_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_with_warning(documents: DataFrame, id_column: str, content: str) -> DataFrame:
-    unreadable = F.when(F.col(content).isNull(), F.col(id_column))
-    observed, counters = with_counters(documents, count=F.count(unreadable), last=F.max(unreadable))
-    read = summarised(observed)
-    if (found := counters())["count"]:
-        log.warning("Skipped %d unreadable documents; the last has %s %d", found["count"], id_column, found["last"])
+    read = summarised(documents)
+    count, last = read.where(F.col(content).isNull()).agg(F.count("*"), F.max(id_column)).first()
+    if count:
+        log.warning("Skipped %d unreadable documents; the last has %s %d", count, id_column, last)
     return read
 
 
@@ -182,12 +185,12 @@ def fx_feed_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def fx_cache_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add newly fetched days to the stored rate cache. A cached day is never changed, as prices rest on it.
 
-    A day takes its rates from the first readable feed fetched on it, in UTC. The cache starts as a copy
-    of the fx_rates table; daily runs and streams in the same store then use it.
+    A day takes its rates from the first readable feed fetched on it, in UTC, unless the fx_rates table
+    has that day. Daily runs and streams in the same store then use the cache.
     """
     cache = Store(spark, out_dir).table(rates.RATE_CACHE)
-    if not cache.exists():
-        cache.overwrite(read_input(spark, data_dir, "fx_rates").withColumn("feed_id", F.lit(None).cast("bigint")))
+    given = read_input(spark, data_dir, "fx_rates").withColumn("feed_id", F.lit(None).cast("bigint"))
+    cache.append(given.join(cache.read(), "rate_date", "left_anti") if cache.exists() else given)
     cache.append(rates.uncached_rates(_feeds(spark, data_dir), cache.read()))
     return cache.read()
 
@@ -202,9 +205,7 @@ def coverage_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None
     seen = coverage.sightings(read_input(spark, data_dir, "raw_listings"), read_input(spark, data_dir, "raw_community"))
     runs = summarised(seen.select(*coverage.RUN).distinct())
     gaps = store.save("quality/coverage_gaps", coverage.missed_entries(catalogue, seen, runs))
-    totals, counters = with_counters(
-        coverage.run_totals(catalogue, gaps, runs), collected=F.sum("n_collected"), skipped=F.sum("n_skipped")
-    )
-    store.save("quality/coverage_totals", totals)
-    log.info("Collected %(collected)d and skipped %(skipped)d; quality/coverage_totals has each run", counters())
+    totals = store.save("quality/coverage_totals", coverage.run_totals(catalogue, gaps, runs))
+    sums = totals.agg(F.sum("n_collected"), F.sum("n_skipped")).fillna(0).first()
+    log.info("Collected %d and skipped %d; quality/coverage_totals has each run", *sums)
     return gaps

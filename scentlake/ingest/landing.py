@@ -1,12 +1,12 @@
 """Whole files as rows. They come from the landed_files table or straight from a folder."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scentlake.operators.concurrency import concurrently
-from scentlake.operators.rows import with_counters
 from scentlake.sources.scratch import staged
 from scentlake.sources.store import Store
 
@@ -15,15 +15,21 @@ log = logging.getLogger(__name__)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
-def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """file_id, file_name and file_text for each file at the path. Ids rise with the second a file landed."""
-    files = spark.read.text(path, wholetext=True)
+def aliases(renamed: Sequence[str]) -> dict[str, str]:
+    """The column for each name that files use in its place, from texts of the form 'name=column'."""
+    return dict(pair.split("=", 1) for pair in renamed)
+
+
+def file_columns() -> list[Column]:
+    """file_id and file_name of the file that a row was read from. Ids rise with the second a file landed."""
     landed = F.shiftleft(F.unix_seconds("_metadata.file_modification_time"), 31)
-    return files.select(
-        (landed + F.pmod(F.xxhash64("_metadata.file_path"), 1 << 31)).alias("file_id"),
-        "_metadata.file_name",
-        F.col("value").alias("file_text"),
-    )
+    file_id = landed + F.pmod(F.xxhash64("_metadata.file_path"), 1 << 31)
+    return [file_id.alias("file_id"), F.col("_metadata.file_name")]
+
+
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """file_id, file_name and file_text for each file at the path."""
+    return spark.read.text(path, wholetext=True).select(*file_columns(), F.col("value").alias("file_text"))
 
 
 def file_content() -> Column:
@@ -49,14 +55,14 @@ def with_json(files: DataFrame, schema: str) -> DataFrame:
 def append_checked(store: Store, name: str, rows: DataFrame, good: list[str], bad: list[str]) -> DataFrame:
     """Append the rows without a problem to a table, and the others to NAME_rejects; returns the table."""
     problem = F.col("problem")
-    observed, counters = with_counters(rows, rejected=F.count(problem))
     table, rejects = store.table(name), store.table(f"{name}_rejects")
-    with staged(observed) as checked:
-        concurrently(
+    with staged(rows) as checked:
+        *_, rejected = concurrently(
             store.spark,
             lambda: table.append(checked.where(problem.isNull()).select(*good)),
             lambda: rejects.append(checked.where(problem.isNotNull()).select(*bad)),
+            checked.where(problem.isNotNull()).count,
         )
-    if rejected := counters()["rejected"]:
+    if rejected:
         log.warning("Set %d bad records aside in %s_rejects", rejected, name)
     return table.read()

@@ -12,7 +12,7 @@ from scentlake.functions.text import if_shaped, trimmed
 from scentlake.ingest.landing import with_json
 from scentlake.operators.keyed import first_per_key, last_per_key
 from scentlake.operators.workers import ship_with_tasks
-from scentlake.sources.inputs import read_input
+from scentlake.sources.inputs import has_input, read_input
 from scentlake.sources.store import Store
 
 ship_with_tasks(__name__)
@@ -26,9 +26,14 @@ _NUMBER = r"\+?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def current_rates(store: Store, data_dir: str) -> DataFrame:
-    """The store's rate cache once it has been refreshed from feeds, and the input table until then."""
+    """The store's rate cache, if it has one, and the input table's rates of all other days."""
     cache = store.table(RATE_CACHE)
-    return cache.read() if cache.exists() else read_input(store.spark, data_dir, "fx_rates")
+    if not cache.exists():
+        return read_input(store.spark, data_dir, "fx_rates")
+    cached = cache.read().drop("feed_id")
+    if not has_input(store.spark, data_dir, "fx_rates"):
+        return cached
+    return cached.unionByName(read_input(store.spark, data_dir, "fx_rates").join(cached, "rate_date", "left_anti"))
 
 
 def read_caches(files: DataFrame) -> DataFrame:

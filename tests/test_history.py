@@ -57,3 +57,5 @@ def test_archives_fill_the_history_without_displacing_collected_rows(spark, stor
         expected = [("community", day(3), 1), ("listings", day(1), 1), ("listings", day(2), 2)]
         assert values(sizes, *sizes.columns) == expected
         assert [price for _, price in values(history.table.read(), "row_id", "price_raw")] == ["collected", "3", "4"]
+        rejects = store.table("landed/archived_listings_rejects").read()
+        assert [row[1:] for row in rejects.collect()] == [("first.csv", 3, "field_count", "broken")]

@@ -3,18 +3,21 @@
 import csv
 import io
 import json
+import random
 from collections import Counter
 from datetime import date
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
 import pytest
+from pyspark.sql import functions as F
 
 from scentlake.ingest import jobs
-from scentlake.ingest.csv_files import NULL_MARKERS
+from scentlake.ingest.csv_files import NULL_MARKERS, as_parts, csv_records, read_in_parts
 from scentlake.ingest.history import KEYS
+from scentlake.ingest.landing import read_folder
 from scentlake.schemas import CATALOGUE_ENTRY, COMMUNITY_SNAPSHOT, LISTING_SNAPSHOT
-from tests.support import assert_same_rows, day, input_rows, moment, rows_of, values, write_inputs
+from tests.support import assert_same_rows, day, input_rows, moment, rows_of, settings, values, write_inputs
 
 LAYOUTS = {"listings": LISTING_SNAPSHOT, "community": COMMUNITY_SNAPSHOT}
 
@@ -200,3 +203,32 @@ def test_a_refresh_adds_new_days_and_never_changes_a_cached_one(spark, store, tm
         data_dir = write_inputs(tmp_path / str(run), fx_rates=[(day(1), "USD", 0.0)], fx_feeds=fetched)
         cache = jobs.fx_cache_refresh(spark, data_dir, store.root.uri)
         assert values(cache, *cache.columns) == expected
+
+
+@pytest.mark.parametrize("lines_per_part", [1, 7])
+def test_files_read_in_parts_give_the_records_of_whole_files(spark, tmp_path, lines_per_part):
+    chance = random.Random(lines_per_part)
+    noise = ["".join(chance.choices(['"', '""', ",", ',"', "\n", "\r\n", "a", "2026-01-01"], k=300)) for _ in range(20)]
+    for number, text in enumerate([*ODD_CSV, *noise, "", "\n\n"]):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    expected = rows_of(csv_records(as_parts(read_folder(spark, str(tmp_path))), LISTING_SNAPSHOT))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "0"}):
+        found = rows_of(csv_records(read_in_parts(spark, str(tmp_path), lines_per_part), LISTING_SNAPSHOT))
+    assert_same_rows(found, expected)
+
+
+def test_one_large_file_is_shared_by_the_tasks(spark, as_if_large, tmp_path):
+    lines = (f'2026-01-01,"{number}\nsecond line"\n' for number in range(1, 20_001))
+    (tmp_path / "all.csv").write_text("scrape_date,name\n" + "".join(lines))
+    records = csv_records(read_in_parts(spark, str(tmp_path), 500), LISTING_SNAPSHOT)
+    found = records.select("record_no", "name", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == [(number, f"{number}\nsecond line") for number in range(1, 20_001)]
+    assert max(Counter(row[2] for row in found).values()) < 20_000 / 3
+
+
+def test_a_product_list_may_use_other_keys(spark, tmp_path):
+    named = {"name": "A", "brand": "B"}
+    entries = [{**named, "link": "/a", "ml.": 50}, {**named, "page_url": "/c", "ml.": "x"}]
+    (tmp_path / "list.json").write_text(json.dumps(entries))
+    found = jobs.catalogue_import(spark, "", folder=str(tmp_path), renamed=["link=page_url", "ml.=size_ml"])
+    assert values(found, "page_url", "size_ml", "problem") == [("/a", 50, None), ("/c", None, "bad_type")]
