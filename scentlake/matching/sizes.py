@@ -8,6 +8,10 @@ from scentlake.functions.text import DIGITS, GAP, all_matches, first_match
 
 AMOUNT = DIGITS + r"(?:\.[0-9]++)?+"
 
+# A price per amount, such as '$25.00/100 ml' or '25,00 €/100 ml'. '3.4 oz/100 ml' names no money and is two sizes.
+_MONEY = "(?:[$£€]|AED|USD|EUR|GBP)"
+_UNIT_PRICE = rf"(?i)(?:{_MONEY}{GAP}[0-9][0-9.,]*+|{_MONEY}){GAP}/{GAP}[0-9.]++"
+
 # A size within this fraction of a wanted one is the same bottle, rounded or stated in ounces.
 SIZE_TOLERANCE = 0.12
 
@@ -24,7 +28,7 @@ def written_size(text: Column | str) -> Column:
 
 def card_sizes() -> Column:
     """Every size, in millilitres, in a card's title and badges. Its other text lists sizes that are not on offer."""
-    text = F.concat_ws("|", "title", "badge_texts")
+    text = F.regexp_replace(F.concat_ws("|", "title", "badge_texts"), _UNIT_PRICE, "|")
     millilitres = all_matches(text, rf"(?i)({AMOUNT}){GAP}ml").cast("array<double>")
     ounces = all_matches(text, rf"(?i)({AMOUNT}){GAP}(?:fl{GAP})?oz").cast("array<double>")
     return F.concat(millilitres, F.transform(ounces, lambda amount: amount * ML_PER_OUNCE))

@@ -19,6 +19,8 @@ SCORES = {
     "Norte Aurora Eau de Parfum": 8,
     "Norte Aurora Intense 50ml": 1,
     "Norte Aurora 10 ml": -7,
+    "Norte Aurora 30ml ($25.00/100 ml)": 1,
+    "Norte Aurora 30ml, 25,00 € / 3.4 oz": 1,
     "Our impression of Norte Aurora": -999,
     "Sur Aurora 100ml": -999,
     "Norte Boreal 100ml": -999,
