@@ -1,11 +1,14 @@
 """The input tables of one data folder, and the cleaned views over them that most jobs start from."""
 
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scentlake.cleaning import snapshots
+from scentlake.operators.concurrency import concurrently
 from scentlake.sources.inputs import read_for_parsing, read_input
+from scentlake.sources.scratch import materialised
 
 
 class MarketData:
@@ -15,6 +18,13 @@ class MarketData:
         self.spark = spark
         self.data_dir = data_dir
 
+    def parsed_once(self) -> Self:
+        """Clean both sources now and keep the results, for jobs that go over them several times."""
+        self.community, self.listings = concurrently(
+            self.spark, lambda: materialised(self.community), lambda: materialised(self.listings)
+        )
+        return self
+
     @cached_property
     def raw_listings(self) -> DataFrame:
         return read_for_parsing(self.spark, self.data_dir, "raw_listings")

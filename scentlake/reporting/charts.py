@@ -2,12 +2,12 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date
-from html import escape
+from html import escape, unescape
 
 from pyspark.sql import Row
 
 LEFT, TOP, WIDTH, HEIGHT = 150, 16, 520, 300
-ROW_HEIGHT = 32
+ROW_HEIGHT, LEGEND_HEIGHT = 32, 18
 
 
 def _shown(value: object) -> str:
@@ -79,19 +79,43 @@ def boxes(groups: Sequence[Row], title: str) -> str:
     return _svg(parts, ROW_HEIGHT * len(groups))
 
 
+def _figures(product: Row) -> str:
+    """A product's name and then all its other values, one per line."""
+    values = {name: value for name, value in product.asDict().items() if name not in ("name", "brand")}
+    lines = (f"{name.replace('_', ' ')}: {unescape(_shown(value))}" for name, value in values.items())
+    return "\n".join([f"{product.brand} {product.name}", *lines])
+
+
 def density(
-    cells: Sequence[Row], bins: int, x_axis: tuple[str, float], y_axis: tuple[str, float], diagonal: bool
+    cells: Sequence[Row],
+    bins: int,
+    x_axis: tuple[str, float],
+    y_axis: tuple[str, float],
+    diagonal: bool,
+    marked: Sequence[tuple[float, float, Row]] = (),
 ) -> str:
-    """A grid whose cells (column, row, n, example) are the darker the more products they hold."""
+    """A grid whose cells (column, row, n, example) are the darker the more products they hold.
+
+    The `marked` products get a numbered dot at their x and y, and are named in a legend below the axis.
+    """
     parts, fullest = [*_x_axis(*x_axis, HEIGHT), *_y_axis(*y_axis)], max(cell.n for cell in cells)
     size = {"width": WIDTH / bins, "height": HEIGHT / bins}
     for cell in cells:
         corner = {"x": LEFT + size["width"] * cell.column, "y": TOP + HEIGHT - size["height"] * (cell.row + 1)}
-        tip = cell.example if cell.n == 1 else f"{cell.n:,} products, such as {cell.example}"
+        tip = ("" if cell.n == 1 else f"{cell.n:,} products, such as ") + _figures(cell.example)
         parts.append(_mark("rect", "first", tip, opacity=0.3 + 0.7 * (cell.n / fullest) ** 0.5, **corner, **size))
     if diagonal:
         parts.append(_mark("line", "ink", "equal prices", x1=LEFT, y1=TOP + HEIGHT, x2=LEFT + WIDTH, y2=TOP))
-    return _svg(parts, HEIGHT)
+    for place, (across, up, product) in enumerate(marked, start=1):
+        x, y = LEFT + WIDTH * across / (x_axis[1] or 1.0), TOP + HEIGHT * (1 - up / y_axis[1])
+        legend = TOP + HEIGHT + 40 + LEGEND_HEIGHT * place
+        parts += [
+            _mark("circle", "second", _figures(product), cx=x, cy=y, r=6),
+            _text(x, y - 14, place),
+            _mark("circle", "second", cx=LEFT, cy=legend, r=5),
+            _text(LEFT + 12, legend, f"{place}. {product.brand} {product.name}", "start"),
+        ]
+    return _svg(parts, HEIGHT + LEGEND_HEIGHT * len(marked))
 
 
 def lines(series: dict[str, list[tuple[date, float]]], title: str) -> str:

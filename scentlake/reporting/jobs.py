@@ -41,7 +41,7 @@ def daily_report(
     Writes reports/report_DATE.html, which needs no other file, and the data of each section beside it.
     Sections without data are left out, and without any rows there is no report.
     """
-    data, store = MarketData(spark, data_dir), Store(spark, out_dir)
+    data, store = MarketData(spark, data_dir).parsed_once(), Store(spark, out_dir)
     features, price_facts = concurrently(
         spark,
         lambda: materialised(weighted_features(data, REPORTED_COLUMNS)),

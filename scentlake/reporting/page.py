@@ -53,7 +53,7 @@ def _binned(products: DataFrame, x: str, x_max: float, y: str, y_max: float) ->
         return F.greatest(F.least(F.floor(F.col(name) / (top or 1.0) * BINS), F.lit(BINS - 1)), F.lit(0))
 
     cells = products.groupBy(bin_of(x, x_max).alias("column"), bin_of(y, y_max).alias("row"))
-    return cells.agg(F.count("*").alias("n"), F.min(F.concat_ws(" ", "brand", "name")).alias("example")).collect()
+    return sorted(cells.agg(F.count("*").alias("n"), F.min(F.struct(*products.columns)).alias("example")).collect())
 
 
 def _price_boxes(rows: DataFrame) -> str:
@@ -65,15 +65,17 @@ def _parity(rows: DataFrame) -> str:
     top = parity_axis_max(rows)
     cells = _binned(rows, "price_eur_uae", top, "price_eur_usa", top)
     widest = rows.orderBy(F.desc("gap_pct"), *PRODUCT).take(LISTED_PRODUCTS)
-    chart = charts.density(sorted(cells), BINS, ("UAE, euros", top), ("USA, euros", top), diagonal=True)
+    chart = charts.density(cells, BINS, ("UAE, euros", top), ("USA, euros", top), diagonal=True)
     return chart + charts.table(widest, "Widest gaps")
 
 
 def _value(rows: DataFrame) -> str:
     best = rows.drop("top_three").orderBy(F.desc("value_score"), *PRODUCT).take(LISTED_PRODUCTS)
     top, top_rating = AXIS_HEADROOM * best[0].value_score, float(RATING_SCALE[1])
-    cells = _binned(rows, "value_score", top, "rating", top_rating)
-    chart = charts.density(sorted(cells), BINS, ("value score", top), ("rating", top_rating), diagonal=False)
+    cells = _binned(rows.drop("top_three"), "value_score", top, "rating", top_rating)
+    leaders = sorted(rows.where("top_three").drop("top_three").collect(), key=lambda row: -row.value_score)
+    marked = [(row.value_score, row.rating, row) for row in leaders]
+    chart = charts.density(cells, BINS, ("value score", top), ("rating", top_rating), diagonal=False, marked=marked)
     return chart + charts.table(best, "Best value")
 
 
@@ -106,7 +108,8 @@ _SECTIONS = {
     ),
     "product_value_profile": (
         "Rating against value",
-        "The value score is the rating divided by the price per millilitre. Stronger cells hold more products.",
+        "The value score is the rating divided by the price per millilitre. Stronger cells hold more products, "
+        "and dots mark the three best values.",
         _value,
     ),
     "sentiment_share": (

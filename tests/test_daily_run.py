@@ -68,6 +68,13 @@ def test_the_report_is_one_self_contained_page(first_run):
     assert not any({"src", "href"} & element.attrib.keys() for element in page.iter())
 
 
+def test_the_value_chart_marks_the_best_three_and_gives_figures(first_run):
+    chart = report_page(first_run[0]).find(".//section[@id='product_value_profile']/svg")
+    dots = [tip for dot in chart.iter("circle") if (tip := dot.findtext("title"))]
+    tips = [*dots, *(cell.findtext("title") for cell in chart.iter("rect"))]
+    assert len(dots) == 3 and all("rating: " in tip and "value score: " in tip for tip in tips)
+
+
 def test_running_again_changes_no_row_and_outlives_a_failing_report(spark, small_dir, finished, monkeypatch, caplog):
     root = Path(finished.root.uri)
     names = [str(path.relative_to(root)) for part in ("history", "warehouse") for path in (root / part).iterdir()]
