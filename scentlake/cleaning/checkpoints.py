@@ -1,13 +1,20 @@
-"""The stored results of cleaning, from which later stages can start."""
+"""The stored results of cleaning and merging, from which later stages can start.
+
+A run keeps them by day, and redoes only the days whose rows or exchange rates have changed. A one-off cleaning can do
+without that layout and its shuffle.
+"""
 
 import logging
+from bisect import bisect_right
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scentlake.cleaning import snapshots
-from scentlake.operators.rows import with_counters
-from scentlake.sources.store import Store
+from scentlake.sources.derived_days import DerivedDays
+from scentlake.sources.store import Store, Table, count_rows
 
 log = logging.getLogger(__name__)
 
@@ -15,20 +22,71 @@ CLEAN_LISTINGS = "checkpoints/clean_listings"
 CLEAN_COMMUNITY = "checkpoints/clean_community"
 MERGED = "checkpoints/merge_snapshots"
 
+_DAY = "scrape_date"
+
+Cleaning = Callable[[DataFrame], DataFrame]
+
+
+def _rates_in_force(rates: DataFrame) -> Callable[[str], str]:
+    """A function from the name of a day to a checksum of the rates that its prices are converted by."""
+    checksum = F.xxhash64(F.sort_array(F.collect_set(F.struct("currency", "rate_to_eur"))))
+    by_day = rates.dropna(subset="rate_date").groupBy(F.col("rate_date").cast("string"))
+    rate_sets = sorted(by_day.agg(checksum).collect())
+    days, checksums = zip(("", None), *rate_sets)
+    return lambda day: str(checksums[bisect_right(days, day) - 1])
+
+
+def _log_dropped(table: Table, raw: DataFrame, kept: DataFrame) -> None:
+    n_read, n_kept = count_rows({"read": raw, "kept": kept}).values()
+    log.info("%s: dropped %d of %d rows as empty", table.folder.uri, n_read - n_kept, n_read)
+
+
+def _overwrite(table: Table, raw: DataFrame, clean: Cleaning) -> Table:
+    table.overwrite(clean(raw))
+    _log_dropped(table, raw, table.read())
+    return table
+
+
+def _update(table: Table, history: Table, clean: Cleaning, other_inputs: Callable[[str], str]) -> Table:
+    days = DerivedDays(table, {day: own + other_inputs(day) for day, own in history.versions().items()}, "cleaned")
+    raw = history.read_partitions(days.stale)
+    days.refresh(clean(raw))
+    _log_dropped(table, raw, table.read_partitions(days.stale))
+    return table
+
+
+def save_clean_listings(store: Store, raw: Table | DataFrame, rates: DataFrame, by_day: bool = True) -> Table:
+    """Bring the cleaned listing checkpoint up to date with a history, or overwrite it from plain rows."""
+    table = store.table(CLEAN_LISTINGS, _DAY if by_day else None)
+    clean = partial(snapshots.cleaned_listings, rates=rates)
+    if isinstance(raw, Table):
+        return _update(table, raw, clean, _rates_in_force(rates))
+    return _overwrite(table, raw, clean)
+
 
-def _save_with_signal(store: Store, name: str, parsed: DataFrame, has_signal: Column) -> DataFrame:
-    observed, counters = with_counters(parsed.drop("saved_at"), read=F.count("*"), dropped=F.count_if(~has_signal))
-    saved = store.save(name, observed.where(has_signal))
-    log.info("%(name)s: dropped %(dropped)d of %(read)d rows as empty", {"name": name, **counters()})
-    return saved
+def save_clean_community(store: Store, raw: Table | DataFrame, by_day: bool = True) -> Table:
+    """Bring the cleaned community checkpoint up to date with a history, or overwrite it from plain rows."""
+    table, clean = store.table(CLEAN_COMMUNITY, _DAY if by_day else None), snapshots.cleaned_community
+    return _update(table, raw, clean, lambda day: "") if isinstance(raw, Table) else _overwrite(table, raw, clean)
 
 
-def save_clean_listings(store: Store, raw: DataFrame, rates: DataFrame) -> DataFrame:
-    """Overwrite the cleaned listing checkpoint, log the rows dropped, and return it as read back."""
-    parsed = snapshots.parse_listings(raw, rates)
-    return _save_with_signal(store, CLEAN_LISTINGS, parsed, snapshots.listing_has_signal())
+def save_merged(store: Store, community: Table, listings: Table | None) -> Table:
+    """Merge the days that have been cleaned since the last merge. Without listings, the community rows stand in."""
+    table, snapshot_days = store.table(MERGED, _DAY), community.versions()
+    listing_days = {} if listings is None else listings.versions()
+    # A day that neither source has any more must be emptied.
+    known = {*snapshot_days, *listing_days, *(table.versions() if table.exists() and table.has_files() else ())}
+    versions = {day: f"{snapshot_days.get(day)} {listing_days.get(day)}" for day in known}
+    days = DerivedDays(table, versions, "community" if listings is None else "listings and community")
+    merged = community.read_partitions(days.stale)
+    if listings is not None:
+        merged = snapshots.merged_snapshots(listings.read_partitions(days.stale), merged)
+    days.refresh(merged.withColumnRenamed("row_id", "community_row_id"))
+    return table
 
 
-def save_clean_community(store: Store, raw: DataFrame) -> DataFrame:
-    """Overwrite the cleaned community checkpoint, log the rows dropped, and return it as read back."""
-    return _save_with_signal(store, CLEAN_COMMUNITY, snapshots.parse_community(raw), snapshots.community_has_signal())
+def discard_cleaned(store: Store) -> None:
+    """Empty the cleaned checkpoints, so that the next run redoes every day of them and of all that follows."""
+    for table in (store.table(name, _DAY) for name in (CLEAN_LISTINGS, CLEAN_COMMUNITY)):
+        if table.exists():
+            table.truncate()

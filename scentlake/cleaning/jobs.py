@@ -17,7 +17,7 @@ def clean_listings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Unreadable values are null. A row is dropped only if it has neither price nor store rating.
     """
     data = MarketData(spark, data_dir)
-    return checkpoints.save_clean_listings(Store(spark, out_dir), data.raw_listings, data.rates)
+    return checkpoints.save_clean_listings(Store(spark, out_dir), data.raw_listings, data.rates, by_day=False).read()
 
 
 def clean_community(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -26,7 +26,8 @@ def clean_community(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Displayed numbers such as '15,234' and '10.5k' become integers, and implausible ratings and years
     become null. Missing lists become empty text.
     """
-    return checkpoints.save_clean_community(Store(spark, out_dir), MarketData(spark, data_dir).raw_community)
+    raw = MarketData(spark, data_dir).raw_community
+    return checkpoints.save_clean_community(Store(spark, out_dir), raw, by_day=False).read()
 
 
 def merge_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

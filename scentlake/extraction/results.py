@@ -40,6 +40,11 @@ def _card() -> Fragment:
 
 def split_cards(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per result card: the page's `keep` columns, card_pos, card_text and the card's own elements."""
+    return cards_of(Part.parse(pages.select(*keep, "html")), keep)
+
+
+def cards_of(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Like `split_cards`, for pages that have been parsed already."""
     page = Fragment.page()
 
     def cut_out(card: Column, index: Column) -> Column:
@@ -51,7 +56,7 @@ def split_cards(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
         )
 
     cards = F.transform(page.all(Part.CARD), cut_out)
-    return Part.parse(pages.select(*keep, "html")).select(*keep, F.inline(cards)).withColumn("card_text", _card().text)
+    return parsed.select(*keep, F.inline(cards)).withColumn("card_text", _card().text)
 
 
 def with_title(cards: DataFrame) -> DataFrame:

@@ -1,19 +1,8 @@
-"""Row-level building blocks: evaluating a costly column once, and counting rows as they are written."""
+"""Evaluating a costly column once, however it is filtered later."""
 
-import logging
-from collections.abc import Callable
-from contextlib import suppress
-from threading import Thread
-
-from py4j.protocol import Py4JError
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
-# Counters come by way of Spark's event queue, which drops events when a large cluster floods it.
-COUNTER_WAIT_SECONDS = 60
-
 
 def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
     """The same rows, with later filters unable to inline the expressions behind `columns`.
@@ -31,35 +20,3 @@ def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
 def where_known(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of the given, possibly computed, columns is null."""
     return evaluated_once(rows, *columns).dropna(subset=list(columns))
-
-
-def _observed(observation: Observation) -> dict:
-    found = {}
-
-    def wait() -> None:
-        # Spark drops a stage that turns out to be empty, and its counters with it.
-        with suppress(Py4JError):
-            found.update(observation.get)
-
-    waiter = Thread(target=wait, daemon=True)
-    waiter.start()
-    waiter.join(COUNTER_WAIT_SECONDS)
-    if waiter.is_alive():
-        log.warning("Spark did not deliver the counters of the last write; they read as 0")
-    return found
-
-
-def with_counters(rows: DataFrame, /, **counters: Column) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
-    """Attach aggregates to the next action on the rows; the returned function reads them after it.
-
-    They cost no extra pass, but a stage that is run again after a failure may count twice. Use them
-    for logs, not for results.
-    """
-    observation = Observation()
-    observed = rows.observe(observation, *(counter.alias(name) for name, counter in counters.items()))
-
-    def read() -> dict[str, int]:
-        found = _observed(observation)
-        return {name: found.get(name) or 0 for name in counters}
-
-    return observed, read

@@ -1,5 +1,7 @@
 """From fetched pages to the raw daily snapshots of the catalogue's products."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,18 @@ from scentlake.cleaning.exchange import market_currency
 from scentlake.extraction import community, results
 from scentlake.functions.market import availability
 from scentlake.functions.text import empty_as_null, or_empty
+from scentlake.ingest.history import History
 from scentlake.matching import scoring
 from scentlake.matching.sizes import written_size
 from scentlake.matching.targets import prepare_targets
-from scentlake.operators.keyed import last_per_key
+from scentlake.operators.concurrency import concurrently
+from scentlake.operators.keyed import last_per_key, splittable_join
+from scentlake.operators.rows import evaluated_once
 from scentlake.schemas import COMMUNITY_SNAPSHOT, LISTING_SNAPSHOT, PRODUCT, SEARCH, VOTE_COLUMNS
+from scentlake.sources.scratch import materialised
+from scentlake.sources.store import Store
+
+log = logging.getLogger(__name__)
 
 DEFAULT_LISTING_CATEGORY = "fragrance"
 
@@ -41,11 +50,20 @@ def community_totals(catalogue: DataFrame, pages: DataFrame, snapshots: DataFram
     return days.withColumn("n_skipped", catalogue.agg(F.count("*")).scalar() - F.col("n_collected"))
 
 
+def competing_offers(cards: DataFrame, catalogue: DataFrame, terms: DataFrame) -> DataFrame:
+    """The result cards that convince as the entry searched for, with their score, price and reviews.
+
+    All that is needed of a card is read before it meets the catalogue, so its markup is never shuffled.
+    """
+    early = cards.where(F.col("card_pos") < scoring.COMPETING_POSITIONS)
+    described = evaluated_once(scoring.describe_cards(results.with_title(early), terms), "verdict")
+    read = results.with_price(results.with_reviews(described.where(F.col("verdict") == "ok"))).drop("nodes", "elements")
+    return scoring.confident(scoring.with_score(splittable_join(read, prepare_targets(catalogue), ["entry_id"])))
+
+
 def listing_snapshots(catalogue: DataFrame, pages: DataFrame, terms: DataFrame) -> DataFrame:
     """One raw listing per entry, country and day: the best card of the last result page that has a convincing one."""
-    cards = results.split_cards(pages, keep=["search_id", *SEARCH, "search_url"])
-    scored = scoring.score_own_entries(results.with_title(cards), prepare_targets(catalogue), terms)
-    offers = results.with_price(results.with_reviews(scoring.candidates(scored)))
+    offers = competing_offers(results.split_cards(pages, keep=["search_id", *SEARCH, "search_url"]), catalogue, terms)
     copied = {
         "search_url": "listing_url",
         "title": "title_raw",
@@ -67,3 +85,30 @@ def listing_snapshots(catalogue: DataFrame, pages: DataFrame, terms: DataFrame)
 def unmatched_searches(pages: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The searches for which no page held a convincing card."""
     return pages.select(*SEARCH).distinct().join(snapshots, list(SEARCH), "left_anti")
+
+
+def save_community(store: Store, catalogue: DataFrame, pages: DataFrame) -> DataFrame:
+    """Save the pages' snapshots as the history's newest batch, report the entries skipped, and return them."""
+    snapshots = materialised(community_snapshots(catalogue, pages))
+    batch = snapshots.orderBy("entry_id", "scrape_date").select(*COMMUNITY_SNAPSHOT)
+    _, totals = concurrently(
+        store.spark,
+        lambda: History(store, "community").save_batch(batch),
+        lambda: store.save("quality/community_collection", community_totals(catalogue, pages, snapshots)),
+    )
+    for day in sorted(totals.collect()):
+        log.info("%s: collected %d entries, skipped %d", *day)
+    return snapshots
+
+
+def save_listings(store: Store, catalogue: DataFrame, pages: DataFrame, terms: DataFrame) -> DataFrame:
+    """Save the pages' listings as the history's newest batch, report the unmatched searches, and return them."""
+    snapshots = materialised(listing_snapshots(catalogue, pages, terms))
+    batch = snapshots.orderBy(*SEARCH).select(*LISTING_SNAPSHOT)
+    _, unmatched = concurrently(
+        store.spark,
+        lambda: History(store, "listings").save_batch(batch),
+        lambda: store.save("quality/unmatched_searches", unmatched_searches(pages, snapshots)).count(),
+    )
+    log.info("%d searches had no confident match; quality/unmatched_searches lists them", unmatched)
+    return snapshots

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 
 from scentlake.analytics import publishing
 from scentlake.cleaning import checkpoints
-from scentlake.cleaning.snapshots import merged_snapshots
 from scentlake.features import engineering
 from scentlake.ingest.history import History
 from scentlake.ingest.rates import current_rates
 from scentlake.operators.concurrency import concurrently
 from scentlake.reporting.report import report_from_store
 from scentlake.sources.inputs import has_input, read_for_parsing, read_input
-from scentlake.sources.store import Store
+from scentlake.sources.store import Store, Table
 from scentlake.warehouse.feature_store import FeatureStore
 from scentlake.warehouse.star import Warehouse
 
@@ -50,8 +49,9 @@ def refresh_histories(store: Store, data_dir: str, sources: Sequence[str]) -> No
 class DailyRun:
     """One run over a store. Each checkpoint it finishes is noted, so that a stopped run can be resumed.
 
-    A run cleans the histories in the store. With `raw_inputs` it cleans those sources' input
-    tables as they are instead, and treats any other source as having no history.
+    A run cleans, merges and loads only those days of the store's histories that have new rows or
+    rates. With `raw_inputs` it cleans those sources' input tables as they are instead, and treats any
+    other source as having no history.
     """
 
     def __init__(self, store: Store, data_dir: str, run_id: str, run_date: date, raw_inputs: Sequence[str] | None):
@@ -74,15 +74,15 @@ class DailyRun:
         described = json.loads((store.root / CURRENT_RUN).read_text())
         return cls(store, data_dir, **{**described, "run_date": date.fromisoformat(described["run_date"])})
 
-    def clean(self) -> tuple[DataFrame, DataFrame | None]:
+    def clean(self) -> tuple[Table, Table | None]:
         """The cleaned community snapshots, and the cleaned listings if there is a listing history."""
         if not self._has_history("community"):
             raise MissingHistory(f"{self.store.root.uri} has no community history; collect or import one first")
 
-        def save_community() -> DataFrame:
+        def save_community() -> Table:
             return checkpoints.save_clean_community(self.store, self._history("community"))
 
-        def save_listings() -> DataFrame:
+        def save_listings() -> Table:
             rates = current_rates(self.store, self.data_dir)
             return checkpoints.save_clean_listings(self.store, self._history("listings"), rates)
 
@@ -92,20 +92,16 @@ class DailyRun:
             return community(), None
         return tuple(concurrently(self.spark, community, listings))
 
-    def merge(self, community: DataFrame, listings: DataFrame | None) -> DataFrame:
+    def merge(self, community: Table, listings: Table | None) -> DataFrame:
         """The merged snapshots. Without listings, the community rows stand in for them."""
-
-        def save() -> DataFrame:
-            merged = community if listings is None else merged_snapshots(listings, community)
-            return self.store.save(checkpoints.MERGED, merged.withColumnRenamed("row_id", "community_row_id"))
-
+        save = partial(checkpoints.save_merged, self.store, community, listings)
         inputs = [checkpoints.CLEAN_COMMUNITY, checkpoints.CLEAN_LISTINGS]
-        return self._checkpoint(checkpoints.MERGED, save, after=inputs)
+        return self._checkpoint(checkpoints.MERGED, save, after=inputs).read()
 
     def engineer(self, merged: DataFrame) -> DataFrame:
         """The wide feature table, with its encoders saved beside it."""
         save = partial(engineering.save_features, self.store, merged, self._input("brand_origins"), self.run_date.year)
-        return self._checkpoint(engineering.FEATURES, save, after=[checkpoints.MERGED])
+        return self._checkpoint(engineering.FEATURES, save, after=[checkpoints.MERGED]).read()
 
     def store_features(self, features: DataFrame) -> None:
         """Put each product's latest features into the feature store. The products must be loaded first."""
@@ -124,7 +120,7 @@ class DailyRun:
         features, _ = concurrently(
             self.spark,
             lambda: self.engineer(self.merge(community, listings)),
-            lambda: Warehouse(self.store).load(community, listings),
+            lambda: Warehouse(self.store).follow(community, listings),
         )
         publish = partial(publishing.publish, self.store, features)
         outcomes, *_ = concurrently(self.spark, publish, partial(self.store_features, features), self.report)
@@ -136,18 +132,18 @@ class DailyRun:
     def _has_history(self, source: str) -> bool:
         return History(self.store, source).table.exists() if self.raw_inputs is None else source in self.raw_inputs
 
-    def _history(self, source: str) -> DataFrame:
+    def _history(self, source: str) -> Table | DataFrame:
         if self.raw_inputs is None:
-            return History(self.store, source).table.read()
+            return History(self.store, source).table
         return read_for_parsing(self.spark, self.data_dir, f"raw_{source}")
 
-    def _checkpoint(self, name: str, save: Callable[[], DataFrame], after: Sequence[str] = ()) -> DataFrame:
+    def _checkpoint(self, name: str, save: Callable[[], object], after: Sequence[str] = ()) -> Table:
         """Reuse a checkpoint only if this very run finished it, it is whole, and its inputs were reused too."""
-        table, note = self.store.table(name), self.store.root / f"runs/{self.run_id}/{name}"
+        table, note = self.store.table(name, "scrape_date"), self.store.root / f"runs/{self.run_id}/{name}"
         if note.exists() and table.exists() and all(self.actions.get(earlier) != "computed" for earlier in after):
             self.actions[name] = "reused"
-            return table.read()
-        saved = save()
-        note.write_text("")
-        self.actions[name] = "computed"
-        return saved
+        else:
+            save()
+            note.write_text("")
+            self.actions[name] = "computed"
+        return table

@@ -2,25 +2,29 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scentlake.analytics import publishing
 from scentlake.cleaning import checkpoints
-from scentlake.defaults import RUN_DATE
+from scentlake.defaults import COLLECTION_DATE, RUN_DATE
 from scentlake.features import engineering
+from scentlake.ingest.catalogue import IMPORTED_CATALOGUE, import_catalogue
 from scentlake.ingest.history import History
+from scentlake.ingest.jobs import fx_cache_refresh
+from scentlake.ingest.landing import read_folder
+from scentlake.ingest.rates import current_rates
 from scentlake.matching.targets import first_entries
 from scentlake.operators.concurrency import concurrently
-from scentlake.plans import collection
+from scentlake.plans import collection, diagnosis
 from scentlake.plans.daily import SOURCES, DailyRun, refresh_histories
-from scentlake.plans.increments import load_increment
-from scentlake.schemas import COMMUNITY_SNAPSHOT, LISTING_SNAPSHOT
+from scentlake.schemas import PRODUCT
 from scentlake.sources.inputs import read_for_parsing, read_input
-from scentlake.sources.scratch import materialised
+from scentlake.sources.scratch import materialised, scratch_scope
 from scentlake.sources.store import Store, count_rows, summary_frame
+from scentlake.warehouse.facts import PRICE_MEASURES
 from scentlake.warehouse.feature_store import FeatureStore
 from scentlake.warehouse.star import Warehouse
 
@@ -36,17 +40,9 @@ def collect_community(
     good fetch. Block pages and stubs are passed over; quality/community_collection tells per day how
     many entries that left without a snapshot.
     """
-    store, catalogue = Store(spark, out_dir), first_entries(read_input(spark, data_dir, "catalogue"), limit)
+    catalogue = first_entries(read_input(spark, data_dir, "catalogue"), limit)
     pages = read_for_parsing(spark, data_dir, "community_pages")
-    snapshots = materialised(collection.community_snapshots(catalogue, pages))
-    _, totals = concurrently(
-        spark,
-        lambda: History(store, "community").save_batch(snapshots.select(*COMMUNITY_SNAPSHOT), F.current_timestamp()),
-        lambda: store.save("quality/community_collection", collection.community_totals(catalogue, pages, snapshots)),
-    )
-    for day in sorted(totals.collect()):
-        log.info("%s: collected %d entries, skipped %d", *day)
-    return snapshots
+    return collection.save_community(Store(spark, out_dir), catalogue, pages)
 
 
 def collect_listings(
@@ -58,16 +54,25 @@ def collect_listings(
     supplies the price. Returns a row per entry, country and day. Searches without such a card are
     listed in quality/unmatched_searches instead of guessed at.
     """
-    store, catalogue = Store(spark, out_dir), first_entries(read_input(spark, data_dir, "catalogue"), limit)
+    catalogue = first_entries(read_input(spark, data_dir, "catalogue"), limit)
     pages = read_for_parsing(spark, data_dir, "search_pages")
-    snapshots = materialised(collection.listing_snapshots(catalogue, pages, read_input(spark, data_dir, "match_terms")))
-    _, unmatched = concurrently(
-        spark,
-        lambda: History(store, "listings").save_batch(snapshots.select(*LISTING_SNAPSHOT), F.current_timestamp()),
-        lambda: store.save("quality/unmatched_searches", collection.unmatched_searches(pages, snapshots)).count(),
-    )
-    log.info("%d searches had no confident match; quality/unmatched_searches lists them", unmatched)
-    return snapshots
+    tried = pages if limit is None else pages.join(catalogue, "entry_id", "left_semi")
+    return collection.save_listings(Store(spark, out_dir), catalogue, tried, read_input(spark, data_dir, "match_terms"))
+
+
+def fetch_diagnosis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tell for every fetched page why it gave no votes or no price, and whether a retry made up for it.
+
+    Blocking, a changed layout and poor matches each call for another remedy. The number of pages per
+    source, day and outcome is logged, and stored as quality/fetch_outcomes.
+    """
+    pages = (read_for_parsing(spark, data_dir, name) for name in ("community_pages", "search_pages"))
+    lists = (read_input(spark, data_dir, name) for name in ("catalogue", "match_terms"))
+    diagnosed = diagnosis.diagnose_pages(*pages, *lists)
+    counts = diagnosed.groupBy("source", "scrape_date", "outcome").agg(F.count("*").alias("n_pages"))
+    for line in sorted(Store(spark, out_dir).save("quality/fetch_outcomes", counts).collect()):
+        log.info("%s on %s, %s: %d pages", *line)
+    return diagnosed
 
 
 def daily_run(
@@ -76,16 +81,21 @@ def daily_run(
     out_dir: str | None = None,
     run_date: date = RUN_DATE,
     refresh: Sequence[str] = SOURCES,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Take new raw batches of the `refresh` sources through every stage; returns the stored rows of each output.
 
-    This is the job to schedule. It updates the histories, rebuilds the checkpoints from them, loads
-    warehouse and feature store, publishes the analyses and writes the report. It can be run again
-    without doubling anything. It stops if no community snapshot has ever been saved.
+    This is the job to schedule. It updates the histories, brings checkpoints and warehouse up to
+    date on the days with new rows or rates, refits the features, publishes the analyses and writes the
+    report. It can be run again without doubling anything. It stops if no community snapshot has ever
+    been saved. After a change of the cleaning rules, `rebuild` redoes all days.
     """
     store = Store(spark, out_dir)
-    refresh_histories(store, data_dir, refresh)
-    outcomes = DailyRun.started(store, data_dir, run_date).finish()
+    if rebuild:
+        checkpoints.discard_cleaned(store)
+    with scratch_scope():
+        refresh_histories(store, data_dir, refresh)
+        outcomes = DailyRun.started(store, data_dir, run_date).finish()
 
     warehouse = Warehouse(store).tables
     outputs = {
@@ -106,6 +116,62 @@ def daily_run(
     return summary_frame(spark, lines, {"output": "string", "n_rows": "bigint"})
 
 
+def collection_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    run_date: date | None = None,
+    product_list: str | None = None,
+    renamed: Sequence[str] = (),
+) -> DataFrame:
+    """Take fetched pages and rate feeds through every stage to the report; returns all price facts and how each fared.
+
+    The run is dated today in UTC unless told otherwise. The catalogue is the data folder's, or the JSON
+    `product_list`, whose keys `renamed` maps to the catalogue's columns, each as 'key=column'.
+
+    Earlier days are corrected too: a newly stored product gains its earlier prices, and new rates
+    reprice the days that they cover. effect is 'added', 'repriced' or 'kept'; rating and votes are the
+    community's on the same day.
+    """
+    store, key = Store(spark, out_dir), ["product_id", "scrape_date", "country"]
+    warehouse = Warehouse(store).migrate()
+    before = materialised(warehouse.read("price_facts").select(*key, F.struct("price_eur").alias("before")))
+    with scratch_scope():
+        if product_list:
+            import_catalogue(store, read_folder(spark, product_list), renamed)
+        catalogue = store.table(IMPORTED_CATALOGUE).read() if product_list else read_input(spark, data_dir, "catalogue")
+        community, searches = (read_for_parsing(spark, data_dir, name) for name in ("community_pages", "search_pages"))
+        concurrently(
+            spark,
+            lambda: fx_cache_refresh(spark, data_dir, out_dir),
+            lambda: collection.save_community(store, catalogue, community),
+            lambda: collection.save_listings(store, catalogue, searches, read_input(spark, data_dir, "match_terms")),
+        )
+        DailyRun.started(store, data_dir, run_date or datetime.now(timezone.utc).date()).finish()
+
+    ratings = warehouse.read("community_facts").select(*key[:2], "rating", "votes")
+    prices = warehouse.read("price_facts").join(ratings, key[:2], "left").join(before, key, "left")
+    unchanged = F.col("price_eur").eqNullSafe(F.col("before.price_eur"))
+    effect = F.when(F.col("before").isNull(), "added").when(unchanged, "kept").otherwise("repriced").alias("effect")
+    return warehouse.with_product_names(prices).select(*PRODUCT, *key[1:], *PRICE_MEASURES, "rating", "votes", effect)
+
+
+def pages_to_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_date: date = RUN_DATE,
+    run_date: date = COLLECTION_DATE,
+) -> DataFrame:
+    """Set a store up by a daily run on the raw tables, then take the fetched pages through a collection run.
+
+    For moving in with an existing history. Returns what collection_run returns.
+    """
+    store = Store(spark, out_dir)
+    daily_run(spark, data_dir, store.root.uri, first_date)
+    return collection_run(spark, data_dir, store.root.uri, run_date)
+
+
 def daily_run_community_only(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -125,8 +191,18 @@ def daily_run_community_only(
 
 
 def warehouse_increment(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Take the new batches in `data_dir` into histories and warehouse, touching only the days that they describe."""
-    days = load_increment(Store(spark, out_dir), data_dir)
+    """Take the new batches in `data_dir` into histories and warehouse alone; returns the days reloaded.
+
+    For keeping the facts current between daily runs, which then need not clean those days again.
+    """
+    store = Store(spark, out_dir)
+    refresh_histories(store, data_dir, SOURCES)
+    community, listings = (History(store, source).table for source in ("community", "listings"))
+    days = []
+    if community.exists():
+        rates = current_rates(store, data_dir)
+        priced = checkpoints.save_clean_listings(store, listings, rates) if listings.exists() else None
+        days = Warehouse(store).follow(checkpoints.save_clean_community(store, community), priced)
     return summary_frame(spark, [(day,) for day in days], {"scrape_date": "date"})
 
 

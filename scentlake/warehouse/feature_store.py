@@ -11,8 +11,8 @@ from scentlake.features.engineering import FEATURE_LAYOUT
 from scentlake.functions.columns import column_named
 from scentlake.functions.text import folded
 from scentlake.operators.keyed import last_per_key
-from scentlake.operators.rows import with_counters
 from scentlake.schemas import MERGED_KEY, PRODUCT, with_missing_columns
+from scentlake.sources.scratch import staged
 from scentlake.sources.store import Store
 from scentlake.warehouse.star import Warehouse
 
@@ -47,9 +47,9 @@ class FeatureStore:
         """Store the features with the 0/1 columns that their encoders kept; returns the rows written."""
         products = self.warehouse.migrate().read("products")
         latest = latest_features(features, products).withColumn("run_date", F.lit(run_date))
-        rows, counters = with_counters(with_indicators(latest.select(*FIXED_COLUMNS), indicators), rows=F.count("*"))
-        self.table.upsert(rows, ["run_date", *_PRODUCT_KEY])
-        written = counters()["rows"]
+        with staged(latest.select(*FIXED_COLUMNS)) as rows:
+            self.table.upsert(with_indicators(rows, indicators), ["run_date", *_PRODUCT_KEY])
+            written = rows.count()
         log.info("Feature store: wrote %d rows for %s", written, run_date)
         return written
 

@@ -104,7 +104,7 @@ def warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Brands come first, then products, then facts, so that nothing ever points to a missing row. A high
     n_unresolved means that the two sources spell products differently.
     """
-    data, warehouse = MarketData(spark, data_dir), Warehouse(Store(spark, out_dir))
+    data, warehouse = MarketData(spark, data_dir).parsed_once(), Warehouse(Store(spark, out_dir))
     orphans = warehouse.load(data.community, data.listings)
     lines = [(name, size, orphans.get(name, 0)) for name, size in warehouse.sizes().items()]
     return summary_frame(spark, lines, {"table_name": "string", "n_rows": "bigint", "n_unresolved": "bigint"})

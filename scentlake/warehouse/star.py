@@ -1,13 +1,16 @@
 """Loading, reading and emptying the four warehouse tables."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scentlake.operators.concurrency import concurrently
 from scentlake.schemas import PRODUCT, ddl
+from scentlake.sources.derived_days import DerivedDays
 from scentlake.sources.store import Store, Table, count_rows
 from scentlake.warehouse import dimensions, facts
 
@@ -58,6 +61,9 @@ class Warehouse:
     def load_dimensions(self, community: DataFrame) -> None:
         """Add the new brands, then the new products, of cleaned community snapshots."""
         self.load_brands(community)
+        self._load_products(community)
+
+    def _load_products(self, community: DataFrame) -> None:
         self.tables["products"].append(dimensions.new_products(community, self.read("brands"), self.read("products")))
 
     def load_community_facts(self, community: DataFrame) -> int:
@@ -76,6 +82,27 @@ class Warehouse:
             loads["price_facts"] = partial(self.load_price_facts, listings)
         return dict(zip(loads, concurrently(self.spark, *loads.values())))
 
+    def follow(self, community: Table, listings: Table | None) -> list[str]:
+        """Bring all tables into line with the cleaned histories, which are stored by day; returns the days reloaded.
+
+        A day's facts are replaced whole, so withdrawn rows vanish. That happens if the day has been cleaned again, or
+        if it mentions a brand or product that has been stored since, so that a latecomer gains its earlier rows.
+        """
+        self.migrate()
+        ratings = DerivedDays(self.tables["community_facts"], community.versions())
+        self.load_brands(community.read_partitions(ratings.stale))
+        ratings.depend_on(self.tables["brands"], community.read(), ["brand"])
+        snapshots = community.read_partitions(ratings.stale)
+        self._load_products(snapshots)
+        daily = facts.daily_community(snapshots)
+        reloads = [partial(self._replace_facts, "community_facts", ratings, snapshots, daily)]
+        if listings is not None:
+            prices = DerivedDays(self.tables["price_facts"], listings.versions())
+            prices.depend_on(self.tables["products"], listings.read(), PRODUCT)
+            offers = listings.read_partitions(prices.stale)
+            reloads.append(partial(self._replace_facts, "price_facts", prices, offers, facts.daily_listings(offers)))
+        return sorted({day for days in concurrently(self.spark, *reloads) for day in days})
+
     def truncate(self) -> None:
         """Empty the four tables, referring ones first, so that no row ever points to a missing one."""
         for table in reversed(self.migrate().tables.values()):
@@ -91,10 +118,17 @@ class Warehouse:
         return names.select(*PRODUCT, "product_id").join(rows, "product_id")
 
     def _upsert_facts(self, name: str, cleaned: DataFrame, daily: DataFrame) -> int:
+        return self._write_facts(name, cleaned, daily, partial(self.tables[name].upsert, keys=list(_FACT_KEYS[name])))
+
+    def _replace_facts(self, name: str, days: DerivedDays, cleaned: DataFrame, daily: DataFrame) -> list[str]:
+        self._write_facts(name, cleaned, daily, days.refresh)
+        return days.stale
+
+    def _write_facts(self, name: str, cleaned: DataFrame, daily: DataFrame, write: Callable[[DataFrame], None]) -> int:
         products = self.read("products").select(*PRODUCT, "product_id")
         resolved = daily.join(products, PRODUCT).select(*LAYOUTS[name])
-        upsert = partial(self.tables[name].upsert, resolved, list(_FACT_KEYS[name]))
-        _, orphans = concurrently(self.spark, upsert, cleaned.join(products, PRODUCT, "left_anti").count)
+        unresolved = cleaned.groupBy(*PRODUCT).count().join(products, PRODUCT, "left_anti").agg(F.sum("count"))
+        _, (orphans,) = concurrently(self.spark, partial(write, resolved), unresolved.fillna(0).first)
         if orphans:
             log.warning("%s: skipped %d rows that belong to no stored product", name, orphans)
         return orphans

@@ -39,7 +39,7 @@ def test_a_listing_is_priced_in_euros_and_empty_ones_are_reported(spark, store,
     ]
     with caplog.at_level(logging.INFO, "scentlake"):
         rates = frame(spark, "fx_rates", RATES)
-        cleaned = checkpoints.save_clean_listings(store, frame(spark, "raw_listings", raw), rates)
+        cleaned = checkpoints.save_clean_listings(store, frame(spark, "raw_listings", raw), rates).read()
     assert values(cleaned, "row_id", "currency", "price_eur", "price_per_ml", "store_rating", "store_reviews") == [
         (1, "GBP", 99.45, 1.989, None, 2300),
         (2, "AED", 100.0, 1.0, None, None),

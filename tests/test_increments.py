@@ -1,11 +1,37 @@
 """Jobs that build on what other jobs have left in the same store."""
 
+import json
+from datetime import datetime, timezone
 from pathlib import Path
 
+import pytest
+
+from scentlake.cleaning import checkpoints
 from scentlake.ingest.jobs import fx_cache_refresh
 from scentlake.plans import jobs
+from scentlake.plans.daily import DailyRun
+from scentlake.sources.store import Store
 from scentlake.warehouse.star import Warehouse
-from tests.support import day, listing, moment, snapshot, values, write_inputs
+from tests.support import (
+    assert_same_rows,
+    day,
+    input_rows,
+    listing,
+    moment,
+    rows_of,
+    run_statement,
+    snapshot,
+    values,
+    write_inputs,
+)
+
+BY_DAY = [
+    checkpoints.CLEAN_COMMUNITY,
+    checkpoints.CLEAN_LISTINGS,
+    checkpoints.MERGED,
+    "warehouse/community_facts",
+    "warehouse/price_facts",
+]
 
 
 def test_an_increment_rewrites_only_the_days_that_it_touches(spark, store, tmp_path):
@@ -18,17 +44,97 @@ def test_an_increment_rewrites_only_the_days_that_it_touches(spark, store, tmp_p
     assert values(jobs.warehouse_increment(spark, second, store.root.uri), "scrape_date") == [day(2), day(3)]
     prices = values(Warehouse(store).read("price_facts"), "scrape_date", "price_eur")
     assert prices == [(day(1), 100.0), (day(2), 80.0), (day(3), 70.0)]
-    assert len(first_day) == 4 and all(path.exists() for path in first_day)
+    assert len(first_day) == 6 and all(path.exists() for path in first_day)
+
+
+def test_two_runs_leave_what_one_run_on_all_their_input_does(spark, store, tmp_path):
+    latecomer, uncategorised = {"name": "Latecomer"}, {"brand": "Sur", "category": None}
+    first = {
+        "raw_community": [snapshot(1), snapshot(2, on=2), snapshot(3, on=6, **uncategorised)],
+        "raw_listings": [
+            listing(1),
+            *(listing(2, on=2), listing(3, on=2, country="UAE")),
+            listing(4, on=3),
+            listing(5, on=4, **latecomer),
+            listing(6, on=6, **uncategorised),
+            listing(7, on=7, currency="USD"),
+        ],
+        "fx_rates": [(day(1), "EUR", 1.0), (day(1), "USD", 0.5)],
+    }
+    emptied = {"saved_at": moment(8), "price_raw": None}
+    second = {
+        "raw_community": [
+            snapshot(4, on=2, saved_at=moment(8), rating_raw=None),
+            snapshot(5, on=8, **latecomer),
+            snapshot(6, on=8, name="Other", brand="Sur"),
+        ],
+        "raw_listings": [listing(8, on=2, **emptied), listing(9, on=3, **emptied)],
+        "fx_rates": [(day(7), "USD", 0.8)],
+    }
+    first_dir, second_dir = write_inputs(tmp_path / "1", **first), write_inputs(tmp_path / "2", **second)
+    fx_cache_refresh(spark, first_dir, store.root.uri)
+    jobs.daily_run(spark, first_dir, store.root.uri)
+    untouched = {path for name in BY_DAY for path in Path(store.root.uri, name).glob(f"*={day(1)}/*.parquet")}
+    assert values(fx_cache_refresh(spark, second_dir, store.root.uri), "rate_to_eur") == [0.5, 0.8, 1.0]
+    jobs.daily_run(spark, second_dir, store.root.uri)
+
+    prices = values(Warehouse(store).read("price_facts"), "scrape_date", "price_eur")
+    assert prices == [(day(1), 100), (day(2), 100), (day(4), 100), (day(6), 100), (day(7), 80)]
+    assert len(untouched) == len(BY_DAY) and all(path.exists() for path in untouched)
+    fresh = Store(spark, str(tmp_path / "fresh"))
+    everything = write_inputs(tmp_path / "all", **{name: first[name] + second[name] for name in first})
+    jobs.daily_run(spark, everything, fresh.root.uri)
+    for name in [*BY_DAY, "warehouse/products"]:
+        assert_same_rows(rows_of(store.table(name).read()), rows_of(fresh.table(name).read()))
+
+
+@pytest.mark.parametrize("damage", [checkpoints.discard_cleaned, lambda store: Warehouse(store).truncate()])
+def test_days_that_another_job_has_emptied_are_made_again(spark, store, tmp_path, damage):
+    data_dir = write_inputs(tmp_path / "in", raw_community=[snapshot(1)], raw_listings=[listing(1, on=2)])
+    jobs.warehouse_increment(spark, data_dir, store.root.uri)
+    nothing_new = write_inputs(tmp_path / "empty")
+    assert jobs.warehouse_increment(spark, nothing_new, store.root.uri).isEmpty()
+    damage(store)
+    assert values(jobs.warehouse_increment(spark, nothing_new, store.root.uri), "scrape_date") == [day(1), day(2)]
+    assert set(Warehouse(store).sizes().values()) == {1}
+
+
+def test_fetched_pages_add_prices_and_new_rates_reprice_old_ones(spark, small_dir, store, tmp_path):
+    found = rows_of(jobs.pages_to_report(spark, small_dir, store.root.uri))
+    stored = {"raw_listings": "listings", "raw_community": "community", "fx_rates": "fx_rates"}
+    tables = {name: rows_of(store.table(f"history/{own}").read().drop("feed_id")) for name, own in stored.items()}
+    histories = write_inputs(tmp_path / "histories", **tables)
+
+    def by_key(name, data_dir):
+        rows = run_statement(name, data_dir).to_pylist()
+        return {(row["name"], row["brand"], row["scrape_date"], row.get("country")): row for row in rows}
 
+    first_run = {
+        "raw_listings": run_statement("listing_history_upsert", small_dir).to_pylist(),
+        "raw_community": run_statement("community_history_upsert", small_dir).to_pylist(),
+        "fx_rates": input_rows(small_dir, "fx_rates"),
+    }
+    before = by_key("price_facts", write_inputs(tmp_path / "first", **first_run))
+    ratings, expected = by_key("community_facts", histories), []
+    for key, fact in by_key("price_facts", histories).items():
+        rated = ratings.get((*key[:3], None), {})
+        effect = "added"
+        if key in before:
+            effect = "kept" if before[key]["price_eur"] == fact["price_eur"] else "repriced"
+        expected.append({**fact, "rating": rated.get("rating"), "votes": rated.get("votes"), "effect": effect})
+    assert_same_rows(found, expected)
+    assert {row["effect"] for row in found} == {"added", "repriced", "kept"}
+    assert max(row["scrape_date"] for row in found) > day(60)
+    assert (store.root / f"reports/report_{day(63)}.html").exists()
 
-def test_fetched_pages_become_prices_at_the_refreshed_rates(spark, small_dir, store):
-    rates = {row[:2]: row.rate_to_eur for row in fx_cache_refresh(spark, small_dir, store.root.uri).collect()}
-    jobs.collect_community(spark, small_dir, store.root.uri)
-    jobs.collect_listings(spark, small_dir, store.root.uri)
-    jobs.daily_run(spark, small_dir, store.root.uri, run_date=day(63), refresh=[])
 
-    facts = Warehouse(store).read("price_facts").dropna(subset="price_eur").collect()
-    assert facts
-    for fact in facts:
-        in_force = max(rate_date for rate_date, _ in rates if rate_date <= fact.scrape_date)
-        assert abs(fact.price_eur - fact.price * rates[in_force, fact.currency]) < 0.00501
+def test_a_collection_run_takes_a_product_list_and_is_dated_today(spark, small_dir, store, tmp_path):
+    entries = input_rows(small_dir, "catalogue")[:6]
+    listed = [dict(title=entry["name"], brand="Norte", category="niche", link=entry["page_url"]) for entry in entries]
+    (tmp_path / "list.json").write_text(json.dumps(listed))
+    days = [datetime.now(timezone.utc).date()]
+    renamed = ["title=name", "link=page_url"]
+    jobs.collection_run(spark, small_dir, store.root.uri, product_list=f"{tmp_path}/list.json", renamed=renamed)
+    days.append(datetime.now(timezone.utc).date())
+    assert values(Warehouse(store).read("brands"), "brand") == ["Norte"]
+    assert DailyRun.resumed(store, small_dir).run_date in days

@@ -7,7 +7,7 @@ import pytest
 from scentlake.extraction import jobs
 from scentlake.extraction.markup import parse_html
 from scentlake.ingest.history import History
-from scentlake.plans.jobs import collect_community, collect_listings
+from scentlake.plans.jobs import collect_community, collect_listings, fetch_diagnosis
 from scentlake.schemas import VOTE_COLUMNS
 from tests import page_readers as readers
 from tests.support import assert_same_rows, day, frame, input_rows, rows_of, run_statement, values, write_inputs
@@ -167,3 +167,59 @@ def test_collected_listings(spark, data_dir, store, tmp_path):
     assert History(store, "listings").table.read().count() == len(expected)
     searches = {(row["entry_id"], row["country"], row["scrape_date"]) for row in input_rows(data_dir, "search_pages")}
     assert set(store.table("quality/unmatched_searches").read().collect()) == searches - expected.keys()
+
+
+def test_a_trial_run_reports_only_the_searches_that_it_tried(spark, small_dir, store):
+    collect_listings(spark, small_dir, store.root.uri, limit=2)
+    tried = sorted(entry["entry_id"] for entry in input_rows(small_dir, "catalogue"))[:2]
+    assert set(values(store.table("quality/unmatched_searches").read(), "entry_id")) <= set(tried)
+
+
+def test_each_page_gets_its_first_fault(spark, store, tmp_path):
+    def vote_card(heading, labels):
+        count = '<span class="tabular-nums">5</span>'
+        blocks = (f'<div class="flex-col items-center"><span>{label}</span>{count}</div>' for label in labels)
+        return f'<div class="tw-rating-card"><p class="tw-rating-card-label">{heading}</p>{"".join(blocks)}</div>'
+
+    def result_card(title, price=""):
+        shown = f'<span class="a-price"><span class="a-offscreen">{price}</span></span>'
+        return f'<div data-component-type="s-search-result"><h2>{title}</h2>{shown}</div>'
+
+    stub, labels = '<p id="perfume-description-content"></p>' + " " * 5_000, list(VOTE_COLUMNS)
+    rating, wear = vote_card("Rating", labels[:5]), vote_card("When to wear", labels[5:])
+    community = [None, rating, stub, stub + vote_card("Rating", []), stub + rating + wear, stub + rating]
+    offer, unpriced = result_card("Norte Aurora", "$9"), result_card("Norte Aurora 100ml")
+    searches = [(1, ""), (2, offer), (1, result_card("Soap", "$1")), (1, offer), (1, offer + unpriced), (1, "<p>")]
+    data_dir = write_inputs(
+        tmp_path / "in",
+        catalogue=[{"entry_id": 1, "name": "Aurora", "brand": "Norte", "bottle_ml": 100}],
+        community_pages=[
+            {"fetch_id": number, "scrape_date": day(1), "page_url": "/a", "html": html}
+            for number, html in enumerate(community)
+        ],
+        search_pages=[
+            {"search_id": number, "entry_id": entry_id, "country": "USA", "scrape_date": day(1), "html": html}
+            for number, (entry_id, html) in enumerate(searches)
+        ],
+    )
+    assert [row[3:] for row in sorted(fetch_diagnosis(spark, data_dir, store.root.uri).collect())] == [
+        (0, "no_response", True),
+        (1, "blocked", True),
+        (0, "no_cards", True),
+        (1, "unrendered", True),
+        (2, "ok", False),
+        (1, "incomplete", False),
+        (0, "no_response", True),
+        (1, "no_entry", False),
+        (1, "no_match", True),
+        (1, "ok", False),
+        (2, "no_price", False),
+        (0, "no_cards", False),
+    ]
+    assert values(store.table("quality/fetch_outcomes").read(), "n_pages") == [1] * 12
+
+
+def test_the_pages_diagnosed_as_sound_are_those_that_give_a_price(spark, data_dir, tmp_path):
+    sound = fetch_diagnosis(spark, data_dir).where("source = 'listings' AND outcome = 'ok'")
+    priced = [card["search_id"] for card in best_cards(data_dir, tmp_path) if card["price_raw"]]
+    assert values(sound, "page_id") == priced

@@ -9,6 +9,7 @@ from scentlake.cleaning import snapshots
 from scentlake.cli import all_jobs
 from scentlake.operators import keyed
 from scentlake.operators.skew import salted_join
+from scentlake.plans.collection import listing_snapshots
 from scentlake.sources.inputs import read_input
 from tests.support import settings
 
@@ -68,7 +69,15 @@ def test_filters_reach_the_scan(spark, small_dir, capsys):
         assert condition in "".join(re.findall("PushedFilters: .*", plan_of(JOBS[name](spark, small_dir), capsys)))
 
 
-@pytest.mark.parametrize("name", ["catalogue_wide_match", "approx_similar_products", "derived_features"])
+def test_the_markup_of_result_cards_is_never_shuffled(spark, small_dir, as_if_large, capsys):
+    tables = (read_input(spark, small_dir, name) for name in ("catalogue", "search_pages", "match_terms"))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of(listing_snapshots(*tables), capsys))
+    assert shuffled and not re.search(r"\b(html|nodes|elements)#", "".join(shuffled))
+
+
+@pytest.mark.parametrize(
+    "name", ["catalogue_wide_match", "approx_similar_products", "cheaper_lookalikes", "derived_features"]
+)
 def test_rows_meet_only_through_equi_joins(spark, small_dir, as_if_large, capsys, name):
     plan = plan_of(JOBS[name](spark, small_dir), capsys)
     assert "Join" in plan and not re.search("Cartesian|NestedLoop|Broadcast|Python", plan)

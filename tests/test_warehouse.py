@@ -10,7 +10,7 @@ from scentlake.warehouse import jobs
 from scentlake.warehouse.dimensions import with_new_ids
 from scentlake.warehouse.feature_store import FeatureStore
 from scentlake.warehouse.star import LAYOUTS, Warehouse
-from tests.support import assert_same_rows, day, frame, listing, rows_of, run_statement, snapshot, values
+from tests.support import assert_same_rows, day, frame, listing, rows_of, run_statement, snapshot, values, write_inputs
 
 
 def cleaned(spark, community, listings):
@@ -44,6 +44,16 @@ def test_rows_without_a_product_are_counted_even_if_no_fact_is_left(spark, store
     assert "skipped 2 rows" in caplog.text
 
 
+def test_a_reset_empties_the_tables_and_forgets_rows_that_the_input_no_longer_has(spark, store, tmp_path):
+    community = [snapshot(1), snapshot(2, on=40), snapshot(3, on=40, name="Brume", brand="Sur")]
+    listings = [listing(1), listing(2, country="UAE"), listing(3, on=40), listing(4, name="Brume", brand="Sur")]
+    whole = write_inputs(tmp_path / "whole", raw_community=community, raw_listings=listings)
+    sizes = [("brands", 1, 0, 2), ("products", 1, 0, 2), ("community_facts", 1, 0, 3), ("price_facts", 2, 0, 4)]
+    assert jobs.warehouse_reset(spark, whole, store.root.uri).collect() == sizes
+    reduced = write_inputs(tmp_path / "reduced", raw_community=community[:1], raw_listings=listings[:1])
+    assert jobs.warehouse_reset(spark, reduced, store.root.uri).collect() == [(name, n, 0, 1) for name, *_, n in sizes]
+
+
 def test_an_older_fact_table_gains_the_missing_columns(spark, store):
     warehouse, layout = Warehouse(store), {"product_id": "bigint", "scrape_date": "date", "rating": "double"}
     warehouse.tables["community_facts"].overwrite(frame(spark, layout, [(7, day(1), 3.0), (7, day(2), 3.5)]))
