@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scentlake.analytics import audience, pricing, products, publishing, similarity, sketches, trends
+from scentlake.analytics import audience, buyers, pairings, pricing, products, publishing, similarity, sketches, trends
 from scentlake.analytics.identity import identity_groups
 from scentlake.analytics.price_index import price_index
 from scentlake.cleaning.market_data import MarketData
@@ -234,6 +234,35 @@ def note_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.note_statistics(current_products(spark, data_dir))
 
 
+def note_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs and trios of scent notes that recur across products, and how far above chance.
+
+    For guiding a new composition. A pairing is listed if at least three products, and one in a
+    thousand, have all its notes; none is missed.
+    """
+    return pairings.recurring_pairings(products.latest_profiles(MarketData(spark, data_dir).raw_community))
+
+
+def store_community_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where store buyers and the community disagree about a product.
+
+    They use their scales differently, so each latest rating becomes a standing from 0 to 1 among the
+    market's products. agreement is the correlation of the two standings in that market.
+    """
+    data = MarketData(spark, data_dir)
+    return buyers.audience_agreement(data.listings, products.latest_profiles(data.raw_community))
+
+
+def brand_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's and brand origin's weekly share of demand in each market.
+
+    Stores publish no sales, so the reviews that products gain from one calendar week to the next stand
+    in for them.
+    """
+    data = MarketData(spark, data_dir)
+    return buyers.review_shares(data.listings, data.origins)
+
+
 def rating_momentum(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, days: int = HISTORY_DAYS) -> DataFrame:
     """Which products are drawing new votes, and whether their rating is rising or falling with them.
 
