@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scentlake.analytics.jobs import current_products
 from scentlake.analytics.products import latest_profiles
+from scentlake.analytics.trends import daily_prices
 from scentlake.cleaning.market_data import MarketData
-from scentlake.defaults import CARD_TRAINING_END, INITIAL_LOAD_END
+from scentlake.defaults import CARD_TRAINING_END, FORECAST_CUT_OFF, INITIAL_LOAD_END
 from scentlake.features.derived import with_brand_origin
 from scentlake.matching.scoring import distinct_cards, score_own_entries
 from scentlake.matching.targets import prepare_targets
 from scentlake.models.card_match import predict_matches
+from scentlake.models.forecast import forecast_prices
 from scentlake.models.launches import predict_appeal, predict_prices
+from scentlake.models.premium import brand_premiums
 from scentlake.models.segments import segment_products
 from scentlake.sources.inputs import read_for_parsing, read_input
 from scentlake.sources.store import Store
@@ -27,6 +30,24 @@ def scent_segments(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return segment_products(Store(spark, out_dir), latest_profiles(MarketData(spark, data_dir).raw_community))
 
 
+def brand_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a price is paid for the name: each brand's premium over products of like family and rating.
+
+    raw_ratio compares the brand's prices per millilitre with all products', and premium is what is left
+    of that once family and rating are allowed for. Brands with few products are drawn towards 1.
+    """
+    return brand_premiums(current_products(spark, data_dir))
+
+
+def price_forecast(spark: SparkSession, data_dir: str, cut_off: date = FORECAST_CUT_OFF) -> DataFrame:
+    """Forecast each product's euro price in each market for the week after `cut_off`, to time purchases.
+
+    Nothing dated later influences a forecast. Where the week's prices are known they are shown beside
+    it, and its error is logged beside that of expecting the last price to stay.
+    """
+    return forecast_prices(daily_prices(MarketData(spark, data_dir).listings), cut_off)
+
+
 def launch_price_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, established_by: date = INITIAL_LOAD_END
 ) -> DataFrame:

@@ -1,11 +1,12 @@
 """Regularised linear models over traits, which are short texts such as 'brand=x' or 'note=rose'.
 
-A trait that training never saw, or a null input, simply has no effect on a prediction.
+Every trait is hashed to one of a fixed number of coefficients, so no vocabulary is gathered. A null input has no
+effect on a prediction, and neither has a trait that training never saw, unless it shares its coefficient.
 """
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -17,13 +18,9 @@ from scentlake.operators.running import with_preceding
 from scentlake.sources.scratch import checkpointed, materialised, summarised
 from scentlake.sources.store import Store
 
-# Bounds the coefficient vector that is sent to the executors; the most frequent traits get a coefficient.
-MAX_TRAITS = 1 << 20
+COEFFICIENTS = 1 << 17
 EXAMPLES_PER_TASK = 100_000
 
-# With this few traits a regression is solved from its normal equations, in one pass instead of a hundred.
-MAX_TRAITS_FOR_ONE_PASS = 1_000
-
 # Distributed sums differ in their last digits from run to run, so predictions are given to this many decimals.
 PREDICTION_DECIMALS = 8
 
@@ -45,9 +42,7 @@ def _fit(examples: DataFrame, learner: Estimator, penalty: float) -> PipelineMod
     # Every iteration is a job, so tasks are sized by the data. A fixed layout also makes the sums repeatable.
     laid_out = weighted.union(prior).repartition(1 + n_distinct // EXAMPLES_PER_TASK, "traits")
     training = checkpointed(laid_out.sortWithinPartitions("traits", "target"))
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", binary=True, vocabSize=MAX_TRAITS).fit(training)
-    if isinstance(learner, LinearRegression) and len(encoder.vocabulary) <= MAX_TRAITS_FOR_ONE_PASS:
-        learner.setSolver("normal")
+    encoder = HashingTF(inputCol="traits", outputCol="features", binary=True, numFeatures=COEFFICIENTS)
     return Pipeline(stages=[encoder, learner.setRegParam(penalty / (n_examples or 1))]).fit(training)
 
 

@@ -1,58 +1,98 @@
-"""Scent segments: k-means over unit vectors of the products' main accords."""
+"""Scent segments: k-means over unit vectors of the products' main accords.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.sql import DataFrame
+Products with the same accords are one weighted blend. The centres are a table with a row per accord, and blends
+meet them by a join, so every accord takes part however many there are.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scentlake.functions.columns import constant
+from scentlake.functions.numbers import rounded
 from scentlake.schemas import PRODUCT
-from scentlake.sources.scratch import checkpointed, summarised
+from scentlake.sources.scratch import summarised
 from scentlake.sources.store import Store
 
 SEGMENTS = 8
 SEED = 1
+CANDIDATES_PER_SEED = 24
+
+# The segments are final once at most this share of the products is nearer to another centre.
+MAX_UNSETTLED_SHARE = 0.005
+
+# Distributed sums differ in their last digits from run to run, so distances are compared to this many decimals.
+_DECIMALS = 9
+
+
+def _coordinate() -> Column:
+    return F.pow(F.size("accords"), -0.5)
+
+
+def _distances_to(blends: list[list[str]]) -> Column:
+    """The squared distances from a row's accords to each of some other blends."""
 
-# Bounds the centres that k-means broadcasts. Rarer accords do not steer it, but count in all distances.
-MAX_ACCORDS = 1 << 16
-BLENDS_PER_TASK = 50_000
+    def distance(other: Column) -> Column:
+        return 2 - 2 * F.size(F.array_intersect("accords", other)) * _coordinate() / F.sqrt(F.size(other))
 
-# Among fewer blends, parallel seeding may find too few centres, which fails the fit. They are drawn at random instead.
-MIN_BLENDS_FOR_PARALLEL_SEEDING = 4 * SEGMENTS
+    return F.transform(constant(blends, "array<array<string>>"), lambda other: rounded(distance(other), _DECIMALS))
 
 
-def _clustered(blends: DataFrame) -> DataFrame:
-    """Add segment to the distinct accord lists, each weighted by its n_products."""
-    usage = blends.select(F.explode("accords").alias("accord")).groupBy("accord").count()
-    accords = [row.accord for row in usage.orderBy(F.desc("count"), "accord").limit(MAX_ACCORDS).collect()]
-    n_blends = blends.count()
-    if n_blends < 2:
-        return blends.withColumn("segment", F.lit(0))
-    # The first centres are sampled by position, so the layout must follow from the data alone.
-    laid_out = blends.repartition(1 + n_blends // BLENDS_PER_TASK, "accords").sortWithinPartitions("accords")
-    marked = CountVectorizerModel.from_vocabulary(accords, inputCol="accords", outputCol="marks").transform(laid_out)
-    vectors = checkpointed(Normalizer(inputCol="marks", outputCol="features").transform(marked).drop("marks"))
-    seeding = "k-means||" if n_blends >= MIN_BLENDS_FOR_PARALLEL_SEEDING else "random"
-    k_means = KMeans(k=min(SEGMENTS, n_blends), initMode=seeding, seed=SEED, maxIter=100)
-    model = k_means.setWeightCol("n_products").setPredictionCol("segment").fit(vectors)
-    return model.transform(vectors).drop("features")
+def _nearest(distances: Column) -> Column:
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _seeds(blends: DataFrame) -> list[list[str]]:
+    """Greedy k-means++: each seed is the best of some blends drawn by their squared distance from the seeds so far."""
+    seeds = []
+    while len(seeds) < SEGMENTS:
+        apart = blends.withColumn("gap", F.coalesce(F.array_min(_distances_to(seeds)), F.lit(2.0))).where("gap > 0")
+        chance = (F.shiftrightunsigned(F.xxhash64("accords", F.lit(SEED + len(seeds))), 11) + 1) / float(1 << 53)
+        drawn = apart.orderBy(-F.ln(chance) / (F.col("gap") * F.col("n_products"))).take(CANDIDATES_PER_SEED)
+        if not drawn:
+            break
+        tried = apart.select("*", F.posexplode(_distances_to([row.accords for row in drawn])).alias("place", "own"))
+        left = tried.groupBy("place").agg(F.sum(F.least("gap", "own").cast("decimal(12, 9)") * F.col("n_products")))
+        seeds.append(drawn[min((total, place) for place, total in left.collect())[1]].accords)
+    return seeds
+
+
+def _centres(blends: DataFrame) -> DataFrame:
+    """segment, accord and centre: the non-zero coordinates of each segment's mean."""
+    weighted = blends.select("segment", (_coordinate() * F.col("n_products")).alias("own"), F.explode("accords"))
+    sums = weighted.groupBy("segment", F.col("col").alias("accord")).agg(F.sum("own").alias("total"))
+    sizes = dict(blends.groupBy("segment").sum("n_products").collect())
+    size = F.lit([sizes.get(segment, 0) for segment in range(SEGMENTS)])[F.col("segment")]
+    return summarised(sums.select("segment", "accord", (F.col("total") / size).alias("centre")))
+
+
+def _with_distances(blends: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add the squared distances to all centres. For a unit vector x, that to c is 1 - 2 x.c + c.c."""
+    norms = dict(centres.groupBy("segment").agg(F.sum(F.col("centre") ** 2)).collect())
+    coordinates = F.map_from_entries(F.collect_list(F.struct("segment", "centre")))
+    by_accord = centres.groupBy("accord").agg(coordinates.alias("at"))
+    met = blends.withColumn("accord", F.explode("accords")).join(summarised(by_accord), "accord")
+    dots = (F.sum(F.coalesce(F.col("at")[segment], F.lit(0.0))) * _coordinate() for segment in range(SEGMENTS))
+    distances = (1 - 2 * dot + norms.get(segment, float("inf")) for segment, dot in enumerate(dots))
+    return summarised(met.groupBy(*blends.columns).agg(F.array(*distances).alias("distances")))
 
 
 def segment_products(store: Store, profiles: DataFrame) -> DataFrame:
     """Each product with accords, its segment and its distance to the segment's mean. The means are stored."""
     products = summarised(profiles.select(*PRODUCT, "accords")).where(F.size("accords") > 0)
-    blends = _clustered(products.groupBy("accords").agg(F.count("*").alias("n_products")))
-
-    coordinates = blends.select("*", F.explode("accords").alias("accord"), F.pow(F.size("accords"), -0.5).alias("own"))
-    sums = coordinates.groupBy("segment", "accord").agg(F.sum(F.col("own") * F.col("n_products")).alias("total"))
-    sizes = blends.groupBy("segment").agg(F.sum("n_products").alias("size"))
-    means = sums.join(sizes, "segment").select("segment", "accord", (F.col("total") / F.col("size")).alias("centre"))
-    centres = store.save("models/scent_segments", means)
-
-    # For a unit vector x, the squared distance to c is 1 - 2 x.c + c.c; below 1e-14 it is rounding noise.
-    matched = coordinates.join(centres, ["segment", "accord"]).groupBy("accords", "segment")
-    dots = matched.agg(F.sum(F.col("own") * F.col("centre")).alias("dot"))
-    norms = centres.groupBy("segment").agg(F.sum(F.col("centre") ** 2).alias("norm"))
-    squared = 1 - 2 * F.col("dot") + F.col("norm")
+    blends = summarised(products.groupBy("accords").agg(F.count("*").alias("n_products")))
+    blends = blends.withColumn("segment", _nearest(_distances_to(_seeds(blends))))
+    nearest = _nearest(F.transform("distances", lambda distance: rounded(distance, _DECIMALS)))
+    unsettled = F.sum(F.when(nearest != F.col("segment"), F.col("n_products"))) / F.sum("n_products")
+    while True:
+        centres = _centres(blends)
+        measured = _with_distances(blends, centres)
+        if (measured.agg(unsettled).first()[0] or 0) <= MAX_UNSETTLED_SHARE:
+            break
+        blends = measured.withColumn("segment", nearest).drop("distances")
+    store.save("models/scent_segments", centres)
+
+    squared = F.col("distances")[F.col("segment")]
+    # Below this, a squared distance is rounding noise.
     distance = F.when(squared > 1e-14, F.sqrt(squared)).otherwise(0.0)
-    measured = products.join(dots.join(norms, "segment"), "accords")
-    return measured.select(*PRODUCT, F.size("accords").alias("n_accords"), "segment", distance.alias("distance"))
+    members = products.join(measured, "accords")
+    return members.select(*PRODUCT, F.size("accords").alias("n_accords"), "segment", distance.alias("distance"))

@@ -6,7 +6,10 @@ import numpy as np
 import pytest
 
 from scentlake.models import jobs, launches, linear
+from scentlake.models.forecast import forecast_prices
+from scentlake.models.premium import brand_premiums
 from scentlake.models.segments import segment_products
+from scentlake.schemas import SERIES
 from tests.support import day, frame, run_statement, values
 
 PROFILE = {
@@ -100,3 +103,45 @@ def test_fewer_blends_than_segments(spark, store):
     products = frame(spark, PROFILE, [profile(name, 1, accords=accords) for name, accords in blends.items()])
     a, b, c = sorted(segment_products(store, products).collect())
     assert a.segment == b.segment != c.segment and a.distance == c.distance == 0
+
+
+def test_brand_premiums_are_the_exact_ridge_solution(spark, sample_dir):
+    products = run_statement("current_products", sample_dir).to_pandas().dropna(subset=["price_per_ml", "rating"])
+    brands, of_brand = np.unique(products["brand"], return_inverse=True)
+    families, of_family = np.unique(products["family"].str.lower(), return_inverse=True)
+    effects = [np.eye(len(brands))[of_brand], np.eye(len(families))[of_family], products["rating"]]
+    design, logs = np.column_stack([*effects, np.ones(len(products))]), np.log(products["price_per_ml"].to_numpy())
+    solution = np.linalg.solve(design.T @ design + np.diag([1] * (design.shape[1] - 1) + [0]), design.T @ logs)
+
+    found = sorted(jobs.brand_price_premium(spark, sample_dir).collect())
+    assert [(row.brand, row.n_products) for row in found] == list(zip(brands, np.bincount(of_brand)))
+    assert [row.premium for row in found] == pytest.approx(np.exp(solution[: len(brands)]), rel=1e-9)
+    ratios = np.exp(np.bincount(of_brand, logs) / np.bincount(of_brand) - logs.mean())
+    assert [row.raw_ratio for row in found] == pytest.approx(ratios, rel=1e-9)
+
+
+def test_a_lone_product_earns_its_brand_half_its_log_premium(spark):
+    layout = {name: PROFILE[name] for name in ("brand", "brand_origin", "family")}
+    layout |= dict.fromkeys(["rating", "price_per_ml"], "double")
+    products = [("a", "niche", "Fig", 4.0, 16.0), ("b", "niche", "FIG", 4.0, 1.0), ("c", "niche", "fig", None, 9.0)]
+    found = values(brand_premiums(frame(spark, layout, products)), "brand", "raw_ratio", "premium")
+    assert found == [("a", pytest.approx(4), pytest.approx(2)), ("b", pytest.approx(0.25), pytest.approx(0.5))]
+
+
+def test_forecasts_beat_the_last_price(spark, large_dir):
+    rows = jobs.price_forecast(spark, large_dir).toPandas()
+    assert np.isfinite(np.log(rows["forecast_eur"])).all() and set(rows.groupby(SERIES).size()) == {7}
+    actual, forecast, last = np.log(rows.dropna()[["actual_eur", "forecast_eur", "last_eur"]].to_numpy().T)
+    assert len(actual) >= 10_000 and np.abs(forecast - actual).mean() <= 0.8 * np.abs(last - actual).mean()
+
+
+def test_a_stray_price_is_expected_to_pass_whatever_follows_the_cut_off(spark):
+    layout = {**dict.fromkeys(SERIES, "string"), "scrape_date": "date", "price_eur": "double"}
+    prices = {"recovered": [50, 50, 50, 5, 50, 50], "stray": [80, 80, 80, 80, 80, 8, 999], "single": [7]}
+    rows = [(name, "x", "USA", day(on), price) for name, own in prices.items() for on, price in enumerate(own, 1)]
+    found = forecast_prices(frame(spark, layout, [*rows, ("too new", "x", "USA", day(7), 1)]), day(6), days=1)
+    assert values(found, "name", "forecast_date", "forecast_eur", "last_eur", "actual_eur") == [
+        ("recovered", day(7), 50, 50, None),
+        ("single", day(7), 7, 7, None),
+        ("stray", day(7), pytest.approx(80), 8, 999),
+    ]
