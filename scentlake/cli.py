@@ -7,12 +7,13 @@ import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scentlake.analytics.publishing import CSV_OPTIONS
+from scentlake.defaults import COLLECTION_DATE, RUN_DATE
 from scentlake.session import build_session
 
 PACKAGES = "plans ingest cleaning extraction matching features warehouse analytics reporting streaming models".split()
@@ -32,7 +33,10 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """A job's required parameter becomes a positional argument, and any other an option."""
+    """A job's required parameter becomes a positional argument, and any other an option.
+
+    The day that a job reports on is today in UTC unless it is given.
+    """
     kind, option = parameter.annotation, "--" + parameter.name.replace("_", "-")
     if parameter.default is parameter.empty:
         parser.add_argument(parameter.name)
@@ -43,7 +47,9 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         item = typing.get_args(kind)[0] if container in (Sequence, types.UnionType) else kind
         many = "*" if container is Sequence else None
         read = _READERS.get(item, item)
-        parser.add_argument(option, type=read, nargs=many, default=parameter.default, help="default: %(default)s")
+        is_run_date = parameter.default in (RUN_DATE, COLLECTION_DATE)
+        default = datetime.now(timezone.utc).date() if is_run_date else parameter.default
+        parser.add_argument(option, type=read, nargs=many, default=default, help="default: %(default)s")
 
 
 def _parser() -> argparse.ArgumentParser:

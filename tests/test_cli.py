@@ -1,5 +1,5 @@
 import csv
-from datetime import date
+from datetime import date, datetime, timezone
 
 import pytest
 
@@ -21,6 +21,13 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, tmp_path):
     assert spark.read.parquet(target).first()[2:5] == (day(5), date(2026, 1, 8), 30)
 
 
+def test_a_job_reports_on_today_unless_told_otherwise(spark, tmp_path):
+    today = (datetime.now(timezone.utc).date() - day(0)).days
+    rows = [snapshot(ago, on=today - ago, votes_raw=str(100 - ago)) for ago in (1, 5, 90)]
+    cli.main(["rating_momentum", write_inputs(tmp_path / "in", raw_community=rows), "--save-to", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").first()[2:5] == (day(today - 5), day(today - 1), 4)
+
+
 def test_lists_are_saved_to_csv_as_json(spark, tmp_path):
     data_dir = write_inputs(tmp_path / "in", catalogue=[{"entry_id": 1, "name": "Brume Noire", "brand": "Norte"}])
     cli.main(["match_targets", data_dir, "--save-to", str(tmp_path / "out"), "--csv"])
