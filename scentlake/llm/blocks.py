@@ -51,14 +51,18 @@ _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
 class Block(NamedTuple):
-    """A paragraph, heading, list item or the like. `container` numbers the division of the page that holds it."""
+    """A paragraph, heading, list item or the like.
+
+    `container` numbers the division of the page that holds it, and `furniture` the innermost element around it that
+    is marked as a menu, advert or such, if there is one.
+    """
 
     text: str
     link_density: float
     tag: str
     container: int
     in_article: bool
-    in_furniture: bool
+    furniture: int | None
 
 
 class _Element(NamedTuple):
@@ -68,7 +72,7 @@ class _Element(NamedTuple):
     block_tag: str = ""
     container: int = -1
     in_article: bool = False
-    in_furniture: bool = False
+    furniture: int | None = None
     in_link: bool = False
     hidden: bool = False
 
@@ -105,7 +109,7 @@ def _opened(parent: _Element, name: str, attribute_text: str, position: int) ->
         block_tag=name,
         container=position if name in _CONTAINERS else parent.container,
         in_article=parent.in_article or is_article,
-        in_furniture=(parent.in_furniture or is_furniture) and name != "main",
+        furniture=None if name == "main" else position if is_furniture else parent.furniture,
         in_link=parent.in_link,
         hidden=parent.hidden or is_hidden,
     )
@@ -143,7 +147,7 @@ def _block(stretches: list[tuple[str, _Element]]) -> Block | None:
         return None
     linked = sum(len(word) for stretch, element in stretches if element.in_link for word in stretch.split())
     link_density, around = linked / (len(text) - text.count(" ")), stretches[0][1]
-    return Block(text, link_density, around.block_tag, around.container, around.in_article, around.in_furniture)
+    return Block(text, link_density, around.block_tag, around.container, around.in_article, around.furniture)
 
 
 def page_blocks(page: str) -> list[Block]:

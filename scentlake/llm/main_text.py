@@ -48,9 +48,9 @@ class BlockRules:
         return sum(word.strip(punctuation) in self.stop_words for word in words) / len(words)
 
     def classify(self, block: Block) -> str:
-        """The verdict on a block by itself."""
+        """The verdict on a block by its own text."""
         link_limit = self.max_link_density_in_article if block.in_article else self.max_link_density
-        if block.in_furniture or block.link_density > link_limit and block.tag != "h1":
+        if block.link_density > link_limit and block.tag != "h1":
             return BOILERPLATE
         if len(block.text) < self.short_length or self._stop_density(block.text) < self.min_stop_density:
             return UNCLEAR
@@ -64,8 +64,19 @@ def _marks_its_article(candidates: list[Block]) -> bool:
     return any(block.tag == "h1" for block in inside) or 3 * length > whole
 
 
+def _page_wrappers(blocks: list[Block], verdicts: list[str]) -> set[int | None]:
+    """Elements marked as furniture that in truth wrap the page, as some forms do: they hold its headline and prose."""
+    texts = [(block, verdict) for block, verdict in zip(blocks, verdicts) if verdict != BOILERPLATE]
+    if any(block.furniture is None and (block.in_article or verdict != UNCLEAR) for block, verdict in texts):
+        return set()
+    with_headline = {block.furniture for block, _ in texts if block.tag == "h1"}
+    return with_headline & {block.furniture for block, verdict in texts if verdict == CONTENT}
+
+
 def _first_pass(blocks: list[Block], rules: BlockRules) -> list[str]:
     verdicts = [rules.classify(block) for block in blocks]
+    allowed = {None} | _page_wrappers(blocks, verdicts)
+    verdicts = [verdict if block.furniture in allowed else BOILERPLATE for block, verdict in zip(blocks, verdicts)]
     if _marks_its_article([block for block, verdict in zip(blocks, verdicts) if verdict != BOILERPLATE]):
         verdicts = [verdict if block.in_article else BOILERPLATE for block, verdict in zip(blocks, verdicts)]
     undecided = [place for place, verdict in enumerate(verdicts) if verdict != BOILERPLATE]

@@ -11,7 +11,7 @@ from scentlake.llm.blocks import page_blocks
 from scentlake.llm.main_text import main_text
 from tests.support import evaluate, input_rows, values
 
-PROSE = "It was the first of the long days in which the bees came to the hill, and all of us were glad of it. " * 3 + "So."
+PROSE = " ".join(["It was the first of the long days in which the bees came to the hill, and we were glad."] * 3)
 MORE = PROSE.replace("bees", "wasps")
 LINKS = "<div><a href=/>Home</a> | <a href=/all>All our pages</a></div>"
 
@@ -25,7 +25,8 @@ PAGES = {
     "prose of links is a menu": (f"<p>{PROSE}<div><a href=/next>{MORE}</a></div>", PROSE),
     "furniture goes however well it reads": (
         f"<header>{MORE}</header><div id=cookieBar>{MORE}</div><div class='page has-sidebar'><p>{PROSE}</p></div>"
-        f"<aside>{MORE}</aside><form>{MORE}<input></form><section class=user-comments><article>{MORE}</article></section>",
+        f"<aside>{MORE}</aside><form>{MORE}<input></form>"
+        f"<section class=user-comments><article>{MORE}</article></section>",
         PROSE,
     ),
     "a marked article is kept around its adverts": (
@@ -42,6 +43,7 @@ PAGES = {
         '<span style="display: none">no</span><button>no</button><p hidden>no',
         "shown",
     ),
+    "a form around the whole page": (f"<form><h1>Bees</h1><p>{PROSE}<aside>{MORE}</aside></form>", f"Bees\n{PROSE}"),
     "only furniture": (f"<nav>{PROSE}</nav>{LINKS}", ""),
     "plain text": ("just words", "just words"),
     "empty": ("", ""),
