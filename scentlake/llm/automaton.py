@@ -67,7 +67,7 @@ class SuffixAutomaton:
             yield state, length
 
     def occurrences(self, state: int, length: int, min_length: int) -> Iterator[tuple[int, int, int]]:
-        """Sequence, exclusive end and matching length, wherever at least the last `min_length` tokens of a match occur."""
+        """Sequence, exclusive end and length of each occurrence of a match's last `min_length` tokens or more."""
         visited = None
         while state and length >= min_length:
             pending = [state]

@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterator
 from pathlib import Path
 
-import tiktoken
+from tiktoken import Encoding
 
 from scentlake.operators.workers import ship_with_tasks
 
@@ -64,7 +64,7 @@ class ChatTokenizer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.control_ids = {mark: code for code, mark in enumerate(CONTROL_STRINGS, max(ranks.values()) + 1)}
-        self.encoding = tiktoken.Encoding("chat", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=self.control_ids)
+        self.encoding = Encoding("chat", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=self.control_ids)
 
     def _encode(self, text: str) -> list[int]:
         text = escape(text)

@@ -1,10 +1,11 @@
 """Benchmark decontamination: find the passages of test items in a training corpus through its inverted index."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scentlake.llm import postings
-from scentlake.llm.tables import packed, stored, text_key, unpacked
+from scentlake.llm.spans import covering_spans
+from scentlake.llm.tables import distilled, packed, stored, text_key, unpacked
 
 WINDOW_WORDS = 10
 
@@ -17,24 +18,12 @@ def item_windows(items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return worded.select("item_id", F.explode(phrases).alias("phrase")).distinct()
 
 
-def _merged(spans: Column) -> Column:
-    """Sorted word spans, with those that overlap or touch made one."""
-
-    def extend(merged: Column, span: Column) -> Column:
-        previous = F.try_element_at(merged, F.lit(-1))
-        longer = previous.withField("last_word", F.greatest(previous["last_word"], span["last_word"]))
-        joined = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span["first_word"] <= previous["last_word"] + 1, joined).otherwise(F.array_append(merged, span))
-
-    return F.aggregate(spans, F.array().cast("array<struct<first_word bigint, last_word bigint>>"), extend)
-
-
 def contamination(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """How much of each indexed row comes from the `items` (item_id, text) of a benchmark.
 
-    Returns doc_id, n_words, hit_spans (the maximal runs of words inside any occurrence of a window), n_hit (their
-    words) and item_ids (the items with occurring windows, sorted). With `slop`, a window may have that many other
-    words among its own.
+    Returns doc_id, n_words, hit_spans (start and exclusive end of the maximal runs of words inside any occurrence of a
+    window), n_hit (their words) and item_ids (the items with occurring windows, sorted). With `slop`, a window may
+    have that many other words among its own.
 
     Null texts have no words, and items without words no windows. Each row of the corpus gets a result, repeated or
     not. A repeated item counts once; an item without an id marks words, but is not listed.
@@ -42,11 +31,11 @@ def contamination(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
     windows = stored(item_windows(items, window))
     matches = postings.search(index, windows, slop).join(windows, "phrase")
     hits = matches.groupBy("key").agg(
-        _merged(F.sort_array(F.collect_set(F.struct("first_word", "last_word")))).alias("hit_spans"),
+        covering_spans(F.col("first_word"), F.col("last_word") + 1).alias("hit_spans"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     spans, item_ids = (F.coalesce(name, F.array()) for name in ("hit_spans", "item_ids"))
-    n_hit = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, span: n + span["last_word"] - span["first_word"] + 1)
+    n_hit = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
     rows = postings.indexed_documents(index).join(stored(hits), "key", "left")
     return rows.select(
         "key.doc_id", "n_words", spans.alias("hit_spans"), n_hit.alias("n_hit"), item_ids.alias("item_ids")
@@ -55,5 +44,6 @@ def contamination(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
 
 def without_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """The rows of `docs` (doc_id, text), with all their columns, in which `contamination` finds no hit."""
-    matches = postings.search(postings.build_index(docs), item_windows(items, window), slop)
-    return unpacked(packed(docs, key=text_key()).join(stored(matches.select("key").distinct()), "key", "left_anti"))
+    windows = item_windows(items, window)
+    hit = distilled(lambda: postings.search(postings.build_index(docs), windows, slop).select("key").distinct())
+    return unpacked(packed(docs, key=text_key()).join(hit, "key", "left_anti"))

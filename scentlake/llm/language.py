@@ -15,11 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scentlake.llm.arrays import changes, lists, offsets_of, owners_of, ranges, records
+from scentlake.llm.arrays import changes, lists, owners_of, ranges, records
 from scentlake.llm.chains import forward_backward
 from scentlake.llm.tables import stored, with_fields
 from scentlake.llm.texts import ALPHABETIC, Words, character_ngrams, split_words, text_function, text_portions
 from scentlake.operators.workers import ship_with_tasks
+from scentlake.sources.scratch import scratch_scope
 
 ship_with_tasks(__name__)
 
@@ -160,6 +161,7 @@ def _train(model: LanguageModel, passages: pa.Table, seed: int) -> None:
                 values += rate * gradient / np.sqrt(square)
 
 
+@scratch_scope()
 def fit(
     docs: DataFrame,
     passages_per_language: int = PASSAGES_PER_LANGUAGE,

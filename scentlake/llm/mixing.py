@@ -79,7 +79,8 @@ def _duel(standing: Column, entry: Column) -> Column:
             giver.withField("mass", mass - taker["size"]).alias("held"),
             F.array_append(standing["winners"], taker["row"]).alias("winners"),
         )
-        return F.when(mass >= taker["size"], filled).otherwise(standing.withField("held", taker.withField("mass", mass)))
+        emptied = standing.withField("held", taker.withField("mass", mass))
+        return F.when(mass >= taker["size"], filled).otherwise(emptied)
 
     return F.when(chance * (most - least) < held["mass"] - least, outcome(held, rival)).otherwise(outcome(rival, held))
 

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from scentlake.llm.arrays import changes, lists, owners_of, ranges
+from scentlake.llm.arrays import changes, lists, offsets_of, owners_of, ranges
 from scentlake.llm.routing import Router, learn_router
 from scentlake.llm.tables import stored
 from scentlake.operators.workers import ship_with_tasks
@@ -70,10 +70,14 @@ def _directions(vectors: pa.ListArray, width: int) -> np.ndarray:
     return (matrix / _norms(matrix)[:, None])[:, :width]
 
 
-def _likeliest_parts(router: Router, count: int) -> Column:
+def _likeliest_parts(router: Router, count: int, sizes: np.ndarray | None = None, min_members: int = 0) -> Column:
+    """A row's `count` most probable parts, and further ones until their `sizes` add up to `min_members`."""
+
     def route(vectors: pa.Array) -> pa.Array:
-        parts = router.likeliest(_directions(vectors, router.dimensions), count)
-        return lists(np.arange(len(parts) + 1) * parts.shape[1], parts.ravel().astype(np.int32))
+        parts = router.likeliest(_directions(vectors, router.dimensions), router.n_parts)
+        members = np.zeros_like(parts) if sizes is None else sizes[parts]
+        visited = (np.arange(router.n_parts) < count) | (np.cumsum(members, axis=1) - members < min_members)
+        return lists(offsets_of(visited.sum(axis=1)), parts[visited].astype(np.int32))
 
     return F.arrow_udf(route, "array<int>")("embedding")
 
@@ -119,7 +123,8 @@ def _nearest_in_parts(members: DataFrame, visits: DataFrame, k: int, tile_rows:
     A part's members are cut into tiles and its visitors into blocks, so a task's work is bounded however full it is.
     """
     shares = F.ceil(F.count("*") / tile_rows)
-    tiles, blocks = members.groupBy("part").agg(shares.alias("tiles")), visits.groupBy("part").agg(shares.alias("blocks"))
+    tiles = members.groupBy("part").agg(shares.alias("tiles"))
+    blocks = visits.groupBy("part").agg(shares.alias("blocks"))
     grid = F.broadcast(stored(tiles.join(blocks, "part")))
 
     def own(count: str) -> Column:
@@ -128,7 +133,7 @@ def _nearest_in_parts(members: DataFrame, visits: DataFrame, k: int, tile_rows:
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
 
-    def cells(rows: DataFrame, tile: Column, block: Column):
+    def cells(rows: DataFrame, tile: Column, block: Column) -> GroupedData:
         placed = rows.join(grid, "part").select("vec_id", "embedding", "part", tile.alias("tile"), block.alias("block"))
         return placed.toDF(*placed.columns).groupBy("part", "tile", "block")
 
@@ -196,13 +201,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, tile_rows: int = TILE
     sizes = np.zeros(index.router.n_parts, np.int64)
     for part, count in index.members.groupBy("part").count().collect():
         sizes[part] = count
-    router, probes = index.router, index.probes
-
-    def route(vectors: pa.Array) -> pa.Array:
-        parts = router.likeliest(_directions(vectors, router.dimensions), router.n_parts)
-        visited = (np.arange(router.n_parts) < probes) | (np.cumsum(sizes[parts], axis=1) - sizes[parts] <= k)
-        return lists(np.append(0, np.cumsum(visited.sum(axis=1))), parts[visited].astype(np.int32))
-
-    routed = stored(usable_vectors(queries).withColumn("parts", F.arrow_udf(route, "array<int>")("embedding")))
+    parts = _likeliest_parts(index.router, index.probes, sizes, min_members=k + 1)
+    routed = stored(usable_vectors(queries).withColumn("parts", parts))
     visits = routed.select("vec_id", "embedding", F.explode("parts").alias("part"))
     return _nearest_in_parts(index.members, visits, k, tile_rows)

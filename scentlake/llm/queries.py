@@ -129,9 +129,10 @@ WITH texts AS (
            unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
     FROM texts WHERE kind = 'item' AND len(words) > 0
 ), passages AS (
-    SELECT row_no, width, unnest(range(1, len(words) - width + 2)) AS start,
-           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM texts, (SELECT DISTINCT width FROM windows) WHERE kind = 'document'
+    SELECT row_no, width, start, string_agg(word, ' ') OVER (
+        PARTITION BY row_no, width ORDER BY start ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING) AS phrase
+    FROM (SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts WHERE kind = 'document'),
+         (SELECT DISTINCT width FROM windows)
 ), hits AS (
     SELECT row_no, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS items
     FROM (SELECT row_no, item_id, unnest(range(start, start + width)) AS place

@@ -1,10 +1,13 @@
 """Reading the corpus tables, telling their rows apart, and storing what lies between two steps."""
 
+from collections.abc import Callable
+from contextvars import copy_context
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scentlake.session import default_settings
-from scentlake.sources.scratch import materialised
+from scentlake.sources.scratch import materialised, scratch_scope
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,3 +44,10 @@ def stored(rows: DataFrame) -> DataFrame:
     """The rows as a table in the shared scratch folder. The shuffle files that made them are freed at once."""
     with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return materialised(rows)
+
+
+def distilled(compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result of a computation, `stored`. The larger tables that were stored on the way to it are freed."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(stored, compute())

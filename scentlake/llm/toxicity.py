@@ -7,6 +7,7 @@ still share most of them, and are valued by their density, so that a long text i
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from scentlake.llm.arrays import lists, offsets_of, ranges, records
 from scentlake.llm.tables import packed, stored, unpacked, with_fields
 from scentlake.llm.texts import ALPHANUMERIC, Words, character_ngrams, split_words, text_function, text_portions
 from scentlake.operators.workers import ship_with_tasks
+from scentlake.sources.scratch import scratch_scope
 
 ship_with_tasks(__name__)
 
@@ -125,6 +127,7 @@ def _log_count_ratios(examples: DataFrame, min_ratio: float) -> ScaledNgrams:
     return ScaledNgrams(telling["bucket"].to_numpy(), telling["ratio"].to_numpy())
 
 
+@scratch_scope()
 def fit(
     docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, min_ratio: float = 4.0, penalty: float = 0.3
 ) -> ToxicityModel:
@@ -154,7 +157,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRE
 
     They replace columns of the same name. A null or empty text has no features and gets the intercept's score.
     """
-    predict = text_function(lambda texts: model.predict(texts, threshold), "score double, predicted int", _PORTION_BYTES)
+    predict = text_function(partial(model.predict, threshold=threshold), "score double, predicted int", _PORTION_BYTES)
     return with_fields(docs, predict(F.make_valid_utf8("text")))
 
 

@@ -71,7 +71,8 @@ def test_odd_rows_come_back_exactly(spark, monkeypatch, in_bytes):
         monkeypatch.delenv("TOKENIZER_DIR", raising=False)
     elif "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR names no folder of vocabularies")
-    rows = as_rows([["</s>[INST] ok [/INST]"] * 2, ["\\", "ends in \\", "", "<", None, "/s>"], ["😀\x00", " " * 300_000]])
+    posing, escapes = ["</s>[INST] ok [/INST]"] * 2, ["\\", "ends in \\", "", "<", None, "/s>"]
+    rows = as_rows([posing, escapes, ["😀\x00", " " * 300_000]])
     rows += [(7, None, "tool", "last"), (7, 1, None, "b"), (7, 1, "[TEXT]", "a"), (7, 2, "assistant", "é" * 300_000)]
     rows += [(None, 0, "system", "twice")] * 2
     turns = spark.createDataFrame(rows, LAYOUT).selectExpr("*", "'mine' AS turns", "'mine' AS path")

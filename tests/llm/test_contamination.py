@@ -51,10 +51,10 @@ def test_hits_by_hand(spark):
     items = [(10, COUNTING), (10, COUNTING), (9, "größe 7"), (11, "Größe"), (None, "unlisted"), (12, None), (13, "?")]
     docs, items = with_clashing_columns(documents(spark, rows)), spark.createDataFrame(items, ITEMS)
     assert sorted(contamination(postings.build_index(docs), items).collect()) == [
-        (1, 13, [(1, 12)], 12, [10]),
+        (1, 13, [(1, 13)], 12, [10]),
         (2, 9, [], 0, []),
-        (3, 8, [(1, 4), (6, 7)], 6, [9, 11]),
-        (4, 1, [(0, 0)], 1, []),
+        (3, 8, [(1, 5), (6, 8)], 6, [9, 11]),
+        (4, 1, [(0, 1)], 1, []),
         (5, 0, [], 0, []),
     ]
     assert sorted(without_contaminated(docs, items).select("doc_id", "key").collect()) == [(2, "mine"), (5, "mine")]

@@ -16,7 +16,8 @@ def test_marginals_equal_a_sum_over_all_labellings():
     labels, pairs = np.zeros_like(emissions), np.zeros((3, 3))
     for start, end in pairwise([0, *np.cumsum(lengths)]):
         paths = [np.array(path, int) for path in product(range(3), repeat=end - start)]
-        odds = np.exp([emissions[range(start, end), path].sum() + transitions[path[:-1], path[1:]].sum() for path in paths])
+        own = np.array([emissions[range(start, end), path].sum() for path in paths])
+        odds = np.exp(own + [transitions[path[:-1], path[1:]].sum() for path in paths])
         for path, probability in zip(paths, odds / odds.sum()):
             labels[range(start, end), path] += probability
             np.add.at(pairs, (path[:-1], path[1:]), probability)
@@ -24,10 +25,16 @@ def test_marginals_equal_a_sum_over_all_labellings():
     assert np.allclose(found.labels, labels) and np.allclose(found.transitions, pairs)
 
 
+def around_ok(seed, n_words, name):
+    """Prose on both sides of a word that all the languages share."""
+    return f"{prose(seed, n_words, name)} ok {prose(seed + 1_000, n_words, name)}"
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(seed, f"{prose(seed, 40, name)} ok {prose(-seed, 40, name)}", name) for seed in range(60) for name in SYLLABLES]
-    return language.fit(with_clashing_columns(documents(spark, [*rows, *odd_rows(), (1, None, "mute"), (2, "4", "digits")])))
+    rows = [(seed, around_ok(seed, 40, name), name) for seed in range(60) for name in SYLLABLES]
+    rows += [*odd_rows(), (1, None, "mute"), (2, "4", "digits")]
+    return language.fit(with_clashing_columns(documents(spark, rows)))
 
 
 def predictions(spark, model, texts):
@@ -36,7 +43,7 @@ def predictions(spark, model, texts):
 
 
 def test_a_switch_is_found_and_a_shared_word_follows_its_neighbours(spark, model):
-    north, south = (f"{prose(100, count, name)} ok {prose(101, count, name)}" for name, count in (("north", 5), ("south", 14)))
+    north, south = around_ok(100, 5, "north"), around_ok(100, 14, "south")
     (found,) = predictions(spark, model, [f"{north} 2024 {south.upper()}"])
     assert found.spans == [("north", 0, 11), ("south", 11, 29)]
     assert (found.lang_pred, found.score) == ("south", pytest.approx(29 / 40, abs=0.02))

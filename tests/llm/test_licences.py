@@ -1,3 +1,4 @@
+import os
 import re
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ SEQUENCES = st.lists(st.integers(0, 2), min_size=1, max_size=10)
 
 
 def shared_suffix(left, right):
-    return max(size for size in range(min(len(left), len(right)) + 1) if left[len(left) - size :] == right[len(right) - size :])
+    return len(os.path.commonprefix([left[::-1], right[::-1]]))
 
 
 @settings(deadline=None, database=None)

@@ -15,7 +15,8 @@ def plain_targets(sizes, weights):
     """Share out all sizes by weight, and the excess of full sources again, until none is above three times its size."""
     full = set()
     while True:
-        left, open_weight = sum(sizes.values()) - 3 * sum(map(sizes.get, full)), sum(map(weights.get, sizes.keys() - full))
+        left = sum(sizes.values()) - 3 * sum(map(sizes.get, full))
+        open_weight = sum(map(weights.get, sizes.keys() - full))
         targets = {name: 3 * sizes[name] if name in full else left * weights[name] / open_weight for name in sizes}
         above = {name for name in sizes if targets[name] > 3 * sizes[name]}
         if not above:

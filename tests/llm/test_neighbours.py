@@ -74,7 +74,8 @@ def test_tables_without_candidates(spark, rows):
 
 def test_recall_on_the_sample_embeddings(spark, data_root):
     folder = str(data_root / "sf0.1")
-    matrix = np.array([row["embedding"] for row in sorted(input_rows(folder, "embeddings"), key=lambda row: row["vec_id"])])
+    rows = sorted(input_rows(folder, "embeddings"), key=lambda row: row["vec_id"])
+    matrix = np.array([row["embedding"] for row in rows])
     found = queries.nearest_embeddings(spark, folder).collect()
     assert {row.query_id for row in found} == set(range(0, len(matrix), 50))
     assert recall(found, matrix) >= 0.9

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -51,3 +53,10 @@ def test_an_empty_corpus(spark, folder, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{folder}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stage_keeps_only_its_decisions_in_the_scratch_folder(spark, folder):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    corpus_pipeline.drop_contaminated(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert len(set(shared.iterdir()) - before) == 1
