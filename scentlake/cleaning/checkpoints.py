@@ -74,9 +74,7 @@ def save_merged(store: Store, community: Table, listings: Table | None) -> Table
     """Merge the days that have been cleaned since the last merge. Without listings, the community rows stand in."""
     table, snapshot_days = store.table(MERGED, _DAY), community.versions()
     listing_days = {} if listings is None else listings.versions()
-    # A day that neither source has any more must be emptied.
-    known = {*snapshot_days, *listing_days, *(table.versions() if table.exists() and table.has_files() else ())}
-    versions = {day: f"{snapshot_days.get(day)} {listing_days.get(day)}" for day in known}
+    versions = {day: f"{snapshot_days.get(day)} {listing_days.get(day)}" for day in snapshot_days | listing_days}
     days = DerivedDays(table, versions, "community" if listings is None else "listings and community")
     merged = community.read_partitions(days.stale)
     if listings is not None:

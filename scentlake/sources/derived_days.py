@@ -22,12 +22,15 @@ class DerivedDays:
     """
 
     def __init__(self, table: Table, inputs: dict[str, str], layout: str | None = None):
-        self.table, self._inputs, self._note = table, inputs, table.folder / _NOTE
+        self.table, self._note = table, table.folder / _NOTE
         noted = json.loads(self._note.read_text()) if table.exists() and self._note.exists() else {}
         self._starts_over = noted.get("layout") != layout
         self._noted = {"layout": layout, "days": {}, "member_files": [], **({} if self._starts_over else noted)}
-        own = table.versions() if self._noted["days"] else {}
-        self.stale = sorted(day for day in inputs if self._noted["days"].get(day) != [inputs[day], own.get(day)])
+        built = self._noted["days"]
+        # A day that has lost its inputs must be emptied.
+        self._inputs = dict.fromkeys(built) | inputs
+        own = table.versions() if built else {}
+        self.stale = sorted(day for day, version in self._inputs.items() if built.get(day) != [version, own.get(day)])
 
     def depend_on(self, members: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Also count as stale the days on which `rows` mention what an append-only table has gained since."""

@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,6 +75,11 @@ class Table:
         folders = [folder for value in values if (folder := self._partition(value)).exists()]
         return self._scan(*folders) if folders else self.no_rows()
 
+    def lies_in(self, values: Sequence) -> Column:
+        """Whether a row belongs to one of the given partitions, which may include the null one."""
+        partition = F.col(self.partition_by)
+        return F.coalesce(partition.isin(list(values)), partition.isNull() & F.lit(None in values))
+
     def touched_by(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the partitions that `rows` belong to. The table is created or widened if need be."""
         self.ensure_columns(rows.schema)
@@ -127,8 +132,7 @@ class Table:
             arriving = self._fingerprints(complete)
             stored = self._fingerprints(self.read_partitions(list(arriving)))
             if changed := [value for value in arriving if arriving[value] != stored.get(value)]:
-                partition = F.col(self.partition_by)
-                new = complete.where(partition.isin(changed) | (partition.isNull() & F.lit(None in changed)))
+                new = complete.where(self.lies_in(changed))
                 kept = join_null_safe(self.read_partitions(changed), new.select(*keys), keys, "left_anti")
                 self.overwrite_partitions(kept.unionByName(new))
 

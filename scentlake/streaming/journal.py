@@ -47,7 +47,7 @@ class Journal:
         """The current rows. Only the partitions with recent changes need resolving."""
         changes = self.recent.read().drop("slot")
         touched = self.settled.partitions_of(changes) if self.settled.has_files() else []
-        quiet = self.settled.read().where(~F.col(self.settled.partition_by).isin(touched))
+        quiet = self.settled.read().where(~self.settled.lies_in(touched))
         current = self.resolve(self.settled.read_partitions(touched).unionByName(changes))
         return quiet.unionByName(current).drop("batch_id")
 
