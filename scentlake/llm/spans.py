@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 
 def covering_spans(start: Column, end: Column) -> Column:
-    """An aggregate: the group's spans in order, with those that overlap or touch made one."""
+    """An aggregate: the group's spans in order, with those that overlap or touch made one.
 
-    def extend(merged: Column, span: Column) -> Column:
-        previous = F.try_element_at(merged, F.lit(-1))
-        longer = previous.withField("end", F.greatest(previous["end"], span["end"]))
-        joined = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span["start"] <= previous["end"], joined).otherwise(F.array_append(merged, span))
+    With starts and ends sorted apart, there is a gap wherever the next start lies beyond the end in the same place.
+    """
 
-    spans = F.collect_set(F.struct(start.cast("int").alias("start"), end.cast("int").alias("end")))
-    return F.aggregate(F.sort_array(spans), F.array().cast("array<struct<start int, end int>>"), extend)
+    def merged(edges: Column) -> Column:
+        starts, ends = edges["starts"], edges["ends"]
+        opening = F.filter(starts, lambda edge, place: F.coalesce(edge > F.get(ends, place - 1), F.lit(True)))
+        closing = F.filter(ends, lambda edge, place: F.coalesce(edge < F.get(starts, place + 1), F.lit(True)))
+        return F.zip_with(opening, closing, lambda first, last: F.struct(first.alias("start"), last.alias("end")))
+
+    spans = F.collect_set(F.struct(start.alias("start"), end.alias("end")))
+    edges = F.struct(F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends"))
+    return F.transform(F.array(edges), merged)[0]
