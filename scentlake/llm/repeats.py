@@ -8,11 +8,13 @@ No task can hold a suffix array of the corpus, so the windows are dealt into sha
 3. Identical pieces are counted, and one stands for all.
 4. The other pieces of some anchors form a shard, in whose suffix array equal windows are neighbours.
 5. The pieces of an anchor that is too frequent for one shard are dealt again, by longer anchors. In the end
-   an anchor is a whole window, so this always comes to rest.
+   an anchor is a whole window, so this always comes to rest. Such pieces have much in common, and what
+   repeats within one task is settled there, before any shuffle.
 
 Anchors only decide where windows are compared. A hash collision costs time and never changes the result.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scentlake.llm.arrays import changes, offsets_of, owners_of, portions, ranges, true_runs
+from scentlake.llm.spans import covering_spans
 from scentlake.llm.suffix_array import permuted_common_prefixes, suffix_array
 from scentlake.llm.tables import packed, stored, text_key, unpacked
 from scentlake.llm.texts import byte_lengths, joined_bytes, text_portions
@@ -65,8 +68,21 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _local_copies(data: bytes, anchors: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each piece, the first of the batch's pieces that has the same bytes."""
+    _, kinds, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+    originals, seen = np.arange(len(anchors)), {}
+    for piece in np.flatnonzero(counts[kinds] > 1).tolist():
+        originals[piece] = seen.setdefault(data[starts[piece] : ends[piece]], piece)
+    return originals
+
+
 def _locate_pieces(batches: Iterator[pa.RecordBatch], window: int, slack: int) -> Iterator[pa.RecordBatch]:
-    """key, anchor, start, end and weight of each piece, for anchors that are `slack` bytes shorter than a window."""
+    """key, anchor, start, end and weight of each piece, for anchors that are `slack` bytes shorter than a window.
+
+    Of pieces that are identical within a batch, only one goes on. The stretches that they cover are known to be
+    repeated, and are given as rows of weight 0.
+    """
     for batch in text_portions(batches, _HASHING_BYTES):
         data, offsets = joined_bytes(batch["text"])
         hashes = _substring_hashes(data + bytes(window), window - slack).view(np.int64)
@@ -85,16 +101,20 @@ def _locate_pieces(batches: Iterator[pa.RecordBatch], window: int, slack: int) -
         runs = owners_of(pieces_per_run)
         starts = bounds[runs] + ranges(np.zeros_like(texts), pieces_per_run) * (slack + 1)
         ends = np.minimum(starts + slack, bounds[runs + 1] - 1) + window
-        owners = texts[runs]
-        yield pa.record_batch(
-            {
-                "key": batch["key"].take(owners),
-                "anchor": anchors[starts],
-                "start": (starts - offsets[owners]).astype(np.int32),
-                "end": (ends - offsets[owners]).astype(np.int32),
-                "weight": weights[runs],
-            }
-        )
+        owners, originals = texts[runs], _local_copies(data, anchors[starts], starts, ends)
+        going_on = np.unique(originals)
+        is_repeated = np.bincount(originals)[originals] > 1
+        firsts, stops = true_runs(is_repeated, np.flatnonzero(changes(owners)))
+        for first, last, weight in ((going_on, going_on, weights[runs[going_on]]), (firsts, stops - 1, 0)):
+            yield pa.record_batch(
+                {
+                    "key": batch["key"].take(owners[first]),
+                    "anchor": anchors[starts[first]],
+                    "start": (starts[first] - offsets[owners[first]]).astype(np.int32),
+                    "end": (ends[last] - offsets[owners[first]]).astype(np.int32),
+                    "weight": np.full(len(first), weight, np.int8),
+                }
+            )
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,22 +156,25 @@ def _search_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
             yield _repeats_in_shard(groups[rows].flatten(), window)
 
 
-def _candidate_pieces(texts: DataFrame, window: int, slack: int, max_pieces: int) -> DataFrame:
-    """The pieces whose anchor occurs more than once. Those of an anchor with over `max_pieces` are crowded."""
-    key = f"key {texts.schema['key'].dataType.simpleString()}"
-    locate = partial(_locate_pieces, window=window, slack=slack)
-    located = stored(texts.mapInArrow(locate, f"{key}, anchor bigint, start int, end int, weight tinyint"))
+def _key_field(texts: DataFrame) -> str:
+    return f"key {texts.schema['key'].dataType.simpleString()}"
+
+
+def _candidate_pieces(texts: DataFrame, located: DataFrame, max_pieces: float) -> DataFrame:
+    """The located pieces whose anchor occurs more than once. Those of an anchor with over `max_pieces` are crowded."""
     frequencies = located.groupBy("anchor").agg(F.sum("weight").alias("n")).where(F.col("n") > 1)
-    shared = stored(frequencies.select("anchor", ((F.col("n") > max_pieces) & F.lit(slack > 0)).alias("crowded")))
+    shared = stored(frequencies.select("anchor", (F.col("n") > max_pieces).alias("crowded")))
     piece = F.struct("anchor", "crowded", "start", "end")
     wanted = located.join(shared, "anchor").groupBy("key").agg(F.collect_set(piece).alias("pieces"))
-    layout = f"anchor bigint, crowded boolean, start int, end int, {key}, text binary"
+    layout = f"anchor bigint, crowded boolean, start int, end int, {_key_field(texts)}, text binary"
     return stored(texts.join(wanted, "key").mapInArrow(_cut_pieces, layout))
 
 
 def _repeated_spans(texts: DataFrame, window: int, slack: int, max_pieces: int) -> DataFrame:
     """key, start and end of spans, which may overlap, that together cover the repeated windows of the texts."""
-    pieces = _candidate_pieces(texts, window, slack, max_pieces)
+    layout = f"{_key_field(texts)}, anchor bigint, start int, end int, weight tinyint"
+    located = stored(texts.mapInArrow(partial(_locate_pieces, window=window, slack=slack), layout))
+    pieces = _candidate_pieces(texts, located.where(F.col("weight") > 0), max_pieces if slack else math.inf)
     distinct = stored(pieces.groupBy("anchor", "crowded", "text").agg((F.count("*") > 1).alias("copied")))
     digest = F.unhex(F.sha2("text", 256)).alias("key")
 
@@ -161,26 +184,28 @@ def _repeated_spans(texts: DataFrame, window: int, slack: int, max_pieces: int)
     unsettled = groups.where(~F.col("settled")).select("pieces")
     in_shards = unsettled.mapInArrow(partial(_search_shards, window=window), "text binary, start int, end int")
     found = found.unionByName(in_shards.select(digest, "start", "end"))
-    crowded = distinct.where("crowded").select(digest, "text")
+    crowded = distinct.where("crowded")
     if not crowded.isEmpty():
-        found = found.unionByName(_repeated_spans(crowded, window, slack // _NARROWING, max_pieces))
+        alike_together = crowded.sortWithinPartitions("anchor").select(digest, "text")
+        finer = _repeated_spans(alike_together, window, slack // _NARROWING, max_pieces)
+        found = found.unionByName(_per_key(finer).select("key", F.inline("spans")))
 
     places = pieces.select(F.col("key").alias("owner"), F.col("start").alias("offset"), digest)
     shifted = ((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))
-    return places.join(found, "key").select(F.col("owner").alias("key"), *shifted)
+    settled_locally = located.where(F.col("weight") == 0).select("key", "start", "end")
+    return places.join(found, "key").select(F.col("owner").alias("key"), *shifted).unionByName(settled_locally)
+
+
+def _per_key(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("key").agg(covering_spans(F.col("start"), F.col("end")).alias("spans"))
 
 
 def _remainder(text: bytes, spans: list[dict]) -> dict:
-    """What the sorted spans leave of a text."""
-    merged = spans[:1]
-    for span in spans[1:]:
-        if span["start"] > merged[-1]["end"]:
-            merged.append(span)
-        merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-    edges = [0, *(edge for span in merged for edge in span.values()), len(text)]
+    """What the spans, which are sorted and apart, leave of a text."""
+    edges = [0, *(edge for span in spans for edge in span.values()), len(text)]
     kept = [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
     kept_text = "".join(part.decode(errors="ignore") for part in kept)
-    return {"removed_spans": merged, "kept_bytes": b"".join(kept), "kept_text": kept_text}
+    return {"removed_spans": spans, "kept_bytes": b"".join(kept), "kept_text": kept_text}
 
 
 def _remainders(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -204,9 +229,7 @@ def without_repeats(
     may be null or repeated. `max_pieces_per_anchor` bounds the size of a shard and does not affect the result.
     """
     texts = docs.select(text_key().alias("key"), F.col("text").cast("binary"))
-    spans = _repeated_spans(texts, window, window * 3 // 4, max_pieces_per_anchor)
-    in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
-    cuts = stored(spans.groupBy("key").agg(in_order.alias("spans")))
+    cuts = stored(_per_key(_repeated_spans(texts, window, window * 3 // 4, max_pieces_per_anchor)))
 
     remainders = F.arrow_udf(
         _remainders, "removed_spans array<struct<start int, end int>>, kept_bytes binary, kept_text string"

@@ -77,3 +77,9 @@ def test_the_sample_documents(spark, small_dir):
     ]
     assert any(row[2] for row in expected)
     assert ordered(queries.repeated_passages(spark, small_dir).collect()) == ordered(expected)
+
+
+def test_a_passage_in_every_document_is_split_over_shards(spark):
+    passage = prose("everywhere", 70)
+    rows = [(number, f"{prose(number, 20)} {passage} {prose(-number, 20)}") for number in range(1, 200)]
+    assert_equals_brute_force(spark, rows, 400, max_pieces_per_anchor=20)
