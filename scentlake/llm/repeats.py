@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from scentlake.llm.arrays import changes, offsets_of, owners_of, portions, ranges, true_runs
 from scentlake.llm.spans import covering_spans
 from scentlake.llm.suffix_array import permuted_common_prefixes, suffix_array
-from scentlake.llm.tables import packed, stored, text_key, unpacked
+from scentlake.llm.tables import distilled, packed, stored, text_key, unpacked
 from scentlake.llm.texts import byte_lengths, joined_bytes, text_portions
 from scentlake.operators.workers import ship_with_tasks
 
@@ -229,7 +229,7 @@ def without_repeats(
     may be null or repeated. `max_pieces_per_anchor` bounds the size of a shard and does not affect the result.
     """
     texts = docs.select(text_key().alias("key"), F.col("text").cast("binary"))
-    cuts = stored(_per_key(_repeated_spans(texts, window, window * 3 // 4, max_pieces_per_anchor)))
+    cuts = distilled(lambda: _per_key(_repeated_spans(texts, window, window * 3 // 4, max_pieces_per_anchor)))
 
     remainders = F.arrow_udf(
         _remainders, "removed_spans array<struct<start int, end int>>, kept_bytes binary, kept_text string"
