@@ -4,8 +4,11 @@ Conversations are sorted by their turns, which puts those with a common opening
 order of their tree. The sort is by range, so an opening that a third of them share is spread over many tasks.
 """
 
+import hashlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -16,11 +19,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scentlake.llm.chat_template import ChatTokenizer, parse_turns, read_ranks, unescape
+from scentlake.llm.tables import stored
+from scentlake.operators.keyed import join_null_safe
+from scentlake.operators.running import in_stretches, with_preceding
 from scentlake.operators.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 MAX_TREE_TOKENS = 32_768
+MAX_TURNS = 4_096
 
 _TOKENS_PER_BATCH = 1 << 19
 # Range bounds are sampled from this many opening turns, which keeps the sample small.
@@ -29,9 +36,15 @@ _RANGE_TURNS = 32
 _TREE = """
     tokens array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<start int, end int, parent int, weight int, attends array<struct<start int, end int>>>>,
-    conversations array<struct<conv_id {id}, node int>>
+    conversations array<struct<conv_id {id}, part bigint, node int>>
 """
-_CONVERSATION = "conv_id {id}, formatted string, turns array<struct<role string, text string>>, loss_text string"
+_READ_BACK = """
+    conv_id {id}, part bigint, formatted string, turns array<struct<role string, text string>>, loss_text string
+"""
+_DIGEST = """
+    conv_id {id}, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint
+"""
+_TURN_ORDER = ["unnumbered", "turn", "role", "text"]
 
 Turn = tuple[str, str]
 
@@ -59,8 +72,8 @@ class _Tree:
         self.position_ids += range(position, position + len(tokens))
         self.loss_mask += loss_mask
 
-    def end_conversation(self, conv_id: object) -> None:
-        self.conversations.append({"conv_id": conv_id, "node": self.path[-1][1]})
+    def end_conversation(self, conv_id: object, part: int) -> None:
+        self.conversations.append({"conv_id": conv_id, "part": part, "node": self.path[-1][1]})
         for _, node in self.path:
             self.nodes[node]["weight"] += 1
 
@@ -68,7 +81,7 @@ class _Tree:
 def _grow_trees(batches: Iterator[pa.RecordBatch], tokenizer: ChatTokenizer, max_tokens: int) -> Iterator[_Tree]:
     tree = _Tree()
     for batch in batches:
-        for conv_id, listed in zip(batch["conv_id"].to_pylist(), batch["turns"]):
+        for conv_id, part, listed in zip(batch["conv_id"].to_pylist(), batch["part"].to_pylist(), batch["turns"]):
             turns = [(turn["role"], turn["text"]) for turn in listed.as_py()]
             shared = tree.shared_turns(turns)
             encoded = [tokenizer.encode_turn(*turn) for turn in turns[shared:]]
@@ -80,13 +93,13 @@ def _grow_trees(batches: Iterator[pa.RecordBatch], tokenizer: ChatTokenizer, max
             del tree.path[shared:]
             for turn, (tokens, loss_mask) in zip(turns[shared:], encoded):
                 tree.append_turn(turn, tokens, loss_mask)
-            tree.end_conversation(conv_id)
+            tree.end_conversation(conv_id, part)
     if tree.nodes:
         yield tree
 
 
 def _in_batches(sized_rows: Iterator[tuple[int, dict]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Rows, each given with its number of tokens, as Arrow batches of bounded size."""
+    """Rows, each given with the length of its text in tokens or characters, as Arrow batches of bounded size."""
     rows, total = [], 0
     for size, row in sized_rows:
         rows.append(row)
@@ -103,8 +116,34 @@ def _pack(batches: Iterator[pa.RecordBatch], ranks: dict, max_tokens: int, schem
     return _in_batches(((len(tree.tokens) + len(tree.conversations), vars(tree)) for tree in trees), schema)
 
 
+def _schema(layout: str, with_id: StructType) -> StructType:
+    return StructType.fromDDL(layout.format(id=with_id["conv_id"].dataType.simpleString()))
+
+
+def _overlong(turns: DataFrame, max_turns: int) -> DataFrame:
+    return turns.groupBy("conv_id").count().where(F.col("count") > max_turns).select("conv_id")
+
+
+def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Add part, which rises after every `max_turns` turns of a conversation. No task sorts a whole long one."""
+    overlong = stored(_overlong(turns, max_turns))
+    whole = turns.withColumn("part", F.lit(0).cast("bigint"))
+    if overlong.isEmpty():
+        return whole
+    long = join_null_safe(turns, overlong, ["conv_id"], "left_semi")
+    # Identical rows are told apart by a number, so that even a great many of them can be spread.
+    order = [*_TURN_ORDER, "row"]
+    spread = stored(in_stretches(stored(long.withColumn("row", F.monotonically_increasing_id())), ["conv_id", *order]))
+    ranked = with_preceding(spread, ["conv_id"], order, F.col("stretch"), earlier=(F.sum, F.lit(1)))
+    parts = ranked.select(*turns.columns, F.floor(F.col("earlier") / max_turns))
+    return join_null_safe(whole, overlong, ["conv_id"], "left_anti").union(parts)
+
+
 def prefix_trees(
-    turns: DataFrame, ranks_file: str | Path | None = None, max_tokens: int = MAX_TREE_TOKENS
+    turns: DataFrame,
+    ranks_file: str | Path | None = None,
+    max_tokens: int = MAX_TREE_TOKENS,
+    max_turns: int = MAX_TURNS,
 ) -> DataFrame:
     """One training row per tree of the conversations in `turns` (conv_id, turn, role, text).
 
@@ -113,22 +152,24 @@ def prefix_trees(
     - loss_mask: true on the texts of the assistant.
     - nodes: one per turn, with its tokens from start to before end, its parent, the number of conversations through
       it (to weight the loss with), and attends: the intervals of its ancestors and itself, to be attended causally.
-    - conversations: each conv_id with the node of its last turn.
+    - conversations: each conv_id and part with the node of its last turn.
 
     A tree that would outgrow `max_tokens` or its task is continued as a new one, which repeats the shared opening.
-    Nothing is cut: a conversation is one example, held in one row, and gets a tree of its own if it is longer.
+    Nothing is dropped: a longer conversation gets a tree of its own, and one of more than `max_turns` turns goes on
+    in further parts, each an example by itself.
 
     Rows are ordered by turn (null last), then role and text; repeated rows are repeated turns. A null role or text is
     empty, and the rows without a conv_id form one conversation.
     """
     role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", role, text)))
+    rows = turns.select("conv_id", F.col("turn").isNull().alias("unnumbered"), "turn", role, text)
+    ordered = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
     listed = F.transform(ordered, lambda turn: turn.dropFields("unnumbered", "turn"))
-    conversations = turns.groupBy("conv_id").agg(listed.alias("turns"))
+    conversations = _with_parts(rows, max_turns).groupBy("conv_id", "part").agg(listed.alias("turns"))
     paths = conversations.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
-    spread = paths.repartitionByRange(F.slice("path", 1, _RANGE_TURNS), "conv_id")
+    spread = paths.repartitionByRange(F.slice("path", 1, _RANGE_TURNS), "conv_id", "part")
 
-    schema = StructType.fromDDL(_TREE.format(id=turns.schema["conv_id"].dataType.simpleString()))
+    schema = _schema(_TREE, turns.schema)
     pack = partial(_pack, ranks=read_ranks(ranks_file), max_tokens=max_tokens, schema=to_arrow_schema(schema))
     return spread.sortWithinPartitions("path", "conv_id").drop("path").mapInArrow(pack, schema)
 
@@ -143,18 +184,45 @@ def _read_conversations(batches: Iterator[pa.RecordBatch], tokenizer: ChatTokeni
                 formatted = tokenizer.decode(tokens[seen].tolist())
                 loss_text = unescape(tokenizer.decode(tokens[seen[loss_mask[seen]]].tolist()))
                 row = {"formatted": formatted, "turns": list(parse_turns(formatted)), "loss_text": loss_text}
-                yield len(seen), {"conv_id": member["conv_id"], **row}
+                yield len(seen), member | row
 
 
 def read_back(trees: DataFrame, ranks_file: str | Path | None = None) -> DataFrame:
     """What a model sees of each conversation in `prefix_trees`, decoded from the tokens that its last turn attends.
 
-    Returns conv_id, formatted (the text with its marks), turns (parsed from that text) and loss_text (all that lies
-    under the loss mask, unescaped).
+    Returns conv_id, part, formatted (the text with its marks), turns (parsed from that text) and loss_text (all that
+    lies under the loss mask, unescaped).
     """
-    conv_id = trees.schema["conversations"].dataType.elementType["conv_id"]
-    schema = StructType.fromDDL(_CONVERSATION.format(id=conv_id.dataType.simpleString()))
+    schema = _schema(_READ_BACK, trees.schema["conversations"].dataType.elementType)
     ranks, arrow_schema = read_ranks(ranks_file), to_arrow_schema(schema)
     return trees.select("tokens", "loss_mask", "nodes", "conversations").mapInArrow(
         lambda batches: _in_batches(_read_conversations(batches, ChatTokenizer(ranks)), arrow_schema), schema
     )
+
+
+def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict]]:
+    """Digest conversations whose parts follow each other, holding one part at a time."""
+    rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+    for conv_id, parts in groupby(rows, key=itemgetter("conv_id")):
+        turns, loss, sizes = hashlib.sha256(), hashlib.sha256(), np.zeros(3, np.int64)
+        for part in parts:
+            turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in part["turns"]).encode())
+            loss.update(part["loss_text"].encode())
+            sizes += [len(part[name]) for name in ("turns", "loss_text", "formatted")]
+        counts = dict(zip(("n_turns", "loss_chars", "formatted_chars"), sizes.tolist()))
+        digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+        yield counts["formatted_chars"], {"conv_id": conv_id, **counts, **digests}
+
+
+def round_trip_digests(turns: DataFrame, ranks_file: str | Path | None = None, max_turns: int = MAX_TURNS) -> DataFrame:
+    """Format the conversations and digest what can be read back of each, to show that none was changed.
+
+    Returns conv_id, n_turns, turns_sha256 (of each turn's role and text, each followed by a line feed), loss_chars and
+    loss_sha256 (of all text under the loss mask) and formatted_chars.
+    """
+    parts = read_back(prefix_trees(turns, ranks_file, max_turns=max_turns), ranks_file)
+    if not _overlong(turns, max_turns).isEmpty():
+        parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    schema = _schema(_DIGEST, turns.schema)
+    arrow_schema = to_arrow_schema(schema)
+    return parts.mapInArrow(lambda batches: _in_batches(_digest_conversations(batches), arrow_schema), schema)

@@ -62,16 +62,7 @@ def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     The vocabulary lies in `tokenizer_dir`, by default the environment's TOKENIZER_DIR. With neither, tokens are bytes.
     """
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-    ranks_file = Path(folder, CHAT_VOCABULARY) if folder else None
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return chat_trees.read_back(chat_trees.prefix_trees(turns, ranks_file), ranks_file).select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("bigint").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
-    )
+    return chat_trees.round_trip_digests(turns, Path(folder, CHAT_VOCABULARY) if folder else None)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from scentlake.llm import queries
 from scentlake.llm.chat_template import CONTROL_STRINGS, escape, unescape
-from scentlake.llm.chat_trees import prefix_trees, read_back
+from scentlake.llm.chat_trees import prefix_trees, read_back, round_trip_digests
 from scentlake.llm.tables import read_table
 from tests.llm.corpus import ordered
 
@@ -48,7 +48,7 @@ def test_escaping_hides_every_control_string_and_can_be_undone(text):
 def test_a_tree_by_hand(spark):
     turns = spark.createDataFrame(as_rows([["q", "a"], ["q", "b"], ["q"], ["q"], ["other"]]), LAYOUT)
     alone, tree = sorted(prefix_trees(turns).collect(), key=lambda tree: len(tree.nodes))
-    assert alone.conversations == [(4, 0)]
+    assert alone.conversations == [(4, 0, 0)]
     assert sorted(token for token in tree.tokens if token < 256) == sorted(b"qab")
     assert tree.position_ids == [0, 1, 2, 3, 4, 5, 3, 4, 5]
     assert [place for place, masked in enumerate(tree.loss_mask) if masked] == [4, 7]
@@ -79,6 +79,15 @@ def test_odd_rows_come_back_exactly(spark, monkeypatch, in_bytes):
     assert ordered(row[:5] for row in queries.chat_digests(turns).collect()) == ordered(plain_digests(rows))
 
 
+def test_a_conversation_with_most_of_the_rows_goes_on_in_parts(spark, as_if_large):
+    rows = as_rows([list(map(str, range(250))), ["short", "one"]]) + [(None, None, "user", "again")] * 101
+    turns = spark.createDataFrame(rows, LAYOUT)
+    parts = read_back(prefix_trees(turns, max_turns=100)).selectExpr("conv_id", "part", "size(turns)").collect()
+    assert ordered(parts) == [(0, 0, 100), (0, 1, 100), (0, 2, 50), (1, 0, 2), (None, 0, 100), (None, 1, 1)]
+    digests = round_trip_digests(turns, max_turns=100).collect()
+    assert ordered(row[:5] for row in digests) == ordered(plain_digests(rows))
+
+
 def test_an_empty_table(spark):
     assert queries.chat_digests(spark.createDataFrame([], LAYOUT)).collect() == []
 
