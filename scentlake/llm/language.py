@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from scentlake.llm.arrays import changes, lists, owners_of, ranges, records
 from scentlake.llm.chains import forward_backward
-from scentlake.llm.tables import stored, with_fields
+from scentlake.llm.tables import stored, uniform, with_fields
 from scentlake.llm.texts import ALPHABETIC, Words, character_ngrams, split_words, text_function, text_portions
 from scentlake.operators.workers import ship_with_tasks
 from scentlake.sources.scratch import scratch_scope
@@ -116,7 +116,7 @@ def _sample_passages(texts: DataFrame, languages: DataFrame, per_language: int)
     chance = F.least(1.5 * per_language * PASSAGE_CHARS / F.col("n_chars"), F.lit(1.0))
     hashed = texts.join(languages, "lang").withColumn("lot", F.xxhash64("text"))
     starts = F.sequence(F.lit(1), F.length("text"), F.lit(PASSAGE_CHARS))
-    drawn = F.filter(starts, lambda start: F.shiftrightunsigned(F.xxhash64("lot", start), 11) < chance * float(1 << 53))
+    drawn = F.filter(starts, lambda start: uniform("lot", start) < chance)
     cut = F.transform(drawn, lambda start: F.substring("text", start, PASSAGE_CHARS))
     passages = hashed.select("label", F.explode(cut).alias("text")).distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text"), "text"))

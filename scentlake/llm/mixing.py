@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scentlake.llm.tables import packed, stored, unpacked
+from scentlake.llm.tables import packed, stored, uniform, unpacked
 from scentlake.operators.keyed import join_null_safe
 from scentlake.operators.running import in_stretches, with_preceding
 
@@ -72,7 +72,7 @@ def _duel(standing: Column, entry: Column) -> Column:
     held, rival = standing["held"], entry["unit"]
     mass = held["mass"] + rival["mass"]
     least, most = F.greatest(mass - rival["size"], F.lit(0.0)), F.least(mass, held["size"])
-    chance = F.shiftrightunsigned(F.xxhash64(entry["draw"]), 11) / float(1 << 53)
+    chance = uniform(entry["draw"])
 
     def outcome(taker: Column, giver: Column) -> Column:
         filled = F.struct(

@@ -5,6 +5,7 @@ parts and is compared exactly with their members. How many is not guessed: the i
 how many it takes to reach the wanted recall on its own data.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 
 from scentlake.llm.arrays import changes, lists, offsets_of, owners_of, ranges
 from scentlake.llm.routing import Router, learn_router
-from scentlake.llm.tables import stored
+from scentlake.llm.tables import bounded_sample, stored
 from scentlake.operators.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
+log = logging.getLogger(__name__)
 
 SAMPLE_ROWS = 16_384
 TRIAL_QUERIES = 1_000
@@ -148,12 +150,6 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int, tile_rows:
     return _nearest_in_parts(*(rows.withColumn("part", F.lit(0)) for rows in (vectors, queries)), k, tile_rows)
 
 
-def _sample(vectors: DataFrame, total: int, size: int, seed: int) -> DataFrame:
-    """At most `size` of the rows, by hash. They are thinned first, so that few reach the final sort."""
-    lot = F.shiftrightunsigned(F.xxhash64("vec_id", F.lit(seed)), 11) / float(1 << 53)
-    return vectors.where(lot < 2 * size / max(total, 1)).orderBy(lot).limit(size)
-
-
 def _recall_by_probes(router: Router, members: DataFrame, trial: DataFrame, k: int) -> np.ndarray:
     """The share of the trial queries' true neighbours that lies in their first 1, 2, ... parts."""
     truth = F.broadcast(exact_neighbours(members, trial, k)).join(members.select("vec_id", "part"), "vec_id")
@@ -180,14 +176,16 @@ def build_index(
     """
     vectors = stored(usable_vectors(rows))
     total, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    sample = _sample(vectors, total, sample_rows, seed).toArrow()["embedding"].combine_chunks()
+    sample = bounded_sample(vectors, "vec_id", sample_rows, seed).toArrow()["embedding"].combine_chunks()
     directions = np.unique(_directions(sample, width), axis=0)
     n_parts = max(min(round(math.sqrt(total) / 2), len(directions) // _MIN_SAMPLE_PER_PART), 1)
     router = learn_router(directions, n_parts, seed)
 
     members = stored(vectors.withColumn("part", _likeliest_parts(router, 1)[0]))
-    recalls = _recall_by_probes(router, members, stored(_sample(vectors, total, trial_queries, seed + 1)), k)
+    trial = stored(bounded_sample(vectors, "vec_id", trial_queries, seed + 1))
+    recalls = _recall_by_probes(router, members, trial, k)
     probes = int(np.searchsorted(recalls, target_recall)) + 1
+    log.info("Probing %d of %d parts reached a recall of %.3f", probes, n_parts, recalls[probes - 1])
     return VectorIndex(router, members, probes, float(recalls[probes - 1]))
 
 

@@ -40,6 +40,17 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     return unpacked(rows, **{name: F.col("result")[name] for name in rows.schema["result"].dataType.names})
 
 
+def uniform(*columns: Column | str) -> Column:
+    """A number from 0 to below 1 that looks random, but is the same whenever the columns are."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+
+
+def bounded_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
+    """At most `size` stored rows, by a hash of their unique key. Thinning them first keeps the final sort small."""
+    lot = uniform(key, F.lit(seed))
+    return rows.where(lot < (2 * size + 30) / max(rows.count(), 1)).orderBy(lot).limit(size)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """The rows as a table in the shared scratch folder. The shuffle files that made them are freed at once."""
     with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):

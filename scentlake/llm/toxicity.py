@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scentlake.llm.arrays import lists, offsets_of, ranges, records
-from scentlake.llm.tables import packed, stored, unpacked, with_fields
+from scentlake.llm.tables import bounded_sample, packed, stored, unpacked, with_fields
 from scentlake.llm.texts import ALPHANUMERIC, Words, character_ngrams, split_words, text_function, text_portions
 from scentlake.operators.workers import ship_with_tasks
 from scentlake.sources.scratch import scratch_scope
@@ -109,8 +109,8 @@ class ToxicityModel:
 def _labelled_texts(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
     label = F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("label")
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(label)
-    present = verdicts.join(docs.select("doc_id").distinct(), "doc_id")
-    sample = F.broadcast(present.orderBy(F.xxhash64("doc_id")).limit(max_labelled))
+    present = stored(verdicts.join(docs.select("doc_id").distinct(), "doc_id"))
+    sample = F.broadcast(bounded_sample(present, "doc_id", max_labelled))
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(sample, "doc_id")
     return stored(texts.groupBy("text").agg(F.max("label").alias("label")))
 
