@@ -30,6 +30,8 @@ SINGLE_MACHINE_SETTINGS = {
         "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
         "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
     ),
+    # Otherwise every local file gets a checksum file beside it, which nearly doubles the cost of a small write.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
 
