@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 from scentlake.session import default_settings
 from scentlake.sources.scratch import materialised, scratch_scope
 
+_WHILE_STORING = {
+    # Nothing reads a shuffle again once its result is stored, so its files can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes at a time, and larger batches would only wait in memory on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table NAME.parquet of a folder, with the columns and types of its files."""
@@ -52,8 +59,8 @@ def bounded_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataF
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """The rows as a table in the shared scratch folder. The shuffle files that made them are freed at once."""
-    with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    """The rows as a table in the shared scratch folder."""
+    with default_settings(rows.sparkSession, _WHILE_STORING):
         return materialised(rows)
 
 

@@ -29,7 +29,6 @@ THRESHOLD = 0.5
 
 _NGRAM_SIZES = range(3, 7)
 _HASH_BITS = 22
-_PORTION_BYTES = 4 << 20
 # A longer text weighs in the naive Bayes counts as if it had this many words.
 _FULL_WEIGHT_WORDS = 400
 # Density is counted per this many words, of a text padded so that a few words make no extreme value.
@@ -45,14 +44,14 @@ def _ngram_buckets(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's counts of each bucket in clean and in toxic texts."""
-    counts = np.zeros((2, 1 << _HASH_BITS))
-    for batch in text_portions(batches, _PORTION_BYTES):
+    counts = np.zeros((2, 1 << _HASH_BITS), np.float32)
+    for batch in text_portions(batches):
         words, labels = split_words(batch["text"], ALPHANUMERIC).lowered(), batch["label"].to_numpy()
         weights = _FULL_WEIGHT_WORDS / np.maximum(words.counts, _FULL_WEIGHT_WORDS)
         per_word = [np.bincount(words.ids, np.repeat(weights * (labels == label), words.counts)) for label in (0, 1)]
         for entries, buckets in _ngram_buckets(words):
             for label in (0, 1):
-                np.add.at(counts[label], buckets, per_word[label][entries])
+                np.add.at(counts[label], buckets, per_word[label].astype(np.float32)[entries])
     seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
@@ -67,11 +66,12 @@ class ScaledNgrams:
     def matrix(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, column and value of the texts' non-zero features, in order."""
         words = split_words(texts, ALPHANUMERIC).lowered()
-        entries, buckets = map(np.concatenate, zip(*_ngram_buckets(words)))
-        used = np.flatnonzero(np.isin(buckets, self.buckets, kind="table"))
-        used = used[entries[used].argsort()]
-        columns = np.searchsorted(self.buckets, buckets[used])
-        per_word = np.bincount(entries[used], minlength=len(words.vocabulary))
+        is_feature = np.zeros(1 << _HASH_BITS, bool)
+        is_feature[self.buckets] = True
+        used = ((own[is_feature[hashed]], hashed[is_feature[hashed]]) for own, hashed in _ngram_buckets(words))
+        entries, buckets = map(np.concatenate, zip(*used))
+        columns = np.searchsorted(self.buckets, buckets[entries.argsort()])
+        per_word = np.bincount(entries, minlength=len(words.vocabulary))
 
         places = np.flatnonzero(per_word[words.ids])
         rows, ids = np.searchsorted(words.offsets, places, "right") - 1, words.ids[places]
@@ -117,7 +117,7 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, max_labelled: int) -> Da
 
 def _log_count_ratios(examples: DataFrame, min_ratio: float) -> ScaledNgrams:
     """The buckets that are `min_ratio` times as frequent in one class as in the other, after add-one smoothing."""
-    per_task = examples.mapInArrow(_count_ngrams, "bucket int, clean double, toxic double")
+    per_task = examples.mapInArrow(_count_ngrams, "bucket int, clean float, toxic float")
     sums = [F.sum(label).alias(label) for label in ("clean", "toxic")]
     counts = stored(per_task.groupBy("bucket").agg(*sums))
     totals = {label: total or 1.0 for label, total in counts.agg(*sums).first().asDict().items()}
@@ -146,7 +146,7 @@ def fit(
     if not (0 < toxic < total and len(features.buckets)):
         return ToxicityModel(features, np.zeros(len(features.buckets)), math.log((toxic + 0.5) / (total - toxic + 1.5)))
 
-    vectors = text_function(features.vectors, VectorUDT(), _PORTION_BYTES)("text").alias("features")
+    vectors = text_function(features.vectors, VectorUDT())("text").alias("features")
     training = stored(examples.select("label", vectors)).coalesce(math.ceil(total / _EXAMPLES_PER_TASK))
     fitted = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=60, tol=1e-4).fit(training)
     return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
@@ -157,7 +157,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRE
 
     They replace columns of the same name. A null or empty text has no features and gets the intercept's score.
     """
-    predict = text_function(partial(model.predict, threshold=threshold), "score double, predicted int", _PORTION_BYTES)
+    predict = text_function(partial(model.predict, threshold=threshold), "score double, predicted int")
     return with_fields(docs, predict(F.make_valid_utf8("text")))
 
 
