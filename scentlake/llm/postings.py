@@ -23,7 +23,7 @@ from scentlake.operators.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 PHRASES_PER_BLOCK = 200_000
 
 _CANDIDATES_AT_ONCE = 1 << 20
