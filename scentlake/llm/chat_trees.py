@@ -1,7 +1,8 @@
 """Formatting conversations for training as prefix trees, so that shared opening turns are computed once.
 
 Conversations are sorted by their turns, which puts those with a common opening side by side and is the depth-first
-order of their tree. The sort is by range, so an opening that a third of them share is spread over many tasks.
+order of their tree. The sort is by range, so an opening that a third of them share is spread over many tasks. A
+conversation that opens like no other is a tree by itself, and is spared that second shuffle.
 """
 
 import hashlib
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from scentlake.llm.chat_template import ChatTokenizer, parse_turns, read_ranks, unescape
 from scentlake.llm.tables import stored
-from scentlake.operators.keyed import join_null_safe
+from scentlake.operators.keyed import join_null_safe, with_key_totals
 from scentlake.operators.running import in_stretches, with_preceding
 from scentlake.operators.workers import ship_with_tasks
 
@@ -139,6 +140,29 @@ def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     return join_null_safe(whole, overlong, ["conv_id"], "left_anti").union(parts)
 
 
+def _sharing_an_opening(turns: DataFrame) -> DataFrame:
+    """conv_id and part of the examples whose first turn has the same hash as another's."""
+    first = F.min(F.struct(*_TURN_ORDER))
+    openings = stored(turns.groupBy("conv_id", "part").agg(F.xxhash64(first["role"], first["text"]).alias("opening")))
+    counted = with_key_totals(openings, ["opening"], count=F.count("*"))
+    return stored(counted.where(F.col("count") > 1).select("conv_id", "part"))
+
+
+def _in_tree_order(turns: DataFrame) -> DataFrame:
+    """conv_id, part and turns of each example, such that those of one tree follow each other depth-first."""
+    # Rows without a turn bring the news of a shared opening, so that the texts need no join.
+    rows = turns.select("conv_id", "part", F.struct(*_TURN_ORDER).alias("turn"))
+    rows = rows.unionByName(_sharing_an_opening(turns), allowMissingColumns=True)
+    listed = F.transform(F.sort_array(F.collect_list("turn")), lambda turn: turn.dropFields("unnumbered", "turn"))
+    shares = F.bool_or(F.col("turn").isNull())
+    examples = rows.groupBy("conv_id", "part").agg(listed.alias("turns"), shares.alias("shares"))
+
+    paths = examples.where("shares").withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
+    spread = paths.repartitionByRange(F.slice("path", 1, _RANGE_TURNS), "conv_id", "part")
+    side_by_side = spread.sortWithinPartitions("path", "conv_id").drop("path")
+    return side_by_side.union(examples.where(~F.col("shares"))).drop("shares")
+
+
 def prefix_trees(
     turns: DataFrame,
     ranks_file: str | Path | None = None,
@@ -163,15 +187,9 @@ def prefix_trees(
     """
     role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select("conv_id", F.col("turn").isNull().alias("unnumbered"), "turn", role, text)
-    ordered = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
-    listed = F.transform(ordered, lambda turn: turn.dropFields("unnumbered", "turn"))
-    conversations = _with_parts(rows, max_turns).groupBy("conv_id", "part").agg(listed.alias("turns"))
-    paths = conversations.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
-    spread = paths.repartitionByRange(F.slice("path", 1, _RANGE_TURNS), "conv_id", "part")
-
     schema = _schema(_TREE, turns.schema)
     pack = partial(_pack, ranks=read_ranks(ranks_file), max_tokens=max_tokens, schema=to_arrow_schema(schema))
-    return spread.sortWithinPartitions("path", "conv_id").drop("path").mapInArrow(pack, schema)
+    return _in_tree_order(_with_parts(rows, max_turns)).mapInArrow(pack, schema)
 
 
 def _read_conversations(batches: Iterator[pa.RecordBatch], tokenizer: ChatTokenizer) -> Iterator[tuple[int, dict]]:
@@ -218,11 +236,20 @@ def round_trip_digests(turns: DataFrame, ranks_file: str | Path | None = None, m
     """Format the conversations and digest what can be read back of each, to show that none was changed.
 
     Returns conv_id, n_turns, turns_sha256 (of each turn's role and text, each followed by a line feed), loss_chars and
-    loss_sha256 (of all text under the loss mask) and formatted_chars.
+    loss_sha256 (of all text under the loss mask) and formatted_chars. Only conversations of several parts are
+    shuffled again for that.
     """
-    parts = read_back(prefix_trees(turns, ranks_file, max_turns=max_turns), ranks_file)
-    if not _overlong(turns, max_turns).isEmpty():
-        parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    overlong = stored(_overlong(turns, max_turns))
+
+    def restored(how: str) -> DataFrame:
+        some = join_null_safe(turns.select("conv_id", "turn", "role", "text"), overlong, ["conv_id"], how)
+        return read_back(prefix_trees(some, ranks_file, max_turns=max_turns), ranks_file)
+
+    if overlong.isEmpty():
+        parts = read_back(prefix_trees(turns, ranks_file, max_turns=max_turns), ranks_file)
+    else:
+        reunited = restored("left_semi").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+        parts = restored("left_anti").union(reunited)
     schema = _schema(_DIGEST, turns.schema)
     arrow_schema = to_arrow_schema(schema)
     return parts.mapInArrow(lambda batches: _in_batches(_digest_conversations(batches), arrow_schema), schema)

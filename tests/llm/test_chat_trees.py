@@ -65,6 +65,17 @@ def test_a_common_opening_is_split_into_bounded_trees_and_nothing_is_lost(spark,
     assert [row.loss_text for row in restored] == ["".join(texts[1::2]) for texts in conversations]
 
 
+def test_scattered_pairs_are_merged_among_conversations_that_open_alone(spark):
+    pairs = [[f"opening {number % 20}", f"answer {number}"] for number in range(40)]
+    alone = [[f"question {number}", "opening 0"] for number in range(60)]
+    # The first turn of this one is decided by its text.
+    tied = [(100, 0, "user", "opening 0"), (100, 0, "user", "zzz")]
+    turns = spark.createDataFrame(as_rows(pairs + alone) + tied, LAYOUT).repartition(7)
+    trees = [sorted(member.conv_id for member in tree.conversations) for tree in prefix_trees(turns).collect()]
+    merged = [[0, 20, 100], *([number, number + 20] for number in range(1, 20))]
+    assert sorted(trees) == merged + [[number] for number in range(40, 100)]
+
+
 @pytest.mark.parametrize("in_bytes", [True, False])
 def test_odd_rows_come_back_exactly(spark, monkeypatch, in_bytes):
     if in_bytes:
