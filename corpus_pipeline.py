@@ -12,7 +12,7 @@ from scentlake.llm import mixing, queries
 from scentlake.llm.contamination import without_contaminated
 from scentlake.llm.repeats import without_repeats
 from scentlake.llm.simhash import without_near_duplicates
-from scentlake.llm.tables import read_table, stored, unpacked
+from scentlake.llm.tables import distilled, read_table, unpacked
 from scentlake.llm.toxicity import without_toxic
 
 # Short enough for any passage of over 50 words of ordinary prose, and longer than stock lines and notices.
@@ -62,8 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the folder's documents. Each stage's result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """The training mix of the folder's documents.
+
+    Each stage's result is written as Parquet and read by the next. Once it is written, the stage's working tables and
+    its predecessor's result are freed, so copies of the corpus do not pile up.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return distilled(lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
