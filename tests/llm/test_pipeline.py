@@ -60,3 +60,12 @@ def test_a_stage_keeps_only_its_decisions_in_the_scratch_folder(spark, folder):
     before = set(shared.iterdir())
     corpus_pipeline.drop_contaminated(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
     assert len(set(shared.iterdir()) - before) == 1
+
+
+def test_a_whole_run_applies_every_stage_and_keeps_only_its_result(spark, folder):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    mix = corpus_pipeline.run(spark, folder)
+    assert len(set(shared.iterdir()) - before) == 1
+    taken = {row.doc_id for row in mix.select("doc_id").collect()}
+    assert taken & set(CLEAN) and taken.isdisjoint([*TOXIC, 302, 303, 403, 501])
