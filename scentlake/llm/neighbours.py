@@ -98,11 +98,6 @@ def _rerank(members: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         width = max(column.value_lengths().to_numpy().max() for column in columns)
         vectors, targets = (_matrix(column, width) for column in columns)
         ids, query_ids = members["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
-        # Ties go to smaller ids, so of identical vectors only the first k, and the query itself, can matter.
-        kinds = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_inverse=True)[1]
-        order = np.lexsort((ids, kinds))
-        order = order[_first_of_each(kinds[order], k + 1)]
-        vectors, ids = vectors[order], ids[order]
         norms, target_norms = _norms(vectors), _norms(targets)
 
         for some in np.array_split(np.arange(len(targets)), math.ceil(len(targets) * len(ids) / _PAIRS_AT_ONCE)):
@@ -119,12 +114,26 @@ def _rerank(members: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
 
+def contenders(members: DataFrame, k: int) -> DataFrame:
+    """The members that can be among any query's `k` nearest.
+
+    Ties go to smaller ids, so of identical vectors those are the first k, and one more in case the query is among
+    them. Only vectors with more copies are shuffled to find out, and each task sends no more than its own first ones.
+    """
+    hashed = members.withColumn("likeness", F.xxhash64("embedding"))
+    common = stored(hashed.groupBy("likeness").count().where(F.col("count") > k + 1))
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    copies = hashed.join(common, "likeness", "left_semi").withColumn("place", place).where(F.col("place") <= k + 1)
+    others = hashed.join(common, "likeness", "left_anti")
+    return others.select(members.columns).union(stored(copies.select(members.columns)))
+
+
 def _nearest_in_parts(members: DataFrame, visits: DataFrame, k: int, tile_rows: int) -> DataFrame:
     """The `k` nearest of each query among the members of the parts that it visits.
 
     A part's members are cut into tiles and its visitors into blocks, so a task's work is bounded however full it is.
     """
-    shares = F.ceil(F.count("*") / tile_rows)
+    members, shares = contenders(members, k), F.ceil(F.count("*") / tile_rows)
     tiles = members.groupBy("part").agg(shares.alias("tiles"))
     blocks = visits.groupBy("part").agg(shares.alias("blocks"))
     grid = F.broadcast(stored(tiles.join(blocks, "part")))

@@ -57,6 +57,12 @@ def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
     assert [row.vec_id for row in sorted(found.collect())] == [600, 602, 603, 600, 601, 602]
 
 
+def test_copies_that_cannot_win_are_not_searched(spark, as_if_large):
+    rows = [(number, [1.0, 2.0]) for number in range(500)] + [(number, [2.0, 1.0]) for number in range(500, 504)]
+    kept = neighbours.contenders(spark.createDataFrame([*rows, (600, [1.0])], LAYOUT).repartition(5), 3)
+    assert sorted(row.vec_id for row in kept.collect()) == [0, 1, 2, 3, 500, 501, 502, 503, 600]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     usable = [(0, [3.0, 4.0]), (0, [3.0, 4.0]), (1, [3e200, 4e200]), (2, [5.0]), (2, [9.0, 9.0]), (3, [-3.0, -4.0])]
