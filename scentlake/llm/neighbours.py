@@ -1,12 +1,13 @@
 """Approximate nearest neighbours by cosine, through learned partitions.
 
-Every vector is filed in the part that the router finds most probable. A query visits its several most probable
+Every vector is filed in the part that the routers find most probable. A query visits its several most probable
 parts and is compared exactly with their members. How many is not guessed: the index measures, against brute force,
 how many it takes to reach the wanted recall on its own data.
 """
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +16,10 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from scentlake.llm.arrays import changes, lists, offsets_of, owners_of, ranges
-from scentlake.llm.routing import Router, learn_router
-from scentlake.llm.tables import bounded_sample, stored
+from scentlake.llm.routing import Router, RouterTree, learn_router
+from scentlake.llm.tables import bounded_sample, stored, uniform
 from scentlake.operators.workers import ship_with_tasks
+from scentlake.sources.scratch import scratch_scope
 
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
@@ -26,8 +28,8 @@ SAMPLE_ROWS = 16_384
 TRIAL_QUERIES = 1_000
 TARGET_RECALL = 0.97
 TILE_ROWS = 8_192
+ROUTER_WEIGHTS = 1 << 23
 
-_MIN_SAMPLE_PER_PART = 32
 _PAIRS_AT_ONCE = 1 << 21
 # Far more than the rounding error of a cosine from a matrix product.
 _ROUNDING = 1e-11
@@ -37,7 +39,7 @@ _ROUNDING = 1e-11
 class VectorIndex:
     """`members` has vec_id, embedding and part. `recall` is what `probes` parts per query reached in the trial."""
 
-    router: Router
+    router: RouterTree
     members: DataFrame
     probes: int
     recall: float
@@ -72,16 +74,40 @@ def _directions(vectors: pa.ListArray, width: int) -> np.ndarray:
     return (matrix / _norms(matrix)[:, None])[:, :width]
 
 
-def _likeliest_parts(router: Router, count: int, sizes: np.ndarray | None = None, min_members: int = 0) -> Column:
-    """A row's `count` most probable parts, and further ones until their `sizes` add up to `min_members`."""
+def _home(router: RouterTree) -> Column:
+    """The part in which a row is filed."""
 
-    def route(vectors: pa.Array) -> pa.Array:
-        parts = router.likeliest(_directions(vectors, router.dimensions), router.n_parts)
-        members = np.zeros_like(parts) if sizes is None else sizes[parts]
-        visited = (np.arange(router.n_parts) < count) | (np.cumsum(members, axis=1) - members < min_members)
-        return lists(offsets_of(visited.sum(axis=1)), parts[visited].astype(np.int32))
+    def homes(vectors: pa.Array) -> pa.Array:
+        return pa.array(router.homes(_directions(vectors, router.dimensions)), pa.int32())
 
-    return F.arrow_udf(route, "array<int>")("embedding")
+    return F.arrow_udf(homes, "int")("embedding")
+
+
+def _route_function(router: RouterTree, apply: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+    """A function of an embedding and further columns, which hands `apply` a bounded matrix of routes at a time."""
+    step = max(_PAIRS_AT_ONCE // router.n_parts, 1)
+
+    def in_portions(*columns: pa.Array) -> pa.Array:
+        cut = ([column[start : start + step] for column in columns] for start in range(0, len(columns[0]), step))
+        results = [apply(router.routes(_directions(vectors, router.dimensions)), *rest) for vectors, *rest in cut]
+        return pa.concat_arrays(results)
+
+    return F.arrow_udf(in_portions, returns)
+
+
+def _visited_parts(router: RouterTree, probes: int, sizes: np.ndarray, min_members: int) -> Column:
+    """The first `probes` parts of a row's route, and further ones until their `sizes` add up to `min_members`."""
+
+    def visited(routes: np.ndarray) -> pa.Array:
+        members = sizes[routes]
+        wanted = (np.arange(router.n_parts) < probes) | (np.cumsum(members, axis=1) - members < min_members)
+        return lists(offsets_of(wanted.sum(axis=1)), routes[wanted].astype(np.int32))
+
+    return _route_function(router, visited, "array<int>")("embedding")
+
+
+def _probes_to_reach(routes: np.ndarray, parts: pa.Array) -> pa.Array:
+    return pa.array((routes == parts.to_numpy()[:, None]).argmax(axis=1) + 1)
 
 
 def _first_of_each(groups: np.ndarray, count: int) -> np.ndarray:
@@ -159,38 +185,68 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int, tile_rows:
     return _nearest_in_parts(*(rows.withColumn("part", F.lit(0)) for rows in (vectors, queries)), k, tile_rows)
 
 
-def _recall_by_probes(router: Router, members: DataFrame, trial: DataFrame, k: int) -> np.ndarray:
+@scratch_scope()
+def _recall_by_probes(router: RouterTree, members: DataFrame, trial: DataFrame, k: int) -> np.ndarray:
     """The share of the trial queries' true neighbours that lies in their first 1, 2, ... parts."""
     truth = F.broadcast(exact_neighbours(members, trial, k)).join(members.select("vec_id", "part"), "vec_id")
-    routes = trial.select(F.col("vec_id").alias("query_id"), _likeliest_parts(router, router.n_parts).alias("route"))
-    needed = F.array_position("route", F.col("part")).alias("probes")
+    pairs = truth.join(F.broadcast(trial.withColumnRenamed("vec_id", "query_id")), "query_id")
+    needed = _route_function(router, _probes_to_reach, "bigint")("embedding", "part").alias("probes")
     reached = np.zeros(router.n_parts)
-    for probes, count in truth.join(F.broadcast(routes), "query_id").groupBy(needed).count().collect():
+    for probes, count in pairs.select(needed).groupBy("probes").count().collect():
         reached[probes - 1 :] += count
     return reached / reached[-1] if reached[-1] else np.ones(router.n_parts)
 
 
+@scratch_scope()
+def _with_branches(root: Router, vectors: DataFrame, part_rows: float, sample_rows: int, seed: int) -> RouterTree:
+    """Cut each of the root's regions into parts of about `part_rows` vectors, in a task and from its own sample."""
+    width = len(root.weights)
+    branches = [Router.undivided(width)] * root.n_parts
+
+    def learn(sample: pa.Table) -> pa.Table:
+        directions = _directions(sample["embedding"].combine_chunks(), width)
+        branch = learn_router(directions, sample["n_parts"][0].as_py(), seed)
+        learned = {"weights": [branch.weights.ravel()], "biases": [branch.biases]}
+        return pa.table({"region": sample["region"][:1], **learned})
+
+    placed = vectors.withColumns({"region": _home(RouterTree(root, branches)), "lot": uniform("vec_id", F.lit(seed))})
+    sizes = placed.groupBy("region").count().withColumn("n_parts", F.round(F.col("count") / part_rows).cast("int"))
+    crowded = stored(sizes.where(F.col("n_parts") > 1))
+    thinned = placed.join(F.broadcast(crowded), "region").where(F.col("lot") * F.col("count") < 2 * sample_rows)
+    place = F.row_number().over(Window.partitionBy("region").orderBy("lot", "vec_id"))
+    samples = thinned.withColumn("place", place).where(F.col("place") <= sample_rows).groupBy("region")
+    learned = samples.applyInArrow(learn, "region int, weights array<double>, biases array<double>").toArrow()
+    divided = {
+        region.as_py(): Router(weights.values.to_numpy().reshape(width, -1), biases.values.to_numpy())
+        for region, weights, biases in zip(*learned.columns)
+    }
+    return RouterTree(root, [divided.get(region, branch) for region, branch in enumerate(branches)])
+
+
 def build_index(
     rows: DataFrame,
     k: int,
     target_recall: float = TARGET_RECALL,
     sample_rows: int = SAMPLE_ROWS,
     trial_queries: int = TRIAL_QUERIES,
+    router_weights: int = ROUTER_WEIGHTS,
     seed: int = 0,
 ) -> VectorIndex:
     """Index all `usable_vectors` of the rows (vec_id, embedding) for searches of about `k` neighbours.
 
-    The router is learned from at most `sample_rows` vectors, which also bounds the number of parts. Recall is measured
+    The number of parts grows with the root of the number of vectors, until the routers, which travel to every task,
+    hold about `router_weights` numbers. Each router is learned from at most `sample_rows` vectors. Recall is measured
     with at most `trial_queries` of the vectors as queries, against all of them. Shorter vectors end in zeros.
     """
     vectors = stored(usable_vectors(rows))
-    total, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    sample = bounded_sample(vectors, "vec_id", sample_rows, seed).toArrow()["embedding"].combine_chunks()
-    directions = np.unique(_directions(sample, width), axis=0)
-    n_parts = max(min(round(math.sqrt(total) / 2), len(directions) // _MIN_SAMPLE_PER_PART), 1)
-    router = learn_router(directions, n_parts, seed)
-
-    members = stored(vectors.withColumn("part", _likeliest_parts(router, 1)[0]))
+    varied = contenders(vectors, k)
+    total, width = varied.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+    sample = bounded_sample(varied, "vec_id", sample_rows, seed).toArrow()["embedding"].combine_chunks()
+    n_parts = max(min(round(math.sqrt(total) / 2), router_weights // width), 1)
+    root = learn_router(_directions(sample, width), n_parts, seed)
+    router = _with_branches(root, varied, max(total / n_parts, 1), sample_rows, seed)
+
+    members = stored(vectors.withColumn("part", _home(router)))
     trial = stored(bounded_sample(vectors, "vec_id", trial_queries, seed + 1))
     recalls = _recall_by_probes(router, members, trial, k)
     probes = int(np.searchsorted(recalls, target_recall)) + 1
@@ -208,7 +264,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, tile_rows: int = TILE
     sizes = np.zeros(index.router.n_parts, np.int64)
     for part, count in index.members.groupBy("part").count().collect():
         sizes[part] = count
-    parts = _likeliest_parts(index.router, index.probes, sizes, min_members=k + 1)
+    parts = _visited_parts(index.router, index.probes, sizes, min_members=k + 1)
     routed = stored(usable_vectors(queries).withColumn("parts", parts))
     visits = routed.select("vec_id", "embedding", F.explode("parts").alias("part"))
     return _nearest_in_parts(index.members, visits, k, tile_rows)

@@ -1,7 +1,8 @@
 """Learning a partition of a vector space from a bounded sample (after Dong, Indyk, Razenshteyn and Wagner, ICLR 2020).
 
 The sample's neighbour graph is cut into parts of about equal size with few edges between them. A classifier then
-learns those parts, which extends the cut from the sample to every vector.
+learns those parts, which extends the cut from the sample to every vector. One sample supports only a few hundred
+parts, so the space is cut twice: into regions, and each region, from a sample of its own, into parts.
 """
 
 import math
@@ -9,37 +10,40 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from scentlake.llm.arrays import offsets_of
 from scentlake.operators.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 GRAPH_DEGREE = 10
 MAX_IMBALANCE = 1.1
+MIN_SAMPLE_PER_PART = 32
 
 _ROWS_AT_ONCE = 256
 _REFINEMENTS = 24
 _TRAINING_STEPS, _LEARNING_RATE = 1_000, 1.0
 
 
-def neighbour_graph(directions: np.ndarray, degree: int = GRAPH_DEGREE) -> np.ndarray:
-    """For each unit vector, the rows of itself and its `degree` nearest."""
-    count = min(degree + 1, len(directions))
-    blocks = np.array_split(directions, math.ceil(len(directions) / _ROWS_AT_ONCE))
-    return np.concatenate([np.argpartition(block @ directions.T, -count)[:, -count:].copy() for block in blocks])
+def neighbour_graph(points: np.ndarray, degree: int = GRAPH_DEGREE) -> np.ndarray:
+    """For each point, the rows of itself and its `degree` nearest."""
+    count, half_squares = min(degree + 1, len(points)), (points**2).sum(axis=1) / 2
+    blocks = np.array_split(points, math.ceil(len(points) / _ROWS_AT_ONCE))
+    nearness = (block @ points.T - half_squares for block in blocks)
+    return np.concatenate([np.argpartition(block, -count)[:, -count:].copy() for block in nearness])
 
 
-def _bisected(directions: np.ndarray, n_parts: int, random: np.random.Generator) -> np.ndarray:
+def _bisected(points: np.ndarray, n_parts: int, random: np.random.Generator) -> np.ndarray:
     """Equal parts, from cutting again and again across the direction in which the vectors spread most."""
-    parts = np.zeros(len(directions), np.int64)
+    parts = np.zeros(len(points), np.int64)
     if n_parts > 1:
-        centred, axis = directions - directions.mean(axis=0), random.standard_normal(directions.shape[1])
+        centred, axis = points - points.mean(axis=0), random.standard_normal(points.shape[1])
         for _ in range(8):
             axis = centred.T @ (centred @ axis)
             axis /= np.linalg.norm(axis) or 1.0
         half = n_parts // 2
-        low, high = np.split(np.argsort(centred @ axis), [len(directions) * half // n_parts])
-        parts[low] = _bisected(directions[low], half, random)
-        parts[high] = half + _bisected(directions[high], n_parts - half, random)
+        low, high = np.split(np.argsort(centred @ axis), [len(points) * half // n_parts])
+        parts[low] = _bisected(points[low], half, random)
+        parts[high] = half + _bisected(points[high], n_parts - half, random)
     return parts
 
 
@@ -48,9 +52,9 @@ def _votes(nodes: np.ndarray, parts: np.ndarray, shape: tuple[int, int]) -> np.n
     return np.bincount(nodes * shape[1] + parts, minlength=math.prod(shape)).reshape(shape)
 
 
-def balanced_parts(directions: np.ndarray, graph: np.ndarray, n_parts: int, random: np.random.Generator) -> np.ndarray:
+def balanced_parts(points: np.ndarray, graph: np.ndarray, n_parts: int, random: np.random.Generator) -> np.ndarray:
     """The part of each node, by label propagation in which no part outgrows `MAX_IMBALANCE` times its share."""
-    parts, capacity = _bisected(directions, n_parts, random), math.ceil(len(graph) / n_parts * MAX_IMBALANCE)
+    parts, capacity = _bisected(points, n_parts, random), math.ceil(len(graph) / n_parts * MAX_IMBALANCE)
     nodes = np.arange(len(graph))
     sources, targets = np.repeat(nodes, graph.shape[1]), graph.ravel()
     edges = np.stack([sources, targets])[:, sources != targets]
@@ -78,29 +82,69 @@ class Router:
     weights: np.ndarray
     biases: np.ndarray
 
+    @classmethod
+    def undivided(cls, dimensions: int) -> "Router":
+        return cls(np.zeros((dimensions, 1)), np.zeros(1))
+
+    @property
+    def n_parts(self) -> int:
+        return self.weights.shape[1]
+
+    def log_chances(self, directions: np.ndarray) -> np.ndarray:
+        """For each unit vector, the log probability of each part."""
+        logits = directions @ self.weights + self.biases
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+
+@dataclass(frozen=True)
+class RouterTree:
+    """A router to the regions, and one for each region to its parts, which are numbered through all regions."""
+
+    root: Router
+    branches: list[Router]
+
     @property
     def dimensions(self) -> int:
-        return self.weights.shape[0]
+        return len(self.root.weights)
 
     @property
     def n_parts(self) -> int:
-        return self.weights.shape[1]
+        return sum(branch.n_parts for branch in self.branches)
+
+    def homes(self, directions: np.ndarray) -> np.ndarray:
+        """For each unit vector, the most probable part of its most probable region."""
+        regions = self.root.log_chances(directions).argmax(axis=1)
+        parts = offsets_of([branch.n_parts for branch in self.branches])[regions]
+        for region in np.unique(regions):
+            inside = regions == region
+            parts[inside] += self.branches[region].log_chances(directions[inside]).argmax(axis=1)
+        return parts
 
-    def likeliest(self, directions: np.ndarray, count: int) -> np.ndarray:
-        """For each unit vector, its `count` most probable parts, the most probable first."""
-        return np.argsort(-(directions @ self.weights + self.biases), kind="stable")[:, :count]
+    def routes(self, directions: np.ndarray) -> np.ndarray:
+        """For each unit vector, all parts: first its home, where its copies are, then the more probable ones."""
+        regions = self.root.log_chances(directions).T[:, :, None]
+        chances = np.hstack([region + branch.log_chances(directions) for region, branch in zip(regions, self.branches)])
+        chances[np.arange(len(directions)), self.homes(directions)] = np.inf
+        return np.argsort(-chances, kind="stable")
 
 
 def learn_router(directions: np.ndarray, n_parts: int, seed: int) -> Router:
-    """A router that predicts how a vector's neighbours are spread over a balanced cut of the sample's graph."""
-    if n_parts == 1:
-        return Router(np.zeros((directions.shape[1], 1)), np.zeros(1))
-    random, directions = np.random.default_rng(seed), directions.astype(np.float32)
-    graph = neighbour_graph(directions)
-    neighbour_parts = balanced_parts(directions, graph, n_parts, random)[graph]
+    """A router that predicts how a vector's neighbours are spread over a balanced cut of the sample's graph.
+
+    It has fewer than `n_parts` parts if the sample has too few distinct vectors. Their order does not matter.
+    """
+    directions = np.unique(directions, axis=0)
+    n_parts = min(n_parts, len(directions) // MIN_SAMPLE_PER_PART)
+    if n_parts <= 1:
+        return Router.undivided(directions.shape[1])
+    # Seen from their own centre and at their own scale, even near copies lie far enough apart for single precision.
     centre = directions.mean(axis=0)
     spread = np.linalg.norm(directions - centre, axis=1).mean() or 1.0
-    inputs = np.column_stack([(directions - centre) / spread, np.full(len(directions), directions.shape[1] ** -0.5)])
+    random, points = np.random.default_rng(seed), ((directions - centre) / spread).astype(np.float32)
+    graph = neighbour_graph(points)
+    neighbour_parts = balanced_parts(points, graph, n_parts, random)[graph]
+    inputs = np.column_stack([points, np.full(len(points), points.shape[1] ** -0.5)])
 
     weights, squares = np.zeros((inputs.shape[1], n_parts)), np.full(n_parts, 1e-9)
     owners = np.repeat(np.arange(_ROWS_AT_ONCE), graph.shape[1])

@@ -37,8 +37,27 @@ def test_the_cut_is_balanced_and_the_router_keeps_neighbours_together():
     parts = routing.balanced_parts(directions, graph, 10, np.random.default_rng(0))
     assert np.bincount(parts).max() <= math.ceil(routing.MAX_IMBALANCE * 300)
     assert (parts[graph] == parts[:, None]).mean() > 0.9
-    routed = routing.learn_router(directions, 10, seed=0).likeliest(directions, 1)
-    assert (routed[graph, 0] == routed).mean() > 0.85 and np.bincount(routed[:, 0]).max() < 450
+    routed = routing.learn_router(directions, 10, seed=0).log_chances(directions).argmax(axis=1)
+    assert (routed[graph] == routed[:, None]).mean() > 0.85 and np.bincount(routed).max() < 450
+
+
+def test_a_route_starts_at_home_and_goes_on_by_the_product_of_both_levels():
+    def fixed(*chances):
+        return routing.Router(np.zeros((1, len(chances))), np.log(chances))
+
+    tree = routing.RouterTree(fixed(0.4, 0.5, 0.1), [fixed(1.0), fixed(0.1, 0.5, 0.4), fixed(0.3, 0.7)])
+    assert tree.homes(np.ones((1, 1))).tolist() == [2]
+    assert tree.routes(np.ones((1, 1))).tolist() == [[2, 0, 3, 5, 1, 4]]
+
+
+def test_parts_outnumber_what_one_sample_supports_and_near_copies_are_split(spark, as_if_large):
+    near_copies = 1 + 1e-3 * np.random.default_rng(1).normal(size=(2_000, 12))
+    matrix, sample_rows = np.concatenate([clustered(4_000), near_copies]), 400
+    rows = spark.createDataFrame(list(enumerate(matrix.tolist())), LAYOUT)
+    index = neighbours.build_index(rows, 5, sample_rows=sample_rows)
+    sizes = [count for _, count in index.members.groupBy("part").count().collect()]
+    assert sum(sizes) == 6_000 and max(sizes) < 400 and len(sizes) > 2 * sample_rows // routing.MIN_SAMPLE_PER_PART
+    assert recall(neighbours.search(index, rows.where("vec_id % 20 = 0"), 5).collect(), matrix) > 0.93
 
 
 def test_few_probes_reach_the_recall_whatever_the_tile_size(spark):
