@@ -91,11 +91,23 @@ def _tokens(page: str) -> Iterator[str | re.Match]:
     yield page[position:]
 
 
+def _name_words(parent: _Element, name: str, attributes: dict[str, str]) -> set[str]:
+    """The words that name an element's part in the page.
+
+    The ids in a heading only repeat its text, and the classes within code colour its syntax, so those do not count.
+    """
+    is_inline = name not in _BLOCKS
+    if name in ("html", "body") or is_inline and (parent.block_tag == "pre" or parent.name == "code"):
+        return set()
+    in_heading = (parent.block_tag if is_inline else name) in HEADINGS
+    keys = ("class", "role", "itemprop") if in_heading else ("class", "id", "role", "itemprop")
+    names = [own for key in keys for own in attributes.get(key, "").split() if not own.startswith(_MODIFIERS)]
+    return {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
+
+
 def _opened(parent: _Element, name: str, attribute_text: str, position: int) -> _Element:
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
-    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
-    names = [] if name in ("html", "body") else [own for own in names if not own.startswith(_MODIFIERS)]
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
+    words = _name_words(parent, name, attributes)
     is_article = name in _ARTICLE_TAGS or attributes.get("role") == "main" or not words.isdisjoint(_ARTICLE_WORDS)
     is_header = name == "header" or "header" in words
     is_furniture = name in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)

@@ -5,9 +5,10 @@ are mostly links, and some markup says that it is furniture. The second lets the
 neighbours, since both an article and the boilerplate around it come in runs.
 """
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import compress, groupby
 from string import punctuation
 
 import pyarrow as pa
@@ -26,6 +27,14 @@ STOP_WORD_LANGUAGES = ("english", "french", "german", "spanish", "italian", "por
 # The first pass's verdicts. A likely block reads like prose, but is too short to be sure.
 CONTENT, BOILERPLATE, LIKELY, UNCLEAR = "content", "boilerplate", "likely", "unclear"
 
+# How pages whose markup says nothing word their copyright notice, and the heading above their readers' comments.
+_COPYRIGHT = re.compile(r"©|(copyright|\(c\)) ?(©|\(c\)|\d{4})", re.IGNORECASE)
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |readers?'? )?(comments?|replies|commentaires|kommentare|comentarios)( \(\d+\))?:?"
+    r"|\d+ responses?|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -52,6 +61,8 @@ class BlockRules:
         link_limit = self.max_link_density_in_article if block.in_article else self.max_link_density
         if block.link_density > link_limit and block.tag != "h1":
             return BOILERPLATE
+        if not block.in_article and _COPYRIGHT.match(block.text):
+            return BOILERPLATE
         if len(block.text) < self.short_length or self._stop_density(block.text) < self.min_stop_density:
             return UNCLEAR
         return CONTENT if len(block.text) >= self.long_length else LIKELY
@@ -65,18 +76,33 @@ def _marks_its_article(candidates: list[Block]) -> bool:
 
 
 def _page_wrappers(blocks: list[Block], verdicts: list[str]) -> set[int | None]:
-    """Elements marked as furniture that in truth wrap the page, as some forms do: they hold its headline and prose."""
+    """Elements marked as furniture that in truth wrap the page, as some forms do: they hold its headline and body."""
     texts = [(block, verdict) for block, verdict in zip(blocks, verdicts) if verdict != BOILERPLATE]
     if any(block.furniture is None and (block.in_article or verdict != UNCLEAR) for block, verdict in texts):
         return set()
     with_headline = {block.furniture for block, _ in texts if block.tag == "h1"}
-    return with_headline & {block.furniture for block, verdict in texts if verdict == CONTENT}
+    body = (block for block, verdict in texts if verdict == CONTENT or block.in_article and block.tag not in HEADINGS)
+    return with_headline & {block.furniture for block in body}
+
+
+def _in_comments(blocks: list[Block]) -> Iterator[bool]:
+    """Whether each block lies in a section outside the marked article whose heading announces reader comments."""
+    rank = None
+    for block in blocks:
+        if block.in_article:
+            rank = None
+        elif block.tag in HEADINGS and (rank is None or block.tag <= rank):
+            rank = block.tag if block.tag != "h1" and _COMMENTS_HEADING.fullmatch(block.text) else None
+        yield rank is not None
 
 
 def _first_pass(blocks: list[Block], rules: BlockRules) -> list[str]:
     verdicts = [rules.classify(block) for block in blocks]
     allowed = {None} | _page_wrappers(blocks, verdicts)
     verdicts = [verdict if block.furniture in allowed else BOILERPLATE for block, verdict in zip(blocks, verdicts)]
+    remaining = [place for place, verdict in enumerate(verdicts) if verdict != BOILERPLATE]
+    for place in compress(remaining, _in_comments([blocks[place] for place in remaining])):
+        verdicts[place] = BOILERPLATE
     if _marks_its_article([block for block, verdict in zip(blocks, verdicts) if verdict != BOILERPLATE]):
         verdicts = [verdict if block.in_article else BOILERPLATE for block, verdict in zip(blocks, verdicts)]
     undecided = [place for place, verdict in enumerate(verdicts) if verdict != BOILERPLATE]

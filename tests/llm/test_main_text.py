@@ -44,6 +44,36 @@ PAGES = {
         "shown",
     ),
     "a form around the whole page": (f"<form><h1>Bees</h1><p>{PROSE}<aside>{MORE}</aside></form>", f"Bees\n{PROSE}"),
+    "a wrapper named after its sidebar": (
+        f"<div class=content-sidebar-wrap><article><h1>Bees</h1><p>They came.<p>They left.</article>"
+        f"<aside><h1>Wasps</h1><p>{MORE}</aside></div><p>Bye",
+        "Bees\nThey came.\nThey left.",
+    ),
+    "a header with a headline and prose wraps nothing": (
+        f"<header><h1>Our site</h1><p>{MORE}</header><div><h2>Bees</h2><p>{PROSE}</div>",
+        f"Bees\n{PROSE}",
+    ),
+    "anchors and highlighted code are not furniture": (
+        f"<article><h2 id=social-life>Social life</h2><p>{PROSE}<h2><span id=Navigation>Navigation</span></h2>"
+        "<pre><code>fly() <span class='token comment'># by the sun</span></code></pre></article>",
+        f"Social life\n{PROSE}\nNavigation\nfly() # by the sun",
+    ),
+    "a copyright notice in a table layout": (
+        f"<table><tr><td>{LINKS}<td><h1>Bees</h1>{PROSE}<tr><td>&copy; 1999 The Hill</table>",
+        f"Bees\n{PROSE}",
+    ),
+    "an article may speak of copyright and comments": (
+        f"<article><p>© is a sign.<h2>Comments</h2><p>{PROSE}</article>",
+        f"© is a sign.\nComments\n{PROSE}",
+    ),
+    "reader comments that only a heading announces": (
+        f"<div><h1>Bees</h1><p>{PROSE}</div><div><h3>2 Comments</h3><h4>Kim</h4><p>{MORE}<h4>Lee</h4><p>{MORE}</div>",
+        f"Bees\n{PROSE}",
+    ),
+    "comments end at the next heading of their rank": (
+        f"<p>{PROSE}<h2>Comments (1)</h2><p>{MORE}<h2>Later</h2><p>{PROSE}",
+        f"{PROSE}\nLater\n{PROSE}",
+    ),
     "only furniture": (f"<nav>{PROSE}</nav>{LINKS}", ""),
     "plain text": ("just words", "just words"),
     "empty": ("", ""),
