@@ -28,6 +28,7 @@ UNDETERMINED = "und"
 PASSAGES_PER_LANGUAGE = 2_000
 PASSAGE_CHARS = 256
 MIN_LEXICON_SHARE = 5e-5
+MAX_LANGUAGES = 256
 
 _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
 _HASH_BITS = 17
@@ -166,6 +167,7 @@ def fit(
     docs: DataFrame,
     passages_per_language: int = PASSAGES_PER_LANGUAGE,
     min_lexicon_share: float = MIN_LEXICON_SHARE,
+    max_languages: int = MAX_LANGUAGES,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn the languages of `docs` (text, lang).
@@ -173,13 +175,18 @@ def fit(
     The lexicon is counted over all their words. The weights are fitted on a sample, bounded by
     `passages_per_language` passages of `PASSAGE_CHARS` characters for each language. Rows without a language or
     without letters teach nothing; if there are no others, the model calls every text undetermined.
+
+    The model travels to every task and takes about a megabyte for each language, so more than `max_languages` of them
+    raise a ValueError before anything of that size is gathered.
     """
     texts = docs.select("lang", F.make_valid_utf8("text").alias("text")).dropna().where(F.col("text") != "")
     counted = texts.mapInArrow(_count_words, "lang string, word string, n bigint")
     counts = stored(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")))
     n_chars = F.sum(F.col("n") * (F.length("word") + 1)).alias("n_chars")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("n_words"), n_chars).toArrow().sort_by("lang")
-    # One row per label of the model, which travels to every task itself.
+    per_language = counts.groupBy("lang").agg(F.sum("n").alias("n_words"), n_chars)
+    totals = per_language.orderBy("lang").limit(max_languages + 1).toArrow()
+    if len(totals) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values; clean the labels or raise max_languages.")
     languages = F.broadcast(docs.sparkSession.createDataFrame(totals.append_column("label", [np.arange(len(totals))])))
 
     names = totals["lang"].to_pylist() or [UNDETERMINED]

@@ -71,6 +71,13 @@ def test_nothing_to_learn_from(spark):
     assert predictions(spark, language.fit(documents(spark, [])), ["word"]) == [("und", 0.0, [("und", 0, 1)])]
 
 
+def test_too_many_labels_are_refused(spark):
+    docs = documents(spark, [(0, prose(0, 40, name), name) for name in SYLLABLES])
+    assert language.fit(docs, max_languages=3).languages == sorted(SYLLABLES)
+    with pytest.raises(ValueError, match="more than 2 values"):
+        language.fit(docs, max_languages=2)
+
+
 def test_held_out_accuracy_on_the_sample_documents(spark, sample_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in input_rows(sample_dir, "documents")}
     rows = queries.document_languages(spark, sample_dir).collect()
