@@ -154,15 +154,12 @@ def contenders(members: DataFrame, k: int) -> DataFrame:
     return others.select(members.columns).union(stored(copies.select(members.columns)))
 
 
-def _nearest_in_parts(members: DataFrame, visits: DataFrame, k: int, tile_rows: int) -> DataFrame:
+def _nearest_in_parts(members: DataFrame, visits: DataFrame, k: int) -> DataFrame:
     """The `k` nearest of each query among the members of the parts that it visits.
 
-    A part's members are cut into tiles and its visitors into blocks, so a task's work is bounded however full it is.
+    Each row says into how many tiles its part's members are cut, and into how many blocks its visitors. A task compares
+    one tile with one block, so its work is bounded however full the part is.
     """
-    members, shares = contenders(members, k), F.ceil(F.count("*") / tile_rows)
-    tiles = members.groupBy("part").agg(shares.alias("tiles"))
-    blocks = visits.groupBy("part").agg(shares.alias("blocks"))
-    grid = F.broadcast(stored(tiles.join(blocks, "part")))
 
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("vec_id", "part"), F.col(count))
@@ -171,7 +168,7 @@ def _nearest_in_parts(members: DataFrame, visits: DataFrame, k: int, tile_rows:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
 
     def cells(rows: DataFrame, tile: Column, block: Column) -> GroupedData:
-        placed = rows.join(grid, "part").select("vec_id", "embedding", "part", tile.alias("tile"), block.alias("block"))
+        placed = rows.select("vec_id", "embedding", "part", tile.alias("tile"), block.alias("block"))
         return placed.toDF(*placed.columns).groupBy("part", "tile", "block")
 
     paired = cells(members, own("tiles"), every("blocks")).cogroup(cells(visits, every("tiles"), own("blocks")))
@@ -182,7 +179,10 @@ def _nearest_in_parts(members: DataFrame, visits: DataFrame, k: int, tile_rows:
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """What `search` would return with perfect recall, by brute force in blocks. Both sides are `usable_vectors`."""
-    return _nearest_in_parts(*(rows.withColumn("part", F.lit(0)) for rows in (vectors, queries)), k, tile_rows)
+    members = contenders(vectors, k)
+    tiles, blocks = (F.lit(rows.count() // tile_rows + 1) for rows in (members, queries))
+    one_part = {"part": F.lit(0), "tiles": tiles, "blocks": blocks}
+    return _nearest_in_parts(members.withColumns(one_part), queries.withColumns(one_part), k)
 
 
 @scratch_scope()
@@ -267,4 +267,9 @@ def search(index: VectorIndex, queries: DataFrame, k: int, tile_rows: int = TILE
     parts = _visited_parts(index.router, index.probes, sizes, min_members=k + 1)
     routed = stored(usable_vectors(queries).withColumn("parts", parts))
     visits = routed.select("vec_id", "embedding", F.explode("parts").alias("part"))
-    return _nearest_in_parts(index.members, visits, k, tile_rows)
+
+    members, shares = contenders(index.members, k), F.ceil(F.count("*") / tile_rows)
+    tiles = members.groupBy("part").agg(shares.alias("tiles"))
+    blocks = visits.groupBy("part").agg(shares.alias("blocks"))
+    grid = F.broadcast(stored(tiles.join(blocks, "part")))
+    return _nearest_in_parts(members.join(grid, "part"), visits.join(grid, "part"), k)
