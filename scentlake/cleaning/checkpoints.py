@@ -9,7 +9,7 @@ from bisect import bisect_right
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scentlake.cleaning import snapshots
@@ -70,15 +70,19 @@ def save_clean_community(store: Store, raw: Table | DataFrame, by_day: bool = Tr
     return _update(table, raw, clean, lambda day: "") if isinstance(raw, Table) else _overwrite(table, raw, clean)
 
 
-def save_merged(store: Store, community: Table, listings: Table | None) -> Table:
-    """Merge the days that have been cleaned since the last merge. Without listings, the community rows stand in."""
+def save_merged(store: Store, community: Table, listings: Table | None, extras: dict[str, Column]) -> Table:
+    """Merge the days that have been cleaned since the last merge. Without listings, the community rows stand in.
+
+    `extras` are further columns to store, computed once per community snapshot rather than per merged row.
+    """
     table, snapshot_days = store.table(MERGED, _DAY), community.versions()
     listing_days = {} if listings is None else listings.versions()
     versions = {day: f"{snapshot_days.get(day)} {listing_days.get(day)}" for day in snapshot_days | listing_days}
-    days = DerivedDays(table, versions, "community" if listings is None else "listings and community")
-    merged = community.read_partitions(days.stale)
+    layout = ", ".join(["community" if listings is None else "listings and community", *extras])
+    days = DerivedDays(table, versions, layout)
+    merged = community.read_partitions(days.stale).withColumns(extras)
     if listings is not None:
-        merged = snapshots.merged_snapshots(listings.read_partitions(days.stale), merged)
+        merged = snapshots.merged_snapshots(listings.read_partitions(days.stale), merged, keep=list(extras))
     days.refresh(merged.withColumnRenamed("row_id", "community_row_id"))
     return table
 

@@ -62,14 +62,24 @@ def _community_features() -> dict[str, Column]:
     return {**sentiment_columns(), "season_dominant": sentiment.dominant_season(), "note_count": note_count}
 
 
+def costly_features() -> dict[str, Column]:
+    """The features of a community snapshot that are cheaper to store with the merged rows than to derive again."""
+    return {"note_count": _community_features()["note_count"]}
+
+
 def with_age(rows: DataFrame, year: int) -> DataFrame:
     """Set years_on_market as of the given year."""
     return rows.withColumn("years_on_market", year - F.col("year"))
 
 
 def with_row_features(rows: DataFrame, origins: DataFrame, year: int) -> DataFrame:
-    """Add the features that depend on nothing but the row. Rows without prices get no price band."""
+    """Add the features that depend on nothing but the row. Rows without prices get no price band.
+
+    Any `costly_features` that were derived before the merge are taken as they are.
+    """
     features = (_listing_features() if "price_per_ml" in rows.columns else {}) | _community_features()
+    for name in costly_features().keys() & rows.columns:
+        features[name] = F.coalesce(name, F.lit(_WITHOUT_SNAPSHOT[name]))
     return with_age(with_brand_origin(rows, origins).withColumns(features), year)
 
 

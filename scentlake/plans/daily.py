@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from scentlake.analytics import publishing
 from scentlake.cleaning import checkpoints
-from scentlake.features import engineering
+from scentlake.features import derived, engineering
 from scentlake.ingest.history import History
 from scentlake.ingest.rates import current_rates
 from scentlake.operators.concurrency import concurrently
@@ -94,7 +94,7 @@ class DailyRun:
 
     def merge(self, community: Table, listings: Table | None) -> DataFrame:
         """The merged snapshots. Without listings, the community rows stand in for them."""
-        save = partial(checkpoints.save_merged, self.store, community, listings)
+        save = partial(checkpoints.save_merged, self.store, community, listings, derived.costly_features())
         inputs = [checkpoints.CLEAN_COMMUNITY, checkpoints.CLEAN_LISTINGS]
         return self._checkpoint(checkpoints.MERGED, save, after=inputs).read()
 
