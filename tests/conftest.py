@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -7,12 +7,13 @@ import pytest
 from scentlake.analytics.publishing import ANALYSES
 from scentlake.cleaning.checkpoints import MERGED
 from scentlake.defaults import RUN_DATE
-from scentlake.features import engineering
+from scentlake.features import derived, engineering
 from scentlake.plans import daily, jobs
 from scentlake.reporting.feature_sources import best_feature_source
 from scentlake.reporting.jobs import daily_report, rebuild_report
 from scentlake.sources.inputs import read_input
 from scentlake.sources.store import Store
+from tests.outages import losing_shuffle_output
 from tests.support import assert_same_rows, day, input_rows, listing, rows_of, run_statement, snapshot, write_inputs
 
 # The outputs whose SQL statement has another name.
@@ -60,6 +61,23 @@ def test_every_stage_works_on_the_deduplicated_histories(first_run, small_dir, t
     assert sizes == {name: run_statement(STATEMENTS.get(name, name), data_dir).num_rows for name in sizes}
 
 
+def test_notes_counted_before_the_merge_give_the_same_features(spark, first_run, small_dir):
+    merged = Store(spark, str(first_run[0])).table(MERGED).read()
+    origins = read_input(spark, small_dir, "brand_origins")
+    assert {row.note_count is None for row in merged.collect()} == {True, False}
+    kept, recounted = (derived.with_row_features(rows, origins, 2026) for rows in (merged, merged.drop("note_count")))
+    assert_same_rows(rows_of(kept), rows_of(recounted))
+
+
+def test_a_run_that_keeps_losing_shuffle_output_stores_the_same_rows(spark, first_run, small_dir, store):
+    with losing_shuffle_output(spark):
+        sizes = dict(jobs.daily_run(spark, small_dir, store.root.uri).collect())
+    assert sizes == first_run[1]
+    undisturbed = Store(spark, str(first_run[0]))
+    for name in (engineering.FEATURES, "warehouse/products", "warehouse/price_facts"):
+        assert_same_rows(rows_of(store.table(name).read()), rows_of(undisturbed.table(name).read()))
+
+
 def test_the_report_is_one_self_contained_page(first_run):
     page = report_page(first_run[0])
     sections = [section.get("id") for section in page.iter("section")]
