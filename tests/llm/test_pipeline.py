@@ -4,7 +4,8 @@ import pytest
 
 import corpus_pipeline
 from scentlake.llm.tables import stored
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, ordered, prose, with_clashing_columns
+from tests.outages import losing_shuffle_output
 
 CLEAN = range(1, 161)
 TOXIC = range(201, 241)
@@ -62,6 +63,12 @@ def test_a_stage_keeps_only_its_decisions_in_the_scratch_folder(spark, folder):
     assert len(set(shared.iterdir()) - before) == 1
 
 
+def test_lost_shuffle_output_changes_no_decision(spark, folder):
+    with losing_shuffle_output(spark):
+        disturbed = corpus_pipeline.run(spark, folder).collect()
+    assert ordered(disturbed) == ordered(corpus_pipeline.run(spark, folder).collect())
+
+
 def test_a_whole_run_applies_every_stage_and_keeps_only_its_result(spark, folder):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
