@@ -1,6 +1,7 @@
 """Building small tables, running jobs, and comparing results."""
 
 import math
+import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 from scentlake import statements
 from scentlake.operators.sizing import ONE_TASK_SETTING
 from scentlake.schemas import TABLES
+from scentlake.sources.store import Table
 
 # With these, small tables are planned like large ones: joins shuffle, and rows stay spread over several tasks.
 AS_IF_LARGE = {
@@ -110,6 +112,27 @@ def settings(spark, changed):
             spark.conf.set(key, value)
 
 
+def written_plans(monkeypatch):
+    """A dictionary that from now on gets, by table name, the physical plan of the rows last written to each table."""
+    plans, make_writer = {}, Table._writer
+
+    def recording(table, *arguments):
+        writer = make_writer(table, *arguments)
+        plans[table.folder.uri.rpartition("/")[2]] = plan_text(writer._df)
+        return writer
+
+    monkeypatch.setattr(Table, "_writer", recording)
+    return plans
+
+
+def plan_text(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles(plan):
+    return len(re.findall(r"\bExchange ", plan))
+
+
 def run_selected(request, run):
     """A future of `run(name)` for the name of each selected test that uses the requesting fixture.
 
@@ -153,7 +176,11 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_statement(actual, name, data_dir):
     """An Arrow table has the columns, types and rows of a library SQL statement."""
-    expected = run_statement(name, data_dir)
+    assert_same_table(actual, run_statement(name, data_dir))
+
+
+def assert_same_table(actual, expected):
+    """Two Arrow tables have the same columns, types and rows."""
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
