@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scentlake.extraction import community, offers, results
+from scentlake.extraction.markup import extracted
 from scentlake.functions.columns import lookup
 from scentlake.sources.inputs import read_for_parsing
 
@@ -28,7 +29,7 @@ def community_page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     judged = _community_pages(spark, data_dir).withColumn("usable", community.is_usable())
     parsed = community.parse_pages(judged.withColumn("html", F.when(F.col("usable"), F.col("html"))))
-    return community.with_basic_fields(parsed).select("fetch_id", "usable", *community.BASIC_FIELDS)
+    return extracted(community.with_basic_fields(parsed).select("fetch_id", "usable", *community.BASIC_FIELDS))
 
 
 def community_page_votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def community_page_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = community.with_votes(_usable_pages(spark, data_dir))
     votes = pages.select("fetch_id", F.inline(F.map_entries("label_votes")).alias("label", "n_votes"))
     cards = {label: card for card, (_, labels) in community.VOTE_CARDS.items() for label in labels}
-    return votes.select("fetch_id", "label", lookup(cards, F.col("label")).alias("card"), "n_votes")
+    return extracted(votes.select("fetch_id", "label", lookup(cards, F.col("label")).alias("card"), "n_votes"))
 
 
 def community_page_notes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def community_page_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     Each is a comma-separated list in page order. A page that shows no pyramid often names its notes in
     the description, and they are then taken from there.
     """
-    return community.with_composition(_usable_pages(spark, data_dir)).select("fetch_id", *community.COMPOSITION_FIELDS)
+    pages = community.with_composition(_usable_pages(spark, data_dir))
+    return extracted(pages.select("fetch_id", *community.COMPOSITION_FIELDS))
 
 
 def page_currency_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def page_currency_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     For judging whether these pages could serve as a further source of prices. Block pages are searched
     too.
     """
-    return offers.price_mentions(_community_pages(spark, data_dir))
+    return extracted(offers.price_mentions(_community_pages(spark, data_dir)))
 
 
 def page_retailer_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,7 @@ def page_retailer_links(spark: SparkSession, data_dir: str) -> DataFrame:
     A link counts if its address or text speaks of buying, a shop, a price or an offer. link_no is its
     place among all of the page's links.
     """
-    return offers.shop_links(_community_pages(spark, data_dir))
+    return extracted(offers.shop_links(_community_pages(spark, data_dir)))
 
 
 def search_page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,8 @@ def search_page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     matcher gets to see.
     """
     cards = results.with_reviews(results.with_title(_cards(spark, data_dir)))
-    return cards.select("search_id", "card_pos", "title", "badge_texts", "card_text", "rating_text", "review_text")
+    texts = ["title", "badge_texts", "card_text", "rating_text", "review_text"]
+    return extracted(cards.select("search_id", "card_pos", *texts))
 
 
 def search_page_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +89,4 @@ def search_page_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     A card can show struck-out, per-ounce and other sellers' prices beside the real one. source names
     the most trusted place that held a price: featured, plain, secondary or any.
     """
-    return results.with_price(_cards(spark, data_dir)).select("search_id", "card_pos", "source", "price_raw")
+    return extracted(results.with_price(_cards(spark, data_dir)).select("search_id", "card_pos", "source", "price_raw"))

@@ -1,10 +1,12 @@
 """Page extraction and collection against page-by-page readers, on the sample pages and on made-up broken ones."""
 
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from scentlake.extraction import jobs
+from scentlake.extraction import jobs, markup
 from scentlake.extraction.markup import parse_html
 from scentlake.ingest.history import History
 from scentlake.plans.jobs import collect_community, collect_listings, fetch_diagnosis
@@ -223,3 +225,19 @@ def test_the_pages_diagnosed_as_sound_are_those_that_give_a_price(spark, data_di
     sound = fetch_diagnosis(spark, data_dir).where("source = 'listings' AND outcome = 'ok'")
     priced = [card["search_id"] for card in best_cards(data_dir, tmp_path) if card["price_raw"]]
     assert values(sound, "page_id") == priced
+
+
+def test_parsing_takes_no_more_memory_for_a_larger_batch(monkeypatch):
+    monkeypatch.setattr(markup, "PORTION_BYTES", 20_000)
+
+    def peak(n_pages):
+        batch = pa.record_batch({"html": ["<p>some words</p>" * 100] * n_pages})
+        tracemalloc.start()
+        try:
+            assert sum(map(len, markup._parse_batches([markup.Selector("p")], iter([batch])))) == n_pages
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak(1)
+    assert peak(500) < 2 * peak(50)
