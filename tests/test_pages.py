@@ -241,3 +241,14 @@ def test_parsing_takes_no_more_memory_for_a_larger_batch(monkeypatch):
 
     peak(1)
     assert peak(500) < 2 * peak(50)
+
+
+def test_links_stay_with_their_pages_across_portions(monkeypatch):
+    monkeypatch.setattr(markup, "PORTION_BYTES", 100)
+    links = [[f"/shop/{page}/{link}" for link in range(count)] for page, count in enumerate([1, 0, 50, 2, 3, 0])]
+    pages = ["".join(f"<a href={href}>{href}</a>" for href in hrefs) or None for hrefs in links]
+    batch = pa.record_batch({"fetch_id": range(len(pages)), "html": pages})
+    parts = list(markup._parse_batches([markup.Selector("a")], iter([batch.slice(0, 0), batch])))
+    parsed = pa.Table.from_batches(parts).to_pydict()
+    assert [len(part) for part in parts] == [3, 2, 1] and parsed["fetch_id"] == list(range(len(pages)))
+    assert [[link["href"] for link in page] for page in parsed["elements"]] == parsed["nodes"] == links
