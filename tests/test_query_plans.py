@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from scentlake.cleaning import snapshots
 from scentlake.cli import all_jobs
-from scentlake.operators import keyed
+from scentlake.features.derived import with_market_gap
+from scentlake.operators import keyed, sizing
 from scentlake.operators.skew import salted_join
 from scentlake.plans.collection import listing_snapshots
 from scentlake.sources.inputs import read_input
@@ -106,3 +107,13 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_spread_over_the_tasks(spark, h
     joined = salted_join(spark.range(5_000).toDF("key"), hot_rows, ["key"], "left", salt_by=["id"], rows_per_tile=200)
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 60_000 and max(sizes) < 60_000 / 5
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("100", True), ("50", False), ("-1", False)])
+def test_wide_rows_stay_in_place_for_gaps_near_the_broadcast_limit(
+    spark, small_dir, capsys, monkeypatch, limit, is_broadcast
+):
+    listings, _ = cleaned(spark, small_dir)
+    monkeypatch.setattr(sizing, "estimated_bytes", lambda rows: 200)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert ("BroadcastHashJoin" in plan_of(with_market_gap(listings, listings), capsys)) == is_broadcast
