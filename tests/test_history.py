@@ -1,11 +1,13 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from scentlake.ingest import jobs
 from scentlake.ingest.history import History
+from scentlake.operators import day_layout
 from scentlake.schemas import LISTING_SNAPSHOT
-from tests.support import day, frame, listing, moment, snapshot, values
+from tests.support import day, frame, listing, moment, shuffles, snapshot, values, written_plans
 
 
 def test_a_rerun_replaces_its_keys_and_an_older_batch_does_not(spark, store):
@@ -59,3 +61,16 @@ def test_archives_fill_the_history_without_displacing_collected_rows(spark, stor
         assert [price for _, price in values(history.table.read(), "row_id", "price_raw")] == ["collected", "3", "4"]
         rejects = store.table("landed/archived_listings_rejects").read()
         assert [row[1:] for row in rejects.collect()] == [("first.csv", 3, "field_count", "broken")]
+
+
+@pytest.mark.parametrize("n_repeats", [2, 60])
+def test_a_busy_day_is_shuffled_once_in_parts_unless_a_key_is_hot(spark, store, as_if_large, monkeypatch, n_repeats):
+    monkeypatch.setattr(day_layout, "MAX_ROWS_PER_TASK", 50)
+    history, plans = History(store, "community"), written_plans(monkeypatch)
+    history.upsert(frame(spark, "raw_community", [snapshot(number, name=str(number)) for number in range(200)]))
+    assert len(history.table.read().inputFiles()) == 4
+
+    rerun = [snapshot(200 + number, name="0", saved_at=moment(2)) for number in range(n_repeats)]
+    assert history.upsert(frame(spark, "raw_community", rerun)) == (1, n_repeats)
+    assert values(history.table.read(), "row_id") == list(range(1, 200 + n_repeats))
+    assert shuffles(plans["community"]) == (1 if n_repeats < 50 else 4)
