@@ -6,7 +6,7 @@ from scentlake.features import encoding, engineering, jobs, scaling, selection
 from scentlake.features.engineering import Encoders
 from scentlake.operators.weights import WEIGHT
 from scentlake.schemas import VOTE_COLUMNS
-from tests.support import frame, listing, rows_of, snapshot, values, write_inputs
+from tests.support import frame, listing, plan_text, rows_of, settings, snapshot, values, write_inputs
 
 CATEGORIES = dict.fromkeys(["gender", "brand_origin", "family", "price_band"], "string")
 NUMBERS = {"rating": "double", "price_per_ml": "double", "votes": "bigint"}
@@ -100,3 +100,17 @@ def test_features_that_hardly_vary_correlate_as_in_numpy(spark, heaviest):
     rows = frame(spark, {"a": "double", "b": "double", WEIGHT: "bigint"}, zip(a, b, weights))
     (found,) = selection.correlations(rows.repartition(3), ["a", "b"]).collect()
     assert found.r == pytest.approx(np.corrcoef(np.repeat(a, weights), np.repeat(b, weights))[0, 1], abs=1e-6)
+
+
+def test_moments_are_merged_over_batches_without_an_aggregate_per_pair(spark):
+    chance = np.random.default_rng(3)
+    table = pd.DataFrame(chance.normal(5, 1, (300, 3)).cumsum(axis=0) % 97, columns=list("abc"))
+    table, weights = table.mask(chance.random(table.shape) < 0.2), chance.integers(1, 5, 300)
+    listed = table.replace({np.nan: None}).assign(**{WEIGHT: weights}).to_dict("records")
+    rows = frame(spark, dict.fromkeys(table, "double") | {WEIGHT: "bigint"}, listed)
+    repeated = table.loc[table.index.repeat(weights)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = selection.correlations(rows.repartition(2), list(table))
+        assert "covar_pop" not in plan_text(found) and found.count() == 3
+        for a, b, n_rows, r, _ in found.collect():
+            assert n_rows == len(repeated[[a, b]].dropna()) and r == pytest.approx(repeated.corr()[a][b], abs=1e-12)
