@@ -13,7 +13,7 @@ from scentlake.operators.concurrency import concurrently
 from scentlake.schemas import TABLES, ddl
 from scentlake.sources.inputs import read_for_parsing, read_input
 from scentlake.sources.scratch import scratch_scope, staged
-from scentlake.sources.store import Store, Table
+from scentlake.sources.store import COMPRESSION, Store, Table
 from scentlake.streaming.journal import Journal
 
 PORTIONS = 3
@@ -90,7 +90,7 @@ class TableStream(ABC):
 
 
 def _land(rows: DataFrame, folder: str) -> None:
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, compression=COMPRESSION)
 
 
 def _periods(tables: list[DataFrame], count: int) -> list[tuple[float, float]]:

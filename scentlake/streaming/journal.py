@@ -28,13 +28,17 @@ class Journal:
         """Record a micro-batch's changes, in place of any from a failed attempt at it."""
         stamped = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         self.settled.ensure_columns(stamped.schema)
-        self.recent.overwrite_partitions(stamped.withColumn("slot", F.lit(batch_id % BATCHES_PER_COMPACTION)))
+        # All rows go to one slot, so a shuffle would bring nothing together.
+        slotted = stamped.withColumn("slot", F.lit(batch_id % BATCHES_PER_COMPACTION))
+        self.recent.overwrite_partitions(slotted, rebalance=False)
 
     def earlier(self, changes: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-        """The rows with the keys of the changes, as the micro-batches before this one left them."""
+        """The rows with the keys of the changes, as earlier micro-batches left them. A key lies in one partition."""
         if not self.recent.exists():
             return changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")).limit(0)
-        stored = self.settled.read_partitions(self.settled.partitions_of(changes)).unionByName(self._recent(batch_id))
+        touched = self.settled.partitions_of(changes)
+        recent = self._recent(batch_id).where(self.settled.lies_in(touched))
+        stored = self.settled.read_partitions(touched).unionByName(recent)
         return self.resolve(join_null_safe(stored, changes.select(*keys).distinct(), keys, "left_semi"))
 
     def compact_if_due(self, batch_id: int) -> None:

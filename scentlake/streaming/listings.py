@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scentlake.cleaning import snapshots
 from scentlake.functions.dates import utc_date
 from scentlake.operators.concurrency import concurrently
-from scentlake.operators.keyed import mark_latest
+from scentlake.operators.keyed import join_null_safe, mark_latest
 from scentlake.operators.skew import salted_join
 from scentlake.schemas import COMMUNITY_KEY, LISTING_KEY, MERGED_KEY
 from scentlake.sources.scratch import materialised
@@ -29,8 +29,10 @@ def _once_each(rows: DataFrame) -> DataFrame:
 
 def _best_partnered(rows: DataFrame) -> DataFrame:
     """Merged rows, without that of a listing alone if it has found a partner since."""
-    marked = mark_latest(rows, ["listing_row_id"], F.col("community_row_id").isNotNull())
-    return _once_each(marked.where("is_latest").drop("is_latest"))
+    has_partner = F.col("community_row_id").isNotNull()
+    partnered, key = rows.where(has_partner), ["listing_row_id"]
+    alone = join_null_safe(rows.where(~has_partner), partnered.select(*key), key, "left_anti")
+    return _once_each(partnered.unionByName(alone))
 
 
 class ListingUpserts(TableStream):

@@ -22,9 +22,11 @@ from tests.support import (
     listing,
     moment,
     run_selected,
+    shuffles,
     snapshot,
     values,
     write_inputs,
+    written_plans,
 )
 
 STREAMS = {
@@ -144,3 +146,11 @@ def test_a_partner_is_awaited_for_three_days(spark, store, data_dir, tmp_path):
     assert values(merged, "listing_row_id", "community_row_id") == [(1, 10), (2, None)]
     too_late = SnapshotMerge(store, data_dir).table("too_late", "batch_id").read()
     assert values(too_late, "side", "row_id") == [("community", 11)]
+
+
+def test_a_journal_is_written_without_a_shuffle_of_its_own(store, data_dir, tmp_path, monkeypatch):
+    stream, plans = SnapshotMerge(store, data_dir), written_plans(monkeypatch)
+    deliver(stream, tmp_path, raw_listings=[listing(1), listing(2, on=2)], raw_community=[snapshot(10, on=3)])
+    deliver(stream, tmp_path, raw_listings=[listing(3, on=3)], raw_community=[snapshot(11), snapshot(12)])
+    assert values(stream.read(), "listing_row_id", "community_row_id") == [(1, 11), (1, 12), (2, None), (3, 10)]
+    assert shuffles(plans["arrivals_recent"]) == 0 and "REBALANCE" not in plans["merged_recent"]
