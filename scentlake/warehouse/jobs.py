@@ -15,6 +15,7 @@ from scentlake.defaults import INITIAL_LOAD_END, RUN_DATE
 from scentlake.features import derived, engineering
 from scentlake.operators.concurrency import concurrently
 from scentlake.schemas import LISTING_KEY, MERGED_KEY, PRODUCT
+from scentlake.session import SMALL_SPLITS, default_settings
 from scentlake.sources.scratch import materialised
 from scentlake.sources.store import Store, summary_frame
 from scentlake.warehouse.facts import COMMUNITY_MEASURES, PRICE_MEASURES
@@ -145,10 +146,11 @@ def _backfilled_store(spark: SparkSession, data_dir: str, out_dir: str | None, d
         rows = derived.with_market_gap(derived.with_age(known, run_date.year), known)
         return rows, engineering.Encoders.fit(store, rows)
 
-    for day in days:
-        load_products = partial(warehouse.load_dimensions, _until(community, day))
-        (rows, encoders), _ = concurrently(spark, partial(fit, day), load_products)
-        feature_store.upsert(encoders.apply(rows), encoders.indicators, day)
+    with default_settings(spark, SMALL_SPLITS):
+        for day in days:
+            load_products = partial(warehouse.load_dimensions, _until(community, day))
+            (rows, encoders), _ = concurrently(spark, partial(fit, day), load_products)
+            feature_store.upsert(encoders.apply(rows), encoders.indicators, day)
     return feature_store
 
 

@@ -8,7 +8,7 @@ from scentlake.defaults import INITIAL_LOAD_END, RUN_DATE
 from scentlake.sources.store import Store
 from scentlake.warehouse import jobs
 from scentlake.warehouse.dimensions import with_new_ids
-from scentlake.warehouse.feature_store import FeatureStore
+from scentlake.warehouse.feature_store import FeatureStore, without_earlier_days
 from scentlake.warehouse.star import LAYOUTS, Warehouse
 from tests.support import assert_same_rows, day, frame, listing, rows_of, run_statement, snapshot, values, write_inputs
 
@@ -106,3 +106,12 @@ def test_a_column_is_null_in_the_loads_that_did_not_keep_it(loaded, sample_dir):
     ]
     assert kept[INITIAL_LOAD_END] != kept[RUN_DATE]
     assert sorted(feature_store.indicator_counts().collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_only_the_last_day_of_a_product_competes_for_the_feature_store(spark, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("as_if_large")
+    rows = [listing(1), listing(2, on=2), listing(3, on=2), listing(4, name="B"), listing(5, name="", scrape_date=None)]
+    with without_earlier_days(frame(spark, "raw_listings", rows)) as recent:
+        assert values(recent, "row_id") == ([2, 3, 4, 5] if broadcasts else [1, 2, 3, 4, 5])
