@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from scentlake.extraction import community, results
 from scentlake.extraction.elements import Fragment
+from scentlake.extraction.markup import extracted
 from scentlake.functions.text import or_empty
 from scentlake.matching.scoring import best_first
 from scentlake.matching.targets import prepare_targets
 from scentlake.operators.keyed import with_key_totals
 from scentlake.plans.collection import competing_offers
 from scentlake.schemas import SEARCH, VOTE_COLUMNS
-from scentlake.sources.scratch import materialised
 
 OK = "ok"
 
@@ -37,7 +37,7 @@ def _community_outcomes(pages: DataFrame) -> DataFrame:
 
 def _listing_outcomes(pages: DataFrame, catalogue: DataFrame, terms: DataFrame) -> DataFrame:
     judged = pages.select("search_id", *SEARCH, "html", _is_unanswered().alias("unanswered"))
-    parsed = materialised(results.Part.parse(judged))
+    parsed = extracted(results.Part.parse(judged))
     offers = competing_offers(results.cards_of(parsed, ["search_id", "entry_id"]), catalogue, terms)
     winner_has_price = F.min_by(F.col("price_raw").isNotNull(), F.struct(*best_first())).alias("priced")
     winners = offers.groupBy("search_id").agg(winner_has_price)
@@ -64,7 +64,7 @@ def diagnose_pages(
     """source, page_id, scrape_date, n_cards and outcome of every page, and whether a retry recovered it."""
     columns = ["source", "page_id", "scrape_date", "n_cards", "outcome"]
     parts = _community_outcomes(community_pages), _listing_outcomes(search_pages, catalogue, terms)
-    pages = materialised(DataFrame.union(*(part.select(*columns, "sought") for part in parts)).fillna({"n_cards": 0}))
+    pages = extracted(DataFrame.union(*(part.select(*columns, "sought") for part in parts)).fillna({"n_cards": 0}))
     is_ok = F.col("outcome") == OK
     last_ok = F.max(F.when(is_ok, F.col("page_id")))
     compared = with_key_totals(pages, ["source", "scrape_date", "sought"], last_ok=last_ok)

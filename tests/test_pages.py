@@ -252,3 +252,22 @@ def test_links_stay_with_their_pages_across_portions(monkeypatch):
     parsed = pa.Table.from_batches(parts).to_pydict()
     assert [len(part) for part in parts] == [3, 2, 1] and parsed["fetch_id"] == list(range(len(pages)))
     assert [[link["href"] for link in page] for page in parsed["elements"]] == parsed["nodes"] == links
+
+
+@pytest.fixture
+def batch_limits(spark, monkeypatch):
+    """The limit on the bytes of an Arrow batch that was in force each time that pages were parsed."""
+    limits, compute = [], markup.materialised
+
+    def recording(rows):
+        limits.append(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch"))
+        return compute(rows)
+
+    monkeypatch.setattr(markup, "materialised", recording)
+    return limits
+
+
+def test_both_sources_are_diagnosed_in_small_batches(spark, tmp_path, batch_limits):
+    pages = {"community_pages": [(1, day(1), "/a", PADDING)], "search_pages": [(1, 1, "UK", day(1), "/s", "<p>")]}
+    assert values(fetch_diagnosis(spark, write_inputs(tmp_path, **pages)), "outcome") == ["no_cards"] * 2
+    assert batch_limits == ["4m", "4m"]
