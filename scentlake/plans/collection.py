@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scentlake.cleaning.exchange import market_currency
 from scentlake.extraction import community, results
+from scentlake.extraction.markup import extracted
 from scentlake.functions.market import availability
 from scentlake.functions.text import empty_as_null, or_empty
 from scentlake.ingest.history import History
@@ -17,7 +18,6 @@ from scentlake.operators.concurrency import concurrently
 from scentlake.operators.keyed import last_per_key, splittable_join
 from scentlake.operators.rows import evaluated_once
 from scentlake.schemas import COMMUNITY_SNAPSHOT, LISTING_SNAPSHOT, PRODUCT, SEARCH, VOTE_COLUMNS
-from scentlake.sources.scratch import materialised
 from scentlake.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -89,7 +89,7 @@ def unmatched_searches(pages: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def save_community(store: Store, catalogue: DataFrame, pages: DataFrame) -> DataFrame:
     """Save the pages' snapshots as the history's newest batch, report the entries skipped, and return them."""
-    snapshots = materialised(community_snapshots(catalogue, pages))
+    snapshots = extracted(community_snapshots(catalogue, pages))
     batch = snapshots.orderBy("entry_id", "scrape_date").select(*COMMUNITY_SNAPSHOT)
     _, totals = concurrently(
         store.spark,
@@ -103,7 +103,7 @@ def save_community(store: Store, catalogue: DataFrame, pages: DataFrame) -> Data
 
 def save_listings(store: Store, catalogue: DataFrame, pages: DataFrame, terms: DataFrame) -> DataFrame:
     """Save the pages' listings as the history's newest batch, report the unmatched searches, and return them."""
-    snapshots = materialised(listing_snapshots(catalogue, pages, terms))
+    snapshots = extracted(listing_snapshots(catalogue, pages, terms))
     batch = snapshots.orderBy(*SEARCH).select(*LISTING_SNAPSHOT)
     _, unmatched = concurrently(
         store.spark,

@@ -271,3 +271,8 @@ def test_both_sources_are_diagnosed_in_small_batches(spark, tmp_path, batch_limi
     pages = {"community_pages": [(1, day(1), "/a", PADDING)], "search_pages": [(1, 1, "UK", day(1), "/s", "<p>")]}
     assert values(fetch_diagnosis(spark, write_inputs(tmp_path, **pages)), "outcome") == ["no_cards"] * 2
     assert batch_limits == ["4m", "4m"]
+
+
+def test_listings_are_collected_in_small_batches_and_the_session_is_left_as_it_was(spark, tmp_path, batch_limits):
+    assert collect_listings(spark, write_inputs(tmp_path, search_pages=[(1, 1, "UK", day(1), "/s", "<p>")])).isEmpty()
+    assert batch_limits == ["4m"] and spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
