@@ -50,3 +50,11 @@ def test_cleaning_a_history_shuffles_nothing_and_merging_each_side_once(spark, s
     assert counts == {"clean_listings": 0, "clean_community": 0, "merge_snapshots": 3 if hot else 2}
     files = Path(merged.folder.uri).rglob("*.parquet")
     assert {pq.read_metadata(path).row_group(0).column(0).compression for path in files} == {"ZSTD"}
+
+
+def test_community_rows_stand_in_for_the_merge_without_a_shuffle(spark, store, monkeypatch):
+    raw = frame(spark, "raw_community", [snapshot(1), snapshot(2, on=2)])
+    community, plans = checkpoints.save_clean_community(store, raw), written_plans(monkeypatch)
+    merged = checkpoints.save_merged(store, community, None, {})
+    assert values(merged.read(), "community_row_id", "scrape_date") == [(1, day(1)), (2, day(2))]
+    assert shuffles(plans["merge_snapshots"]) == 0
