@@ -41,8 +41,8 @@ def test_cleaning_a_history_shuffles_nothing_and_merging_each_side_once(spark, s
     offers, ratings = History(store, "listings"), History(store, "community")
     offers.upsert(frame(spark, "raw_listings", [listing(1), listing(2, name=None), listing(3, scrape_date=None)]))
     ratings.upsert(frame(spark, "raw_community", [snapshot(7), snapshot(8), snapshot(9, name=None)]))
-    plans = written_plans(monkeypatch)
-    listings = checkpoints.save_clean_listings(store, offers.table, frame(spark, "fx_rates"))
+    plans, rates = written_plans(monkeypatch), frame(spark, "fx_rates", [(day(1), "EUR", 1.0)])
+    listings = checkpoints.save_clean_listings(store, offers.table, rates)
     merged = checkpoints.save_merged(store, checkpoints.save_clean_community(store, ratings.table), listings, {})
 
     assert values(merged.read(), "listing_row_id", "community_row_id") == [(1, 7), (1, 8), (2, None), (3, None)]
