@@ -2,8 +2,9 @@ import pytest
 
 from scentlake.cleaning import checkpoints
 from scentlake.operators import day_layout
+from scentlake.operators.shared_keys import lone_and_others
 from scentlake.warehouse.star import Warehouse
-from tests.support import frame, listing, shuffles, snapshot, values, written_plans
+from tests.support import AS_IF_LARGE, frame, listing, settings, shuffles, snapshot, values, written_plans
 
 
 @pytest.mark.parametrize(("rows_per_task", "n_shuffles"), [(100, 1), (1, 2)])
@@ -19,3 +20,25 @@ def test_facts_are_shuffled_once_unless_a_product_is_hot(spark, store, monkeypat
     assert values(warehouse.read("community_facts"), "rating") == [3.0, 4.0]
     assert values(warehouse.read("price_facts"), "country", "price") == [("UAE", 100.0), ("USA", 80.0)]
     assert shuffles(plans["community_facts"]) == shuffles(plans["price_facts"]) == n_shuffles
+
+
+def test_only_rows_with_a_rival_are_shuffled_for_the_facts(spark, store, monkeypatch):
+    rated = [snapshot(1), snapshot(2, rating_raw="3.0"), snapshot(3, on=2), *[snapshot(4, on=3, rating_raw="2.0")] * 2]
+    community = checkpoints.save_clean_community(store, frame(spark, "raw_community", rated))
+    dealt, deal, warehouse = [], day_layout.DayLayout.deal, Warehouse(store)
+
+    def recording(layout, rows):
+        dealt.extend(values(rows, "row_id"))
+        return deal(layout, rows)
+
+    monkeypatch.setattr(day_layout.DayLayout, "deal", recording)
+    warehouse.follow(community, None)
+    assert values(warehouse.read("community_facts"), "rating") == [2.0, 3.0, 4.0]
+    assert dealt == [1, 2, 4, 4]
+
+
+@pytest.mark.parametrize(("changed", "expected"), [({}, [[3], [1, 2, 4, 5]]), (AS_IF_LARGE, [[], [1, 2, 3, 4, 5]])])
+def test_no_row_is_lost_in_setting_lone_keys_apart(spark, changed, expected):
+    rows = frame(spark, {"id": "int", "key": "string"}, [(1, "a"), (2, "a"), (3, "b"), (4, None), (5, None)])
+    with settings(spark, changed):
+        assert [values(part, "id") for part in lone_and_others(rows, ["key"])] == expected
