@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scentlake.cleaning import snapshots
 from scentlake.operators.concurrency import concurrently
+from scentlake.operators.group_layout import GroupLayout
+from scentlake.operators.sizing import fits_broadcast
 from scentlake.sources.inputs import read_for_parsing, read_input
 from scentlake.sources.scratch import materialised
 
@@ -49,6 +51,13 @@ class MarketData:
     def community(self) -> DataFrame:
         return snapshots.cleaned_community(self.raw_community)
 
+    @cached_property
+    def product_layout(self) -> GroupLayout | None:
+        """The layout for a merge that needs a shuffle. It is judged by the raw rows, which spares parsing them."""
+        if fits_broadcast(self.raw_community):
+            return None
+        return snapshots.product_layout(self.raw_listings, self.raw_community)
+
     @cached_property
     def merged(self) -> DataFrame:
-        return snapshots.merged_snapshots(self.listings, self.community)
+        return snapshots.merged_snapshots(self.listings, self.community, layout=self.product_layout)

@@ -11,6 +11,7 @@ from scentlake.features import derived, encoding, engineering, scaling, selectio
 from scentlake.features.engineering import ENCODED_COLUMNS, FEATURE_LAYOUT, Encoders
 from scentlake.operators.weights import WEIGHT
 from scentlake.schemas import MERGED_KEY, with_missing_columns
+from scentlake.session import SHORT_METHODS, SMALL_SPLITS, default_settings
 from scentlake.sources.scratch import materialised, summarised
 from scentlake.sources.store import Store
 
@@ -90,7 +91,8 @@ def engineer_features(
     ones go depends on the data, so the returned rows show a dropped feature as null. With `sparse`, the
     table names each row's family and band column instead of holding a 0/1 column for every one.
     """
-    rows = materialised(derived.merged_features(MarketData(spark, data_dir), run_date.year))
+    with default_settings(spark, SHORT_METHODS | SMALL_SPLITS):
+        rows = materialised(derived.merged_features(MarketData(spark, data_dir), run_date.year))
     features = engineering.save_encoded(Store(spark, out_dir), rows, sparse)
     return with_missing_columns(features, FEATURE_LAYOUT).select(*MERGED_KEY, "brand_origin", *FEATURE_LAYOUT)
 
